@@ -1,0 +1,125 @@
+"""Folders, marker files and intermediate tables on any file system that Spark can reach.
+
+The only folders ever removed here are those that this module has just created under a fresh,
+random name.
+"""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Location:
+    """A path on a Hadoop-compatible file system."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def uri(self) -> str:
+        """The absolute, percent-encoded address, with its scheme."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def children(self) -> list["Location"]:
+        """The entries of this folder, or none if it is absent."""
+        if not self.exists():
+            return []
+        return [self / entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+
+    def data_files(self) -> Iterator[str]:
+        """Relative paths of the files below this folder that Spark's readers would see."""
+        folders = [(self._path, "")] if self.exists() else []
+        while folders:
+            folder, prefix = folders.pop()
+            for entry in self._files.listStatus(folder):
+                path = entry.getPath()
+                name = path.getName()
+                if name.startswith(("_", ".")):
+                    continue
+                if entry.isDirectory():
+                    folders.append((path, f"{prefix}{name}/"))
+                else:
+                    yield prefix + name
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def move_to(self, target: "Location") -> None:
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file that readers see either whole or not at all."""
+        draft = Location(self._spark, f"{self._path.getParent().toString()}/.{uuid.uuid4().hex}")
+        stream = self._files.create(draft._path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+    @contextmanager
+    def temporary_child(self) -> Iterator["Location"]:
+        """A new folder in this one, removed on success and left for recovery after an error."""
+        folder = self / uuid.uuid4().hex
+        folder.make_folder()
+        yield folder
+        self._files.delete(folder._path, True)
+
+    def child_until_exit(self, prefix: str) -> "Location":
+        """A new folder in this one, removed when the application ends."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        self._files.deleteOnExit(folder._path)
+        return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that all executors share and that lasts as long as the application."""
+    return str(Location(spark, _shared_root(spark)).child_until_exit("caselake"))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into shared storage, where they outlive any executor."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="caselake-"))
+    return context.getCheckpointDir()
