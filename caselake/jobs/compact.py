@@ -3,10 +3,10 @@
 import logging
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from caselake.operators.lookup import local_table
 from caselake.records import MONTH_PARTITION, YEAR
@@ -86,13 +86,14 @@ def _crowded_months(
 
 def _deal_into_files(files_needed: dict[Month, int], stored: DataFrame) -> DataFrame:
     """Deal each month's rows evenly into its files, and send each file's rows to one task."""
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    plan = F.broadcast(_month_table(stored.sparkSession, _files=files_needed))
+    *starts, tasks = accumulate(files_needed.values(), initial=0)
+    first_tasks = dict(zip(files_needed, starts, strict=True))
+    plan = _month_table(stored.sparkSession, _files=files_needed, _first_task=first_tasks)
     return (
-        stored.withColumn("_place", place)
-        .join(plan, list(MONTH_PARTITION))
-        .repartition(sum(files_needed.values()), *MONTH_PARTITION, F.pmod("_place", "_files"))
-        .drop("_place", "_files")
+        stored.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+        .join(F.broadcast(plan), list(MONTH_PARTITION))
+        .repartitionById(tasks, (F.col("_first_task") + F.pmod("_place", "_files")).cast("int"))
+        .drop("_place", "_files", "_first_task")
     )
 
 
@@ -104,4 +105,4 @@ def _month_table(spark: SparkSession, **counts: dict[Month, int]) -> DataFrame:
         for year, month in months
     ]
     columns = ", ".join([f"`{YEAR}` int", "mes int", *(f"{name} bigint" for name in counts)])
-    return local_table(spark, rows, StructType.fromDDL(columns))
+    return local_table(spark, rows, columns)

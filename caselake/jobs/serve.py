@@ -1,8 +1,14 @@
 """Preparing the JSON answers that hand exported prediction files to their consumers."""
 
-from pyspark.sql import DataFrame
+import posixpath
+from collections import defaultdict
+from collections.abc import Sequence
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caselake.operators.lookup import local_table
 from caselake.operators.prediction_files import folder_summaries, manifest_entries
 from caselake.sources.named_files import read_named_files
 from caselake.sources.storage import materialize
@@ -11,6 +17,14 @@ ENTRIES = "entries"
 SUMMARIES = "summaries"
 
 
+def manifest_of(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The manifest for a short list of 'folder/name' paths, each folder's files in that order."""
+    rows, positions = [], defaultdict(count)
+    for folder, file_name in map(posixpath.split, paths):
+        rows.append({"folder": folder, "list_pos": next(positions[folder]), "file_name": file_name})
+    return local_table(spark, rows, "folder string, list_pos bigint, file_name string")
+
+
 def run_serve(manifest: DataFrame, files_root: str, answers_path: str) -> DataFrame:
     """Read the listed files, replace the answers, and return one entry per manifest row.
 

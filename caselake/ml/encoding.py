@@ -10,7 +10,7 @@ from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caselake.operators.lookup import as_lookup, broadcast_if_small, join_null_safe
+from caselake.operators.lookup import as_lookup, join_null_safe, read_lookup
 from caselake.operators.ordered import OrderedGroups
 from caselake.sources.storage import materialize
 
@@ -104,13 +104,13 @@ class FrequencyIndexModel(_IndexParams, Model, MLReadable, MLWritable):
 class _IndexWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
-        self.instance.labels.write.parquet(f"{path}/labels")
+        as_lookup(self.instance.labels, f"{path}/labels")
 
 
 class _IndexReader(DefaultParamsReader):
     def load(self, path: str) -> FrequencyIndexModel:
         model = super().load(path)
-        model.labels = broadcast_if_small(self.sparkSession.read.parquet(f"{path}/labels"))
+        model.labels = read_lookup(self.sparkSession, f"{path}/labels")
         return model
 
 

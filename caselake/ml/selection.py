@@ -10,7 +10,6 @@ from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from caselake.functions.numbers import logistic
 from caselake.ml.candidates import (
@@ -86,7 +85,7 @@ def cross_validate(
         }
         for candidate in candidates
     ]
-    scores = local_table(spark, rows, StructType.fromDDL(_GRID_SCHEMA))
+    scores = local_table(spark, rows, _GRID_SCHEMA)
     return CrossValidation(scores, best.fit(cells) if best else None)
 
 

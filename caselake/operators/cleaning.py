@@ -69,8 +69,7 @@ def normalize_names(rows: DataFrame) -> DataFrame:
 
 
 def has_possible_age() -> Column:
-    # The SQL form evaluates its operand once; Column.between would parse the age twice.
-    return F.expr(f"edad BETWEEN {MIN_AGE} AND {MAX_AGE}")
+    return F.col("edad").between(MIN_AGE, MAX_AGE)
 
 
 def is_valid() -> Column:

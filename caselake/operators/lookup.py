@@ -8,34 +8,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from caselake.sources.storage import materialize
+from caselake.sources.storage import Location, scratch_folder
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 32
-_FIELD_BYTES = 8
+BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
+# Without compression or dictionaries, a table's files are as large as its values.
+_PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
 
-def as_lookup(table: DataFrame) -> DataFrame:
-    """Store a flat table, and mark it for broadcast if its measured size allows that.
+
+def as_lookup(table: DataFrame, path: str | None = None) -> DataFrame:
+    """Store a table, by default in scratch space, and mark it for broadcast if it proves small.
 
     A larger table is joined by shuffle. Storing it matters then too: adaptive execution splits
     a hot key over many tasks only when no aggregate stands between a shuffle and the join.
     """
-    return broadcast_if_small(materialize(table))
+    path = path or f"{scratch_folder(table.sparkSession)}/lookup"
+    table.write.options(**_PLAIN_PARQUET).parquet(path)
+    return read_lookup(table.sparkSession, path, table.schema)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a flat table that is cheap to read for broadcast, if it fits the limit uncompressed."""
-    text_bytes = [
-        F.coalesce(F.octet_length(field.name), F.lit(0)).cast("bigint")
-        for field in stored.schema
-        if isinstance(field.dataType, StringType)
-    ]
-    row_bytes = sum(text_bytes, F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(stored.columns)))
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_LIMIT_BYTES else stored
+def read_lookup(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a table that `as_lookup` stored, marked for broadcast if it fits the limit."""
+    stored = spark.read.load(path, "parquet", schema)
+    return F.broadcast(stored) if Location(spark, path).size() <= BROADCAST_LIMIT_BYTES else stored
 
 
 def join_null_safe(
@@ -47,6 +44,8 @@ def join_null_safe(
     return rows.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def local_table(spark: SparkSession, rows: Sequence[Mapping], schema: StructType) -> DataFrame:
+def local_table(spark: SparkSession, rows: list[Mapping], schema: StructType | str) -> DataFrame:
     """A few rows as a relation inside the plan, which needs no Python worker to be read."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

@@ -48,6 +48,8 @@ class FileTable:
         for found in spark.read.load(self.path, self.file_format, **options).schema:
             is_time = isinstance(found.dataType, TimestampType)
             schema.add(found.name, TimestampNTZType() if is_time else found.dataType)
+        if not schema.fields:
+            raise ValueError(f"{self.path} has no records to detect a schema from")
         return schema
 
     def register(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:

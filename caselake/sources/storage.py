@@ -4,6 +4,7 @@ The only folders ever removed here are those that this module has just created u
 random name.
 """
 
+import copy
 import re
 import tempfile
 import uuid
@@ -17,15 +18,17 @@ class Location:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __str__(self) -> str:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._path = self._new_path(f"{self}/{name}")
+        return child
 
     @property
     def name(self) -> str:
@@ -39,6 +42,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def children(self) -> list["Location"]:
         """The entries of this folder, or none if it is absent."""
         if not self.exists():
@@ -77,7 +84,7 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
-        draft = Location(self._spark, f"{self._path.getParent().toString()}/.{uuid.uuid4().hex}")
+        draft = self / f"../.{uuid.uuid4().hex}"
         stream = self._files.create(draft._path)
         try:
             stream.write(text.encode())

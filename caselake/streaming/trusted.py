@@ -19,6 +19,7 @@ from caselake.operators.feed import RESPONSE_SCHEMA, check_responses, failures,
 from caselake.records import MONTH_PARTITION
 from caselake.sources.commits import append_once
 from caselake.sources.raw_zone import NO_EXTRA_FIELDS, file_stream_options, stream_snapshots
+from caselake.sources.storage import Location
 from caselake.streaming.runner import StreamSettings, cached, start_batches
 
 log = logging.getLogger(__name__)
@@ -39,6 +40,7 @@ def refresh_trusted(
         if on_batch:
             on_batch(report)
 
+    Location(spark, trusted_path).make_folder()
     snapshots = stream_snapshots(spark, raw_path, extra_fields, settings.max_batch_bytes)
     return start_batches(snapshots, handle, settings)
 
@@ -62,6 +64,7 @@ def feed_to_trusted(
             append_once(rejected_rows(records), quarantine_path, batch_name)
             _append_valid(records, trusted_path, batch_name)
 
+    Location(spark, trusted_path).make_folder()
     reader = spark.readStream.options(**file_stream_options(settings.max_batch_bytes))
     return start_batches(reader.schema(RESPONSE_SCHEMA).parquet(responses_path), handle, settings)
 

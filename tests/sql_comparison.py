@@ -1,10 +1,8 @@
 """Comparing a Spark result with the same result stated in DuckDB SQL."""
 
-import math
-import os
-from collections.abc import Sequence
-
 import duckdb
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from caselake.plans.tables import TABLE_NAMES
@@ -23,35 +21,35 @@ _DUCKDB_TYPES = {
 
 
 def run_sql(data_dir: str, sql: str) -> list[tuple]:
-    connection = duckdb.connect()
-    for name in TABLE_NAMES:
-        path = f"{data_dir}/{name}.parquet"
-        files = f"{path}/*.parquet" if os.path.isdir(path) else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-    return connection.sql(sql).fetchall()
+    return _connect(data_dir).sql(sql).fetchall()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Require the same column names, types and rows, in any row order."""
-    expected_columns = [column[:2] for column in run_sql(data_dir, f"DESCRIBE {sql}")]
+    connection = _connect(data_dir)
+    expected_columns = [column[:2] for column in connection.sql(f"DESCRIBE {sql}").fetchall()]
     assert [(name, _DUCKDB_TYPES[kind]) for name, kind in result.dtypes] == expected_columns
-    columns = [column.to_pylist() for column in result.toArrow().columns]
-    assert_same_rows(list(zip(*columns, strict=True)), run_sql(data_dir, sql))
 
+    actual, expected = _sorted(result.toArrow()), _sorted(pa.table(connection.sql(sql)))
+    assert actual.num_rows == expected.num_rows
+    for name, kind in result.dtypes:
+        got, wanted = actual[name], expected[name]
+        if kind == "double":
+            assert got.is_null().equals(wanted.is_null()), name
+            np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-12, err_msg=name)
+        elif not got.equals(wanted):
+            assert got.to_pylist() == wanted.to_pylist(), name
 
-def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
-    assert len(actual) == len(expected)
-    pairs = zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key), strict=True)
-    for got, wanted in pairs:
-        assert tuple(got) == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
-
-def _sort_key(row: tuple) -> tuple:
-    exact = [value for value in row if not isinstance(value, float)]
-    return repr(exact), [value for value in row if isinstance(value, float)]
+def _connect(data_dir: str):
+    connection = duckdb.connect()
+    for name in TABLE_NAMES:
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    return connection
 
 
-def _close(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
-    return got == wanted
+def _sorted(table: pa.Table) -> pa.Table:
+    """Exact columns decide the order first, so rounding differences cannot misalign rows."""
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
