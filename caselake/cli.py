@@ -17,12 +17,13 @@ from caselake.jobs.combine import read_simulated, run_combine, run_harmonize
 from caselake.jobs.compact import DEFAULT_TARGET_BYTES, run_compaction
 from caselake.jobs.etl import run_etl, run_etl_with_database
 from caselake.jobs.ingest import run_ingest
-from caselake.jobs.publish import FILE_FORMATS, run_publish
+from caselake.jobs.publish import FILE_FORMATS, PREVIEW_ROWS, run_publish
 from caselake.jobs.reports import REPORTS, ReportInputs, run_report
 from caselake.jobs.serve import manifest_of, run_serve
 from caselake.jobs.upsert import run_upsert
 from caselake.jobs.workflow import Feed, Zones, run_workflow
 from caselake.ml.scorecard import STANDARD_SCORECARD, Scorecard
+from caselake.sources.catalog import FileTable
 from caselake.sources.database import Database
 from caselake.sources.http_feed import PagedFeed
 from caselake.sources.lake import read_trusted
@@ -45,6 +46,7 @@ _OPTIONS = {
     "trusted-zone": {"help": "root of the trusted zone"},
     "refined-zone": {"help": "root of the refined zone"},
     "municipalities": {"help": "Parquet table of the official municipalities"},
+    "case-sketches": {"help": "the table that the report of that name wrote"},
     "extra-fields": {"help": "further raw fields as DDL, or '' for none; saves discovering them"},
     "feed-url": {"help": "feed address, with {page}, or {offset} and {limit}, if it is paged"},
     "page-size": {"type": int, "default": PagedFeed.page_size, "help": "records in a full page"},
@@ -53,15 +55,20 @@ _OPTIONS = {
     "jdbc-user": {"help": "database login"},
     "jdbc-option": {"action": "append", "metavar": "KEY=VALUE", "help": "Spark JDBC option"},
     "connections": {"type": int, "default": 8, "help": "parallel feed or database connections"},
-    "case-table": {"default": "cases", "help": "relational table of reported cases"},
-    "simulated-table": {"default": "simulated_cases", "help": "relational table of simulated cases"},
+    "case-table": {"default": "cases", "help": "database table of reported cases"},
+    "simulated-table": {"default": "simulated_cases", "help": "database table of simulated cases"},
     "run-id": {"help": "name of this run; give it again to resume"},
     "model": {"help": "where the fitted model is saved"},
     "scorecard": {"help": "JSON file with a given model's points and category numbers"},
     "exports": {"help": "root of the folders of exported predictions"},
     "manifest": {"help": "Parquet table of expected files: folder, list_pos, file_name"},
     "file": {"action": "append", "metavar": "FOLDER/NAME", "help": "an expected file"},
-    "name": {"help": "the tables are called <name>_<format>"},
+    "name": {"help": "table name; `publish` adds _<format> to it"},
+    "path": {"help": "folder of existing files"},
+    "format": {"help": "csv, json, parquet, or another source that is installed"},
+    "schema": {"help": "column names and types as DDL"},
+    "partition-by": {"nargs": "+", "default": (), "help": "columns that name the subfolders"},
+    "file-option": {"action": "append", "metavar": "KEY=VALUE", "help": "such as header=false"},
     "formats": {"nargs": "+", "default": FILE_FORMATS, "help": "file formats to publish"},
     "cluster-by": {"nargs": "+", "default": (), "help": "columns to sort each file by"},
     "date-formats": {"nargs": "+", "default": DAY_FIRST_FORMATS, "help": "extra datetime patterns"},
@@ -99,12 +106,11 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
 @_command("raw", "trusted", optional=("extra-fields", "jdbc-url", *_LOGIN, "case-table"))
 def etl(spark: SparkSession, args: Arguments) -> None:
     """Replace the trusted table; given a database, also append the rows there."""
-    extra_fields = _extra_fields(args)
+    paths, extra_fields = (args.raw, args.trusted), _extra_fields(args)
     if args.jdbc_url:
-        database = _database(args)
-        run_etl_with_database(spark, args.raw, args.trusted, database, args.case_table, extra_fields)
+        run_etl_with_database(spark, *paths, _database(args), args.case_table, extra_fields)
     else:
-        run_etl(spark, args.raw, args.trusted, extra_fields)
+        run_etl(spark, *paths, extra_fields)
 
 
 @_command("trusted", "jdbc-url", "combined", optional=(*_LOGIN, "simulated-table"))
@@ -144,8 +150,7 @@ def workflow(spark: SparkSession, args: Arguments) -> None:
 @_command("trusted", "output")
 def train(spark: SparkSession, args: Arguments) -> None:
     """Train the recovery model, evaluate it and export its test predictions as CSV."""
-    numbers = predict.run_predict(spark, args.trusted, args.output).category_numbers
-    numbers.orderBy("feature", "label_index").show(100, truncate=False)
+    predict.run_predict(spark, args.trusted, args.output)
 
 
 @_command("trusted", "model")
@@ -173,12 +178,23 @@ def publish(spark: SparkSession, args: Arguments) -> None:
     run_publish(combined, args.output, args.name, args.formats, args.cluster_by)
 
 
+@_command("path", "format", "name", optional=("schema", "partition-by", "file-option"))
+def define_table(spark: SparkSession, args: Arguments) -> None:
+    """Define a SQL table over existing files, detecting its schema unless one is given."""
+    folder = FileTable(args.path, args.format, args.partition_by, _pairs(args.file_option))
+    schema = StructType.fromDDL(args.schema) if args.schema else None
+    table = folder.register(spark, args.name, schema)
+    table.printSchema()
+    table.show(PREVIEW_ROWS)
+
+
 @_command(
     "report",
     "output",
     optional=(
-        *("landing", "responses", "trusted", "combined", "municipalities", "exports", "manifest"),
-        *("jdbc-url", *_LOGIN, "case-table", "simulated-table", "scorecard", "since", "days"),
+        *("landing", "responses", "trusted", "combined", "municipalities", "case-sketches"),
+        *("exports", "manifest", "jdbc-url", *_LOGIN, "case-table", "simulated-table"),
+        *("scorecard", "since", "days"),
     ),
 )
 def report(spark: SparkSession, args: Arguments) -> None:
@@ -293,11 +309,14 @@ def _manifest(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _database(args: Arguments) -> Database:
-    options = dict(option.split("=", 1) for option in args.jdbc_option or ())
-    password = os.environ.get(PASSWORD_VARIABLE)
+    password, options = os.environ.get(PASSWORD_VARIABLE), _pairs(args.jdbc_option)
     return Database(args.jdbc_url, args.jdbc_user, password, args.connections, options)
 
 
+def _pairs(options: Sequence[str] | None) -> dict[str, str]:
+    return dict(option.split("=", 1) for option in options or ())
+
+
 def _extra_fields(args: Arguments) -> StructType | None:
     if args.extra_fields is None:
         return None

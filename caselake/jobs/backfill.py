@@ -61,7 +61,9 @@ def run_backfill(
 
 def _gains(raw: DataFrame, extra_date_formats: Sequence[str]) -> DataFrame:
     """The valid records in which the extra formats read a date that the usual rules do not."""
-    unread = {name: F.col(name).isNotNull() & parse_timestamp(name).isNull() for name in DATE_FIELDS}
+    unread = {
+        name: F.col(name).isNotNull() & parse_timestamp(name).isNull() for name in DATE_FIELDS
+    }
     suspects = raw.where(F.greatest(*unread.values())).withColumn(
         "unread", F.struct(*(flag.alias(name) for name, flag in unread.items()))
     )

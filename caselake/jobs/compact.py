@@ -99,10 +99,10 @@ def _deal_into_files(files_needed: dict[Month, int], stored: DataFrame) -> DataF
 
 def _month_table(spark: SparkSession, **counts: dict[Month, int]) -> DataFrame:
     """One row per calendar month, with a column for each of the given counts."""
-    months = set().union(*counts.values())
     rows = [
-        {YEAR: year, "mes": month} | {name: count.get((year, month)) for name, count in counts.items()}
-        for year, month in months
+        dict(zip(MONTH_PARTITION, month, strict=True))
+        | {name: by_month.get(month) for name, by_month in counts.items()}
+        for month in set().union(*counts.values())
     ]
     columns = ", ".join([f"`{YEAR}` int", "mes int", *(f"{name} bigint" for name in counts)])
     return local_table(spark, rows, columns)

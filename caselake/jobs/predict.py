@@ -32,6 +32,9 @@ from caselake.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
+# The log shows the commonest labels; the report holds them all.
+_LABELS_LOGGED = 50
+
 
 @dataclass(frozen=True)
 class PredictionReport:
@@ -49,6 +52,8 @@ def run_predict(
     """Train on about 80% of the trusted rows, then evaluate and export the scores of the rest."""
     report = predict_held_out(read_trusted(spark, trusted_path), seed)
     export_predictions(report.rows.where(F.col("prediction").isNotNull()), predictions_path)
+    for entry in report.category_numbers.orderBy("label_index", "feature").take(_LABELS_LOGGED):
+        log.info("%s: %r has number %d", entry.feature, entry.label, entry.label_index)
     log.info(
         "replaced %s: test AUC %s, %d rows with a null or unseen category",
         predictions_path,
@@ -109,13 +114,13 @@ def run_open_case_ranking(trusted: DataFrame, model_path: str, ranking_path: str
     disagree. Unless both outcomes occur, the open cases are listed without score or rank.
     """
     is_open = (normalize("recuperado") == STILL_ACTIVE).alias("is_open")
-    cases = materialize(
-        current_cases(trusted, DEPARTMENT, "edad", *normalized_categories(), closed_label(), is_open)
-    )
+    inputs = ["edad", *normalized_categories()]
+    cases = materialize(current_cases(trusted, DEPARTMENT, *inputs, closed_label(), is_open))
     cells = weighted_cells(cases.dropna(subset=["label"]), "edad", *CATEGORIES, "label")
     open_cases, listed = cases.where("is_open"), ["case_id", DEPARTMENT, "edad"]
     if not has_both_labels(cells):
-        blanks = {"probability": F.lit(None).cast("double"), "risk_rank": F.lit(None).cast("bigint")}
+        null = F.lit(None)
+        blanks = {"probability": null.cast("double"), "risk_rank": null.cast("bigint")}
         return publish(open_cases.select(*listed).withColumns(blanks), ranking_path)
 
     Candidate().fit(cells).write().overwrite().save(model_path)

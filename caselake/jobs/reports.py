@@ -21,8 +21,8 @@ from caselake.operators import (
     summaries,
     timelines,
 )
-from caselake.operators.cleaning import rejected_rows
-from caselake.operators.places import match_municipalities
+from caselake.operators.cleaning import rejected_rows, rejections_by_run
+from caselake.operators.places import match_municipalities, with_official_places
 from caselake.operators.sampling import stratified_cases
 from caselake.sources.database import Database
 from caselake.sources.exports import read_exports
@@ -46,6 +46,7 @@ class ReportInputs:
     trusted: str | None = None
     combined: str | None = None
     municipalities: str | None = None
+    case_sketches: str | None = None
     exports: str | None = None
     manifest: str | None = None
     database: Database | None = None
@@ -104,6 +105,7 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     "redundancy": lambda lake: audit.snapshot_redundancy(lake.raw_rows()),
     "profile": lambda lake: audit.profile_text_columns(lake.raw_rows()),
     "quarantine": lambda lake: rejected_rows(lake.raw_rows()),
+    "rejections": lambda lake: rejections_by_run(lake.raw_rows()),
     "database": lambda lake: audit.reconcile_database(lake.trusted_rows(), lake.database_rows()),
     "inconsistencies": lambda lake: audit.inconsistent_cases(lake.trusted_rows()),
     "duplicates": lambda lake: audit.probable_duplicates(lake.trusted_rows()),
@@ -113,12 +115,16 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     "simulated-places": lambda lake: match_municipalities(
         lake.simulated_rows(), lake.table("municipalities")
     ),
+    "official-places": lambda lake: with_official_places(
+        lake.trusted_rows(), lake.table("municipalities")
+    ),
     "notified": lambda lake: summaries.notified_between(lake.table("combined"), *lake.need("days")),
     "current-cases": lambda lake: cases.current_cases_with_counts(lake.trusted_rows()),
     "history": lambda lake: cases.status_history(lake.trusted_rows()),
     "changes": lambda lake: cases.changes_since(lake.trusted_rows(), lake.need("since")),
     "transitions": lambda lake: cases.status_transitions(lake.trusted_rows()),
     "daily-curve": lambda lake: timelines.daily_curve(lake.trusted_rows()),
+    "reproduction": lambda lake: timelines.reproduction_number(lake.trusted_rows()),
     "active-cases": lambda lake: timelines.active_cases(lake.trusted_rows()),
     "incidence": lambda lake: timelines.weekly_incidence(
         lake.trusted_rows(), lake.table("municipalities")
@@ -135,6 +141,7 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
         lake.trusted_rows(), lake.table("municipalities")
     ),
     "case-sketches": lambda lake: sketches.case_sketches(lake.trusted_rows()),
+    "distinct-cases": lambda lake: sketches.distinct_cases(lake.table("case_sketches")),
     "recovery-quantiles": lambda lake: sketches.recovery_quantiles(lake.trusted_rows()),
     "sample": lambda lake: stratified_cases(lake.trusted_rows()),
     "scores": ReportInputs.scored_rows,

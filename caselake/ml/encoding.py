@@ -121,7 +121,9 @@ def encode_status(rows: DataFrame, summary: DataFrame) -> DataFrame:
     Of k statuses the vector has k - 1 elements, so the rarest is all zeros.
     """
     stages = [
-        FrequencyIndexer(inputCols=["estado"], outputCols=["estado_index"], weightCol="total_cases"),
+        FrequencyIndexer(
+            inputCols=["estado"], outputCols=["estado_index"], weightCol="total_cases"
+        ),
         OneHotEncoder(inputCol="estado_index", outputCol="estado_encoded"),
     ]
     return Pipeline(stages=stages).fit(summary.dropna(subset=["estado"])).transform(rows)

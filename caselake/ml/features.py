@@ -43,7 +43,9 @@ def weighted_cells(rows: DataFrame, *columns: ColumnLike) -> DataFrame:
     Ages and categories have few values, so any number of rows collapses to a few thousand cells
     with the same likelihood. The data is read once, and a solver iterates over the cells.
     """
-    return materialize(rows.groupBy(*columns).agg(F.count("*").alias(WEIGHT)))
+    cells = rows.groupBy(*columns).agg(F.count("*").alias(WEIGHT))
+    # A fixed order makes the solver's floating-point sums, and so the model, repeatable.
+    return materialize(cells.sortWithinPartitions(*cells.columns))
 
 
 def category_indexer(**params) -> FrequencyIndexer:

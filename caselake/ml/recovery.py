@@ -45,7 +45,10 @@ class RecoveryModel:
         stages = [
             VectorAssembler(inputCols=NUMBERED_FEATURES, outputCol="features"),
             LogisticRegression(
-                labelCol=RECOVERED_LABEL, weightCol=WEIGHT, family="binomial", maxIter=max_iterations
+                labelCol=RECOVERED_LABEL,
+                weightCol=WEIGHT,
+                family="binomial",
+                maxIter=max_iterations,
             ),
         ]
         fitted = Pipeline(stages=stages).fit(categories.transform(usable)).stages[-1]

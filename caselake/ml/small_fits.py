@@ -20,7 +20,9 @@ _STEP_SIZES = 0.5 ** np.arange(30)
 _LOSS_TOLERANCE = 1e-13
 
 
-def fit_per_group(cells: DataFrame, key: str, min_per_label: int = MIN_CASES_PER_LABEL) -> DataFrame:
+def fit_per_group(
+    cells: DataFrame, key: str, min_per_label: int = MIN_CASES_PER_LABEL
+) -> DataFrame:
     """Fit an unpenalised model for each key; `MODEL_COLUMNS` are null if a label is too rare.
 
     `cells` has `positives` and `negatives` per key, `edad` and `male`. A task therefore sees at

@@ -40,7 +40,8 @@ def quarterly_backtest(trusted: DataFrame) -> DataFrame:
         .agg(*label_counts("label", WEIGHT))
     )
     quarter = F.col("quarter")
-    known_at_start = (quarter > F.col("landed_in")) & (quarter <= F.coalesce("replaced_in", quarter))
+    not_yet_replaced = quarter <= F.coalesce("replaced_in", quarter)
+    known_at_start = (quarter > F.col("landed_in")) & not_yet_replaced
     training = (
         states.withColumn("quarters", tests.agg(F.collect_set(quarter)).scalar())
         .withColumn("quarter", F.explode("quarters"))

@@ -99,8 +99,35 @@ def quality_counts(raw: DataFrame) -> DataFrame:
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The raw records that are not valid, untouched, with `date_fault` and `age_fault`."""
+    faults = _faults()
+    return raw.withColumns(faults).where(F.coalesce(*faults).isNotNull())
+
+
+def rejections_by_run(raw: DataFrame) -> DataFrame:
+    """How many of each run's records validation drops, and why; a broken feed stands out here."""
+    faults = _faults()
+    kinds = {"date": ("missing", "unreadable"), "age": ("missing", "unreadable", "out_of_range")}
+    rejected = F.count(F.coalesce(*faults))
+    return (
+        raw.withColumns(faults)
+        .groupBy("run_ts")
+        .agg(
+            F.count("*").alias("records"),
+            rejected.alias("rejected"),
+            (rejected / F.count("*")).alias("rejected_share"),
+            *(
+                F.count_if(F.col(f"{field}_fault") == kind).alias(f"{field}_{kind}")
+                for field in kinds
+                for kind in kinds[field]
+            ),
+        )
+    )
+
+
+def _faults() -> dict[str, Column]:
+    # A number too large for an integer is out of range as well.
     age = F.coalesce(parse_whole_number("edad"), F.lit(MAX_AGE + 1))
-    faults = {
+    return {
         "date_fault": F.when(is_missing(PUBLISHED), "missing").when(
             parse_timestamp(PUBLISHED).isNull(), "unreadable"
         ),
@@ -108,4 +135,3 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
         .when(~is_decimal_number("edad"), "unreadable")
         .when(~age.between(MIN_AGE, MAX_AGE), "out_of_range"),
     }
-    return raw.withColumns(faults).where(F.coalesce(*faults).isNotNull())

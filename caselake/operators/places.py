@@ -23,7 +23,9 @@ def match_municipalities(
     only the code decided. Each spelling is matched once, however many rows use it.
     """
     spelling = ["_name", "_department"]
-    folded = rows.withColumns({"_name": fold_name(PLACE_NAME), "_department": fold_name(DEPARTMENT)})
+    folded = rows.withColumns(
+        {"_name": fold_name(PLACE_NAME), "_department": fold_name(DEPARTMENT)}
+    )
     spellings = materialize(folded.select(*spelling).distinct())
     names = spellings.select("_name").where(F.col("_name") != "").distinct()
 
@@ -43,6 +45,38 @@ def match_municipalities(
     return join_null_safe(folded, as_lookup(best), spelling).drop(*spelling)
 
 
+def with_official_places(rows: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Replace each row's department, municipality and code by the official ones.
+
+    Typos split one department into many in every report. A known code settles the place, and
+    failing that an unambiguous match of the name; `placed_by` is 'code', 'name' or null. A row
+    that neither settles keeps what it had.
+    """
+    place = [DEPARTMENT, PLACE_CODE, PLACE_NAME]
+    spellings = materialize(rows.select(*place).distinct())
+    known_codes = municipalities.select(F.col(PLACE_CODE).alias("known_code"))
+    known, by_name = F.col("known_code"), F.when(~F.col("ambiguous"), F.col(PLACE_CODE))
+    settled = (
+        match_municipalities(spellings.withColumnRenamed(PLACE_CODE, "sent_code"), municipalities)
+        .join(known_codes, F.col("sent_code") == known, "left")
+        .select(
+            DEPARTMENT,
+            F.col("sent_code").alias(PLACE_CODE),
+            PLACE_NAME,
+            F.coalesce(known, by_name).alias("_code"),
+            F.when(known.isNull(), "name").otherwise("code").alias("placed_by"),
+        )
+    )
+    official = municipalities.select(
+        F.col(PLACE_CODE).alias("_code"), F.struct(*place).alias("_official")
+    )
+    return (
+        join_null_safe(rows, as_lookup(settled.join(official, "_code").drop("_code")), place)
+        .withColumns({name: F.coalesce(F.col("_official")[name], name) for name in place})
+        .drop("_official")
+    )
+
+
 def _candidates(names: DataFrame, municipalities: DataFrame, max_edits: int) -> DataFrame:
     """Every pair of a folded name and a municipality at most `max_edits` apart."""
     pieces = max_edits + 1

@@ -4,6 +4,8 @@ Cases are counted per day, week or delay before any window runs. A window theref
 most one row per calendar day, however many cases its department or municipality has.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from caselake.records import (
 )
 from caselake.sources.storage import materialize
 
+# A working assumption for the days from one case to the next in a chain, with a mean of about 5.
+SERIAL_INTERVAL = (0.04, 0.11, 0.16, 0.17, 0.15, 0.12, 0.09, 0.06, 0.04, 0.03, 0.02, 0.01)
+
 
 def daily_curve(trusted: DataFrame) -> DataFrame:
     """Notifications and deaths per department and day, with running total and seven-day mean."""
@@ -39,6 +44,36 @@ def daily_curve(trusted: DataFrame) -> DataFrame:
     )
 
 
+def reproduction_number(
+    trusted: DataFrame, serial_interval: Sequence[float] = SERIAL_INTERVAL, min_cases: int = 12
+) -> DataFrame:
+    """How many new cases each case led to, per department and week of notification.
+
+    By the renewal equation (Cori et al., 2013), this is the week's cases over its `exposure`: the
+    earlier cases, each weighted by the chance that its successors fall in that week.
+    `serial_interval` gives that chance for 1, 2, 3... days later. The ratio is null for a week
+    with fewer than `min_cases` cases or without exposure.
+    """
+    days = (
+        current_cases(trusted, DEPARTMENT, day_of(NOTIFIED).alias("day"))
+        .where(F.col("day").isNotNull())
+        .groupBy(DEPARTMENT, "day")
+        .agg(F.count("*").alias("notified"))
+    )
+    chances = F.array(*map(F.lit, (0.0, *serial_interval)))
+    cases = F.col("cases")
+    return (
+        days.select("*", F.posexplode(chances).alias("days_later", "chance"))
+        .groupBy(DEPARTMENT, week_of(F.date_add("day", "days_later")).alias("week"))
+        .agg(
+            sum_if(F.col("days_later") == 0, "notified").alias("cases"),
+            F.sum(F.col("notified") * F.col("chance")).alias("exposure"),
+        )
+        .where(cases > 0)
+        .withColumn("reproduction", F.when(cases >= min_cases, F.try_divide(cases, "exposure")))
+    )
+
+
 def active_cases(trusted: DataFrame) -> DataFrame:
     """Cases active per department on each day when that can change, with the peak marked.
 
@@ -53,10 +88,11 @@ def active_cases(trusted: DataFrame) -> DataFrame:
     ).where(F.coalesce(end, start) >= start)
     department = Window.partitionBy(DEPARTMENT)
     active = F.sum(F.col("started") - F.col("ended")).over(department.orderBy("day"))
+    highest_first = department.orderBy(F.desc("active"), "day")
     return (
         _count_events(spans, {"started": start, "ended": end})
         .withColumn("active", active)
-        .withColumn("is_peak", F.row_number().over(department.orderBy(F.desc("active"), "day")) == 1)
+        .withColumn("is_peak", F.row_number().over(highest_first) == 1)
     )
 
 

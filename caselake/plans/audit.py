@@ -29,7 +29,8 @@ FROM runs"""
 
 def reconcile_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the relational copy against the trusted rows, case by case."""
-    return audit.reconcile_database(load_trusted(spark, data_dir), load(spark, data_dir, "db_cases"))
+    stored = load(spark, data_dir, "db_cases")
+    return audit.reconcile_database(load_trusted(spark, data_dir), stored)
 
 
 _STATE_SQL = f"json_array({', '.join(STATE_FIELDS)})::VARCHAR"

@@ -50,6 +50,24 @@ QUARANTINE_REJECTED_ROWS_SQL = f"""SELECT *,
 FROM raw_cases WHERE date_fault IS NOT NULL OR age_fault IS NOT NULL"""
 
 
+def rejections_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each run's records that validation drops, with a count per reason."""
+    return cleaning.rejections_by_run(load(spark, data_dir, "raw_cases"))
+
+
+REJECTIONS_BY_RUN_SQL = f"""WITH {TRUSTED_CTE}, all_rows AS (
+  SELECT run_ts FROM trusted UNION ALL BY NAME ({QUARANTINE_REJECTED_ROWS_SQL})
+)
+SELECT run_ts, count(*) AS records, count(record_no) AS rejected,
+  rejected / records AS rejected_share,
+  count(*) FILTER (date_fault = 'missing') AS date_missing,
+  count(*) FILTER (date_fault = 'unreadable') AS date_unreadable,
+  count(*) FILTER (age_fault = 'missing') AS age_missing,
+  count(*) FILTER (age_fault = 'unreadable') AS age_unreadable,
+  count(*) FILTER (age_fault = 'out_of_range') AS age_out_of_range
+FROM all_rows GROUP BY run_ts"""
+
+
 def cleaned_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw record after cleaning and before validation, without the processing time."""
     cleaned = cleaning.clean_records(load(spark, data_dir, "raw_cases"))
@@ -89,7 +107,8 @@ RECORDS_PER_RUN_SQL = "SELECT run_ts, count(*) AS records FROM raw_cases GROUP B
 
 def parsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five dates of every raw record as timestamps."""
-    return _per_record(spark, data_dir, *(parse_timestamp(name).alias(name) for name in DATE_FIELDS))
+    dates = (parse_timestamp(name).alias(name) for name in DATE_FIELDS)
+    return _per_record(spark, data_dir, *dates)
 
 
 PARSED_DATES_SQL = f"""WITH {TRUSTED_CTE}

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.jobs.combine import run_harmonize
+from caselake.jobs.publish import PREVIEW_ROWS
 from caselake.operators import combining, summaries
-from caselake.operators.places import match_municipalities
+from caselake.operators.places import match_municipalities, with_official_places
 from caselake.plans.tables import (
     COMBINED_CTE,
     NAMES_SQL,
@@ -17,11 +18,16 @@ from caselake.plans.tables import (
     load_combined,
     load_trusted,
 )
-from caselake.records import ARRIVAL, PLACE_CODE, PLACE_NAME, PROCESSED_AT, with_ascii_year
+from caselake.records import (
+    ARRIVAL,
+    DEPARTMENT,
+    PLACE_CODE,
+    PLACE_NAME,
+    PROCESSED_AT,
+    with_ascii_year,
+)
 from caselake.sources.storage import scratch_folder
 
-PREVIEW_ROWS = 10
-
 
 def cases_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined rows per status, largest first."""
@@ -162,22 +168,47 @@ def match_municipality_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select("sim_id", PLACE_CODE, "edits", "ambiguous")
 
 
+def official_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trusted row's place as the official list spells it, found by code or else by name."""
+    municipalities = load(spark, data_dir, "municipalities")
+    placed = with_official_places(load_trusted(spark, data_dir), municipalities)
+    return placed.select("case_id", *ARRIVAL, DEPARTMENT, PLACE_CODE, PLACE_NAME, "placed_by")
+
+
 _FOLDED_SQL = ", ".join(
     f"regexp_replace(translate(upper({column}), 'ÁÉÍÓÚÜÑ', 'AEIOUUN'), '[^A-Z]', '', 'g') AS {name}"
     for column, name in (("ciudad_municipio_nom", "name"), ("departamento_nom", "department"))
 )
 
-MATCH_MUNICIPALITY_NAMES_SQL = f"""WITH typed AS (SELECT sim_id, {_FOLDED_SQL} FROM db_simulated),
+
+def _best_match_sql(source: str, key: str) -> str:
+    """Matches names by comparing each with every official one."""
+    return f"""WITH typed AS (SELECT {key}, {_FOLDED_SQL} FROM {source}),
 official AS (SELECT ciudad_municipio, {_FOLDED_SQL} FROM municipalities),
 near AS (
   SELECT t.name, o.department, ciudad_municipio, levenshtein(t.name, o.name)::INT AS edits
   FROM (SELECT DISTINCT name FROM typed WHERE name <> '') t
   JOIN official o ON levenshtein(t.name, o.name) <= 2
 ), best AS (
-  SELECT sim_id, ciudad_municipio, edits FROM typed LEFT JOIN near USING (name)
+  SELECT {key}, ciudad_municipio, edits FROM typed LEFT JOIN near USING (name)
   QUALIFY rank() OVER (
-    PARTITION BY sim_id ORDER BY edits, (typed.department = near.department) IS NOT TRUE) = 1
+    PARTITION BY {key} ORDER BY edits, (typed.department = near.department) IS NOT TRUE) = 1
 )
-SELECT sim_id, min(ciudad_municipio) AS ciudad_municipio, min(edits) AS edits,
-  nullif(count(edits), 0) > 1 AS ambiguous
-FROM best GROUP BY sim_id"""
+SELECT {key}, min(ciudad_municipio) AS ciudad_municipio, min(edits) AS edits,
+  nullif(count(DISTINCT ciudad_municipio), 0) > 1 AS ambiguous
+FROM best GROUP BY {key}"""
+
+
+MATCH_MUNICIPALITY_NAMES_SQL = _best_match_sql("db_simulated", "sim_id")
+
+OFFICIAL_PLACES_SQL = f"""WITH {TRUSTED_CTE}
+SELECT case_id, run_ts, record_no,
+  coalesce(c.departamento_nom, n.departamento_nom, t.departamento_nom) AS departamento_nom,
+  coalesce(c.ciudad_municipio, n.ciudad_municipio, t.ciudad_municipio) AS ciudad_municipio,
+  coalesce(c.ciudad_municipio_nom, n.ciudad_municipio_nom, t.ciudad_municipio_nom)
+    AS ciudad_municipio_nom,
+  CASE WHEN c.ciudad_municipio IS NOT NULL THEN 'code'
+       WHEN n.ciudad_municipio IS NOT NULL THEN 'name' END AS placed_by
+FROM trusted t JOIN ({_best_match_sql("trusted", "run_ts, record_no")}) m USING (run_ts, record_no)
+LEFT JOIN municipalities c ON c.ciudad_municipio = t.ciudad_municipio
+LEFT JOIN municipalities n ON n.ciudad_municipio = if(m.ambiguous, NULL, m.ciudad_municipio)"""

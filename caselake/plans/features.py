@@ -56,7 +56,8 @@ SELECT edad, sexo, fuente_tipo_contagio, recuperado FROM trusted"""
 
 def recovery_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every trusted row, and the label that it gives."""
-    return load_trusted(spark, data_dir).select(*RECORD_KEY, "recuperado", features.recovered_label())
+    label = features.recovered_label()
+    return load_trusted(spark, data_dir).select(*RECORD_KEY, "recuperado", label)
 
 
 RECOVERY_LABELS_SQL = f"""WITH {TRUSTED_CTE}

@@ -34,6 +34,25 @@ SELECT *, (sum(cases) OVER by_day)::BIGINT AS cumulative_cases,
 FROM days WINDOW by_day AS (PARTITION BY departamento_nom ORDER BY day)"""
 
 
+def weekly_reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the epidemic grows or shrinks in each department, week by week."""
+    return timelines.reproduction_number(load_trusted(spark, data_dir))
+
+
+WEEKLY_REPRODUCTION_NUMBER_SQL = f"""WITH {CURRENT_CTE}, weeks AS (
+  SELECT departamento_nom, date_trunc('week', fecha_de_notificaci_n)::DATE AS week,
+    count(*) AS cases
+  FROM current_cases WHERE fecha_de_notificaci_n IS NOT NULL GROUP BY ALL
+), days AS (SELECT *, week + unnest(range(7))::INT AS day FROM weeks)
+SELECT d.departamento_nom, week, cases,
+  coalesce(sum({list(timelines.SERIAL_INTERVAL)}[day - fecha_de_notificaci_n::DATE]), 0)::DOUBLE
+    AS exposure,
+  CASE WHEN cases >= 12 THEN cases / nullif(exposure, 0) END AS reproduction
+FROM days d LEFT JOIN current_cases c ON c.departamento_nom IS NOT DISTINCT FROM d.departamento_nom
+  AND fecha_de_notificaci_n::DATE BETWEEN day - {len(timelines.SERIAL_INTERVAL)} AND day - 1
+GROUP BY 1, 2, 3"""
+
+
 def active_cases_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cases are active in each department over time, and when that peaked."""
     return timelines.active_cases(load_trusted(spark, data_dir))
@@ -65,8 +84,8 @@ SELECT w.ciudad_municipio, w.week, m.ciudad_municipio_nom AS official_name, w.ca
   CASE WHEN population > 0 THEN 100000 * w.cases / population END AS per_100k,
   w.cases / earlier.cases AS growth
 FROM weeks w LEFT JOIN municipalities m ON w.ciudad_municipio = m.ciudad_municipio
-LEFT JOIN weeks earlier
-  ON earlier.ciudad_municipio IS NOT DISTINCT FROM w.ciudad_municipio AND earlier.week = w.week - 7"""
+LEFT JOIN weeks earlier ON earlier.week = w.week - 7
+  AND earlier.ciudad_municipio IS NOT DISTINCT FROM w.ciudad_municipio"""
 
 
 def outbreak_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,8 +52,10 @@ class FileTable:
             raise ValueError(f"{self.path} has no records to detect a schema from")
         return schema
 
-    def register(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
-        """Define or redefine the named table over the folder, detecting a schema if none is given."""
+    def register(
+        self, spark: SparkSession, name: str, schema: StructType | None = None
+    ) -> DataFrame:
+        """Define or redefine the named table over the folder; without a schema, detect one."""
         if schema is None:
             schema = self.detect_schema(spark)
         table = ".".join(map(quoted, name.split(".")))

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from caselake.functions.dates import now, wall_clock
 from caselake.operators.feed import RESPONSE_SCHEMA, check_responses
@@ -34,10 +35,6 @@ _ATTEMPTS = pa.schema(
         ("fetch_error", pa.string()),
     ]
 )
-_ATTEMPTS_DDL = (
-    "run_ts timestamp_ntz, source string, page_no int, url string, attempt int, "
-    "http_status int, body string, fetch_error string"
-)
 
 
 @dataclass(frozen=True)
@@ -108,7 +105,8 @@ def fetch_responses(requests: DataFrame, retry: RetryPolicy = RetryPolicy()) ->
             attempts = [{**request, **answer} for answer in _try_page(request["url"], retry)]
             yield pa.RecordBatch.from_pylist(attempts, _ATTEMPTS)
 
-    attempts = requests.select("run_ts", "source", "page_no", "url").mapInArrow(fetch, _ATTEMPTS_DDL)
+    pages = requests.select("run_ts", "source", "page_no", "url")
+    attempts = pages.mapInArrow(fetch, from_arrow_schema(_ATTEMPTS, prefer_timestamp_ntz=True))
     fetch_id = F.shiftrightunsigned(F.xxhash64("run_ts", "url", "attempt"), 1)
     return attempts.select(fetch_id.alias("fetch_id"), "*").drop("url", "attempt")
 
@@ -135,6 +133,7 @@ def _get(url: str, timeout_seconds: float) -> dict:
     except (OSError, http.client.HTTPException) as error:
         return {"fetch_error": str(error) or type(error).__name__}
     try:
-        return {"http_status": status, "body": payload.decode(charset).removeprefix("\N{BYTE ORDER MARK}")}
+        body = payload.decode(charset).removeprefix("\N{BYTE ORDER MARK}")
     except (UnicodeDecodeError, LookupError):
-        return {"http_status": status}
+        body = None
+    return {"http_status": status, "body": body}

@@ -48,10 +48,8 @@ def read_partitions(
     Schemas are merged, so that a rewrite keeps columns that only some of the files have.
     """
     table = Location(spark, path)
-    folders = [
-        table / "/".join(f"{name}={value}" for name, value in zip(partition_by, values, strict=True))
-        for values in partitions
-    ]
+    layout = "/".join(f"{name}={{}}" for name in partition_by)
+    folders = [table / layout.format(*values) for values in partitions]
     existing = [str(folder) for folder in folders if any(folder.data_files())]
     if not existing:
         return None
@@ -59,7 +57,10 @@ def read_partitions(
 
 
 def merge_into(
-    batch: DataFrame, path: str, partition_by: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+    batch: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Rewrite the partitions that a cached batch touches as `reduce(stored rows and batch)`.
 

@@ -2,6 +2,9 @@
 
 The latest state is a maximum over a case's reports. It does not depend on their order or on
 repeats, so late, copied and replayed reports need no special care.
+
+The summary and the overdue list keep a few fields per case in the state store. A batch shuffles
+and checkpoints only its own cases; publishing then scans the state where it lies.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +21,6 @@ from caselake.sources.lake import merge_into, replace_table
 from caselake.streaming.runner import StreamSettings, cached, start_batches, valid_records
 
 BUCKET = "bucket"
-DEFAULT_BUCKETS = 256
 
 
 def maintain_case_table(
@@ -26,12 +28,14 @@ def maintain_case_table(
     raw_path: str,
     table_path: str,
     settings: StreamSettings,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = 256,
+    ids_per_block: int = 16_384,
 ) -> StreamingQuery:
     """Keep a Parquet table with each case's latest record and the time of its first one.
 
-    The table is partitioned into `buckets` by a hash of the case, and a batch rewrites only the
-    buckets that it touches. The number of buckets must stay the same for the table's life.
+    A batch rewrites only the buckets that it touches. Blocks of neighbouring ids share a bucket:
+    ids are issued in order and most reports concern recent cases, so a batch touches few. Both
+    numbers must stay the same for the table's life.
     """
 
     def one_row_per_case(rows: DataFrame) -> DataFrame:
@@ -49,7 +53,7 @@ def maintain_case_table(
         "case_id",
         *CASE_COLUMNS,
         F.col("run_ts").alias("first_run_ts"),
-        F.pmod(F.xxhash64("case_id"), buckets).cast("int").alias(BUCKET),
+        F.pmod(F.hash(F.expr(f"case_id DIV {ids_per_block:d}")), buckets).alias(BUCKET),
     )
     return start_batches(reports, handle, settings)
 

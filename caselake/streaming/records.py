@@ -89,7 +89,8 @@ def pass_distinct_records(
         .dropDuplicates(["digest"])
         .select(*FEED_FIELDS)
     )
-    return start(spark, distinct.writeStream.format("parquet").option("path", output_path), settings)
+    writer = distinct.writeStream.format("parquet").option("path", output_path)
+    return start(spark, writer, settings)
 
 
 def score_arrivals(

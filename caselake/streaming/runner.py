@@ -41,7 +41,9 @@ def valid_records(spark: SparkSession, raw_path: str, settings: StreamSettings)
     return trusted_rows(stream_snapshots(spark, raw_path, max_batch_bytes=settings.max_batch_bytes))
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings
+) -> StreamingQuery:
     """Start or resume a stream. One without an interval has finished when this returns."""
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     overrides = dict(_STATE_STORE)

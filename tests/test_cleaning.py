@@ -53,7 +53,11 @@ def test_quality_counts(spark, records, counts):
 
 
 def test_combining_keeps_repeats_and_leaves_simulated_rows_uncleaned(spark):
-    typed = {"ciudad_municipio_nom": " cali", "edad": 300, "fecha_de_notificaci_n": date(2020, 5, 1)}
+    typed = {
+        "ciudad_municipio_nom": " cali",
+        "edad": 300,
+        "fecha_de_notificaci_n": date(2020, 5, 1),
+    }
     simulated = local_table(spark, [{"sim_id": 9, **typed}] * 2, SIMULATED_SCHEMA)
     combined = combine(trusted_frame(spark, [record()]), simulated)
     assert values(combined, "sim_id", *typed, "año") == [

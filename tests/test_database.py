@@ -62,7 +62,7 @@ def test_a_stopped_merge_leaves_the_table_as_it_was(spark, database, arriving, m
     before, execute = values(database.read(spark, "cases")), Transaction.execute
 
     def stop_at_last_statement(self, statement):
-        if statement.startswith("INSERT INTO aside"):
+        if statement.startswith("INSERT INTO cases"):
             raise Stop
         execute(self, statement)
 

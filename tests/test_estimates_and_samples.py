@@ -19,7 +19,8 @@ def tables(request):
 
 def test_distinct_case_estimates_are_close_to_exact_counts(spark, tables):
     sql = f"""WITH {TRUSTED_CTE}
-    SELECT ['department_month', 'department', 'month', 'all'][grouping(departamento_nom, month) + 1],
+    SELECT
+      ['department_month', 'department', 'month', 'all'][grouping(departamento_nom, month) + 1],
       departamento_nom, month, count(*), count(DISTINCT case_id)
     FROM (SELECT *, date_trunc('month', run_ts)::DATE AS month FROM trusted)
     WHERE case_id IS NOT NULL GROUP BY CUBE (departamento_nom, month)"""
@@ -41,7 +42,8 @@ def test_repeats_and_partitioning_do_not_move_an_estimate(spark, medium_tables,
 def test_recovery_quantiles_have_nearly_the_right_rank(spark, tables):
     sql = f"""WITH {CURRENT_CTE}
     SELECT departamento_nom, edad // 20 * 20, list(days ORDER BY days)
-    FROM (SELECT *, date_diff('microsecond', fecha_de_notificaci_n, fecha_recuperado) / 8.64e10 AS days
+    FROM (SELECT *,
+            date_diff('microsecond', fecha_de_notificaci_n, fecha_recuperado) / 8.64e10 AS days
           FROM current_cases)
     WHERE days >= 0 GROUP BY 1, 2"""
     durations = {row[:2]: row[2] for row in run_sql(tables, sql)}
@@ -64,7 +66,9 @@ def test_the_sample_stands_for_all_current_cases(spark, tables):
     drawn = {(row.case_id, row.departamento_nom, row.estado, row.edad) for row in sample}
     assert len(drawn & cases) == len(sample)
     assert {(*row[:3], row.stratum_cases) for row in sample} == {
-        (*stratum, draw + 1, size) for stratum, size in sizes.items() for draw in range(min(size, 20))
+        (*stratum, draw + 1, size)
+        for stratum, size in sizes.items()
+        for draw in range(min(size, 20))
     }
     assert sum(row.weight for row in sample) == pytest.approx(len(cases))
     mean_age = sum(case[3] for case in cases) / len(cases)

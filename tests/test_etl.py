@@ -25,7 +25,7 @@ def test_valid_records_are_partitioned_by_month_with_their_other_fields(spark, r
     nested = record(2, fecha_reporte_web="2021-01-05", muestra={"tipo": "pcr"})
     write_snapshot(raw, "20210106_080000", [record(1), record(1), nested, record(3, edad=121)])
     # A file that was cut off while it was written.
-    Path(raw, "cut.json").write_text('[{"case_id": 9, "edad": "4", "fecha_reporte_web": "2020-07-01"}, {')
+    Path(raw, "cut.json").write_text('[{"edad": "4", "fecha_reporte_web": "2020-07-01"}, {')
 
     assert run_etl(spark, raw, trusted) == QualityReport(5, 3, 2)
     assert {name.rsplit("/", 1)[0] for name in data_files(trusted)} == {

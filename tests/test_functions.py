@@ -4,7 +4,6 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from caselake.functions import dates, numbers, parsing, text
 from caselake.functions.json_arrays import json_field_types, json_objects
@@ -93,7 +92,8 @@ def test_durations_are_wall_clock_time(check):
 
 
 def test_weeks_start_on_monday(check):
-    examples = {datetime(2021, 1, 3, 23): date(2020, 12, 28), datetime(2021, 1, 4): date(2021, 1, 4)}
+    sunday, monday = datetime(2021, 1, 3, 23), datetime(2021, 1, 4)
+    examples = {sunday: date(2020, 12, 28), monday: date(2021, 1, 4)}
     check(dates.week_of("x"), examples, "timestamp_ntz")
 
 
@@ -120,7 +120,8 @@ def test_field_types_are_not_fooled_by_text_that_looks_like_json(check):
     check(
         json_field_types("x"),
         {
-            '[{"a":"34","b":-3.4,"c":"[1]"}]': [[("a", "string"), ("b", "number"), ("c", "string")]],
+            '[{"a":"34","b":-3.4}]': [[("a", "string"), ("b", "number")]],
+            '[{"c":"[1]"}]': [[("c", "string")]],
             '[{"s":[],"":false,"n":null},{}]': [[("s", "array"), ("", "boolean"), ("n", None)], []],
             '[{"o":{"x":1,"x":2},"o":{}}]': [[("o", "object")]],
             f'[{{"a":"{long_text}"}}]': [[("a", "string")]],

@@ -10,7 +10,16 @@ from caselake.jobs.compact import run_compaction
 from caselake.records import MONTH_PARTITION
 from caselake.sources import commits
 from caselake.sources.lake import read_trusted
-from tests.builders import PROCESSED, Stop, data_files, raw_frame, record, stop, trusted_frame, values
+from tests.builders import (
+    PROCESSED,
+    Stop,
+    data_files,
+    raw_frame,
+    record,
+    stop,
+    trusted_frame,
+    values,
+)
 
 RECORDS = [
     record(1),
@@ -75,6 +84,15 @@ def test_compaction_keeps_all_rows_and_columns_and_spares_compact_months(spark,
     assert values(run_compaction(spark, path), "files_before") == [1, 1]
 
 
+def test_a_stopped_compaction_can_be_run_again(spark, path, monkeypatch):
+    for _ in range(3):
+        append(trusted_frame(spark, [record(1)]), path)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(commits, "_apply", stop)
+        run_compaction(spark, path)
+    assert values(run_compaction(spark, path), "row_count", "files_after") == [(3, 1)]
+
+
 def test_a_month_larger_than_the_target_keeps_several_files(spark, path):
     chance = random.Random(1)
     records = [record(n, observaciones=chance.randbytes(1000).hex()) for n in range(300)]

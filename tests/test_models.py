@@ -96,7 +96,9 @@ def test_prediction_job_trains_on_one_side_and_exports_the_other(spark, small_ta
     assert (rows.split == "train").mean() == pytest.approx(0.8, abs=0.03)
     assert list(scored.index) == list(rows.index[known & (rows.split == "test")])
     assert report.rows_with_unknown_category == (~known).sum()
-    assert all(numbers[r.feature][r.label] == r.label_index for r in report.category_numbers.collect())
+    assert values(report.category_numbers.drop("row_count")) == sorted(
+        (name, *entry) for name in CATEGORIES for entry in numbers[name].items()
+    )
     assert list(scored.features_json.map(json.loads)) == features(scored)[:, 1:].tolist()
     assert np.allclose(scored.probability, probabilities(features(scored), best), atol=1e-3)
     assert report.test_auc == pytest.approx(pairwise_auc(scored.probability, scored.recuperado_bin))
@@ -157,14 +159,16 @@ def test_the_backtest_trains_only_on_what_was_known(spark, tables):
         if min(training.label.sum(), (1 - training.label).sum()) >= 10:
             weights = fit_rows(design(training.edad, training.male), training.label.to_numpy())
             p = probabilities(design(test.edad, test.male), weights).round(12)
-            expected[3:] = p.mean(), pairwise_auc(p, test.label) if test.label.nunique() > 1 else None
+            auc = pairwise_auc(p, test.label) if test.label.nunique() > 1 else None
+            expected[3:] = p.mean(), auc
         assert list(results[quarter][1:]) == pytest.approx(expected, abs=1e-6)
 
 
 @pytest.mark.usefixtures("tiny_slices")
 def test_open_cases_are_ranked_by_the_saved_model(spark, medium_tables):
     sql = f"""WITH {CURRENT_CTE}
-    SELECT case_id, edad, upper(trim(sexo)), upper(trim(fuente_tipo_contagio)), {OUTCOME_SQL} AS label
+    SELECT case_id, edad, upper(trim(sexo)), upper(trim(fuente_tipo_contagio)),
+      {OUTCOME_SQL} AS label
     FROM current_cases WHERE label IS NOT NULL ORDER BY case_id"""
     cases = pd.DataFrame(run_sql(medium_tables, sql), columns=["id", "edad", *CATEGORIES, "label"])
     matrix = design(cases.edad, pd.get_dummies(cases[CATEGORIES], dummy_na=True))
@@ -213,6 +217,14 @@ def test_the_challenger_learns_a_risk_that_falls_and_rises_with_age(spark):
     assert metrics["challenger"]["auc"] > 0.75 > 0.6 > metrics["baseline"]["auc"]
 
 
+def test_both_models_rank_held_out_cases_about_as_well_as_youth_alone(spark, medium_tables):
+    ages = run_sql(medium_tables, f"WITH {CURRENT_CTE} SELECT case_id, edad FROM current_cases")
+    test = models.recovery_challenger_model(spark, medium_tables).where("split = 'test'").toPandas()
+    by_youth = pairwise_auc(-test.case_id.map(dict(ages)), test.label)
+    for name in ("baseline_probability", "challenger_probability"):
+        assert pairwise_auc(test[name], test.label) > by_youth - 0.02
+
+
 def test_one_outcome_alone_gives_counts_but_no_model(only_recoveries, tmp_path):
     closed = only_recoveries.where("recuperado = 'Recuperado'")
     assert values(fit_summary(closed)) == [(30, 30, *[None] * 6)]

@@ -57,7 +57,8 @@ def test_reading_a_month_lists_no_other(spark, trusted_path):
 
 
 def test_cases_are_reduced_before_their_only_shuffle(spark, small_tables):
-    _, before_shuffle = physical_plan(cases.case_changes_since(spark, small_tables)).split("Exchange")
+    plan = physical_plan(cases.case_changes_since(spark, small_tables))
+    _, before_shuffle = plan.split("Exchange")
     assert "partial_max_by" in before_shuffle
 
 

@@ -35,7 +35,8 @@ def test_combine_then_analyse(spark, database, simulated, tmp_path):
     replace_table(trusted_frame(spark, [record()] * 4), trusted, MONTH_PARTITION)
     database.append(simulated, "simulated")
     for _ in range(2):
-        assert run_combine(spark, trusted, database, "simulated", combined) == CombineReport(4, 3, 7)
+        report = run_combine(spark, trusted, database, "simulated", combined)
+        assert report == CombineReport(4, 3, 7)
 
     assert run_analysis(spark, combined, results, "cases_for_sql") == 7
     assert spark.sql("SELECT count(sim_id) FROM cases_for_sql").first()[0] == 3

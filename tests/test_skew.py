@@ -50,8 +50,8 @@ def test_no_slice_holds_much_of_a_hot_group(skewed):
 
 def test_groups_of_ordinary_size_cost_one_shuffle(skewed):
     groups = OrderedGroups.of(skewed, ["key"], ["major", "minor"], distinct=True)
-    plan = physical_plan(groups.with_previous("previous", F.col("value")).with_position("n").result())
-    assert plan.count("Exchange") == 1
+    numbered = groups.with_previous("previous", F.col("value")).with_position("position")
+    assert physical_plan(numbered.result()).count("Exchange") == 1
 
 
 def test_a_hot_partition_is_written_by_several_tasks(skewed, configure):

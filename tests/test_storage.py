@@ -12,7 +12,8 @@ from tests.builders import Stop, data_files, stop, values
 
 
 def numbers(spark, first, last):
-    return spark.range(first, last, numPartitions=2).withColumn("part", (F.col("id") % 3).cast("int"))
+    part = (F.col("id") % 3).cast("int")
+    return spark.range(first, last, numPartitions=2).withColumn("part", part)
 
 
 def test_intermediate_tables_go_to_the_configured_shared_folder(spark, tmp_path, monkeypatch):

@@ -16,7 +16,15 @@ from caselake.sources.exports import read_exports
 from caselake.sources.lake import read_trusted
 from caselake.streaming import cases, records, trusted
 from caselake.streaming.runner import StreamSettings
-from tests.builders import Stop, data_files, json_lines, record, response_frame, values, write_snapshot
+from tests.builders import (
+    Stop,
+    data_files,
+    json_lines,
+    record,
+    response_frame,
+    values,
+    write_snapshot,
+)
 
 NEWER = [record(1, estado="Grave", edad="80"), record(2, recuperado="Recuperado"), record(edad="")]
 OLDER = [record(1), record(1, estado=" leve"), record(3, sexo=None), record(None)]
@@ -143,7 +151,8 @@ def test_late_rows_count_on_their_own_day_and_other_months_stay_untouched(spark,
 def test_a_record_seen_before_a_restart_is_not_passed_on_again(lake):
     write_snapshot(lake.raw, "20200702_000000", OLDER)
     lake.run(records.pass_distinct_records)
-    write_snapshot(lake.raw, "20220101_000000", [record(1), record(3, sexo=""), record(1, sexo="f")])
+    much_later = [record(1), record(3, sexo=""), record(1, sexo="f")]
+    write_snapshot(lake.raw, "20220101_000000", much_later)
     lake.run(records.pass_distinct_records)
     assert values(lake.result(), "case_id", "sexo") == [(1, "F"), (1, "f"), (3, None), (3, "")]
 
