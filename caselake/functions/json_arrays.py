@@ -1,4 +1,7 @@
-"""Strict reading of documents that must be a JSON array of objects."""
+"""Strict reading of documents that must be a JSON array of objects.
+
+Each function gives null for any other document, even one that starts as such an array.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,7 +9,7 @@ from pyspark.sql import functions as F
 from caselake.functions.columns import ColumnLike
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of document"
+_END_MARK = "_end_of_document_"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
 # The JSON type of a value by its first character; strings are tagged with "s" before parsing.
@@ -20,42 +23,51 @@ _TYPE_BY_FIRST_CHARACTER = {
 
 
 def json_objects(document: ColumnLike) -> Column:
-    """The document's objects as maps from name to text, or null if it is anything else.
+    """The objects as maps from name to text: strings decoded, other values as JSON."""
+    return _parse(document, "map<string,string>")
 
-    Strings are decoded and other values keep their JSON text. `from_json` stops at the end of
-    the first value, so the document is parsed with a mark behind it: if the mark does not come
-    out in second place, there was trailing text.
-    """
-    marked = F.concat(F.lit("["), document, F.lit(f',[{{"{_END_MARK}":0}}]]'))
-    parsed = F.from_json(marked, "array<array<map<string,string>>>", _STANDARD_JSON)
-
-    def is_whole(pair: Column) -> Column:
-        ends_with_mark = F.map_contains_key(F.get(F.get(pair, 1), 0), _END_MARK)
-        return ends_with_mark & F.forall(F.get(pair, 0), lambda item: item.isNotNull())
 
-    # Testing inside a lambda keeps it to one parse, however the optimizer inlines the result.
-    return F.get(F.get(F.filter(F.array(parsed), is_whole), 0), 0)
+def json_object_count(document: ColumnLike) -> Column:
+    """The number of objects. Their values are checked but not kept, which is much cheaper."""
+    return F.array_size(_parse(document, f"struct<{_END_MARK}:string>"))
 
 
 def json_field_types(document: ColumnLike) -> Column:
-    """For each of the document's objects, its distinct fields as (field, json_type).
+    """For each object, its distinct fields as (field, json_type); a JSON null has no type."""
+    tagged = json_objects(F.regexp_replace(document, _STRING_TOKEN, '"s$1"'))
+
+    def describe(name: Column, value: Column) -> Column:
+        field = F.substr(name, F.lit(2))
+        return F.struct(field.alias("field"), _json_type(value).alias("json_type"))
 
-    The type of a JSON null is null. Like `json_objects`, this is null for any other document.
+    def describe_fields(item: Column) -> Column:
+        names = F.array_distinct(F.map_keys(item))
+        in_step = F.zip_with(F.map_keys(item), F.map_values(item), describe)
+        # Looking a value up by name is slow, so it is kept for objects that repeat a name.
+        looked_up = F.transform(names, lambda name: describe(name, item[name]))
+        return F.when(F.size(names) == F.size(item), in_step).otherwise(looked_up)
+
+    return F.transform(tagged, describe_fields)
+
+
+def _parse(document: ColumnLike, object_type: str) -> Column:
+    """`from_json` stops after the first value, so the document is parsed with a mark behind it.
+
+    If the mark does not come out in second place, there was trailing text.
     """
-    tagged = json_objects(F.regexp_replace(document, _STRING_TOKEN, '"s$1"'))
+    marked = F.concat(F.lit("["), document, F.lit(f',[{{"{_END_MARK}":0}}]]'))
+    parsed = F.from_json(marked, f"array<array<{object_type}>>", _STANDARD_JSON)
 
-    def describe(item: Column) -> Column:
-        return F.transform(
-            F.array_distinct(F.map_keys(item)),
-            lambda name: F.struct(
-                F.substr(name, F.lit(2)).alias("field"), _json_type(item[name]).alias("json_type")
-            ),
-        )
+    def is_whole(pair: Column) -> Column:
+        ends_with_mark = F.get(F.get(pair, 1), 0)[_END_MARK].isNotNull()
+        return ends_with_mark & F.forall(F.get(pair, 0), lambda item: item.isNotNull())
 
-    return F.transform(tagged, describe)
+    # Testing inside a lambda keeps it to one parse, however the optimizer inlines the result.
+    return F.get(F.get(F.filter(F.array(parsed), is_whole), 0), 0)
 
 
 def _json_type(tagged_value: Column) -> Column:
-    types = F.create_map(*(F.lit(x) for pair in _TYPE_BY_FIRST_CHARACTER.items() for x in pair))
-    known = F.try_element_at(types, F.substring(tagged_value, 1, 1))
-    return F.when(tagged_value.isNotNull(), F.coalesce(known, F.lit("number")))
+    json_type = F.when(tagged_value.isNull(), None)
+    for character, name in _TYPE_BY_FIRST_CHARACTER.items():
+        json_type = json_type.when(tagged_value.startswith(character), name)
+    return json_type.otherwise("number")

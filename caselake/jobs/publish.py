@@ -32,7 +32,7 @@ def run_publish(
         folder.write(combined, cluster_by)
         table = folder.register(combined.sparkSession, f"{name}_{file_format}", combined.schema)
         preview = table.take(PREVIEW_ROWS)
-        if not preview and not combined.isEmpty():
+        if not preview and combined.take(1):
             raise RuntimeError(f"{name}_{file_format} shows none of the rows in {folder.path}")
         log.info("published %s_%s; a preview gave %d rows", name, file_format, len(preview))
         tables[file_format] = table

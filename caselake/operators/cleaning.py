@@ -27,8 +27,9 @@ class EmptyInputError(ValueError):
 
 
 def require_rows(rows: DataFrame, description: str) -> DataFrame:
-    """Pass the rows on, or fail if there are none. Reading stops at the first row."""
-    if rows.isEmpty():
+    """Pass the rows on, or fail if there are none."""
+    # `take` starts with one partition and stops at the first row; `isEmpty` opens them all.
+    if not rows.select().take(1):
         raise EmptyInputError(f"{description} holds no records")
     return rows
 

@@ -18,6 +18,7 @@ _APPENDS = "_appends"
 _REWRITES = "_rewrites"
 _READY = "ready"
 _APPLIED = "applied"
+_WRITE_SALTS = 8
 
 Arrangement = Callable[[DataFrame], DataFrame]
 
@@ -25,9 +26,11 @@ Arrangement = Callable[[DataFrame], DataFrame]
 def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together in tasks of even size, so that files are few.
 
-    Unlike `repartition`, a rebalance splits a partition that is too large for one task.
+    A rebalance merges small partitions and splits large ones by their compressed bytes. The salt
+    also spreads one that merely looks small because it is full of copies.
     """
-    return rows.hint("rebalance", *map(F.col, partition_by))
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), _WRITE_SALTS))
+    return salted.hint("rebalance", *map(F.col, (*partition_by, "_salt"))).drop("_salt")
 
 
 def append_once(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.operators.prediction_files import PREDICTION_TYPES
+from caselake.sources.session import listing_settings, session_settings
 from caselake.sources.storage import Location
 
 # Exports are served and read back whole, so a file is closed at about 25 MB and the next begun.
@@ -17,15 +18,15 @@ def export_predictions(scored: DataFrame, path: str) -> None:
 
 def read_exports(spark: SparkSession, root: str) -> DataFrame:
     """The text of every non-empty CSV file below the root, with its relative folder and name."""
-    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    with session_settings(spark, listing_settings(spark)):
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+        files = reader.text(root, wholetext=True)
     # Paths come percent-encoded, and url_decode would take their plus signs for spaces.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     root_depth = len([step for step in Location(spark, root).uri.split("/") if step])
-    steps = F.array_remove(F.split(path, "/"), "")
-    return files.select(steps.alias("steps"), "value").select(
-        F.array_join(F.slice("steps", root_depth + 1, F.size("steps") - root_depth - 1), "/").alias(
-            "folder"
-        ),
+    folder = F.slice("steps", root_depth + 1, F.size("steps") - root_depth - 1)
+    return files.select(F.array_remove(F.split(path, "/"), "").alias("steps"), "value").select(
+        F.array_join(folder, "/").alias("folder"),
         F.element_at("steps", -1).alias("file_name"),
         F.col("value").alias("content"),
     )

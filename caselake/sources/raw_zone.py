@@ -19,6 +19,7 @@ from caselake.operators.feed import snapshot_name
 from caselake.operators.ordered import OrderedGroups
 from caselake.records import CONTENT_FIELDS, RAW_COLUMNS, TRUSTED_COLUMNS
 from caselake.sources.named_files import write_named_files
+from caselake.sources.session import listing_settings, session_settings
 from caselake.sources.storage import Location
 
 SNAPSHOT_FOLDER = "raw"
@@ -70,9 +71,11 @@ def read_snapshots(
     Other fields pass through. Declare them in `extra_fields` to save the pass that finds them.
     A damaged file gives one empty record, which validation then counts and drops.
     """
-    if extra_fields is None:
-        extra_fields = discover_extra_fields(spark, path)
-    return _records(spark.read.format("text").options(**_WHOLE_FILES).load(path), extra_fields)
+    with session_settings(spark, listing_settings(spark)):
+        files = spark.read.format("text").options(**_WHOLE_FILES).load(path)
+        if extra_fields is None:
+            extra_fields = discover_extra_fields(spark, path)
+    return _records(files, extra_fields)
 
 
 def stream_snapshots(

@@ -1,0 +1,28 @@
+"""Session settings that apply while a reader or a stream is being set up."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+@contextmanager
+def session_settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
+    """Apply the overrides within the block, and leave the caller's session as it was."""
+    previous = {name: spark.conf.get(name, None) for name in overrides}
+    try:
+        for name, value in overrides.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List a tree of many small folders with a task per core instead of one per folder."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}

@@ -1,6 +1,6 @@
 """How the streams are started, and how their batches are named."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from caselake.operators.cleaning import trusted_rows
 from caselake.sources.raw_zone import stream_snapshots
+from caselake.sources.session import listing_settings, session_settings
 
 # State has one entry per case or record, which outgrows the heap; RocksDB keeps it on disk and
 # uploads only each batch's changes to the checkpoint.
@@ -46,11 +47,11 @@ def start(
 ) -> StreamingQuery:
     """Start or resume a stream. One without an interval has finished when this returns."""
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    overrides = dict(_STATE_STORE)
+    overrides = _STATE_STORE | listing_settings(spark)
     if settings.state_partitions:
         overrides["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     # A stream copies the session's settings as it starts, so they can be restored at once.
-    with _session_settings(spark, overrides):
+    with session_settings(spark, overrides):
         query = writer.trigger(**trigger).start(checkpointLocation=settings.checkpoint_path)
     if not settings.interval:
         query.awaitTermination()
@@ -79,18 +80,3 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch.persist()
     finally:
         batch.unpersist()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
-    previous = {name: spark.conf.get(name, None) for name in overrides}
-    try:
-        for name, value in overrides.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from caselake.functions import dates, numbers, parsing, text
-from caselake.functions.json_arrays import json_field_types, json_objects
+from caselake.functions.json_arrays import json_field_types, json_object_count, json_objects
 from caselake.operators.lookup import local_table
 
 SKIPPED_BY_DAYLIGHT_SAVING = datetime(2021, 3, 14, 2, 30, 5, 999_999)
@@ -104,15 +104,15 @@ def test_softplus_does_not_overflow(check):
 def test_only_whole_arrays_of_objects_are_read(check):
     not_arrays_of_objects = ["{}", "null", "[1]", "[null]", "[[]]", '[{}, ""]', "", " ", None]
     malformed = ["[{}", "[{},]", "[{}] x", "[{}][{}]", "[],[]", "[]]", "[{'a':1}]", '[{"a":NaN}]']
-    check(
-        json_objects("x"),
-        {
-            " [ ]\n": [],
-            '[{"a":"\\u00f1","b":34,"c":null},{}]': [{"a": "ñ", "b": "34", "c": None}, {}],
-            '[{"a":{"b":[true]}}]': [{"a": '{"b":[true]}'}],
-            **dict.fromkeys(not_arrays_of_objects + malformed),
-        },
-    )
+    bad_values = ['[{"a":"\\q"}]', '[{"a":"\n"}]', '[{"a":01}]', '[{"a":[tru]}]', '[{"a":1,}]']
+    examples = {
+        " [ ]\n": [],
+        '[{"a":"\\u00f1","b":34,"c":null},{}]': [{"a": "ñ", "b": "34", "c": None}, {}],
+        '[{"a":{"b":[true]}}]': [{"a": '{"b":[true]}'}],
+    }
+    refused = dict.fromkeys(not_arrays_of_objects + malformed + bad_values)
+    check(json_objects("x"), examples | refused)
+    check(json_object_count("x"), {body: len(items) for body, items in examples.items()} | refused)
 
 
 def test_field_types_are_not_fooled_by_text_that_looks_like_json(check):

@@ -56,8 +56,8 @@ def test_groups_of_ordinary_size_cost_one_shuffle(skewed):
 
 def test_a_hot_partition_is_written_by_several_tasks(skewed, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2000"})
-    tasks = grouped_for_writing(skewed, ["key"]).select("key", F.spark_partition_id()).collect()
-    assert len({task for key, task in tasks if key == -1}) > 2
+    rows = grouped_for_writing(skewed, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in rows if row.key == -1}) > 2
 
 
 def test_a_lookup_is_broadcast_only_within_the_limit(skewed, configure, monkeypatch):
