@@ -55,13 +55,10 @@ def seconds_between(start: ColumnLike, end: ColumnLike) -> Column:
 
 def whole_second(moment: ColumnLike) -> Column:
     """The time without its fraction of a second."""
-    return _text_without_fraction(moment).cast("timestamp_ntz")
+    fraction = F.date_part(F.lit("second"), as_column(moment)) % 1
+    return as_column(moment) - F.make_dt_interval(secs=fraction)
 
 
 def run_stamp(moment: ColumnLike) -> Column:
     """The time in `RUN_STAMP_FORMAT`, which names a run in logs and in the raw zone."""
-    return F.translate(_text_without_fraction(moment), " -:", "_")
-
-
-def _text_without_fraction(moment: ColumnLike) -> Column:
-    return F.substring_index(as_column(moment).cast("string"), ".", 1)
+    return F.translate(whole_second(moment).cast("string"), " -:", "_")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caselake.functions.dates import day_of, run_stamp
+from caselake.functions.dates import day_of, run_stamp, whole_second
 from caselake.functions.numbers import band, sum_if, sum_or_zero
 from caselake.functions.text import normalize, normalize_or
 from caselake.operators.cases import current_cases, pair_with_database, reports_in_order
@@ -31,8 +31,14 @@ from caselake.sources.storage import materialize
 
 def reconcile_control_log(raw: DataFrame, control_log: DataFrame) -> DataFrame:
     """Compare each run's stored records with the number that its control records claim."""
-    stored = raw.groupBy(run_stamp("run_ts").alias("run_stamp")).agg(
-        F.count("*").alias("stored_rows"), F.count_distinct("record_no").alias("stored_records")
+    stored = (
+        raw.groupBy(whole_second("run_ts").alias("run"))
+        .agg(
+            run_stamp(F.min("run_ts")).alias("run_stamp"),
+            F.count("*").alias("stored_rows"),
+            F.count_distinct("record_no").alias("stored_records"),
+        )
+        .drop("run")
     )
     claimed = control_log.groupBy("run_stamp").agg(F.sum("records_count").alias("logged_records"))
     logged, rows, records = F.col("logged_records"), F.col("stored_rows"), F.col("stored_records")

@@ -39,16 +39,14 @@ def current_cases(trusted: DataFrame, *columns: ColumnLike) -> DataFrame:
 
 def current_cases_with_counts(trusted: DataFrame) -> DataFrame:
     """`current_cases`, plus the number of distinct reports and the time of the first one."""
-    return (
+    # A distinct count shuffles twice, so it is kept apart from the wide rows. Both sides end up
+    # partitioned by case, and the join adds no shuffle.
+    counts = (
         identified(trusted)
         .groupBy("case_id")
-        .agg(
-            latest(CASE_COLUMNS).alias("state"),
-            F.count_distinct(*ARRIVAL).alias("reports"),
-            F.min("run_ts").alias("first_run_ts"),
-        )
-        .select("case_id", "state.*", "reports", "first_run_ts")
+        .agg(F.count_distinct(*ARRIVAL).alias("reports"), F.min("run_ts").alias("first_run_ts"))
     )
+    return current_cases(trusted).join(counts, "case_id")
 
 
 def reports_in_order(rows: DataFrame, *columns: ColumnLike) -> OrderedGroups:

@@ -57,10 +57,15 @@ def land_pages(responses: DataFrame, checked: DataFrame, landing_root: str) -> i
 
 
 def discover_extra_fields(spark: SparkSession, path: str) -> StructType:
-    """The fields beyond the known ones, with their types. This costs a pass over the files."""
-    found = spark.read.json(path, multiLine=True, encoding="UTF-8", recursiveFileLookup=True).schema
+    """The fields beyond the known ones, with their types. This costs a pass over the files.
+
+    Column names ignore case, so a field that differs from another only in case is left out.
+    """
+    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        found = spark.read.json(path, multiLine=True, encoding="UTF-8", recursiveFileLookup=True)
     taken = {*TRUSTED_COLUMNS, spark.conf.get("spark.sql.columnNameOfCorruptRecord")}
-    return StructType([field for field in found if field.name.lower() not in taken])
+    by_name = {field.name.lower(): field for field in found.schema}
+    return StructType([field for name, field in by_name.items() if name not in taken])
 
 
 def read_snapshots(

@@ -5,7 +5,8 @@ import pytest
 from caselake.operators import cleaning
 from caselake.operators.combining import combine, union_by_name
 from caselake.operators.lookup import local_table
-from caselake.records import TRUSTED_SCHEMA
+from caselake.plans.cleaning import processing_stamps
+from caselake.records import PROCESSED_AT, TRUSTED_SCHEMA
 from tests.builders import PROCESSED, SIMULATED_SCHEMA, raw_frame, record, trusted_frame, values
 
 EDGE_CASES = [
@@ -52,6 +53,11 @@ def test_quality_counts(spark, records, counts):
     assert values(cleaning.quality_counts(raw_frame(spark, records))) == [counts]
 
 
+def test_the_processing_time_is_the_same_for_all_rows_and_actions(spark, awkward_tables):
+    stamped = processing_stamps(spark, awkward_tables)
+    assert len({*values(stamped, PROCESSED_AT), *values(stamped, PROCESSED_AT)}) == 1
+
+
 def test_combining_keeps_repeats_and_leaves_simulated_rows_uncleaned(spark):
     typed = {
         "ciudad_municipio_nom": " cali",

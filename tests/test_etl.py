@@ -22,7 +22,7 @@ def trusted(tmp_path):
 
 
 def test_valid_records_are_partitioned_by_month_with_their_other_fields(spark, raw, trusted):
-    nested = record(2, fecha_reporte_web="2021-01-05", muestra={"tipo": "pcr"})
+    nested = record(2, fecha_reporte_web="2021-01-05", muestra={"tipo": "pcr"}, Edad=-1)
     write_snapshot(raw, "20210106_080000", [record(1), record(1), nested, record(3, edad=121)])
     # A file that was cut off while it was written.
     Path(raw, "cut.json").write_text('[{"edad": "4", "fecha_reporte_web": "2020-07-01"}, {')

@@ -3,11 +3,13 @@
 import csv
 import json
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from caselake.jobs import predict
 from caselake.ml import selection, studies
@@ -15,6 +17,7 @@ from caselake.ml.candidates import with_log_odds
 from caselake.ml.features import CATEGORIES, closed_cases
 from caselake.ml.recovery import fit_summary
 from caselake.ml.small_fits import maximize_likelihood
+from caselake.operators.sampling import uniform
 from caselake.plans import models
 from caselake.plans.features import LABEL_SQL, NUMBERED_CTE
 from caselake.plans.tables import CURRENT_CTE, load_trusted
@@ -34,11 +37,12 @@ def probabilities(matrix, weights):
     return 1 / (1 + np.exp(-matrix @ weights))
 
 
-def fit_rows(matrix, labels):
-    weights = np.zeros(matrix.shape[1])
-    for _ in range(25):
+def fit_rows(matrix, labels, penalty=0.0):
+    weights, ridge = np.zeros(matrix.shape[1]), np.diag(penalty * len(labels) * matrix.var(axis=0))
+    for _ in range(20):
         p = probabilities(matrix, weights)
-        weights += np.linalg.pinv((matrix.T * (p * (1 - p))) @ matrix) @ matrix.T @ (labels - p)
+        curvature = (matrix.T * (p * (1 - p))) @ matrix + ridge
+        weights += np.linalg.pinv(curvature) @ (matrix.T @ (labels - p) - ridge @ weights)
     return weights
 
 
@@ -48,7 +52,21 @@ def mean_loss(p, labels):
 
 def pairwise_auc(scores, labels):
     scores, labels = np.asarray(scores), np.asarray(labels)
-    return (np.sign(scores[labels == 1, None] - scores[None, labels == 0]).mean() + 1) / 2
+    lead = scores[labels == 1, None] - scores[None, labels == 0]
+    return (lead > 1e-12).mean() + (abs(lead) <= 1e-12).mean() / 2
+
+
+def invented_cases(spark, risk_of_death):
+    """3,000 closed cases, some without a sex and some with one that no other case has."""
+    chance = random.Random(3)
+
+    def case(number):
+        age = chance.randrange(100)
+        sex = chance.choices(["F", "M", None, f"rare {number}"], [300, 200, 100, 1])[0]
+        outcome = "Fallecido" if chance.random() < risk_of_death(age, sex) else "Recuperado"
+        return record(number, edad=str(age), sexo=sex, recuperado=outcome)
+
+    return trusted_frame(spark, [case(number) for number in range(3000)])
 
 
 @pytest.fixture(params=["awkward_tables", "medium_tables"])
@@ -158,24 +176,24 @@ def test_the_backtest_trains_only_on_what_was_known(spark, tables):
         expected = [len(training), len(test), test.label.mean(), None, None]
         if min(training.label.sum(), (1 - training.label).sum()) >= 10:
             weights = fit_rows(design(training.edad, training.male), training.label.to_numpy())
-            p = probabilities(design(test.edad, test.male), weights).round(12)
+            p = probabilities(design(test.edad, test.male), weights)
             auc = pairwise_auc(p, test.label) if test.label.nunique() > 1 else None
             expected[3:] = p.mean(), auc
         assert list(results[quarter][1:]) == pytest.approx(expected, abs=1e-6)
 
 
 @pytest.mark.usefixtures("tiny_slices")
-def test_open_cases_are_ranked_by_the_saved_model(spark, medium_tables):
+def test_open_cases_are_ranked_by_the_saved_model(spark, tables):
     sql = f"""WITH {CURRENT_CTE}
     SELECT case_id, edad, upper(trim(sexo)), upper(trim(fuente_tipo_contagio)),
       {OUTCOME_SQL} AS label
     FROM current_cases WHERE label IS NOT NULL ORDER BY case_id"""
-    cases = pd.DataFrame(run_sql(medium_tables, sql), columns=["id", "edad", *CATEGORIES, "label"])
+    cases = pd.DataFrame(run_sql(tables, sql), columns=["id", "edad", *CATEGORIES, "label"])
     matrix = design(cases.edad, pd.get_dummies(cases[CATEGORIES], dummy_na=True))
     is_open = (cases.label == 2).to_numpy()
     weights = fit_rows(matrix[~is_open], cases.label[~is_open].to_numpy())
 
-    ranking = models.score_open_cases(spark, medium_tables).toPandas().sort_values("case_id")
+    ranking = models.score_open_cases(spark, tables).toPandas().sort_values("case_id")
     assert list(ranking.case_id) == list(cases.id[is_open])
     assert np.abs(ranking.probability - probabilities(matrix[is_open], weights)).mean() < 1e-3
     by_risk = ranking.sort_values(["probability", "case_id"])
@@ -183,29 +201,40 @@ def test_open_cases_are_ranked_by_the_saved_model(spark, medium_tables):
     assert list(by_risk.risk_rank) == list(positions)
 
 
-def test_cross_validation_saves_the_candidate_that_ranks_best(spark, medium_tables, tmp_path):
-    trusted = load_trusted(spark, medium_tables)
+def held_out_auc(training, test, encoding, penalty):
+    def columns(frame):
+        for name in CATEGORIES:
+            counts = Counter(training[name])
+            labels = sorted(counts, key=lambda x: (-counts[x], x is not None, x))
+            numbers = np.array([labels.index(x) if x in counts else 0 for x in frame[name]])
+            yield numbers if encoding == "index" else np.eye(len(labels))[numbers]
+
+    matrix = design(training.edad, *columns(training))
+    weights = fit_rows(matrix, training.label.to_numpy(), penalty)
+    return pairwise_auc(design(test.edad, *columns(test)) @ weights, test.label)
+
+
+def test_cross_validation_scores_each_fold_unseen_and_saves_the_best(spark, tmp_path):
+    trusted = invented_cases(spark, lambda age, sex: 0.1 + age / 200 + 0.3 * (sex == "M"))
     scores = predict.run_model_selection(trusted, str(tmp_path / "model")).collect()
-    saved = PipelineModel.load(str(tmp_path / "model"))
-    cases = with_log_odds(saved, closed_cases(trusted, "edad", *CATEGORIES)).toPandas()
+    closed = closed_cases(trusted, "edad", *CATEGORIES)
+    rescored = with_log_odds(PipelineModel.load(str(tmp_path / "model")), closed)
+    cases = rescored.withColumn("fold", F.floor(uniform("case_id") * 3)).toPandas()
 
-    (chosen,) = (row for row in scores if row.chosen)
     assert len({row[:2] for row in scores}) == 6
-    assert {row.cases for row in scores} == {len(cases)}
+    for row in scores:
+        folds = cases.groupby("fold")
+        aucs = [held_out_auc(cases.drop(test.index), test, *row[:2]) for _, test in folds]
+        assert (row.cases, row.mean_auc) == (len(cases), pytest.approx(np.mean(aucs), abs=1e-3))
+    (chosen,) = (row for row in scores if row.chosen)
     assert chosen.mean_auc == max(row.mean_auc for row in scores)
-    assert chosen.mean_auc == pytest.approx(pairwise_auc(cases.log_odds, cases.label), abs=0.02)
+    refitted_auc = held_out_auc(cases, cases, chosen.encoding, chosen.penalty)
+    assert pairwise_auc(cases.log_odds, cases.label) == pytest.approx(refitted_auc, abs=1e-3)
 
 
 def test_the_challenger_learns_a_risk_that_falls_and_rises_with_age(spark):
-    chance = random.Random(3)
-
-    def case(number):
-        age = chance.randrange(100)
-        dies = chance.random() < 0.05 + 0.8 * ((age - 50) / 50) ** 2
-        sex = chance.choices(["F", "M", None, f"rare {number}"], [50, 50, 5, 1])[0]
-        return record(number, edad=str(age), sexo=sex, recuperado=["Recuperado", "Fallecido"][dies])
-
-    comparison = predict.run_challenge(trusted_frame(spark, [case(n) for n in range(3000)]))
+    trusted = invented_cases(spark, lambda age, _: 0.05 + 0.8 * ((age - 50) / 50) ** 2)
+    comparison = predict.run_challenge(trusted)
     cases = comparison.cases.toPandas()
     test, metrics = cases[cases.split == "test"], comparison.metrics
     assert len(cases) == 3000

@@ -64,14 +64,13 @@ def test_every_format_returns_the_rows_exactly_and_can_be_replaced(spark, awkwar
             assert values(spark.table(f"published_{file_format}"), *rows.columns) == values(rows)
 
 
-def test_detected_schemas_keep_names_times_and_values(spark, small_tables):
-    combined = load_combined(spark, small_tables)
-    filled = combined.toPandas().count()
-    detected = detect_file_schema(spark, small_tables).collect()
+def test_detected_schemas_keep_names_times_and_values(spark, awkward_tables):
+    filled = load_combined(spark, awkward_tables).toPandas().count()
+    detected = detect_file_schema(spark, awkward_tables).collect()
     for file_format in ("csv", "json"):
         columns = {row.column_name: row for row in detected if row.file_format == file_format}
         assert {name: row.value_count for name, row in columns.items()} == filled.to_dict()
-        types = [columns[name].data_type for name in ("case_id", "fecha_muerte", "estado")]
+        types = [columns[name].data_type for name in ("record_no", "fecha_muerte", "estado")]
         assert types == ["bigint", "timestamp_ntz", "string"]
 
 
