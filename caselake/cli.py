@@ -78,7 +78,7 @@ _OPTIONS = {
     "days": {"type": date.fromisoformat, "nargs": 2, "help": "first and last day of notification"},
     "checkpoint": {"help": "where the stream remembers its progress"},
     "interval": {"help": "keep running at this pace, such as '5 minutes', instead of stopping"},
-    "max-batch-bytes": {"type": int, "help": "input bytes that a batch may take"},
+    "max-batch-bytes": {"type": int, "default": StreamSettings.max_batch_bytes},
     "error-log": {"help": "log of failed responses"},
     "quarantine": {"help": "table of invalid records"},
     "tallies": {"help": "table of daily scoring tallies"},

@@ -13,8 +13,8 @@ from caselake.functions.columns import ColumnLike, as_column
 from caselake.functions.dates import month_of
 from caselake.functions.numbers import band, softplus, sum_if, sum_or_zero
 from caselake.ml.features import CATEGORIES, RECOVERED_LABEL, recovered_label
+from caselake.operators.lookup import local_table
 from caselake.records import DEPARTMENT, PUBLISHED
-from caselake.sources.storage import materialize
 
 
 def label_counts(label: str, weight: str | None = None) -> list[Column]:
@@ -53,17 +53,18 @@ def log_loss(log_odds: ColumnLike) -> Column:
 
 def auc_by_month(scored: DataFrame) -> DataFrame:
     """The AUC of a scorecard's points per publication month (yyyy-MM), and overall ('all')."""
-    counts = materialize(_point_counts(scored, month_of(PUBLISHED).alias("month")))
-    monthly = area_under_roc(counts, "points", ["month"])
-    overall = area_under_roc(counts, "points")
-    period = F.substring(F.col("month").cast("string"), 1, len("yyyy-MM"))
-    return overall.select(F.lit("all").alias("period"), "*").unionByName(
-        monthly.withColumn("period", period).drop("month")
+    month = F.substring(F.col("month").cast("string"), 1, len("yyyy-MM"))
+    counts = _point_counts(scored, month_of(PUBLISHED).alias("month")).withColumn(
+        "period", F.explode(F.array(month, F.lit("all")))
     )
+    # An entry without counts keeps the overall row even if nothing was scored.
+    overall = local_table(scored.sparkSession, [{"period": "all"}], counts.schema.toNullable())
+    return area_under_roc(counts.unionByName(overall), "points", ["period"])
 
 
 def threshold_curve(scored: DataFrame) -> DataFrame:
     """The ROC and precision curve of a scorecard, with each distinct score as the cut-off."""
+    # One task suffices: there are at most 121 scores for each pair of the scorecard's categories.
     at_least = Window.orderBy(F.desc("points"))
     overall = at_least.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     hits, false_alarms = F.sum("positives").over(at_least), F.sum("negatives").over(at_least)

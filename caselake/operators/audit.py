@@ -10,7 +10,7 @@ from caselake.functions.numbers import band, sum_if, sum_or_zero
 from caselake.functions.text import normalize, normalize_or
 from caselake.operators.cases import current_cases, pair_with_database, reports_in_order
 from caselake.operators.cleaning import has_possible_age
-from caselake.operators.lookup import as_lookup
+from caselake.operators.lookup import as_lookup, local_table
 from caselake.records import (
     CONTAGION,
     CONTENT_FIELDS,
@@ -104,13 +104,12 @@ def profile_text_columns(rows: DataFrame, columns: Sequence[str] = CONTENT_FIELD
         .agg(F.count("*").alias("times"))
     )
     # A weightless entry per column keeps every column in the profile of an empty input.
-    placeholders = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.array(*map(F.lit, columns))).alias("column_name"), F.lit(0).alias("times")
-    )
+    entries = [{"column_name": name, "times": 0} for name in columns]
+    placeholders = local_table(rows.sparkSession, entries, frequencies.schema.toNullable())
     value, times = F.col("value"), F.col("times")
     commonest = F.min(F.when(value.isNotNull(), F.struct((-times).alias("rarity"), value)))
     return (
-        frequencies.unionByName(placeholders, allowMissingColumns=True)
+        frequencies.unionByName(placeholders)
         .groupBy("column_name")
         .agg(
             sum_or_zero(times).alias("row_count"),

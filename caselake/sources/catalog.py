@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from caselake.functions.columns import quoted
 from caselake.sources.commits import grouped_for_writing
+from caselake.sources.storage import Location
 
 _CSV_DIALECT = {
     "header": "true",
@@ -71,7 +72,8 @@ class FileTable:
             clauses.append(f"OPTIONS ({', '.join(pairs)})")
         if self.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, self.partition_by))})")
-        clauses.append(f"LOCATION {_literal(self.path)}")
+        # The catalog would take a relative path to lie in its warehouse.
+        clauses.append(f"LOCATION {_literal(str(Location(spark, self.path)))}")
         spark.sql(" ".join(clauses))
         if self.partition_by:
             spark.catalog.recoverPartitions(table)

@@ -1,5 +1,6 @@
 """The Parquet tables of the trusted and refined zones."""
 
+import codecs
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 def read_trusted(spark: SparkSession, path: str) -> DataFrame:
     """The trusted table with its partition columns; one without files has no rows."""
-    table = Location(spark, path)
+    table = _trusted_location(spark, path)
     if table.exists() and not any(table.data_files()):
         return local_table(spark, [], TRUSTED_SCHEMA)
     return _in_trusted_order(spark.read.parquet(path))
@@ -36,7 +37,7 @@ def read_trusted_months(
     spark: SparkSession, path: str, months: Iterable[tuple[int, int]]
 ) -> DataFrame:
     """The rows of the given (year, month) pairs. Other months are not even listed."""
-    rows = read_partitions(spark, path, MONTH_PARTITION, months)
+    rows = read_partitions(spark, str(_trusted_location(spark, path)), MONTH_PARTITION, months)
     return local_table(spark, [], TRUSTED_SCHEMA) if rows is None else _in_trusted_order(rows)
 
 
@@ -76,6 +77,15 @@ def merge_into(
         replace_partitions(merged, path, partition_by)
 
 
+def _trusted_location(spark: SparkSession, path: str) -> Location:
+    """A JVM without a UTF-8 locale does not see local `año=` folders and would find no rows."""
+    table = Location(spark, path)
+    name_encoding = spark._jvm.System.getProperty("sun.jnu.encoding")
+    if table.uri.startswith("file:") and codecs.lookup(name_encoding).name == "ascii":
+        raise OSError(f"start Spark with a UTF-8 locale, such as LANG=C.UTF-8, to read {path}")
+    return table
+
+
 def _in_trusted_order(rows: DataFrame) -> DataFrame:
     known = [name for name in TRUSTED_COLUMNS if name in rows.columns]
     extra = [quoted(name) for name in rows.columns if name not in TRUSTED_COLUMNS]

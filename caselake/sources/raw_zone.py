@@ -84,20 +84,20 @@ def read_snapshots(
 
 
 def stream_snapshots(
-    spark: SparkSession,
-    path: str,
-    extra_fields: StructType = NO_EXTRA_FIELDS,
-    max_batch_bytes: int | None = None,
+    spark: SparkSession, path: str, max_batch_bytes: int, extra_fields: StructType = NO_EXTRA_FIELDS
 ) -> DataFrame:
     """`read_snapshots` as a stream that delivers each file once."""
     reader = spark.readStream.format("text").options(**_WHOLE_FILES)
     return _records(reader.options(**file_stream_options(max_batch_bytes)).load(path), extra_fields)
 
 
-def file_stream_options(max_batch_bytes: int | None) -> dict[str, str]:
+def file_stream_options(max_batch_bytes: int) -> dict[str, str]:
     """Options for a stream over a tree of files that must not skip a late one."""
-    options = {"recursiveFileLookup": "true", "maxFileAge": _ANY_FILE_AGE}
-    return options | ({"maxBytesPerTrigger": str(max_batch_bytes)} if max_batch_bytes else {})
+    return {
+        "recursiveFileLookup": "true",
+        "maxFileAge": _ANY_FILE_AGE,
+        "maxBytesPerTrigger": str(max_batch_bytes),
+    }
 
 
 def read_control_log(spark: SparkSession, landing_root: str) -> DataFrame:

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
-    """A path on a Hadoop-compatible file system."""
+    """An absolute path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._new_path(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        given = self._new_path(path)
+        self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._files.makeQualified(given)
 
     def __str__(self) -> str:
         return self._path.toString()
@@ -36,8 +37,8 @@ class Location:
 
     @property
     def uri(self) -> str:
-        """The absolute, percent-encoded address, with its scheme."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        """The percent-encoded address."""
+        return self._path.toUri().toASCIIString()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

@@ -28,18 +28,19 @@ class StreamSettings:
     """Where a stream remembers its progress, and how it paces itself.
 
     Without an `interval` (such as '5 minutes') a stream processes what has landed and stops.
+    A backlog is worked off in batches of `max_batch_bytes`, so a stop loses little work.
     `state_partitions` is fixed by a stream's first run; it defaults to the shuffle partitions.
     """
 
     checkpoint_path: str
     interval: str | None = None
-    max_batch_bytes: int | None = None
+    max_batch_bytes: int = 64 * 1024**3
     state_partitions: int | None = None
 
 
 def valid_records(spark: SparkSession, raw_path: str, settings: StreamSettings) -> DataFrame:
     """The cleaned, valid records of arriving snapshots."""
-    return trusted_rows(stream_snapshots(spark, raw_path, max_batch_bytes=settings.max_batch_bytes))
+    return trusted_rows(stream_snapshots(spark, raw_path, settings.max_batch_bytes))
 
 
 def start(

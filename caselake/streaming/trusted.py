@@ -41,7 +41,7 @@ def refresh_trusted(
             on_batch(report)
 
     Location(spark, trusted_path).make_folder()
-    snapshots = stream_snapshots(spark, raw_path, extra_fields, settings.max_batch_bytes)
+    snapshots = stream_snapshots(spark, raw_path, settings.max_batch_bytes, extra_fields)
     return start_batches(snapshots, handle, settings)
 
 

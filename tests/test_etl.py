@@ -62,6 +62,15 @@ def test_an_input_without_records_stops_the_job_before_any_write(spark, raw, tru
     assert not database.has_table(spark, "cases")
 
 
+def test_a_jvm_that_cannot_see_the_year_folders_fails_instead_of_reading_nothing(spark, trusted):
+    encoding = spark._jvm.System.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
+    try:
+        with pytest.raises(OSError, match="UTF-8 locale"):
+            read_trusted(spark, trusted)
+    finally:
+        spark._jvm.System.setProperty("sun.jnu.encoding", encoding)
+
+
 def test_the_database_gets_the_trusted_rows_anew_with_every_run(spark, raw, trusted, database):
     awkward = record(None, estado=" ", observaciones="ñ😀\r\n" * 9000, muestra={"tipo": "pcr"})
     precise = record(2, fecha_diagnostico="2020-06-30 23:59:59.999999")

@@ -1,5 +1,6 @@
 """Combining, analysing, publishing and serving."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -74,9 +75,9 @@ def test_detected_schemas_keep_names_times_and_values(spark, awkward_tables):
         assert types == ["bigint", "timestamp_ntz", "string"]
 
 
-def test_a_table_can_be_defined_over_csv_without_a_header(spark, tmp_path):
+def test_a_table_can_be_defined_over_a_relative_path_of_headless_csv(spark, tmp_path):
     (tmp_path / "part.csv").write_text("1;2020-07-01;it's\n")
-    folder = FileTable(str(tmp_path), "csv", options={"header": "false", "sep": ";"})
+    folder = FileTable(os.path.relpath(tmp_path), "csv", options={"header": "false", "sep": ";"})
     assert values(folder.register(spark, "headless")) == [(1, date(2020, 7, 1), "it's")]
 
 
