@@ -28,7 +28,7 @@ from caselake.sources.database import Database
 from caselake.sources.http_feed import PagedFeed
 from caselake.sources.lake import read_trusted
 from caselake.sources.raw_zone import NO_EXTRA_FIELDS, read_snapshots
-from caselake.sources.storage import Location
+from caselake.storage import Location
 from caselake.streaming import cases, records, trusted
 from caselake.streaming.runner import StreamSettings
 

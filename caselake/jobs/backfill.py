@@ -14,7 +14,7 @@ from caselake.operators.lookup import as_lookup, join_null_safe
 from caselake.records import ARRIVAL, DATE_FIELDS, MONTH_PARTITION, PUBLISHED
 from caselake.sources.commits import finish_rewrites, replace_partitions
 from caselake.sources.lake import read_trusted, read_trusted_months
-from caselake.sources.storage import materialize
+from caselake.storage import materialize
 
 log = logging.getLogger(__name__)
 

@@ -8,8 +8,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselake.operators.lookup import local_table
 from caselake.records import MONTH_PARTITION, YEAR
+from caselake.session import local_table
 from caselake.sources.commits import finish_rewrites, replace_partitions
 from caselake.sources.lake import read_trusted, read_trusted_months
 

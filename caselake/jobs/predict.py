@@ -28,7 +28,7 @@ from caselake.operators.sampling import DEFAULT_SEED, TEST, random_split
 from caselake.records import ARRIVAL, DEPARTMENT, STILL_ACTIVE
 from caselake.sources.exports import export_predictions
 from caselake.sources.lake import publish, read_trusted
-from caselake.sources.storage import materialize
+from caselake.storage import materialize
 
 log = logging.getLogger(__name__)
 

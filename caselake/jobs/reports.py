@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, fields
 from datetime import date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,7 +61,7 @@ class ReportInputs:
     def settings(cls) -> list[str]:
         return [setting.name for setting in fields(cls) if setting.name != "spark"]
 
-    def need(self, setting: str):
+    def need(self, setting: str) -> Any:
         if getattr(self, setting) is None:
             raise ValueError(f"this report needs the setting '{setting}'")
         return getattr(self, setting)

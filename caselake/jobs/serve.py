@@ -8,10 +8,10 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselake.operators.lookup import local_table
 from caselake.operators.prediction_files import folder_summaries, manifest_entries
+from caselake.session import local_table
 from caselake.sources.named_files import read_named_files
-from caselake.sources.storage import materialize
+from caselake.storage import materialize
 
 ENTRIES = "entries"
 SUMMARIES = "summaries"

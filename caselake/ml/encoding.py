@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caselake.operators.lookup import as_lookup, join_null_safe, read_lookup
 from caselake.operators.ordered import OrderedGroups
-from caselake.sources.storage import materialize
+from caselake.storage import materialize
 
 
 def frequency_index(

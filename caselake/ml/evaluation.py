@@ -13,8 +13,8 @@ from caselake.functions.columns import ColumnLike, as_column
 from caselake.functions.dates import month_of
 from caselake.functions.numbers import band, softplus, sum_if, sum_or_zero
 from caselake.ml.features import CATEGORIES, RECOVERED_LABEL, recovered_label
-from caselake.operators.lookup import local_table
 from caselake.records import DEPARTMENT, PUBLISHED
+from caselake.session import local_table
 
 
 def label_counts(label: str, weight: str | None = None) -> list[Column]:

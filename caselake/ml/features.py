@@ -8,7 +8,7 @@ from caselake.functions.text import normalize
 from caselake.ml.encoding import FrequencyIndexer
 from caselake.operators.cases import current_cases
 from caselake.records import CONTAGION, CURED, DECEASED
-from caselake.sources.storage import materialize
+from caselake.storage import materialize
 
 CATEGORIES = ["sexo", CONTAGION]
 CATEGORY_NUMBERS = ["sexo_index", "contagio_index"]

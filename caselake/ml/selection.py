@@ -28,9 +28,9 @@ from caselake.ml.features import (
     normalized_categories,
     weighted_cells,
 )
-from caselake.operators.lookup import local_table
 from caselake.operators.sampling import DEFAULT_SEED, TEST, TRAIN, random_split, uniform
-from caselake.sources.storage import materialize
+from caselake.session import local_table
+from caselake.storage import materialize
 
 CANDIDATE_GRID = tuple(Candidate(*pair) for pair in product((INDEX, ONE_HOT), (0.0, 0.01, 0.1)))
 BASELINE = Candidate(penalty=0.0001)

@@ -11,7 +11,7 @@ from caselake.ml.features import WEIGHT, closed_cases, closed_label, weighted_ce
 from caselake.ml.small_fits import fit_per_group, fitted_log_odds
 from caselake.operators.cases import identified, latest
 from caselake.records import DEPARTMENT, PUBLISHED
-from caselake.sources.storage import materialize
+from caselake.storage import materialize
 
 
 def models_by_department(trusted: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from caselake.functions.numbers import band, sum_if, sum_or_zero
 from caselake.functions.text import normalize, normalize_or
 from caselake.operators.cases import current_cases, pair_with_database, reports_in_order
 from caselake.operators.cleaning import has_possible_age
-from caselake.operators.lookup import as_lookup, local_table
+from caselake.operators.lookup import as_lookup
 from caselake.records import (
     CONTAGION,
     CONTENT_FIELDS,
@@ -26,7 +26,8 @@ from caselake.records import (
     STATE_FIELDS,
     UNKNOWN_STATUS,
 )
-from caselake.sources.storage import materialize
+from caselake.session import local_table
+from caselake.storage import materialize
 
 
 def reconcile_control_log(raw: DataFrame, control_log: DataFrame) -> DataFrame:

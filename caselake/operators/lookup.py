@@ -1,16 +1,14 @@
 """Preparation of the smaller side of a join whose larger side may have hot keys."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from caselake.sources.storage import Location, scratch_folder
+from caselake.storage import Location, scratch_folder
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
@@ -42,10 +40,3 @@ def join_null_safe(
     aliases = {key: f"_other_{key}" for key in keys}
     matches = reduce(and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
     return rows.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
-
-
-def local_table(spark: SparkSession, rows: list[Mapping], schema: StructType | str) -> DataFrame:
-    """A few rows as a relation inside the plan, which needs no Python worker to be read."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

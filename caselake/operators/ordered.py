@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from caselake.operators.lookup import join_null_safe, local_table
-from caselake.sources.storage import materialize
+from caselake.operators.lookup import join_null_safe
+from caselake.session import local_table
+from caselake.storage import materialize
 
 # Slices hold about this many rows, and more once MAX_CUTS would be exceeded.
 SLICE_ROWS = 5_000

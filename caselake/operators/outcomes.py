@@ -11,7 +11,7 @@ from caselake.functions.numbers import band
 from caselake.functions.text import normalize
 from caselake.operators.cases import current_cases
 from caselake.records import CURED, DECEASED, DEPARTMENT, DIED, NOTIFIED, RECOVERED
-from caselake.sources.storage import materialize
+from caselake.storage import materialize
 
 
 def fatality_by_age_sex(trusted: DataFrame) -> DataFrame:

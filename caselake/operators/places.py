@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from caselake.functions.text import fold_name
 from caselake.operators.lookup import as_lookup, join_null_safe
 from caselake.records import DEPARTMENT, PLACE_CODE, PLACE_NAME
-from caselake.sources.storage import materialize
+from caselake.storage import materialize
 
 
 def match_municipalities(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselake.operators.lookup import as_lookup
-from caselake.sources.storage import materialize
+from caselake.storage import materialize
 
 PREDICTION_TYPES = {"features_json": "string", "recuperado_bin": "int", "prediction": "double"}
 PREDICTION_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in PREDICTION_TYPES.items())

@@ -21,7 +21,7 @@ from caselake.records import (
     PUBLISHED,
     RECOVERED,
 )
-from caselake.sources.storage import materialize
+from caselake.storage import materialize
 
 # A working assumption for the days from one case to the next in a chain, with a mean of about 5.
 SERIAL_INTERVAL = (0.04, 0.11, 0.16, 0.17, 0.15, 0.12, 0.09, 0.06, 0.04, 0.03, 0.02, 0.01)

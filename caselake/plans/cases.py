@@ -8,7 +8,7 @@ from caselake.operators import cases
 from caselake.plans.tables import CURRENT_CTE, TRUSTED_CTE, load_trusted
 from caselake.records import STATE_FIELDS
 from caselake.sources.lake import publish
-from caselake.sources.storage import scratch_folder
+from caselake.storage import scratch_folder
 
 REPORTS_CTE = f"""{TRUSTED_CTE}, reports AS (
   SELECT DISTINCT case_id, run_ts, record_no, estado, upper(trim(recuperado, ' ')) AS outcome

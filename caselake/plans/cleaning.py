@@ -21,7 +21,7 @@ from caselake.records import (
     with_ascii_year,
 )
 from caselake.sources.lake import publish
-from caselake.sources.storage import scratch_folder
+from caselake.storage import scratch_folder
 
 
 def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from caselake.records import (
     PROCESSED_AT,
     with_ascii_year,
 )
-from caselake.sources.storage import scratch_folder
+from caselake.storage import scratch_folder
 
 
 def cases_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

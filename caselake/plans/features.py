@@ -11,7 +11,7 @@ from caselake.operators.sampling import portable_split
 from caselake.operators.summaries import status_summary
 from caselake.plans.tables import COMBINED_CTE, TRUSTED_CTE, load_combined, load_trusted
 from caselake.records import ARRIVAL
-from caselake.sources.storage import materialize
+from caselake.storage import materialize
 
 RECORD_KEY = ("case_id", *ARRIVAL)
 LABEL_SQL = "coalesce(recuperado = 'Recuperado', false)::INT"

@@ -12,7 +12,7 @@ from caselake.operators.prediction_files import PREDICTION_SCHEMA, PREDICTION_TY
 from caselake.plans.features import LABEL_SQL, RECORD_KEY
 from caselake.plans.tables import TRUSTED_CTE, load_trusted
 from caselake.sources.exports import export_predictions
-from caselake.sources.storage import scratch_folder
+from caselake.storage import scratch_folder
 
 SCORED_CTE = f"""{TRUSTED_CTE}, all_scored AS (
   SELECT *, {LABEL_SQL} AS recuperado_bin, list_position(['F', 'M'], sexo) - 1 AS s,

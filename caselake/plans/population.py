@@ -7,7 +7,7 @@ from caselake.operators.sampling import stratified_cases
 from caselake.plans.tables import CURRENT_CTE, load, load_trusted
 from caselake.records import with_ascii_year
 from caselake.sources.lake import publish
-from caselake.sources.storage import scratch_folder
+from caselake.storage import scratch_folder
 
 
 def fatality_by_age_sex(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.jobs.publish import control_totals, describe_columns, run_publish
-from caselake.plans.tables import COMBINED_CTE, load_combined
+from caselake.plans.tables import COMBINED_CTE, load_combined, load_combined_for_writing
 from caselake.records import DEPARTMENT, PROCESSED_AT, with_ascii_year
 from caselake.sources.catalog import FileTable
 from caselake.sources.lake import publish
-from caselake.sources.storage import materialize, scratch_folder
+from caselake.storage import materialize, scratch_folder
 
 
 def job_publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the combined rows in CSV, JSON and Parquet; control totals per format and month."""
-    combined = materialize(load_combined(spark, data_dir))
+    combined = materialize(load_combined_for_writing(spark, data_dir))
     tables = run_publish(combined, scratch_folder(spark), _new_name(), cluster_by=[DEPARTMENT])
     return with_ascii_year(control_totals(tables))
 
@@ -55,7 +55,8 @@ def detect_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per format and column: the detected type, and how many rows have a value under it.
     """
-    combined, root = materialize(load_combined(spark, data_dir)), scratch_folder(spark)
+    combined = materialize(load_combined_for_writing(spark, data_dir))
+    root = scratch_folder(spark)
 
     def detected_columns(file_format: str) -> DataFrame:
         folder = FileTable(f"{root}/{file_format}", file_format)

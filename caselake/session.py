@@ -1,9 +1,12 @@
-"""Session settings that apply while a reader or a stream is being set up."""
+"""Helpers around the caller's session: short-lived settings and small literal tables."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 @contextmanager
@@ -26,3 +29,10 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     """List a tree of many small folders with a task per core instead of one per folder."""
     cores = spark.sparkContext.defaultParallelism
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+
+
+def local_table(spark: SparkSession, rows: list[Mapping], schema: StructType | str) -> DataFrame:
+    """A few rows as a relation inside the plan, which needs no Python worker to be read."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from caselake.functions.columns import quoted
 from caselake.sources.commits import grouped_for_writing
-from caselake.sources.storage import Location
+from caselake.storage import Location
 
 _CSV_DIALECT = {
     "header": "true",

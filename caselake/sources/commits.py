@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caselake.sources.storage import Location
+from caselake.storage import Location
 
 _APPENDS = "_appends"
 _REWRITES = "_rewrites"
 _READY = "ready"
 _APPLIED = "applied"
+_SPARK_WORK_FOLDER = "_temporary"
 _WRITE_SALTS = 8
 
 Arrangement = Callable[[DataFrame], DataFrame]
@@ -83,9 +84,17 @@ def replace_partitions(
 
 def finish_rewrites(spark: SparkSession, path: str) -> None:
     """Complete any `replace_partitions` that was stopped. Call this before changing a table."""
-    for rewrite in (Location(spark, path) / _REWRITES).children():
-        if (rewrite / _READY).exists():
-            _apply(spark, rewrite, path, None)
+    for rewrite in _unapplied_rewrites(Location(spark, path)):
+        _apply(spark, rewrite, path, None)
+
+
+def is_being_replaced(table: Location) -> bool:
+    """Whether rows may be missing because an overwrite is running or was stopped."""
+    return bool(_unapplied_rewrites(table)) or (table / _SPARK_WORK_FOLDER).exists()
+
+
+def _unapplied_rewrites(table: Location) -> list[Location]:
+    return [rewrite for rewrite in (table / _REWRITES).children() if (rewrite / _READY).exists()]
 
 
 def _apply(spark: SparkSession, rewrite: Location, path: str, arrange: Arrangement | None) -> None:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.operators.prediction_files import PREDICTION_TYPES
-from caselake.sources.session import listing_settings, session_settings
-from caselake.sources.storage import Location
+from caselake.session import listing_settings, session_settings
+from caselake.storage import Location
 
 # Exports are served and read back whole, so a file is closed at about 25 MB and the next begun.
 EXPORT_OPTIONS = {"header": "true", "maxRecordsPerFile": "1000000"}

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from caselake.functions.dates import now, wall_clock
 from caselake.operators.feed import RESPONSE_SCHEMA, check_responses
-from caselake.sources.storage import scratch_folder
+from caselake.storage import scratch_folder
 
 # Tasks receive this module's functions whole, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.functions.columns import quoted
-from caselake.operators.lookup import local_table
 from caselake.records import MONTH_PARTITION, TRUSTED_COLUMNS, TRUSTED_SCHEMA
-from caselake.sources.commits import finish_rewrites, replace_partitions
-from caselake.sources.storage import Location
+from caselake.session import local_table
+from caselake.sources.commits import finish_rewrites, is_being_replaced, replace_partitions
+from caselake.storage import Location
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -78,8 +78,11 @@ def merge_into(
 
 
 def _trusted_location(spark: SparkSession, path: str) -> Location:
-    """A JVM without a UTF-8 locale does not see local `año=` folders and would find no rows."""
+    """Refuse to read where the result would silently lack rows."""
     table = Location(spark, path)
+    if is_being_replaced(table):
+        raise OSError(f"{path} is incomplete: let the job that writes it finish, or run it again")
+    # A JVM without a UTF-8 locale does not see local `año=` folders.
     name_encoding = spark._jvm.System.getProperty("sun.jnu.encoding")
     if table.uri.startswith("file:") and codecs.lookup(name_encoding).name == "ascii":
         raise OSError(f"start Spark with a UTF-8 locale, such as LANG=C.UTF-8, to read {path}")

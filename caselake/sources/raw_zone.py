@@ -18,9 +18,9 @@ from caselake.functions.parsing import parse_formatted, parse_id, parse_timestam
 from caselake.operators.feed import snapshot_name
 from caselake.operators.ordered import OrderedGroups
 from caselake.records import CONTENT_FIELDS, RAW_COLUMNS, TRUSTED_COLUMNS
+from caselake.session import listing_settings, session_settings
 from caselake.sources.named_files import write_named_files
-from caselake.sources.session import listing_settings, session_settings
-from caselake.sources.storage import Location
+from caselake.storage import Location
 
 SNAPSHOT_FOLDER = "raw"
 CONTROL_LOG_FOLDER = "control"

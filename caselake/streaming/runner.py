@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from caselake.operators.cleaning import trusted_rows
+from caselake.session import listing_settings, session_settings
 from caselake.sources.raw_zone import stream_snapshots
-from caselake.sources.session import listing_settings, session_settings
 
 # State has one entry per case or record, which outgrows the heap; RocksDB keeps it on disk and
 # uploads only each batch's changes to the checkpoint.

@@ -19,7 +19,7 @@ from caselake.operators.feed import RESPONSE_SCHEMA, check_responses, failures,
 from caselake.records import MONTH_PARTITION
 from caselake.sources.commits import append_once
 from caselake.sources.raw_zone import NO_EXTRA_FIELDS, file_stream_options, stream_snapshots
-from caselake.sources.storage import Location
+from caselake.storage import Location
 from caselake.streaming.runner import StreamSettings, cached, start_batches
 
 log = logging.getLogger(__name__)

@@ -6,8 +6,8 @@ from pathlib import Path
 
 from caselake.operators.cleaning import trusted_rows
 from caselake.operators.feed import RESPONSE_SCHEMA
-from caselake.operators.lookup import local_table
 from caselake.records import CONTENT_FIELDS
+from caselake.session import local_table
 
 RAW_SCHEMA = ", ".join(
     [

@@ -4,9 +4,9 @@ import pytest
 
 from caselake.operators import cleaning
 from caselake.operators.combining import combine, union_by_name
-from caselake.operators.lookup import local_table
 from caselake.plans.cleaning import processing_stamps
 from caselake.records import PROCESSED_AT, TRUSTED_SCHEMA
+from caselake.session import local_table
 from tests.builders import PROCESSED, SIMULATED_SCHEMA, raw_frame, record, trusted_frame, values
 
 EDGE_CASES = [

@@ -7,11 +7,12 @@ from caselake.functions.vectors import dense_array
 from caselake.ml.encoding import FrequencyIndexer, FrequencyIndexModel, encode_status
 from caselake.operators import lookup
 from caselake.operators.summaries import status_summary
+from caselake.session import local_table
 from tests.builders import values
 
 
 def statuses(spark, *labels):
-    return lookup.local_table(spark, [{"estado": x} for x in labels], "estado string")
+    return local_table(spark, [{"estado": x} for x in labels], "estado string")
 
 
 def indexer(**params):

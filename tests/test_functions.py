@@ -7,7 +7,7 @@ import pytest
 
 from caselake.functions import dates, numbers, parsing, text
 from caselake.functions.json_arrays import json_field_types, json_object_count, json_objects
-from caselake.operators.lookup import local_table
+from caselake.session import local_table
 
 SKIPPED_BY_DAYLIGHT_SAVING = datetime(2021, 3, 14, 2, 30, 5, 999_999)
 

@@ -90,6 +90,8 @@ def test_a_stopped_compaction_can_be_run_again(spark, path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(commits, "_apply", stop)
         run_compaction(spark, path)
+    with pytest.raises(OSError, match="incomplete"):
+        read_trusted(spark, path)
     assert values(run_compaction(spark, path), "row_count", "files_after") == [(3, 1)]
 
 

@@ -2,8 +2,8 @@ import random
 
 import pytest
 
-from caselake.operators.lookup import local_table
 from caselake.operators.places import match_municipalities
+from caselake.session import local_table
 from tests.builders import values
 
 PLACE = "ciudad_municipio_nom string, departamento_nom string"

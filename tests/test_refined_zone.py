@@ -9,15 +9,15 @@ from caselake.jobs.analysis import run_analysis
 from caselake.jobs.combine import CombineReport, HarmonizeReport, run_combine, run_harmonize
 from caselake.jobs.publish import run_publish
 from caselake.jobs.serve import manifest_of, run_serve
-from caselake.operators.lookup import local_table
 from caselake.operators.prediction_files import prediction_rows
 from caselake.plans.publishing import detect_file_schema
 from caselake.plans.tables import load_combined
 from caselake.records import MONTH_PARTITION
+from caselake.session import local_table
 from caselake.sources.catalog import FileTable
 from caselake.sources.exports import read_exports
 from caselake.sources.lake import replace_table
-from caselake.sources.storage import materialize
+from caselake.storage import materialize
 from tests.builders import SIMULATED_SCHEMA, json_lines, raw_frame, record, trusted_frame, values
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caselake.sources import commits
-from caselake.sources.storage import Location, materialize, scratch_folder
+from caselake.storage import Location, materialize, scratch_folder
 from tests.builders import Stop, data_files, stop, values
 
 
