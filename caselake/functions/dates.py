@@ -1,7 +1,7 @@
 """Calendar arithmetic on wall-clock times.
 
 `date_format`, `date_trunc` and `timestampdiff` pass through the session time zone, which moves
-times that fall in a daylight-saving gap. These expressions never leave `timestamp_ntz`.
+times that fall in a daylight-saving gap. These expressions never consult that zone.
 """
 
 from datetime import datetime
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from caselake.functions.columns import ColumnLike, as_column
 
 RUN_STAMP_FORMAT = "yyyyMMdd_HHmmss"
+_EPOCH = datetime(1970, 1, 1)
 
 
 def now(spark: SparkSession) -> datetime:
@@ -24,6 +25,18 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def instant_in(zone: str, moment: ColumnLike) -> Column:
+    """The instant at which clocks in the zone show a wall-clock time."""
+    in_utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), moment)
+    return F.timestamp_seconds(seconds_between(wall_clock(_EPOCH), in_utc))
+
+
+def wall_clock_in(zone: str, instant: ColumnLike) -> Column:
+    """What clocks in the zone show at an instant."""
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(_EPOCH))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+
+
 def day_of(moment: ColumnLike) -> Column:
     return as_column(moment).cast("date")
 

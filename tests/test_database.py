@@ -1,6 +1,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from caselake.jobs.upsert import run_upsert
 from caselake.records import PROCESSED_AT, with_ascii_year
@@ -39,6 +40,22 @@ def test_a_load_is_redone_when_a_retried_task_committed_twice(spark, database, m
         assert values(database.read(spark, "cases"), "case_id") == [0, 1, 2]
 
 
+def test_tables_hold_wall_clock_times_whatever_the_time_zones(spark, database, configure):
+    configure({"spark.sql.session.timeZone": "America/New_York"})
+    times = ["0001-01-01 00:00:00", "2021-03-14 02:30:00.000001", "9999-12-31 23:59:59.999999"]
+    rows = trusted_frame(spark, [record(fecha_muerte=time) for time in times])
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/Bogota"))
+    try:
+        database.append_load(rows, "cases", PROCESSED_AT, PROCESSED)
+        for time in times:
+            assert database.count(spark, "cases", f"\"fecha_muerte\" = '{time}'") == 1
+        assert values(database.read(spark, "cases"), F.col("fecha_muerte").cast("string")) == times
+    finally:
+        zones.setDefault(usual)
+
+
 def test_table_names_cannot_carry_sql_and_passwords_are_not_shown(spark, database):
     with pytest.raises(ValueError, match="table name"):
         database.count(spark, "cases; DROP TABLE cases")
