@@ -19,11 +19,11 @@ from caselake.jobs.etl import run_etl, run_etl_with_database
 from caselake.jobs.ingest import run_ingest
 from caselake.jobs.publish import FILE_FORMATS, PREVIEW_ROWS, run_publish
 from caselake.jobs.reports import REPORTS, ReportInputs, run_report
-from caselake.jobs.serve import manifest_of, run_serve
+from caselake.jobs.serve import manifest_of, manifest_of_all, run_serve
 from caselake.jobs.upsert import run_upsert
 from caselake.jobs.workflow import Feed, Zones, run_workflow
 from caselake.ml.scorecard import STANDARD_SCORECARD, Scorecard
-from caselake.sources.catalog import FileTable
+from caselake.sources.catalog import FileTable, describe_columns
 from caselake.sources.database import Database
 from caselake.sources.http_feed import PagedFeed
 from caselake.sources.lake import read_trusted
@@ -71,7 +71,7 @@ _OPTIONS = {
     "file-option": {"action": "append", "metavar": "KEY=VALUE", "help": "such as header=false"},
     "formats": {"nargs": "+", "default": FILE_FORMATS, "help": "file formats to publish"},
     "cluster-by": {"nargs": "+", "default": (), "help": "columns to sort each file by"},
-    "date-formats": {"nargs": "+", "default": DAY_FIRST_FORMATS, "help": "extra datetime patterns"},
+    "date-formats": {"nargs": "+", "default": (), "help": "Spark patterns to try after ISO"},
     "target-bytes": {"type": int, "default": DEFAULT_TARGET_BYTES, "help": "wanted file size"},
     "report": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of: %(choices)s"},
     "since": {"type": datetime.fromisoformat, "help": "cut-off time of the report on changes"},
@@ -83,6 +83,7 @@ _OPTIONS = {
     "quarantine": {"help": "table of invalid records"},
     "tallies": {"help": "table of daily scoring tallies"},
 }
+_EXTRAS = ("extra-fields", "date-formats")
 _FEED = ("feed-url", "page-size", "responses")
 _LOGIN = ("jdbc-user", "jdbc-option", "connections")
 _PACE = ("interval", "max-batch-bytes")
@@ -103,14 +104,15 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
     run_ingest(_feed(args)(spark), args.landing).show(truncate=False)
 
 
-@_command("raw", "trusted", optional=("extra-fields", "jdbc-url", *_LOGIN, "case-table"))
+@_command("raw", "trusted", optional=(*_EXTRAS, "jdbc-url", *_LOGIN, "case-table"))
 def etl(spark: SparkSession, args: Arguments) -> None:
     """Replace the trusted table; given a database, also append the rows there."""
-    paths, extra_fields = (args.raw, args.trusted), _extra_fields(args)
+    paths = (args.raw, args.trusted)
+    extras = {"extra_fields": _extra_fields(args), "extra_date_formats": args.date_formats}
     if args.jdbc_url:
-        run_etl_with_database(spark, *paths, _database(args), args.case_table, extra_fields)
+        run_etl_with_database(spark, *paths, _database(args), args.case_table, **extras)
     else:
-        run_etl(spark, *paths, extra_fields)
+        run_etl(spark, *paths, **extras)
 
 
 @_command("trusted", "jdbc-url", "combined", optional=(*_LOGIN, "simulated-table"))
@@ -167,7 +169,7 @@ def rank_open_cases(spark: SparkSession, args: Arguments) -> None:
 
 @_command("exports", "output", optional=("manifest", "file"))
 def serve(spark: SparkSession, args: Arguments) -> None:
-    """Write the listed prediction files as JSON entries, with a summary per folder."""
+    """Write the listed prediction files, by default all, as JSON entries with summaries."""
     run_serve(_manifest(spark, args), args.exports, args.output)
 
 
@@ -184,7 +186,7 @@ def define_table(spark: SparkSession, args: Arguments) -> None:
     folder = FileTable(args.path, args.format, args.partition_by, _pairs(args.file_option))
     schema = StructType.fromDDL(args.schema) if args.schema else None
     table = folder.register(spark, args.name, schema)
-    table.printSchema()
+    describe_columns(table).show(len(table.columns), truncate=False)
     table.show(PREVIEW_ROWS)
 
 
@@ -204,11 +206,11 @@ def report(spark: SparkSession, args: Arguments) -> None:
     run_report(args.report, ReportInputs(spark, **given), args.output)
 
 
-@_command("raw", "trusted", optional=("extra-fields", "date-formats"))
+@_command("raw", "trusted", optional=_EXTRAS)
 def backfill(spark: SparkSession, args: Arguments) -> None:
-    """Repair the trusted table with more date formats accepted."""
+    """Repair the trusted table with more date formats accepted, by default day-first ones."""
     raw = read_snapshots(spark, args.raw, _extra_fields(args))
-    run_backfill(raw, args.trusted, args.date_formats)
+    run_backfill(raw, args.trusted, args.date_formats or DAY_FIRST_FORMATS)
 
 
 @_command("trusted", optional=("target-bytes",))
@@ -224,11 +226,11 @@ def upsert(spark: SparkSession, args: Arguments) -> None:
     run_upsert(rows, _database(args), args.case_table, f"{args.case_table}_without_id")
 
 
-@_command("raw", "trusted", "checkpoint", optional=("extra-fields", *_PACE))
+@_command("raw", "trusted", "checkpoint", optional=(*_EXTRAS, *_PACE))
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Append the snapshots that have landed since the last refresh to the trusted table."""
-    fields = _extra_fields(args) or NO_EXTRA_FIELDS
-    trusted.refresh_trusted(spark, args.raw, args.trusted, _pace(args), fields).awaitTermination()
+    extras = (_extra_fields(args) or NO_EXTRA_FIELDS, args.date_formats)
+    trusted.refresh_trusted(spark, args.raw, args.trusted, _pace(args), *extras).awaitTermination()
 
 
 @_command("responses", "trusted", "error-log", "quarantine", "checkpoint", optional=_PACE)
@@ -303,9 +305,11 @@ def _feed(args: Arguments) -> Feed:
 
 
 def _manifest(spark: SparkSession, args: Arguments) -> DataFrame:
-    if bool(args.manifest) == bool(args.file):
-        raise SystemExit("give either --manifest or --file")
-    return spark.read.parquet(args.manifest) if args.manifest else manifest_of(spark, args.file)
+    if args.manifest and args.file:
+        raise SystemExit("give --manifest or --file, not both")
+    if args.manifest:
+        return spark.read.parquet(args.manifest)
+    return manifest_of(spark, args.file) if args.file else manifest_of_all(spark, args.exports)
 
 
 def _database(args: Arguments) -> Database:

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caselake.functions.columns import quoted
 from caselake.functions.numbers import sum_or_zero
 from caselake.records import MONTH_PARTITION, NOTIFIED, PLACE_NAME
 from caselake.sources.catalog import FileTable
@@ -55,17 +54,3 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.max(NOTIFIED).alias("last_notified"),
         )
     )
-
-
-def describe_columns(table: DataFrame) -> DataFrame:
-    """Each column's name and type, and how many of the table's rows have a value in it."""
-    descriptions = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count(quoted(field.name)).alias("value_count"),
-        )
-        for field in table.schema
-    ]
-    return table.agg(F.array(*descriptions).alias("columns")).select(F.inline("columns"))

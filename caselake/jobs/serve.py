@@ -8,8 +8,10 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caselake.operators.ordered import OrderedGroups
 from caselake.operators.prediction_files import folder_summaries, manifest_entries
 from caselake.session import local_table
+from caselake.sources.exports import read_exports
 from caselake.sources.named_files import read_named_files
 from caselake.storage import materialize
 
@@ -25,6 +27,13 @@ def manifest_of(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return local_table(spark, rows, "folder string, list_pos bigint, file_name string")
 
 
+def manifest_of_all(spark: SparkSession, files_root: str) -> DataFrame:
+    """The manifest of the CSV files that exist now, by name. It cannot go stale."""
+    names = materialize(read_exports(spark, files_root).drop("content"))
+    numbered = OrderedGroups.of(names, ["folder"], ["file_name"]).with_position("position").result()
+    return numbered.select("folder", (F.col("position") - 1).alias("list_pos"), "file_name")
+
+
 def run_serve(manifest: DataFrame, files_root: str, answers_path: str) -> DataFrame:
     """Read the listed files, replace the answers, and return one entry per manifest row.
 

@@ -3,12 +3,10 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from caselake.jobs.publish import control_totals, describe_columns, run_publish
+from caselake.jobs.publish import control_totals, run_publish
 from caselake.plans.tables import COMBINED_CTE, load_combined, load_combined_for_writing
 from caselake.records import DEPARTMENT, PROCESSED_AT, with_ascii_year
-from caselake.sources.catalog import FileTable
 from caselake.sources.lake import publish
 from caselake.storage import materialize, scratch_folder
 
@@ -16,7 +14,7 @@ from caselake.storage import materialize, scratch_folder
 def job_publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the combined rows in CSV, JSON and Parquet; control totals per format and month."""
     combined = materialize(load_combined_for_writing(spark, data_dir))
-    tables = run_publish(combined, scratch_folder(spark), _new_name(), cluster_by=[DEPARTMENT])
+    tables = run_publish(combined, scratch_folder(spark), new_table_name(), cluster_by=[DEPARTMENT])
     return with_ascii_year(control_totals(tables))
 
 
@@ -34,7 +32,7 @@ SELECT unnest(['csv', 'json', 'parquet']) AS file_format, * FROM (
 def catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined rows, read through a named table over partitioned Parquet files."""
     combined = load_combined(spark, data_dir).drop(PROCESSED_AT)
-    tables = run_publish(combined, scratch_folder(spark), _new_name(), ["parquet"])
+    tables = run_publish(combined, scratch_folder(spark), new_table_name(), ["parquet"])
     return with_ascii_year(tables["parquet"].select(*combined.columns))
 
 
@@ -50,23 +48,6 @@ def refined_table(spark: SparkSession, data_dir: str) -> DataFrame:
 REFINED_TABLE_SQL = CATALOG_TABLE_SQL
 
 
-def detect_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the combined rows as CSV and JSON, and define tables over them without a schema.
-
-    One row per format and column: the detected type, and how many rows have a value under it.
-    """
-    combined = materialize(load_combined_for_writing(spark, data_dir))
-    root = scratch_folder(spark)
-
-    def detected_columns(file_format: str) -> DataFrame:
-        folder = FileTable(f"{root}/{file_format}", file_format)
-        folder.write(combined)
-        columns = describe_columns(folder.register(spark, _new_name()))
-        return columns.select(F.lit(file_format).alias("file_format"), "*")
-
-    return detected_columns("csv").unionByName(detected_columns("json"))
-
-
-def _new_name() -> str:
+def new_table_name() -> str:
     """A table name that replaces none of the session's tables."""
     return f"refined_{uuid.uuid4().hex[:12]}"

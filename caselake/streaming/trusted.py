@@ -5,7 +5,7 @@ and backfilled between their runs. None has a watermark: a late row goes to its
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from caselake.functions.dates import now
 from caselake.jobs.etl import QualityReport, valid_rows_by_month
 from caselake.jobs.ingest import append_log
-from caselake.operators.cleaning import clean_records, quality_counts, rejected_rows
+from caselake.operators.cleaning import clean_records, quality_measures, rejected_rows
 from caselake.operators.feed import RESPONSE_SCHEMA, check_responses, failures, feed_records
 from caselake.records import MONTH_PARTITION
 from caselake.sources.commits import append_once
@@ -31,12 +31,13 @@ def refresh_trusted(
     trusted_path: str,
     settings: StreamSettings,
     extra_fields: StructType = NO_EXTRA_FIELDS,
+    extra_date_formats: Sequence[str] = (),
     on_batch: Callable[[QualityReport], None] | None = None,
 ) -> StreamingQuery:
     """Append the valid records of each new snapshot file, once, and report each batch's counts."""
 
     def handle(raw: DataFrame, batch_name: str) -> None:
-        report = _append_valid(raw, trusted_path, batch_name)
+        report = _append_valid(raw, trusted_path, batch_name, extra_date_formats)
         if on_batch:
             on_batch(report)
 
@@ -69,12 +70,14 @@ def feed_to_trusted(
     return start_batches(reader.schema(RESPONSE_SCHEMA).parquet(responses_path), handle, settings)
 
 
-def _append_valid(raw: DataFrame, trusted_path: str, batch_name: str) -> QualityReport:
-    counts = Observation()
-    valid = valid_rows_by_month(clean_records(raw, now(raw.sparkSession)), counts)
-    if append_once(valid, trusted_path, batch_name, MONTH_PARTITION):
+def _append_valid(
+    raw: DataFrame, trusted_path: str, batch_name: str, extra_date_formats: Sequence[str] = ()
+) -> QualityReport:
+    cleaned, counts = clean_records(raw, now(raw.sparkSession), extra_date_formats), Observation()
+    if append_once(valid_rows_by_month(cleaned, counts), trusted_path, batch_name, MONTH_PARTITION):
         report = QualityReport(**counts.get)
     else:
-        report = QualityReport(*quality_counts(raw).first())
+        # A replayed batch is not written again, so no counts rode on a write.
+        report = QualityReport(*cleaned.agg(*quality_measures()).first())
     log.info("batch %s into %s: %s", batch_name, trusted_path, report)
     return report

@@ -40,6 +40,12 @@ def test_a_load_is_redone_when_a_retried_task_committed_twice(spark, database, m
         assert values(database.read(spark, "cases"), "case_id") == [0, 1, 2]
 
 
+def test_rows_of_another_run_are_refused_before_any_is_written(spark, database):
+    with pytest.raises(ValueError, match="not all processed"):
+        database.append_load(trusted_frame(spark, [record()]), "cases", PROCESSED_AT, EARLY)
+    assert not database.has_table(spark, "cases")
+
+
 def test_tables_hold_wall_clock_times_whatever_the_time_zones(spark, database, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})
     times = ["0001-01-01 00:00:00", "2021-03-14 02:30:00.000001", "9999-12-31 23:59:59.999999"]

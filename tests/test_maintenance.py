@@ -5,11 +5,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from caselake.functions.parsing import DAY_FIRST_FORMATS
 from caselake.jobs.backfill import run_backfill
 from caselake.jobs.compact import run_compaction
-from caselake.records import MONTH_PARTITION
+from caselake.jobs.etl import run_etl
+from caselake.records import MONTH_PARTITION, PROCESSED_AT
 from caselake.sources import commits
 from caselake.sources.lake import read_trusted
+from caselake.sources.raw_zone import read_snapshots
 from tests.builders import (
     PROCESSED,
     Stop,
@@ -19,6 +22,7 @@ from tests.builders import (
     stop,
     trusted_frame,
     values,
+    write_snapshot,
 )
 
 RECORDS = [
@@ -58,6 +62,16 @@ def test_a_backfill_rewrites_only_what_changes_and_only_once(spark, path):
     assert values(again.table, "case_id", "change") == CHANGES
 
 
+def test_a_backfill_gives_what_a_full_load_with_the_same_formats_gives(spark, path, tmp_path):
+    raw, reloaded = str(tmp_path / "raw"), str(tmp_path / "reloaded")
+    write_snapshot(raw, "20200910_000000", RECORDS)
+    run_etl(spark, raw, path)
+    run_backfill(read_snapshots(spark, raw), path)
+    run_etl(spark, raw, reloaded, extra_date_formats=DAY_FIRST_FORMATS)
+    repaired, full = (read_trusted(spark, table).drop(PROCESSED_AT) for table in (path, reloaded))
+    assert values(repaired) == values(full)
+
+
 def test_a_stopped_backfill_can_be_run_again(spark, path, monkeypatch):
     append(trusted_frame(spark, RECORDS), path)
     not_loaded_yet = record(9, fecha_muerte="9/7/2020")

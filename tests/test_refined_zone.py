@@ -8,13 +8,12 @@ import pytest
 from caselake.jobs.analysis import run_analysis
 from caselake.jobs.combine import CombineReport, HarmonizeReport, run_combine, run_harmonize
 from caselake.jobs.publish import run_publish
-from caselake.jobs.serve import manifest_of, run_serve
+from caselake.jobs.serve import manifest_of, manifest_of_all, run_serve
 from caselake.operators.prediction_files import prediction_rows
-from caselake.plans.publishing import detect_file_schema
 from caselake.plans.tables import load_combined
 from caselake.records import MONTH_PARTITION
 from caselake.session import local_table
-from caselake.sources.catalog import FileTable
+from caselake.sources.catalog import FileTable, describe_columns
 from caselake.sources.exports import read_exports
 from caselake.sources.lake import replace_table
 from caselake.storage import materialize
@@ -65,14 +64,15 @@ def test_every_format_returns_the_rows_exactly_and_can_be_replaced(spark, awkwar
             assert values(spark.table(f"published_{file_format}"), *rows.columns) == values(rows)
 
 
-def test_detected_schemas_keep_names_times_and_values(spark, awkward_tables):
-    filled = load_combined(spark, awkward_tables).toPandas().count()
-    detected = detect_file_schema(spark, awkward_tables).collect()
-    for file_format in ("csv", "json"):
-        columns = {row.column_name: row for row in detected if row.file_format == file_format}
-        assert {name: row.value_count for name, row in columns.items()} == filled.to_dict()
-        types = [columns[name].data_type for name in ("record_no", "fecha_muerte", "estado")]
-        assert types == ["bigint", "timestamp_ntz", "string"]
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_a_detected_schema_returns_the_rows_exactly(spark, awkward_tables, tmp_path, file_format):
+    rows = materialize(load_combined(spark, awkward_tables))
+    folder = FileTable(str(tmp_path / "files"), file_format)
+    folder.write(rows)
+    table = folder.register(spark, "detected")
+    assert values(table, *rows.columns) == values(rows)
+    described = values(describe_columns(table), "column_name", "value_count")
+    assert dict(described) == rows.toPandas().count().to_dict()
 
 
 def test_a_table_can_be_defined_over_a_relative_path_of_headless_csv(spark, tmp_path):
@@ -100,6 +100,12 @@ def test_serving_keeps_list_order_and_confines_a_failure_to_its_folder(spark, tm
     assert summaries == {"..": True, "a": True, "b": False}
 
 
+def test_without_a_list_all_csv_files_are_served_in_order_of_name(spark, tmp_path):
+    for name in ("b.csv", "a.csv", "notes.txt"):
+        (tmp_path / name).write_text("text")
+    assert values(manifest_of_all(spark, str(tmp_path))) == [("", 0, "a.csv"), ("", 1, "b.csv")]
+
+
 def test_exported_files_read_back_line_by_line_under_their_own_names(spark, tmp_path):
     folder = tmp_path / "año 1" / "runs" / "a+b"
     folder.mkdir(parents=True)

@@ -6,6 +6,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from caselake.operators.cases import status_history
+from caselake.operators.sampling import stratified_cases
+from caselake.plans.tables import load_trusted
 from caselake.sources import commits
 from caselake.storage import Location, materialize, scratch_folder
 from tests.builders import Stop, data_files, stop, values
@@ -32,6 +35,16 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
         scratch_folder(spark)
 
 
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize("operator", [status_history, stratified_cases])
+def test_results_are_recomputed_alike_after_all_shuffles_are_lost(spark, awkward_tables, operator):
+    result = operator(load_trusted(spark, awkward_tables))
+    before = values(result)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert values(result) == before
+
+
 @pytest.mark.parametrize("moves_before_stop", [0, 1, 4])
 def test_an_append_that_is_stopped_and_repeated_lands_once(
     spark, tmp_path, monkeypatch, moves_before_stop
