@@ -13,8 +13,10 @@ from caselake.functions.columns import ColumnLike, as_column
 from caselake.functions.dates import month_of
 from caselake.functions.numbers import band, softplus, sum_if, sum_or_zero
 from caselake.ml.features import CATEGORIES, RECOVERED_LABEL, recovered_label
+from caselake.operators.lookup import with_totals
 from caselake.records import DEPARTMENT, PUBLISHED
 from caselake.session import local_table
+from caselake.storage import materialize
 
 
 def label_counts(label: str, weight: str | None = None) -> list[Column]:
@@ -96,7 +98,7 @@ def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
 
 def feature_drift(trusted: DataFrame) -> DataFrame:
     """The total variation distance of each input and the label, from each month to all months."""
-    counts = (
+    counts = materialize(
         trusted.select(
             month_of(PUBLISHED).alias("month"),
             band("edad", 10).cast("string").alias("edad"),
@@ -107,15 +109,15 @@ def feature_drift(trusted: DataFrame) -> DataFrame:
         .groupBy("feature", "month", "value")
         .agg(F.count("*").alias("rows"))
     )
-
-    def rows_of(*keys: str) -> Column:
-        return F.sum("rows").over(Window.partitionBy("feature", *keys))
-
+    all_rows = counts.groupBy("feature").agg(F.sum("rows").alias("all_rows"))
+    over_all_months = F.sum("rows").over(Window.partitionBy("feature", "value"))
     # Surpluses and deficits of share balance, so the surpluses alone are half the absolute
     # differences, and values that a month lacks need no rows.
-    surplus = F.col("rows") / rows_of("month") - rows_of("value") / rows_of()
+    surplus = F.col("rows") / F.col("month_rows") - over_all_months / F.col("all_rows")
     return (
-        counts.withColumn("surplus", F.greatest(surplus, F.lit(0.0)))
+        with_totals(counts, ["feature", "month"], month_rows="rows")
+        .join(all_rows, "feature")
+        .withColumn("surplus", F.greatest(surplus, F.lit(0.0)))
         .groupBy("feature", "month")
         .agg(F.sum("rows").alias("row_count"), F.sum("surplus").alias("distance"))
     )

@@ -33,6 +33,7 @@ from caselake.session import local_table
 from caselake.storage import materialize
 
 CANDIDATE_GRID = tuple(Candidate(*pair) for pair in product((INDEX, ONE_HOT), (0.0, 0.01, 0.1)))
+# A slight penalty keeps rare categories and ages from being given certain outcomes.
 BASELINE = Candidate(penalty=0.0001)
 CHALLENGER = Candidate(penalty=0.0001, age_knot_spacing=15)
 
@@ -155,6 +156,7 @@ def _mean_auc(
         .agg(*label_counts("label", WEIGHT))
     )
     per_fold = area_under_roc(counts, "log_odds", ["candidate", "fold"])
+    # A decimal sum ignores the order of the folds, so tied candidates stay tied on every run.
     means = per_fold.groupBy("candidate").agg(F.sum(F.col("auc").cast("decimal(18,16)")) / folds)
     return {candidates[position]: float(mean) for position, mean in means.collect()}
 

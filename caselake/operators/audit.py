@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselake.functions.dates import day_of, run_stamp, whole_second
@@ -10,7 +10,7 @@ from caselake.functions.numbers import band, sum_if, sum_or_zero
 from caselake.functions.text import normalize, normalize_or
 from caselake.operators.cases import current_cases, pair_with_database, reports_in_order
 from caselake.operators.cleaning import has_possible_age
-from caselake.operators.lookup import as_lookup
+from caselake.operators.lookup import as_lookup, with_totals
 from caselake.records import (
     CONTAGION,
     CONTENT_FIELDS,
@@ -177,7 +177,7 @@ def compare_with_simulated(trusted: DataFrame, simulated: DataFrame) -> DataFram
     both = trusted.select(F.lit(True).alias("is_reported"), *attributes).unionByName(
         simulated.select(F.lit(False).alias("is_reported"), *attributes)
     )
-    counts = (
+    counts = materialize(
         both.unpivot("is_reported", None, "attribute", "value")
         .groupBy("attribute", "value")
         .agg(
@@ -185,10 +185,9 @@ def compare_with_simulated(trusted: DataFrame, simulated: DataFrame) -> DataFram
             F.count_if(~F.col("is_reported")).alias("simulated"),
         )
     )
-    whole_side = Window.partitionBy("attribute")
-    return counts.withColumns(
-        {
-            f"{side}_share": F.try_divide(side, F.sum(side).over(whole_side))
-            for side in ("reported", "simulated")
-        }
+    sides = with_totals(counts, ["attribute"], all_reported="reported", all_simulated="simulated")
+    return sides.select(
+        *counts.columns,
+        F.try_divide("reported", "all_reported").alias("reported_share"),
+        F.try_divide("simulated", "all_simulated").alias("simulated_share"),
     )

@@ -40,3 +40,13 @@ def join_null_safe(
     aliases = {key: f"_other_{key}" for key in keys}
     matches = reduce(and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
     return rows.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def with_totals(counts: DataFrame, keys: Sequence[str], **summed: str) -> DataFrame:
+    """Add to aggregated rows the sums of some columns over all rows that share their keys.
+
+    Unlike a window, this does not gather a key's rows in one task. It reads `counts` twice, so
+    store them first where Spark cannot reuse their shuffle, as after an unpivot.
+    """
+    sums = (F.sum(column).alias(name) for name, column in summed.items())
+    return join_null_safe(counts, counts.groupBy(*keys).agg(*sums), keys)

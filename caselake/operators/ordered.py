@@ -10,10 +10,11 @@ the result is that of the plain window. Without large groups, the plain window i
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from caselake.operators.lookup import join_null_safe
 from caselake.session import local_table
@@ -44,16 +45,14 @@ class OrderedGroups:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False
     ) -> "OrderedGroups":
         """Look for large groups and cut them. With `distinct`, equal rows count once."""
-        cuts = _find_cuts(rows, keys, order)
-        if cuts is None:
-            # Shuffling by key first lets one exchange serve both the distinct and the windows.
-            return cls(rows.repartition(*keys).distinct() if distinct else rows, keys, order, False)
-
-        position = _cuts_passed(F.col("_cuts"), F.struct(*order))
-        number = F.coalesce(F.col("_first_slice") + position, F.lit(_WHOLE_GROUP))
-        joined = join_null_safe(rows.distinct() if distinct else rows, F.broadcast(cuts), keys)
-        sliced = joined.withColumn(_SLICE, number).drop("_cuts", "_first_slice")
-        return cls(materialize(sliced), keys, order, True)
+        large_groups = _large_groups(rows, keys, order)
+        if cuts := large_groups.collect():
+            unique = rows.distinct() if distinct else rows
+            sliced = _with_slice(unique, keys, order, cuts, large_groups.schema)
+            return cls(materialize(sliced), keys, order, sliced=True)
+        # Shuffling by key first lets one exchange serve both the distinct and the windows.
+        unique = rows.repartition(*keys).distinct() if distinct else rows
+        return cls(unique, keys, order, sliced=False)
 
     def with_previous(self, name: str, value: Column) -> "OrderedGroups":
         """Add the value of the group's preceding row, or null on its first row."""
@@ -101,9 +100,9 @@ class OrderedGroups:
         return rows.join(F.broadcast(inherited), _SLICE, "left")
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """One row per large group, with its sorted cuts and the number of its first slice."""
-    large_groups = (
+def _large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per large group with its sorted `_cuts`; at most MAX_CUTS in all."""
+    return (
         rows.select(*keys, *order)
         .sample(1 / SLICE_ROWS, seed=1)
         .hint("rebalance")
@@ -113,23 +112,28 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
         .where(F.size("_cuts") >= MIN_CUTS_PER_GROUP)
     )
-    numbered = []
-    first_slice = _WHOLE_GROUP + 1
-    for group in large_groups.collect():
-        numbered.append({**group.asDict(recursive=True), "_first_slice": first_slice})
-        first_slice += len(group["_cuts"]) + 1
-    if not numbered:
-        return None
-    schema = StructType([*large_groups.schema, StructField("_first_slice", LongType())])
-    return local_table(rows.sparkSession, numbered, schema)
-
-
-def _cuts_passed(cuts: Column, position: Column) -> Column:
-    """How many of the sorted cuts lie at or before the position, by binary search."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(MAX_CUTS.bit_length()))))
-
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.try_element_at(cuts, passed + step) <= position
-        return F.when(reached, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+
+
+def _with_slice(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[Row], schema: StructType
+) -> DataFrame:
+    """Number the slices of all large groups in one sequence, and give each row its own."""
+    slices = [len(group["_cuts"]) + 1 for group in cuts]
+    first_slices = accumulate(slices[:-1], initial=_WHOLE_GROUP + 1)
+    numbered = [
+        {**group.asDict(recursive=True), "_first_slice": first}
+        for group, first in zip(cuts, first_slices, strict=True)
+    ]
+    numbered_schema = StructType([*schema, StructField("_first_slice", IntegerType())])
+    table = F.broadcast(local_table(rows.sparkSession, numbered, numbered_schema))
+
+    # A binary search for the number of cuts at or before the row. Its steps are plain projections:
+    # a lambda would end the generated code, and each row would get its own copy of the cuts.
+    searched = join_null_safe(rows, table, keys).withColumn("_passed", F.lit(0))
+    passed = F.col("_passed")
+    for bit in reversed(range(max(slices).bit_length())):
+        further = passed + (1 << bit)
+        reached = F.try_element_at("_cuts", further) <= F.struct(*order)
+        searched = searched.withColumn("_passed", F.when(reached, further).otherwise(passed))
+    number = F.coalesce(F.col("_first_slice") + passed, F.lit(_WHOLE_GROUP))
+    return searched.select(*rows.columns, number.alias(_SLICE))

@@ -1,6 +1,6 @@
 """Recovery and death among current cases.
 
-Windows here run over counts per age band, sex, department or day, never over cases.
+Windows here run over counts per age band and day, never over cases.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +10,7 @@ from caselake.functions.dates import days_between
 from caselake.functions.numbers import band
 from caselake.functions.text import normalize
 from caselake.operators.cases import current_cases
+from caselake.operators.lookup import with_totals
 from caselake.records import CURED, DECEASED, DEPARTMENT, DIED, NOTIFIED, RECOVERED
 from caselake.storage import materialize
 
@@ -42,9 +43,9 @@ def standardized_fatality(trusted: DataFrame) -> DataFrame:
         .groupBy(DEPARTMENT, "age_band", "sexo")
         .agg(F.count("*").alias("cases"), F.count_if("died").alias("deaths"))
     )
-    nation = Window.partitionBy("age_band", "sexo")
     return (
-        cells.withColumn("rate", F.sum("deaths").over(nation) / F.sum("cases").over(nation))
+        with_totals(cells, ["age_band", "sexo"], national_cases="cases", national_deaths="deaths")
+        .withColumn("rate", F.col("national_deaths") / F.col("national_cases"))
         .groupBy(DEPARTMENT)
         .agg(
             F.sum("cases").alias("cases"),

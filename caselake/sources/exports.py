@@ -20,13 +20,14 @@ def read_exports(spark: SparkSession, root: str) -> DataFrame:
     """The text of every non-empty CSV file below the root, with its relative folder and name."""
     with session_settings(spark, listing_settings(spark)):
         reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-        files = reader.text(root, wholetext=True)
+        # This source opens small files several times faster than the text source does.
+        files = reader.format("binaryFile").load(root)
     # Paths come percent-encoded, and url_decode would take their plus signs for spaces.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     root_depth = len([step for step in Location(spark, root).uri.split("/") if step])
     folder = F.slice("steps", root_depth + 1, F.size("steps") - root_depth - 1)
-    return files.select(F.array_remove(F.split(path, "/"), "").alias("steps"), "value").select(
+    return files.select(F.array_remove(F.split(path, "/"), "").alias("steps"), "content").select(
         F.array_join(folder, "/").alias("folder"),
         F.element_at("steps", -1).alias("file_name"),
-        F.col("value").alias("content"),
+        F.col("content").cast("string").alias("content"),
     )

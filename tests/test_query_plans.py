@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from caselake.operators import summaries, timelines
-from caselake.plans import cases, combined, feed, population
+from caselake.plans import audit, cases, combined, features, feed, population
 from caselake.plans.tables import load_trusted
 from caselake.records import MONTH_PARTITION
 from caselake.sources.lake import read_trusted, read_trusted_months, replace_table
@@ -67,6 +67,25 @@ def test_a_stratum_is_cut_to_its_draws_before_the_shuffle(spark, small_tables):
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        population.age_standardized_fatality,
+        population.stratified_case_sample,
+        features.feature_drift_by_month,
+        audit.simulated_vs_reported,
+    ],
+)
+def test_joining_counts_with_their_totals_scans_no_record_twice(spark, small_tables, query):
+    result = query(spark, small_tables)
+    result.collect()
+    as_executed, _ = physical_plan(result).split("== Initial Plan ==")
+    scans = re.findall(r"FileScan .*InMemoryFileIndex\(1 paths\)\[(.*?)\]", as_executed)
+    # Either the raw records are scanned once, or only one stored table of counts is read.
+    assert len(set(scans)) == 1
+    assert len(scans) == 1 or "raw_cases" not in scans[0]
+
+
 def test_feed_bodies_are_parsed_once_and_never_shuffled(spark, small_tables):
     plan = physical_plan(feed.read_feed_records(spark, small_tables))
     assert plan.count("from_json") == 1
