@@ -10,7 +10,7 @@ from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # Tests run many tiny jobs, for which the JVM's quick compiler alone is fastest.
     java_options = (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
@@ -19,6 +19,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
