@@ -20,7 +20,7 @@ from caselake.operators.lookup import join_null_safe
 from caselake.session import local_table
 from caselake.storage import materialize
 
-# Slices hold about this many rows, and more once MAX_CUTS would be exceeded.
+# Unless told otherwise, slices hold about this many rows.
 SLICE_ROWS = 5_000
 # Bounds the table of cuts and the table of carried values, which are both broadcast.
 MAX_CUTS = 32_768
@@ -42,10 +42,20 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        distinct: bool = False,
+        slice_rows: int | None = None,
+        max_cuts: int = MAX_CUTS,
     ) -> "OrderedGroups":
-        """Look for large groups and cut them. With `distinct`, equal rows count once."""
-        large_groups = _large_groups(rows, keys, order)
+        """Look for large groups and cut them. With `distinct`, equal rows count once.
+
+        A slice holds about `slice_rows` rows, or the input's rows divided by `max_cuts` if that
+        is more.
+        """
+        large_groups = _large_groups(rows, keys, order, slice_rows or SLICE_ROWS, max_cuts)
         if cuts := large_groups.collect():
             unique = rows.distinct() if distinct else rows
             sliced = _with_slice(unique, keys, order, cuts, large_groups.schema)
@@ -100,14 +110,16 @@ class OrderedGroups:
         return rows.join(F.broadcast(inherited), _SLICE, "left")
 
 
-def _large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per large group with its sorted `_cuts`; at most MAX_CUTS in all."""
+def _large_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int, max_cuts: int
+) -> DataFrame:
+    """One row per large group with its sorted `_cuts`; at most `max_cuts` in all."""
     return (
         rows.select(*keys, *order)
-        .sample(1 / SLICE_ROWS, seed=1)
+        .sample(1 / slice_rows, seed=1)
         .hint("rebalance")
         .orderBy(F.rand(seed=2))
-        .limit(MAX_CUTS)
+        .limit(max_cuts)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
         .where(F.size("_cuts") >= MIN_CUTS_PER_GROUP)
