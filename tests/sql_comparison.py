@@ -1,12 +1,14 @@
 """Comparing a Spark result with the same result stated in DuckDB SQL."""
 
+import re
+import zlib
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from caselake.plans.tables import TABLE_NAMES
-
 _DUCKDB_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",
@@ -21,12 +23,12 @@ _DUCKDB_TYPES = {
 
 
 def run_sql(data_dir: str, sql: str) -> list[tuple]:
-    return _connect(data_dir).sql(sql).fetchall()
+    return _connect(data_dir, sql).sql(sql).fetchall()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Require the same column names, types and rows, in any row order."""
-    connection = _connect(data_dir)
+    connection = _connect(data_dir, sql)
     expected_columns = [column[:2] for column in connection.sql(f"DESCRIBE {sql}").fetchall()]
     assert [(name, _DUCKDB_TYPES[kind]) for name, kind in result.dtypes] == expected_columns
 
@@ -41,10 +43,12 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
             assert got.to_pylist() == wanted.to_pylist(), name
 
 
-def _connect(data_dir: str):
+def _connect(data_dir: str, sql: str):
     connection = duckdb.connect()
-    for name in TABLE_NAMES:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)
+    for path in Path(data_dir).glob("*.parquet"):
+        if re.search(rf"\b{path.stem}\b", sql):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return connection
 
 
