@@ -66,18 +66,22 @@ def score_texts(
         texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), n_blocks)),
         f"block long, {id_field}, trained boolean, text_bytes int, packed_text binary",
         _pack_texts,
-    )
+    ).repartition(n_blocks, "block")
+
+    def answered(questions: DataFrame, length: int) -> DataFrame:
+        # Dealt out like the blocks, the answers serve both of their readers from one shuffle.
+        by_shard = tallies.answer(questions.repartition(n_blocks, "shard"))
+        return by_shard.withColumn("length", F.lit(length)).repartition(n_blocks, "block")
 
     # Longest n-grams first: their claims tell how many distinct successors each history has.
-    answers = {order: tallies.answer(_ask_longest(blocks, order, n_blocks))}
+    answers = {order: answered(_ask_longest(blocks, order, n_blocks), order)}
     for length in range(order - 1, 0, -1):
         questions = _ask_histories(blocks, answers[length + 1], length, n_blocks)
-        answers[length] = tallies.answer(questions)
+        answers[length] = answered(questions, length)
 
     totals = F.struct(F.sum("amount").alias("tokens"), F.sum("claimed").alias("words"))
-    counts = reduce(
-        DataFrame.union, (rows.withColumn("length", F.lit(n)) for n, rows in answers.items())
-    ).withColumn("corpus", answers[1].agg(totals).scalar())
+    corpus = answers[1].agg(totals).scalar()
+    counts = reduce(DataFrame.union, answers.values()).withColumn("corpus", corpus)
 
     def score(block: pa.Table, block_counts: pa.Table) -> pa.Table:
         return _score_block(block, block_counts, order, discount)
