@@ -19,6 +19,7 @@ from caselake.llm.arrays import Distinct, distinct, hash_pairs, offsets_of, rang
 from caselake.llm.words import split_words
 
 _ROOT = 0
+_NO_STATE = -1
 _LANE_TOKENS = 256
 _END = np.uint64(0)
 # Longer n-grams are named by 56 bits: among 2^43 of them, one in 8,000 shares its counts.
@@ -56,13 +57,17 @@ class Tape:
 
 @dataclass(frozen=True)
 class BackoffAutomaton:
-    """Arcs sorted by `state * n_words + word`. The root has one for every word of the tape."""
+    """The states and arcs that one tape can reach. The root has an arc for each of its words.
 
-    order: int
-    n_words: int
-    arc_keys: np.ndarray
+    An arc is an n-gram, and leaves the state of its history. No arc has to be searched for:
+    `arc_index[d, p]` names the only one that a state of depth d may have for the word at p.
+    """
+
+    arc_index: np.ndarray
+    arc_sources: np.ndarray
     arc_weights: np.ndarray
     arc_targets: np.ndarray
+    depths: np.ndarray
     failure_weights: np.ndarray
     failure_targets: np.ndarray
 
@@ -75,75 +80,71 @@ class BackoffAutomaton:
         unigram_mass: int,
         discount: float,
     ) -> "BackoffAutomaton":
-        """Make the states and arcs that a tape can reach.
+        """Weigh the arcs of a tape's automaton.
 
         For each length from 1 up: the tape's n-grams, their counts in the corpus and, for all but
         the longest, their numbers of distinct successors there. `unigram_mass` is N + V + 1.
         """
-        order, words, n_words = len(ngrams), ngrams[0].numbers, len(ngrams[0].values)
-        first_state = 1 + offsets_of([len(level.values) for level in ngrams])
+        order, sizes = len(ngrams), [len(level.values) for level in ngrams]
+        first_arc = offsets_of(sizes).astype(np.int32)
+        first_state = first_arc + 1
         probability = (counts[0] + 1) / unigram_mass
-        keys, weights = [np.arange(n_words)], [np.log10(probability)]
-        targets = [first_state[0] + keys[0] if order > 1 else np.full(n_words, _ROOT)]
-        failure_weights, failure_targets = [[0.0]], [[_ROOT]]
-        shorter_states = np.full(n_words, _ROOT)
+        shorter = np.full(sizes[0], _ROOT, np.int32)
+        sources, weights, targets = [shorter], [np.log10(probability)], []
+        failure_weights, failure_targets = [[0.0]], [shorter[:1]]
 
         for level in range(1, order):
-            ends, below = ngrams[level].examples, ngrams[level - 1].numbers
-            history, suffix = below[ends - 1], below[ends]
             uses, followers = np.maximum(counts[level - 1], 1), successors[level - 1]
             left_over = np.where(followers > 0, discount * followers / uses, 1.0)
+            targets.append(np.arange(first_state[level - 1], first_state[level], dtype=np.int32))
             failure_weights.append(np.log10(left_over))
-            failure_targets.append(shorter_states)
+            failure_targets.append(shorter)
 
+            ends, below = ngrams[level].examples, ngrams[level - 1].numbers
+            history, suffix = below[ends - 1], below[ends]
             own_share = np.maximum(counts[level] - discount, 0) / uses[history]
             probability = np.minimum(own_share + left_over[history] * probability[suffix], 1)
-            shorter_states = first_state[level - 1] + suffix
-            seen = np.flatnonzero(counts[level])
-            keys.append((first_state[level - 1] + history[seen]) * n_words + words[ends[seen]])
-            weights.append(np.log10(probability[seen]))
-            is_state = level + 1 < order
-            targets.append(first_state[level] + seen if is_state else shorter_states[seen])
-
-        keys = np.concatenate(keys)
-        by_key = np.argsort(keys)
+            shorter = first_state[level - 1] + suffix
+            sources.append(np.where(counts[level] > 0, first_state[level - 1] + history, _NO_STATE))
+            weights.append(np.log10(probability))
+
+        # One last arc, from no state, stands where a text is too short for an n-gram.
+        numbers = np.stack([level.numbers for level in ngrams])
         return cls(
-            order,
-            n_words,
-            keys[by_key],
-            np.concatenate(weights)[by_key],
-            np.concatenate(targets, dtype=np.int32)[by_key],
+            np.where(numbers >= 0, numbers + first_arc[:-1, None], first_arc[-1]),
+            np.concatenate([*sources, [_NO_STATE]], dtype=np.int32),
+            np.concatenate([*weights, [0.0]]),
+            np.concatenate([*targets, shorter, [_ROOT]], dtype=np.int32),
+            np.repeat(np.arange(order, dtype=np.int8), [1, *sizes[:-1]]),
             np.concatenate(failure_weights),
-            np.concatenate(failure_targets, dtype=np.int32),
+            np.concatenate(failure_targets),
         )
 
-    def traverse(self, words: np.ndarray) -> np.ndarray:
-        """Read a tape from left to right, and return the weight gathered at each token.
+    def traverse(self) -> np.ndarray:
+        """Read the tape from left to right, and return the weight gathered at each token.
 
         The tape is cut into lanes that advance together. A state depends on no more than the last
         `order - 1` words, so a lane that starts that much earlier has the right one when it counts.
         """
-        lanes = np.arange(0, len(words), _LANE_TOKENS)
+        order, length = self.arc_index.shape
+        lanes = np.arange(0, length, _LANE_TOKENS)
         states = np.full(len(lanes), _ROOT)
-        gathered = [
-            self._advance(states, words.take(lanes + step, mode="wrap"))
-            for step in range(1 - self.order, _LANE_TOKENS)
-        ]
-        return np.column_stack(gathered[self.order - 1 :]).ravel()[: len(words)]
+        steps = range(1 - order, _LANE_TOKENS)
+        gathered = [self._advance(states, (lanes + step) % length) for step in steps]
+        return np.column_stack(gathered[order - 1 :]).ravel()[:length]
 
-    def root_weights(self, words: np.ndarray) -> np.ndarray:
-        """The weight of each word without any history."""
-        return self.arc_weights[words]
+    def root_weights(self) -> np.ndarray:
+        """The weight of each token without any history."""
+        return self.arc_weights[self.arc_index[0]]
 
-    def _advance(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
+    def _advance(self, states: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Move each state over its word, in place, and return the weights of the arcs taken."""
         gathered = np.zeros(len(states))
         moving = np.arange(len(states))
         while len(moving):
             at = states[moving]
-            wanted = at * self.n_words + words[moving]
-            arcs = np.searchsorted(self.arc_keys, wanted, side="right") - 1
-            found = self.arc_keys[arcs] == wanted
+            arcs = self.arc_index[self.depths[at], positions[moving]]
+            found = self.arc_sources[arcs] == at
             gathered[moving] += np.where(found, self.arc_weights[arcs], self.failure_weights[at])
             states[moving] = np.where(found, self.arc_targets[arcs], self.failure_targets[at])
             moving = moving[~found]

@@ -115,9 +115,9 @@ def _ask_histories(blocks: DataFrame, longer: DataFrame, length: int, shards: in
 
 def _score_block(block: pa.Table, answers: pa.Table, order: int, discount: float) -> pa.Table:
     tape, corpus = _tape_of(block), answers["corpus"][0].as_py()
-    lengths = range(1, order + 1)
-    ngrams = [tape.ngrams(n) for n in lengths]
-    sums = [tallies.read_answers(answers.filter(np.equal(answers["length"], n)))[0] for n in lengths]
+    ngrams = [tape.ngrams(length) for length in range(1, order + 1)]
+    by_length = (answers.filter(np.equal(answers["length"], n)) for n in range(1, order + 1))
+    sums = [tallies.read_answers(level)[0] for level in by_length]
     automaton = BackoffAutomaton.build(
         ngrams,
         counts=[level[:, 0] for level in sums],
@@ -125,16 +125,15 @@ def _score_block(block: pa.Table, answers: pa.Table, order: int, discount: float
         unigram_mass=corpus["tokens"] + corpus["words"] + 1,
         discount=discount,
     )
-    words = ngrams[0].numbers
     return pa.table(
         {
             "id": block["id"],
             "trained": block["trained"],
             "n_tokens": tape.lengths,
-            "n_known": tape.sum_by_text(np.sign(sums[0][words, 0])),
+            "n_known": tape.sum_by_text(np.sign(sums[0][ngrams[0].numbers, 0])),
             "train_tokens": np.full(len(block), corpus["tokens"]),
-            "base_score": tape.sum_by_text(automaton.root_weights(words)),
-            "score": tape.sum_by_text(automaton.traverse(words)),
+            "base_score": tape.sum_by_text(automaton.root_weights()),
+            "score": tape.sum_by_text(automaton.traverse()),
         }
     )
 
