@@ -20,7 +20,8 @@ from caselake.llm.tasks import ship_package
 from caselake.operators.lookup import as_lookup
 from caselake.storage import materialize
 
-TILE_SIDE = 256
+# A member is sent to one tile per strip of its bucket, so tiles are as large as a task can hold.
+TILE_SIDE = 2048
 
 _TILE = ("bucket", "tile_row", "tile_column")
 

@@ -155,12 +155,13 @@ def _rerank(tile: Tile, threshold: float) -> tuple[np.ndarray, ...]:
     left, right = tile.left, tile.right
     cosines = unit_rows(left["vector"]) @ unit_rows(right["vector"]).T
     linked = tile.open & (cosines >= threshold) & (left["scope"][:, None] == right["scope"])
-    rows, columns = np.nonzero(linked)
     # A pair may meet in several tables, and counts in the first of them.
-    first_table = (left["code"][rows] == right["code"][columns]).argmax(axis=1)
-    linked[rows, columns] = first_table == left["table"][rows]
+    for table in range(left["table"][0]):
+        if not linked.any():
+            break
+        linked &= left["code"][:, table, None] != right["code"][:, table]
     if not linked.any():
-        return (rows[:0],) * 3
+        return (left["node"][:0],) * 3
 
     members = np.append(left["node"], right["node"])
     gains = np.append(linked @ right["copies"], left["copies"] @ linked)

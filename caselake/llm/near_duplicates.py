@@ -194,20 +194,19 @@ def _words_of(texts: DataFrame) -> DataFrame:
 def _plausible_pairs(tile: Tile, method: OrderMinHash) -> tuple[np.ndarray, np.ndarray]:
     """The open pairs that a lower bound of their distance does not rule out.
 
-    A bit that only one text sets stands for a word that the other lacks. Each such word takes an
-    edit, and so does each word by which the other text is longer.
+    Two texts share at most a word per common bit, plus the words that hide behind another's bit.
+    Every other word of the longer text takes an edit.
     """
-    rows, columns = np.nonzero(tile.open)
-    left_words, right_words = tile.left["n_words"][rows], tile.right["n_words"][columns]
-    left = tile.left["bitmap"].view(np.uint64)[rows]
-    right = tile.right["bitmap"].view(np.uint64)[columns]
-    longer = np.maximum(left_words, right_words)
-    at_least = longer + np.maximum(
-        np.bitwise_count(left & ~right).sum(axis=1, dtype=np.int64) - left_words,
-        np.bitwise_count(right & ~left).sum(axis=1, dtype=np.int64) - right_words,
+    left, right = (
+        np.unpackbits(side["bitmap"].view(np.uint8), axis=1).astype(np.float32)
+        for side in (tile.left, tile.right)
     )
-    plausible = at_least <= method.allowed_edits(longer)
-    nodes, others = tile.left["node"][rows[plausible]], tile.right["node"][columns[plausible]]
+    left_words, right_words = tile.left["n_words"], tile.right["n_words"]
+    hidden = np.minimum.outer(left_words - left.sum(axis=1), right_words - right.sum(axis=1))
+    longer = np.maximum.outer(left_words, right_words)
+    plausible = hidden + left @ right.T >= longer - method.allowed_edits(longer)
+    rows, columns = np.nonzero(tile.open & plausible)
+    nodes, others = tile.left["node"][rows], tile.right["node"][columns]
     return np.maximum(nodes, others), np.minimum(nodes, others)
 
 
