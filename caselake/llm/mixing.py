@@ -62,9 +62,8 @@ def plan_mix(
     """
     text = text_of(text_column)
     draw = F.shiftrightunsigned(F.xxhash64(id_column, text, F.lit(recipe.seed)), 12)
-    others = [documents[index] for index, c in enumerate(documents.columns) if _is_other(c)]
     rows = documents.select(
-        F.struct(*others).alias("document"),
+        F.struct("*").dropFields(*_MIX_COLUMNS).alias("document"),
         F.col(source_column).cast("string").alias("source"),
         F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long").alias("size"),
         ((draw + 0.5) / 2**52).alias("draw"),
@@ -89,10 +88,6 @@ def mix(documents: DataFrame, recipe: Recipe, **options) -> DataFrame:
     return planned.select(F.struct("*").alias("row"), repeats).select("row.*")
 
 
-def _is_other(column: str) -> bool:
-    return column.lower() not in _MIX_COLUMNS
-
-
 def _with_targets(measured: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per source with its target, and how that splits into whole copies and a sample."""
     sizes = measured.groupBy("source").agg(

@@ -1,4 +1,9 @@
-"""Ready-made runs of the operators over a folder with `documents`, `labels` and `embeddings`."""
+"""Ready-made runs of the operators over a folder with `documents`, `labels` and `embeddings`.
+
+The SQL constants state, for DuckDB with a function `crc32`, those columns that SQL can state.
+"""
+
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +15,7 @@ from caselake.llm.language_model import score_texts
 from caselake.llm.mixing import Recipe, plan_mix
 from caselake.llm.near_duplicates import near_duplicate_classes
 from caselake.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
+from caselake.llm.words import WORD_PATTERN
 from caselake.plans.tables import load
 from caselake.storage import materialize, scratch_folder
 
@@ -29,6 +35,18 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("trained", evaluated).withColumnRenamed("trained", "held_out")
 
 
+UNIGRAM_SCORES_SQL = f"""WITH tokens AS (
+  SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out, unnest(list_append(regexp_extract_all(
+    translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}'),
+    '{WORD_PATTERN}'), ' end')) AS token
+  FROM documents
+), counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
+  (SELECT sum(c) FROM counts)::BIGINT AS train_tokens,
+  sum(log10((coalesce(c, 0) + 1) / (SELECT sum(c) + count(*) + 1 FROM counts))) AS base_score
+FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out"""
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's number of tokens, with digests of its ids and of what they decode to."""
     documents = load(spark, data_dir, "documents").select("doc_id", "text")
@@ -65,6 +83,11 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+DOCUMENT_SIZES_SQL = """SELECT doc_id, strlen(coalesce(text, '')) + 1 AS size,
+  crc32(coalesce(text, '')) AS text_crc32
+FROM documents"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's toxicity by the labels of four fifths of the corpus, with its nearest example."""
     documents = load(spark, data_dir, "documents")
@@ -92,6 +115,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
+SOURCE_SIZES_SQL = f"""SELECT doc_id, size,
+  (sum(size) OVER (PARTITION BY source))::BIGINT AS source_size
+FROM (SELECT *, len(regexp_extract_all(coalesce(text, ''), '{WORD_PATTERN}')) AS size
+      FROM documents)"""
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's language, by profiles of four fifths of the corpus."""
     documents = load(spark, data_dir, "documents")

@@ -36,6 +36,8 @@ _STEM_BYTES = (4, 5, 6, 7)
 _CONFIDENCE = 2.0
 # How much a vote is drawn to "not toxic"; it is the weight of one neighbour at cosine 0.5.
 _RELUCTANCE = 0.25
+_EXPLANATIONS_PER_EXAMPLE = 64
+_MIN_CAUSES = 3
 _FILTER_BITS = 20
 _EVIDENCE = "array<struct<example_id: string, toxic: boolean, cosine: double>>"
 
@@ -223,19 +225,36 @@ def _lowest_likely_share(hits: Column, trials: Column) -> Column:
 
 
 def _best_explanations(toxic_examples: DataFrame, candidates: TermSet) -> TermSet:
-    """The candidates that are the most telling term of at least two toxic examples.
+    """The candidates that do not merely come along in copies of one toxic text.
 
-    This leaves out the harmless words that only come along in copies of a toxic text.
+    From the most telling on, a term explains those of its toxic examples that nothing explains
+    yet, if there are two. Such terms are kept, and so are terms that are spread over examples with
+    several different explanations.
     """
     shared = toxic_examples.sparkSession.sparkContext.broadcast(candidates)
 
     def best_terms(rows: pa.RecordBatch) -> dict:
         owners, terms, _ = shared.value.count(rows["text"])
-        return {"term": terms[run_starts(owners)]}
-
-    credits = map_slices(toxic_examples, "term long", best_terms).groupBy("term").count()
-    kept = sorted(row.term for row in credits.where(F.col("count") > 1).collect())
-    return TermSet(candidates.hashes[kept])
+        found = to_lists(terms, np.bincount(owners, minlength=len(rows)))
+        return {"terms": pc.list_slice(found, 0, _EXPLANATIONS_PER_EXAMPLE)}
+
+    lists = map_slices(toxic_examples, "terms array<long>", best_terms).toArrow()["terms"]
+    terms, lengths = from_lists(lists.combine_chunks())
+    by_term = np.argsort(terms)
+    terms, examples = terms[by_term], owners_of(lengths)[by_term]
+    bounds = pairwise([*np.flatnonzero(run_starts(terms)), len(terms)])
+    examples_of = {terms[start]: examples[start:stop] for start, stop in bounds}
+
+    explanations = np.full(len(lengths), -1)
+    for term, having in examples_of.items():
+        if len(unexplained := having[explanations[having] < 0]) > 1:
+            explanations[unexplained] = term
+
+    def is_kept(term: int) -> bool:
+        causes, counts = np.unique(explanations[examples_of[term]], return_counts=True)
+        return term in causes or counts.sum() ** 2 >= _MIN_CAUSES * (counts**2).sum()
+
+    return TermSet(candidates.hashes[list(filter(is_kept, examples_of))])
 
 
 def _idf(texts: DataFrame, terms: TermSet) -> np.ndarray:

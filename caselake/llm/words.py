@@ -46,8 +46,8 @@ class Words:
         return hash_pairs(hashes, self.lengths)
 
     def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The words of at least `size` bytes (at most 8), and a hash of their first `size`."""
-        chosen = np.flatnonzero(self.lengths >= size)
+        """The words longer than `size` bytes (at most 8), and a hash of their first `size`."""
+        chosen = np.flatnonzero(self.lengths > size)
         return chosen, scramble(self._read(self.starts[chosen], size))
 
     def _read(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
