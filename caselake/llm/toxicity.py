@@ -2,10 +2,12 @@
 
 A text is toxic for a few of its words, which a cosine over all words would drown. The vector
 space is therefore spanned by the terms that the labels single out: words and word beginnings that
-are far commoner in toxic examples. Within that space the search is exact. The neighbours vote by
-nearness, and a logistic curve fitted to leave-one-out votes turns the vote into a probability.
+are far commoner in toxic examples. One more term, which every word counts for, tells a stray hit
+in a long text from a text full of them. Within that space the search is exact. The neighbours
+vote by nearness, and a logistic curve fitted to leave-one-out votes makes the vote a probability.
 """
 
+import heapq
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -26,7 +28,7 @@ from caselake.llm.arrays import (
 )
 from caselake.llm.block_max import BlockMaxIndex
 from caselake.llm.tasks import add_columns, map_slices
-from caselake.llm.words import split_terms, text_of
+from caselake.llm.words import Words, split_terms, text_of
 from caselake.storage import materialize
 
 TOXIC_FROM = 0.5
@@ -36,8 +38,9 @@ _STEM_BYTES = (4, 5, 6, 7)
 _CONFIDENCE = 2.0
 # How much a vote is drawn to "not toxic"; it is the weight of one neighbour at cosine 0.5.
 _RELUCTANCE = 0.25
-_EXPLANATIONS_PER_EXAMPLE = 64
-_MIN_CAUSES = 3
+_CANDIDATES_PER_EXAMPLE = 64
+# The factor of the term that every word counts for, in place of an inverse document frequency.
+_ANY_WORD_WEIGHT = 2.0
 _FILTER_BITS = 20
 _EVIDENCE = "array<struct<example_id: string, toxic: boolean, cosine: double>>"
 
@@ -54,10 +57,10 @@ class TermSet:
     def __len__(self) -> int:
         return len(self.hashes)
 
-    def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def count(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, term, occurrences) for the terms that occur, sorted by text and term."""
         cells = []
-        for owners, hashes in _terms(texts):
+        for owners, hashes in _terms(words):
             likely = np.flatnonzero(self._filter[self._cell(hashes)])
             place = np.searchsorted(self.hashes, hashes[likely], "right", self._order) - 1
             terms = self._order[place]
@@ -77,9 +80,17 @@ class TermSpace:
     idf: np.ndarray
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The unit vectors of (1 + ln tf) * idf end to end: terms, weights and lengths."""
-        owners, terms, counts = self.terms.count(texts)
-        weights = (1 + np.log(counts)) * self.idf[terms]
+        """The unit vectors of (1 + ln tf) * idf end to end: terms, weights and lengths.
+
+        A text without any of the telling terms has no vector.
+        """
+        words = split_terms(texts)
+        owners, terms, counts = self.terms.count(words)
+        firsts = np.flatnonzero(run_starts(owners))
+        terms = np.insert(terms, firsts, len(self.terms))
+        counts = np.insert(counts, firsts, words.counts[owners[firsts]])
+        owners = np.insert(owners, firsts, owners[firsts])
+        weights = (1 + np.log(counts)) * np.append(self.idf, _ANY_WORD_WEIGHT)[terms]
         weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
         return terms, weights, np.bincount(owners, minlength=len(texts))
 
@@ -133,8 +144,8 @@ def fit_toxicity(
     examples = materialize(_sample_examples(texts, verdicts, max_examples))
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
 
-    candidates = _telling_terms(examples, n_toxic / max(n_examples, 1), max_terms)
-    terms = _best_explanations(examples.where("toxic"), candidates)
+    candidates, shares = _telling_terms(examples, n_toxic / max(n_examples, 1), max_terms)
+    terms = _covering_terms(examples.where("toxic"), candidates, shares)
     model = _index_examples(examples, TermSpace(terms, _idf(texts, terms)), neighbours)
     if not n_toxic:
         return replace(model, intercept=-np.inf)
@@ -147,8 +158,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add `toxicity`, from 0 to 1, and `evidence`, the nearest examples from the nearest on.
 
-    A text that shares no term with an example, such as a null or empty one, has no evidence and
-    the score of a vote of 0. Examples that tie are taken in the order of their ids' hashes. Texts
+    A text without any of the telling terms, such as a null or empty one, has no evidence and
+    the score of a vote of 0. Examples that tie are taken in one fixed, arbitrary order. Texts
     count whole, every row is kept, repeated or not, and columns of the two names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -171,9 +182,8 @@ def score_toxicity(
     return add_columns(documents, inputs, f"toxicity double, evidence {_EVIDENCE}", score)
 
 
-def _terms(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+def _terms(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     """(text, hash) of every word, and of its beginnings of each size."""
-    words = split_terms(texts)
     owners = owners_of(words.counts)
     stems = (words.stems(size) for size in _STEM_BYTES)
     return [(owners, words.hashes()), *((owners[chosen], hashes) for chosen, hashes in stems)]
@@ -192,11 +202,13 @@ def _sample_examples(texts: DataFrame, verdicts: DataFrame, max_examples: int) -
     )
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> TermSet:
-    """The terms that at least triple the odds of being toxic, the most telling first."""
+def _telling_terms(
+    examples: DataFrame, toxic_share: float, max_terms: int
+) -> tuple[TermSet, list[float]]:
+    """The terms that triple the odds of being toxic, with their falling shares of toxic texts."""
 
     def count_examples(rows: pa.RecordBatch) -> dict:
-        owners, hashes = (np.concatenate(part) for part in zip(*_terms(rows["text"]), strict=True))
+        owners, hashes = map(np.concatenate, zip(*_terms(split_terms(rows["text"])), strict=True))
         once = distinct(hash_pairs(hashes, owners)).examples
         terms = distinct(hashes[once])
         is_toxic = rows["toxic"].to_numpy(zero_copy_only=False)[owners[once]]
@@ -214,7 +226,8 @@ def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> T
         .orderBy(F.desc("share"), "term")
         .take(max_terms)
     )
-    return TermSet(np.array([row.term for row in ranked], np.int64).view(np.uint64))
+    hashes = np.array([row.term for row in ranked], np.int64).view(np.uint64)
+    return TermSet(hashes), [row.share for row in ranked]
 
 
 def _lowest_likely_share(hits: Column, trials: Column) -> Column:
@@ -224,19 +237,18 @@ def _lowest_likely_share(hits: Column, trials: Column) -> Column:
     return F.when(hits > 1, (hits + z * z / 2 - spread) / (trials + z * z)).otherwise(0)
 
 
-def _best_explanations(toxic_examples: DataFrame, candidates: TermSet) -> TermSet:
-    """The candidates that do not merely come along in copies of one toxic text.
+def _covering_terms(toxic_examples: DataFrame, candidates: TermSet, shares: list[float]) -> TermSet:
+    """A greedy cover of the toxic examples by few, reliable terms that each add at least two.
 
-    From the most telling on, a term explains those of its toxic examples that nothing explains
-    yet, if there are two. Such terms are kept, and so are terms that are spread over examples with
-    several different explanations.
+    This prefers a stem to its many forms, and leaves out the harmless words that only come along
+    in copies of a toxic text.
     """
     shared = toxic_examples.sparkSession.sparkContext.broadcast(candidates)
 
     def best_terms(rows: pa.RecordBatch) -> dict:
-        owners, terms, _ = shared.value.count(rows["text"])
+        owners, terms, _ = shared.value.count(split_terms(rows["text"]))
         found = to_lists(terms, np.bincount(owners, minlength=len(rows)))
-        return {"terms": pc.list_slice(found, 0, _EXPLANATIONS_PER_EXAMPLE)}
+        return {"terms": pc.list_slice(found, 0, _CANDIDATES_PER_EXAMPLE)}
 
     lists = map_slices(toxic_examples, "terms array<long>", best_terms).toArrow()["terms"]
     terms, lengths = from_lists(lists.combine_chunks())
@@ -245,16 +257,18 @@ def _best_explanations(toxic_examples: DataFrame, candidates: TermSet) -> TermSe
     bounds = pairwise([*np.flatnonzero(run_starts(terms)), len(terms)])
     examples_of = {terms[start]: examples[start:stop] for start, stop in bounds}
 
-    explanations = np.full(len(lengths), -1)
-    for term, having in examples_of.items():
-        if len(unexplained := having[explanations[having] < 0]) > 1:
-            explanations[unexplained] = term
-
-    def is_kept(term: int) -> bool:
-        causes, counts = np.unique(explanations[examples_of[term]], return_counts=True)
-        return term in causes or counts.sum() ** 2 >= _MIN_CAUSES * (counts**2).sum()
-
-    return TermSet(candidates.hashes[list(filter(is_kept, examples_of))])
+    # Gains only fall, so a term need be weighed again only when it comes to the top.
+    queue = sorted((-shares[term] * len(having), term) for term, having in examples_of.items())
+    uncovered, kept = np.ones(len(lengths), bool), []
+    while queue:
+        old_loss, term = heapq.heappop(queue)
+        added = np.count_nonzero(uncovered[examples_of[term]])
+        if added > 1 and -shares[term] * added == old_loss:
+            uncovered[examples_of[term]] = False
+            kept.append(term)
+        elif added > 1:
+            heapq.heappush(queue, (-shares[term] * added, term))
+    return TermSet(candidates.hashes[kept])
 
 
 def _idf(texts: DataFrame, terms: TermSet) -> np.ndarray:
@@ -262,7 +276,8 @@ def _idf(texts: DataFrame, terms: TermSet) -> np.ndarray:
     shared, any_document = texts.sparkSession.sparkContext.broadcast(terms), len(terms)
 
     def count_documents(rows: pa.RecordBatch) -> dict:
-        found, counts = np.unique(shared.value.count(rows["text"])[1], return_counts=True)
+        _, occurring, _ = shared.value.count(split_terms(rows["text"]))
+        found, counts = np.unique(occurring, return_counts=True)
         return {"term": np.append(found, any_document), "documents": np.append(counts, len(rows))}
 
     partial = map_slices(texts.select("text"), "term long, documents long", count_documents)
@@ -283,13 +298,15 @@ def _index_examples(examples: DataFrame, space: TermSpace, neighbours: int) -> T
     table = (
         add_columns(examples, {"text": F.col("text")}, schema, vectorize)
         .where(F.size("terms") > 0)
-        .select("id", F.xxhash64("id").alias("hash"), "toxic", "terms", "weights")
+        # Examples with the same terms lie together, which keeps the bounds of blocks tight.
+        .withColumns({"kind": F.col("terms").cast("string"), "hash": F.xxhash64("id")})
+        .drop("text")
         .toArrow()
-        .sort_by([("hash", "ascending"), ("id", "ascending")])
+        .sort_by([(name, "ascending") for name in ("kind", "hash", "id")])
     )
     terms, lengths = from_lists(table["terms"].combine_chunks())
     weights, _ = from_lists(table["weights"].combine_chunks())
-    index = BlockMaxIndex.build(terms, weights, lengths, len(space.terms))
+    index = BlockMaxIndex.build(terms, weights, lengths, len(space.terms) + 1)
     ids, is_toxic = table["id"].combine_chunks(), table["toxic"].to_numpy().astype(bool)
     return ToxicityModel(space, index, ids, is_toxic, neighbours)
 
