@@ -3,14 +3,20 @@
 Each function gives null for any other document, even one that starts as such an array.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from caselake.functions.columns import ColumnLike
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_document_"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_INEXACT_NUMBER = r"-?\d++[.eE][-+.eE\d]*+|-0"
+_HAS_INEXACT_VALUE = rf'"\s*+:\s*+(?:{_INEXACT_NUMBER})'
+_TEXT_MAP = MapType(StringType(), StringType())
 
 # The JSON type of a value by its first character; strings are tagged with "s" before parsing.
 _TYPE_BY_FIRST_CHARACTER = {
@@ -24,17 +30,31 @@ _TYPE_BY_FIRST_CHARACTER = {
 
 def json_objects(document: ColumnLike) -> Column:
     """The objects as maps from name to text: strings decoded, other values as JSON."""
-    return _parse(document, "map<string,string>")
+
+    def respell(item: Column, spelled: Column) -> Column:
+        return F.transform_values(item, lambda name, value: _unless_nested(value, spelled[name]))
+
+    return _parse_keeping_numbers(document, _TEXT_MAP, respell)
+
+
+def json_records(document: ColumnLike, texts: Sequence[str], others: StructType) -> Column:
+    """The objects as structs: the fields `texts` as in `json_objects`, and the `others` typed."""
+
+    def respell(item: Column, spelled: Column) -> Column:
+        exact = [_unless_nested(item[name], spelled[name]).alias(name) for name in texts]
+        return F.struct(*exact, *(item[name].alias(name) for name in (_END_MARK, *others.names)))
+
+    return _parse_keeping_numbers(document, StructType([*_text_fields(*texts), *others]), respell)
 
 
 def json_object_count(document: ColumnLike) -> Column:
     """The number of objects. Their values are checked but not kept, which is much cheaper."""
-    return F.array_size(_parse(document, f"struct<{_END_MARK}:string>"))
+    return F.array_size(_parse(document, _text_fields()))
 
 
 def json_field_types(document: ColumnLike) -> Column:
     """For each object, its distinct fields as (field, json_type); a JSON null has no type."""
-    tagged = json_objects(F.regexp_replace(document, _STRING_TOKEN, '"s$1"'))
+    tagged = _parse(F.regexp_replace(document, _STRING_TOKEN, '"s$1"'), _TEXT_MAP)
 
     def describe(name: Column, value: Column) -> Column:
         field = F.substr(name, F.lit(2))
@@ -50,13 +70,35 @@ def json_field_types(document: ColumnLike) -> Column:
     return F.transform(tagged, describe_fields)
 
 
-def _parse(document: ColumnLike, object_type: str) -> Column:
+def _text_fields(*names: str) -> StructType:
+    return StructType([StructField(name, StringType()) for name in (*names, _END_MARK)])
+
+
+def _parse_keeping_numbers(
+    document: ColumnLike, object_type: DataType, respell: Callable[[Column, Column], Column]
+) -> Column:
+    """`from_json` turns a number into text by way of a double, so that 1e2 becomes 100.0.
+
+    A document with such a value is parsed a second time with its numbers in quotes, and `respell`
+    makes one object of the two readings.
+    """
+    quoted = F.regexp_replace(document, f"{_STRING_TOKEN}|({_INEXACT_NUMBER})", '"$1$2"')
+    plain = _parse(document, object_type)
+    exact = F.zip_with(plain, _parse(quoted, object_type), respell)
+    return F.when(F.rlike(document, F.lit(_HAS_INEXACT_VALUE)), exact).otherwise(plain)
+
+
+def _unless_nested(value: Column, spelled: Column) -> Column:
+    return F.when(value.startswith("{") | value.startswith("["), value).otherwise(spelled)
+
+
+def _parse(document: ColumnLike, object_type: DataType) -> Column:
     """`from_json` stops after the first value, so the document is parsed with a mark behind it.
 
     If the mark does not come out in second place, there was trailing text.
     """
     marked = F.concat(F.lit("["), document, F.lit(f',[{{"{_END_MARK}":0}}]]'))
-    parsed = F.from_json(marked, f"array<array<{object_type}>>", _STANDARD_JSON)
+    parsed = F.from_json(marked, ArrayType(ArrayType(object_type)), _STANDARD_JSON)
 
     def is_whole(pair: Column) -> Column:
         ends_with_mark = F.get(F.get(pair, 1), 0)[_END_MARK].isNotNull()

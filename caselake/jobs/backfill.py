@@ -13,7 +13,7 @@ from caselake.operators.cleaning import clean_records, is_valid
 from caselake.operators.lookup import as_lookup, join_null_safe
 from caselake.records import ARRIVAL, DATE_FIELDS, MONTH_PARTITION, PUBLISHED
 from caselake.sources.commits import finish_rewrites, replace_partitions
-from caselake.sources.lake import read_trusted, read_trusted_months
+from caselake.sources.lake import admit_columns, read_trusted, read_trusted_months
 from caselake.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -52,6 +52,7 @@ def run_backfill(
         stored = read_trusted_months(spark, trusted_path, months)
         kept_rows = join_null_safe(stored, pending, _RECORD, "left_anti")
         repaired = kept_rows.unionByName(new_rows, allowMissingColumns=True)
+        admit_columns(repaired, trusted_path)
         replace_partitions(repaired, trusted_path, MONTH_PARTITION)
     log.info("rewrote %d months of %s", len(months), trusted_path)
 

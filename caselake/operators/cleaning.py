@@ -83,9 +83,10 @@ def trusted_rows(raw: DataFrame, processed_at: datetime | None = None) -> DataFr
     return clean_records(raw, processed_at).where(is_valid())
 
 
-def quality_measures() -> list[Column]:
+def quality_measures(is_record: Column | None = None) -> list[Column]:
     """Aggregates over cleaned records: how many there are, pass validation and fail it."""
-    total, valid = F.count(F.lit(1)), F.count_if(is_valid())
+    total = F.count(F.lit(1)) if is_record is None else F.count_if(is_record)
+    valid = F.count_if(is_valid())
     return [
         total.alias("total_records"),
         valid.alias("valid_records"),

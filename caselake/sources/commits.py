@@ -6,7 +6,10 @@ a reader that lists it during a change may see part of that change.
 """
 
 import json
-from collections.abc import Callable, Sequence
+import posixpath
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,12 @@ _REWRITES = "_rewrites"
 _READY = "ready"
 _APPLIED = "applied"
 _SPARK_WORK_FOLDER = "_temporary"
+_SPARK_SUCCESS = "_SUCCESS"
+_FAILED = "_failed"
 _WRITE_SALTS = 8
+_PARALLEL_MOVES = 16
+
+WORK_FOLDERS = (_APPENDS, _REWRITES, _SPARK_WORK_FOLDER)
 
 Arrangement = Callable[[DataFrame], DataFrame]
 
@@ -42,41 +50,65 @@ def append_once(
     file_format: str = "parquet",
     **options: str,
 ) -> bool:
-    """Append the rows unless a batch of that name was appended before; tell if they were read.
+    """Append the rows unless that batch was its stream's last; tell if they were read.
 
-    The files are written aside, a receipt names their folder, and only then are they moved in.
-    A repeated call finds the receipt and moves whatever is left.
+    `batch_name` is 'stream/batch'. The files are written aside, the stream's one receipt is renamed
+    after the batch and their folder, and only then are they moved in. A repeated call finds the
+    receipt and moves whatever is left.
     """
     table = Location(rows.sparkSession, path)
-    receipt = table / _APPENDS / batch_name
-
-    def move_in(staging: Location) -> None:
-        for name in list(staging.data_files()):
-            (staging / name).move_to(table / name)
+    stream, _, batch = batch_name.partition("/")
+    receipts = table / _APPENDS / stream
+    receipt = next(receipts.data_files(), None)
 
     finish_rewrites(rows.sparkSession, path)
-    if receipt.exists():
-        move_in(table / _APPENDS / receipt.read_text())
+    if receipt and receipt.partition("-")[2] == batch:
+        _move_files(table / _APPENDS / receipt.partition("-")[0], table)
         return False
     with (table / _APPENDS).temporary_child() as staging:
         rows.write.save(str(staging), file_format, "append", list(partition_by), **options)
-        receipt.write_text(staging.name)
-        move_in(staging)
+        renewed = receipts / f"{staging.name}-{batch}"
+        if receipt:
+            (receipts / receipt).move_to(renewed)
+        else:
+            renewed.write_text("")
+        _move_files(staging, table)
     return True
 
 
+@contextmanager
+def replacing(table: Location) -> Iterator[None]:
+    """Mark the table if an overwrite fails after clearing it; the next overwrite clears the mark.
+
+    Spark tidies up after a failed job, which would leave what looks like an empty table.
+    """
+    try:
+        yield
+    except BaseException:
+        if table.exists() and not (table / _SPARK_SUCCESS).exists():
+            (table / _FAILED).make_folder()
+        raise
+
+
+def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Overwrite the partitions for which there are rows. Repeat it if it is stopped."""
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, "overwrite", list(partition_by))
+
+
 def replace_partitions(
     rows: DataFrame, path: str, partition_by: Sequence[str], arrange: Arrangement | None = None
 ) -> None:
     """Replace those partitions of a Parquet table for which there are rows.
 
     The rows may come from the table itself, after `finish_rewrites`. They are stored in full
-    before any partition is touched, so a stop in between loses nothing. `arrange` may decide how
-    the stored rows are spread over files.
+    before any partition is touched, so a stop in between loses nothing. They are shuffled once:
+    by `arrange`, which then decides how the stored rows are spread over files, or else beforehand.
     """
     spark = rows.sparkSession
     with (Location(spark, path) / _REWRITES).temporary_child() as rewrite:
-        rows.write.parquet(str(rewrite / "rows"))
+        stored = rows if arrange else grouped_for_writing(rows, partition_by)
+        stored.write.parquet(str(rewrite / "rows"))
         plan = {"partition_by": list(partition_by), "schema": rows.schema.jsonValue()}
         (rewrite / _READY).write_text(json.dumps(plan))
         _apply(spark, rewrite, path, arrange)
@@ -89,8 +121,16 @@ def finish_rewrites(spark: SparkSession, path: str) -> None:
 
 
 def is_being_replaced(table: Location) -> bool:
-    """Whether rows may be missing because an overwrite is running or was stopped."""
-    return bool(_unapplied_rewrites(table)) or (table / _SPARK_WORK_FOLDER).exists()
+    """Whether rows may be missing because an overwrite is running, was stopped or failed."""
+    is_marked = any((table / name).exists() for name in (_SPARK_WORK_FOLDER, _FAILED))
+    return is_marked or bool(_unapplied_rewrites(table))
+
+
+def _move_files(source: Location, target: Location) -> None:
+    names = list(source.data_files())
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(lambda name: (target / name).make_folder(), {*map(posixpath.dirname, names)}))
+        list(pool.map(lambda name: (source / name).move_to(target / name), names))
 
 
 def _unapplied_rewrites(table: Location) -> list[Location]:
@@ -100,7 +140,5 @@ def _unapplied_rewrites(table: Location) -> list[Location]:
 def _apply(spark: SparkSession, rewrite: Location, path: str, arrange: Arrangement | None) -> None:
     plan = json.loads((rewrite / _READY).read_text())
     rows = spark.read.schema(StructType.fromJson(plan["schema"])).parquet(str(rewrite / "rows"))
-    arranged = arrange(rows) if arrange else grouped_for_writing(rows, plan["partition_by"])
-    writer = arranged.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, "overwrite", plan["partition_by"])
+    write_partitions(arrange(rows) if arrange else rows, path, plan["partition_by"])
     (rewrite / _READY).move_to(rewrite / _APPLIED)

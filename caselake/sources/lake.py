@@ -1,22 +1,34 @@
 """The Parquet tables of the trusted and refined zones."""
 
 import codecs
+import json
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caselake.functions.columns import quoted
 from caselake.records import MONTH_PARTITION, TRUSTED_COLUMNS, TRUSTED_SCHEMA
 from caselake.session import local_table
-from caselake.sources.commits import finish_rewrites, is_being_replaced, replace_partitions
+from caselake.sources.commits import (
+    finish_rewrites,
+    grouped_for_writing,
+    is_being_replaced,
+    replace_partitions,
+    replacing,
+    write_partitions,
+)
 from caselake.storage import Location
 
+_SCHEMA_NOTES = "_schema"
+
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the whole table, also where the session overwrites single partitions by default."""
     writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, "overwrite", list(partition_by))
+    with replacing(Location(rows.sparkSession, path)):
+        writer.parquet(path, "overwrite", list(partition_by))
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -28,9 +40,27 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 def read_trusted(spark: SparkSession, path: str) -> DataFrame:
     """The trusted table with its partition columns; one without files has no rows."""
     table = _trusted_location(spark, path)
+    note = (table / _SCHEMA_NOTES).latest_note()
+    schema = note and StructType.fromJson(json.loads(note))
     if table.exists() and not any(table.data_files()):
-        return local_table(spark, [], TRUSTED_SCHEMA)
-    return _in_trusted_order(spark.read.parquet(path))
+        return local_table(spark, [], schema or TRUSTED_SCHEMA)
+    return _in_trusted_order(spark.read.load(path, "parquet", schema))
+
+
+def admit_columns(rows: DataFrame, path: str) -> None:
+    """Note beside the trusted table that it is about to get rows with these columns.
+
+    Spark takes a schema from one file, and would hide columns that only other files have. A column
+    that the table has with another type raises ValueError.
+    """
+    table = Location(rows.sparkSession, path)
+    table.make_folder()
+    fields = {f.name.lower(): f for f in read_trusted(rows.sparkSession, path).schema.toNullable()}
+    for new in rows.schema.toNullable():
+        held = fields.setdefault(new.name.lower(), new)
+        if held.dataType != new.dataType:
+            raise ValueError(f"{path} has {held.simpleString()}, not {new.simpleString()}")
+    (table / _SCHEMA_NOTES).add_note(StructType(list(fields.values())).json())
 
 
 def read_trusted_months(
@@ -62,19 +92,21 @@ def merge_into(
     path: str,
     partition_by: Sequence[str],
     reduce: Callable[[DataFrame], DataFrame],
-) -> None:
+) -> list[Row]:
     """Rewrite the partitions that a cached batch touches as `reduce(stored rows and batch)`.
 
-    If `reduce` ignores rows that it has seen before, merging a batch again changes nothing.
+    Returns those partitions. If `reduce` ignores rows that it has seen before, merging a batch
+    again changes nothing.
     """
     spark = batch.sparkSession
     Location(spark, path).make_folder()
     finish_rewrites(spark, path)
     touched = batch.select(*partition_by).distinct().collect()
-    if touched:
-        stored = read_partitions(spark, path, partition_by, touched)
-        merged = reduce(batch if stored is None else batch.unionByName(stored))
-        replace_partitions(merged, path, partition_by)
+    if (stored := read_partitions(spark, path, partition_by, touched)) is not None:
+        replace_partitions(reduce(batch.unionByName(stored)), path, partition_by)
+    elif touched:
+        write_partitions(grouped_for_writing(reduce(batch), partition_by), path, partition_by)
+    return touched
 
 
 def _trusted_location(spark: SparkSession, path: str) -> Location:

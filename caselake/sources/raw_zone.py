@@ -11,15 +11,17 @@ declared as text.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from caselake.functions.dates import RUN_STAMP_FORMAT
+from caselake.functions.json_arrays import json_records
 from caselake.functions.parsing import parse_formatted, parse_id, parse_timestamp
 from caselake.operators.feed import snapshot_name
 from caselake.operators.ordered import OrderedGroups
-from caselake.records import CONTENT_FIELDS, RAW_COLUMNS, TRUSTED_COLUMNS
+from caselake.records import CONTENT_FIELDS, RAW_COLUMNS
 from caselake.session import listing_settings, session_settings
 from caselake.sources.named_files import write_named_files
+from caselake.sources.raw_fields import discover_fields
 from caselake.storage import Location
 
 SNAPSHOT_FOLDER = "raw"
@@ -29,6 +31,7 @@ CONTROL_LOG_SCHEMA = (
     "timestamp string, records_count bigint, source string, status string, filename string"
 )
 NO_EXTRA_FIELDS = StructType()
+DAMAGED_FILE = "_damaged_file"
 
 _WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 # A file stream ignores files that are much older than its newest; no snapshot is too old here.
@@ -56,41 +59,47 @@ def land_pages(responses: DataFrame, checked: DataFrame, landing_root: str) -> i
     return write_named_files(pages.select("path", F.col("body").alias("content")), landing_root)
 
 
-def discover_extra_fields(spark: SparkSession, path: str) -> StructType:
-    """The fields beyond the known ones, with their types. This costs a pass over the files.
+def read_snapshots(
+    spark: SparkSession, path: str, extra_fields: StructType | None = None
+) -> DataFrame:
+    """One raw row per record below a folder or glob; a known field that is absent is null.
 
-    Column names ignore case, so a field that differs from another only in case is left out.
+    Other fields pass through. Declare them in `extra_fields` to save the pass that finds them.
+    A damaged file gives no rows; `damaged_files` names those.
     """
-    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        found = spark.read.json(path, multiLine=True, encoding="UTF-8", recursiveFileLookup=True)
-    taken = {*TRUSTED_COLUMNS, spark.conf.get("spark.sql.columnNameOfCorruptRecord")}
-    by_name = {field.name.lower(): field for field in found.schema}
-    return StructType([field for name, field in by_name.items() if name not in taken])
+    return intact_records(scan_snapshots(spark, path, extra_fields))
 
 
-def read_snapshots(
+def scan_snapshots(
     spark: SparkSession, path: str, extra_fields: StructType | None = None
 ) -> DataFrame:
-    """One raw row per record below a folder or glob; a known field that is absent is null.
+    """`read_snapshots`, plus a row with the path in DAMAGED_FILE for each file that is damaged.
 
-    Other fields pass through. Declare them in `extra_fields` to save the pass that finds them.
-    A damaged file gives one empty record, which validation then counts and drops.
+    That is any file with content other than exactly one JSON array of objects.
     """
     with session_settings(spark, listing_settings(spark)):
         files = spark.read.format("text").options(**_WHOLE_FILES).load(path)
-        if extra_fields is None:
-            extra_fields = discover_extra_fields(spark, path)
+    if extra_fields is None:
+        extra_fields = discover_fields(spark, path).extra_fields
     return _records(files, extra_fields)
 
 
 def stream_snapshots(
     spark: SparkSession, path: str, max_batch_bytes: int, extra_fields: StructType = NO_EXTRA_FIELDS
 ) -> DataFrame:
-    """`read_snapshots` as a stream that delivers each file once."""
+    """`scan_snapshots` as a stream that delivers each file once."""
     reader = spark.readStream.format("text").options(**_WHOLE_FILES)
     return _records(reader.options(**file_stream_options(max_batch_bytes)).load(path), extra_fields)
 
 
+def intact_records(scanned: DataFrame) -> DataFrame:
+    return scanned.where(F.col(DAMAGED_FILE).isNull()).drop(DAMAGED_FILE)
+
+
+def damaged_files(scanned: DataFrame) -> DataFrame:
+    return scanned.select(F.col(DAMAGED_FILE).alias("path")).dropna()
+
+
 def file_stream_options(max_batch_bytes: int) -> dict[str, str]:
     """Options for a stream over a tree of files that must not skip a late one."""
     return {
@@ -107,8 +116,8 @@ def read_control_log(spark: SparkSession, landing_root: str) -> DataFrame:
 
 def _records(files: DataFrame, extra_fields: StructType) -> DataFrame:
     # Known fields are read as text, because the feed sends the same field with and without quotes.
-    record_type = StructType([*(StructField(n, StringType()) for n in RAW_COLUMNS), *extra_fields])
-    parsed = F.from_json("value", ArrayType(record_type))
+    document = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
+    parsed = json_records(document, RAW_COLUMNS, extra_fields)
 
     def in_path(pattern: str) -> Column:
         return F.regexp_extract("_metadata.file_path", pattern, 1)
@@ -120,8 +129,9 @@ def _records(files: DataFrame, extra_fields: StructType) -> DataFrame:
     first_record = F.coalesce(parse_id(in_path(_FIRST_RECORD_IN_PATH)), F.lit(0))
     record, position = F.col("record"), F.col("first_record") + F.col("index")
     return (
-        files.select("value", landed_at.alias("landed_at"), first_record.alias("first_record"))
+        files.withColumns({"landed_at": landed_at, "first_record": first_record})
         .select(
+            "_metadata.file_path",
             "landed_at",
             "first_record",
             F.posexplode(F.coalesce(parsed, F.array(F.lit(None)))).alias("index", "record"),
@@ -132,5 +142,6 @@ def _records(files: DataFrame, extra_fields: StructType) -> DataFrame:
             F.coalesce(parse_timestamp(record["run_ts"]), "landed_at").alias("run_ts"),
             F.coalesce(parse_id(record["record_no"]), position).alias("record_no"),
             *(record[name].alias(name) for name in extra_fields.names),
+            F.when(record.isNull(), F.col("file_path")).alias(DAMAGED_FILE),
         )
     )

@@ -10,9 +10,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SCOPED_FOLDERS: ContextVar[list["Location"] | None] = ContextVar("scoped_folders", default=None)
+
 
 class Location:
     """An absolute path on a Hadoop-compatible file system."""
@@ -72,7 +75,7 @@ class Location:
         self._files.mkdirs(self._path)
 
     def move_to(self, target: "Location") -> None:
-        self._files.mkdirs(target._path.getParent())
+        """Rename this into a folder that exists."""
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
@@ -96,6 +99,16 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def latest_note(self) -> str | None:
+        """The text that `add_note` last put in this folder."""
+        name = max(self.data_files(), default=None)
+        return name and (self / name).read_text()
+
+    def add_note(self, text: str) -> None:
+        """Supersede the latest note in this folder, unless it says the same."""
+        if text != self.latest_note():
+            (self / f"{int(max(self.data_files(), default=0)) + 1:010d}").write_text(text)
+
     @contextmanager
     def temporary_child(self) -> Iterator["Location"]:
         """A new folder in this one, removed on success and left for recovery after an error."""
@@ -112,9 +125,29 @@ class Location:
         return folder
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that all executors share and that lasts as long as the application."""
-    return str(Location(spark, _shared_root(spark)).child_until_exit("caselake"))
+def scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
+    """A new, empty folder that all executors share.
+
+    It goes with the enclosing `scratch_scope`; without one, or if `lasting`, with the application.
+    """
+    folder = Location(spark, _shared_root(spark)).child_until_exit("caselake")
+    if not lasting and (scoped := _SCOPED_FOLDERS.get()) is not None:
+        scoped.append(folder)
+    return str(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block as it ends; write results elsewhere."""
+    made: list[Location] = []
+    token = _SCOPED_FOLDERS.set(made)
+    try:
+        yield
+    finally:
+        _SCOPED_FOLDERS.reset(token)
+        for folder in made:
+            folder._files.cancelDeleteOnExit(folder._path)
+            folder._files.delete(folder._path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

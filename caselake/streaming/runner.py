@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from caselake.operators.cleaning import trusted_rows
 from caselake.session import listing_settings, session_settings
-from caselake.sources.raw_zone import stream_snapshots
+from caselake.sources.raw_zone import intact_records, stream_snapshots
 
-# State has one entry per case or record, which outgrows the heap; RocksDB keeps it on disk and
+# State has one entry per distinct record, which outgrows the heap; RocksDB keeps it on disk and
 # uploads only each batch's changes to the checkpoint.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,7 +40,7 @@ class StreamSettings:
 
 def valid_records(spark: SparkSession, raw_path: str, settings: StreamSettings) -> DataFrame:
     """The cleaned, valid records of arriving snapshots."""
-    return trusted_rows(stream_snapshots(spark, raw_path, settings.max_batch_bytes))
+    return trusted_rows(intact_records(stream_snapshots(spark, raw_path, settings.max_batch_bytes)))
 
 
 def start(
@@ -68,7 +68,7 @@ def start_batches(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if query_id is None:
             raise RuntimeError("the stream's id is not available, so its batches cannot be named")
-        handle(batch, f"{query_id}-{batch_id}")
+        handle(batch, f"{query_id}/{batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_named)
     return start(stream.sparkSession, writer, settings)

@@ -8,17 +8,20 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from caselake.functions.dates import now
 from caselake.jobs.etl import QualityReport, valid_rows_by_month
 from caselake.jobs.ingest import append_log
-from caselake.operators.cleaning import clean_records, quality_measures, rejected_rows
+from caselake.operators.cleaning import clean_records, rejected_rows
 from caselake.operators.feed import RESPONSE_SCHEMA, check_responses, failures, feed_records
 from caselake.records import MONTH_PARTITION
 from caselake.sources.commits import append_once
-from caselake.sources.raw_zone import NO_EXTRA_FIELDS, file_stream_options, stream_snapshots
+from caselake.sources.lake import admit_columns
+from caselake.sources.raw_fields import Discovery, discover_fields
+from caselake.sources.raw_zone import DAMAGED_FILE, file_stream_options, stream_snapshots
 from caselake.storage import Location
 from caselake.streaming.runner import StreamSettings, cached, start_batches
 
@@ -30,11 +33,15 @@ def refresh_trusted(
     raw_path: str,
     trusted_path: str,
     settings: StreamSettings,
-    extra_fields: StructType = NO_EXTRA_FIELDS,
+    extra_fields: StructType | None = None,
     extra_date_formats: Sequence[str] = (),
     on_batch: Callable[[QualityReport], None] | None = None,
 ) -> StreamingQuery:
-    """Append the valid records of each new snapshot file, once, and report each batch's counts."""
+    """Append the valid records of each new snapshot file, once, and report each batch's counts.
+
+    Unless `extra_fields` declares them, unknown fields are looked for in the new files whenever
+    the stream starts.
+    """
 
     def handle(raw: DataFrame, batch_name: str) -> None:
         report = _append_valid(raw, trusted_path, batch_name, extra_date_formats)
@@ -42,6 +49,10 @@ def refresh_trusted(
             on_batch(report)
 
     Location(spark, trusted_path).make_folder()
+    if extra_fields is None:
+        fields = discover_fields(spark, raw_path, Discovery.load(spark, trusted_path))
+        fields.save(spark, trusted_path)
+        extra_fields = fields.extra_fields
     snapshots = stream_snapshots(spark, raw_path, settings.max_batch_bytes, extra_fields)
     return start_batches(snapshots, handle, settings)
 
@@ -63,7 +74,8 @@ def feed_to_trusted(
         append_log(failures(check_responses(responses)), error_log_path, batch_name)
         with cached(feed_records(responses).drop("extra_fields")) as records:
             append_once(rejected_rows(records), quarantine_path, batch_name)
-            _append_valid(records, trusted_path, batch_name)
+            intact = records.withColumn(DAMAGED_FILE, F.lit(None).cast("string"))
+            _append_valid(intact, trusted_path, batch_name)
 
     Location(spark, trusted_path).make_folder()
     reader = spark.readStream.options(**file_stream_options(settings.max_batch_bytes))
@@ -74,10 +86,11 @@ def _append_valid(
     raw: DataFrame, trusted_path: str, batch_name: str, extra_date_formats: Sequence[str] = ()
 ) -> QualityReport:
     cleaned, counts = clean_records(raw, now(raw.sparkSession), extra_date_formats), Observation()
+    admit_columns(cleaned.drop(DAMAGED_FILE), trusted_path)
     if append_once(valid_rows_by_month(cleaned, counts), trusted_path, batch_name, MONTH_PARTITION):
-        report = QualityReport(**counts.get)
+        report = QualityReport.of(counts.get)
     else:
         # A replayed batch is not written again, so no counts rode on a write.
-        report = QualityReport(*cleaned.agg(*quality_measures()).first())
+        report = QualityReport.of(cleaned.agg(*QualityReport.measures()).first().asDict())
     log.info("batch %s into %s: %s", batch_name, trusted_path, report)
     return report

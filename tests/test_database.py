@@ -1,15 +1,44 @@
+import subprocess
+import sys
 from datetime import datetime
+from pathlib import Path
+from shutil import which
 
 import pytest
 from pyspark.sql import functions as F
 
+import caselake
+from caselake.jobs.etl import run_etl_with_database
 from caselake.jobs.upsert import run_upsert
 from caselake.records import PROCESSED_AT, with_ascii_year
-from caselake.sources.database import Database, Transaction
-from tests.builders import PROCESSED, Stop, record, trusted_frame, values
+from caselake.sources.database import Database, LoadReport, Transaction
+from tests.builders import PROCESSED, Stop, record, trusted_frame, values, write_snapshot
 
 EARLY, LATE = datetime(2020, 7, 1), datetime(2020, 8, 1)
 MERGED = [(1, "NEW"), (2, "STORED"), (3, "STORED"), (4, "STORED"), (5, "NEW")]
+STUB_CONNECTOR = """import java.sql.*;
+import java.util.Properties;
+public class Stub implements Driver {
+  static {
+    try { DriverManager.registerDriver(new Stub()); } catch (SQLException e) { }
+  }
+  public Connection connect(String url, Properties login) throws SQLException {
+    throw new SQLException("the stub was reached");
+  }
+  public boolean acceptsURL(String url) { return url.startsWith("jdbc:stub:"); }
+  public DriverPropertyInfo[] getPropertyInfo(String url, Properties login) { return null; }
+  public int getMajorVersion() { return 1; }
+  public int getMinorVersion() { return 0; }
+  public boolean jdbcCompliant() { return false; }
+  public java.util.logging.Logger getParentLogger() { return null; }
+}"""
+STUB_JOB = """import sys
+sys.path.insert(0, sys.argv[1])
+from pyspark.sql import SparkSession
+from caselake.sources.database import Database
+settings = {"spark.master": "local", "spark.jars": "stub.jar", "spark.ui.enabled": "false"}
+spark = SparkSession.builder.config(map=settings).getOrCreate()
+Database("jdbc:stub:none", options={"driver": "Stub"}).has_table(spark, "cases")"""
 
 
 def report(case_id, status, run_ts, record_no=None):
@@ -36,10 +65,55 @@ def test_a_load_is_redone_when_a_retried_task_committed_twice(spark, database, m
 
     monkeypatch.setattr(Database, "append", append_with_one_retry)
     for _ in range(2):
-        assert database.append_load(rows, "cases", PROCESSED_AT, PROCESSED) == 2
+        assert database.append_load(rows, "cases", PROCESSED_AT, PROCESSED) == LoadReport(1, 2)
         assert values(database.read(spark, "cases"), "case_id") == [0, 1, 2]
 
 
+def test_only_the_month_that_arrived_twice_is_sent_again(spark, database, monkeypatch):
+    rows = trusted_frame(spark, [record(n, fecha_reporte_web=f"2020-{n}-1") for n in (1, 2, 2, 3)])
+    append, sent = Database.append, []
+
+    def append_with_one_retry(self, frame, table):
+        sent.append(values(frame, "mes"))
+        append(self, frame if sent[1:] else frame.union(rows.where("mes = 3")), table)
+
+    monkeypatch.setattr(Database, "append", append_with_one_retry)
+    database.append_load(rows, "cases", PROCESSED_AT, PROCESSED, ["año", "mes"])
+    assert sent == [[1, 2, 2, 3], [3]]
+    assert values(database.read(spark, "cases"), "mes") == [1, 2, 2, 3]
+
+
+def test_a_load_counts_the_table_twice_and_indexes_a_new_one(spark, database, tmp_path, monkeypatch):
+    paths = str(tmp_path / "raw"), str(tmp_path / "trusted")
+    write_snapshot(paths[0], "20200702_000000", [record()])
+    run_etl_with_database(spark, *paths, database, "cases")
+    with database.transaction(spark) as sql:
+        assert sql.is_indexed("cases", PROCESSED_AT) and not sql.is_indexed("cases", "edad")
+
+    numbers, queries = Transaction.numbers, []
+    monkeypatch.setattr(Transaction, "numbers", lambda sql, q: queries.append(q) or numbers(sql, q))
+    run_etl_with_database(spark, *paths, database, "cases")
+    assert len([query for query in queries if "1 = 0" not in query]) == 2
+
+
+def test_outlying_keys_do_not_unbalance_a_read(spark, database):
+    outliers = spark.sql(f"VALUES ({-(2**62)}), ({2**40}), ({2**62}), (NULL)")
+    database.append(spark.range(900).union(outliers), "numbers")
+    rows = database.read(spark, "numbers", key="id")
+    shares = values(rows.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(shares) == 3 and sum(shares) == 904 and max(shares) < 400
+
+
+@pytest.mark.skipif(not which("javac"), reason="needs a Java compiler")
+def test_a_jar_given_to_spark_is_found_by_the_first_statement(tmp_path):
+    (tmp_path / "Stub.java").write_text(STUB_CONNECTOR)
+    subprocess.run(["javac", "Stub.java"], cwd=tmp_path, check=True)
+    subprocess.run(["jar", "cf", "stub.jar", "Stub.class"], cwd=tmp_path, check=True)
+    command = [sys.executable, "-c", STUB_JOB, str(Path(caselake.__file__).parents[1])]
+    job = subprocess.run(command, cwd=tmp_path, capture_output=True, text=True, timeout=300)
+    assert "SQLException: the stub was reached" in job.stderr
+
+
 def test_rows_of_another_run_are_refused_before_any_is_written(spark, database):
     with pytest.raises(ValueError, match="not all processed"):
         database.append_load(trusted_frame(spark, [record()]), "cases", PROCESSED_AT, EARLY)

@@ -1,13 +1,17 @@
+import json
+import os
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caselake.jobs.etl import LoadReport, QualityReport, run_etl, run_etl_with_database
 from caselake.operators.cleaning import EmptyInputError
-from caselake.records import TRUSTED_COLUMNS, with_ascii_year
-from caselake.sources.lake import read_trusted
+from caselake.records import MONTH_PARTITION, TRUSTED_COLUMNS, with_ascii_year
+from caselake.sources.lake import read_trusted, replace_table
 from tests.builders import data_files, record, values, write_snapshot
 
 
@@ -27,7 +31,8 @@ def test_valid_records_are_partitioned_by_month_with_their_other_fields(spark, r
     # A file that was cut off while it was written.
     Path(raw, "cut.json").write_text('[{"edad": "4", "fecha_reporte_web": "2020-07-01"}, {')
 
-    assert run_etl(spark, raw, trusted) == QualityReport(5, 3, 2)
+    damaged = (f"file:{raw}/cut.json",)
+    assert run_etl(spark, raw, trusted) == QualityReport(4, 3, 1, damaged, ("Edad",))
     assert {name.rsplit("/", 1)[0] for name in data_files(trusted)} == {
         "año=2020/mes=7",
         "año=2021/mes=1",
@@ -76,9 +81,74 @@ def test_the_database_gets_the_trusted_rows_anew_with_every_run(spark, raw, trus
     precise = record(2, fecha_diagnostico="2020-06-30 23:59:59.999999")
     write_snapshot(raw, "20200702_000000", [awkward, precise])
 
-    assert run_etl_with_database(spark, raw, trusted, database, "cases")[1] == LoadReport(0, 2)
+    _, load = run_etl_with_database(spark, raw, trusted, database, "cases")
+    assert load == LoadReport(0, 2, ("muestra",))
     flat = with_ascii_year(read_trusted(spark, trusted)).drop("muestra")
     assert values(database.read_unkeyed(spark, "cases", "record_no")) == values(flat)
 
-    assert run_etl_with_database(spark, raw, trusted, database, "cases")[1] == LoadReport(2, 2)
+    _, load = run_etl_with_database(spark, raw, trusted, database, "cases")
+    assert load == LoadReport(2, 2, ("muestra",))
     assert values(database.read(spark, "cases", key="case_id"), "case_id") == [None, None, 2, 2]
+
+
+def test_only_damaged_files_leave_the_table_alone_and_each_is_named(spark, raw, trusted, tmp_path):
+    write_snapshot(tmp_path / "earlier", "20200702_000000", [record()] * 5)
+    run_etl(spark, str(tmp_path / "earlier"), trusted)
+    whole = json.dumps([record()])
+    # All of these are damaged on purpose.
+    damaged = ["<html>", whole[:-1], whole + whole, f"{whole[:-1]}, 7]", '{"error": "quota"}']
+    Path(raw).mkdir()
+    for number, text in enumerate(damaged):
+        Path(raw, f"{number}.json").write_text(text)
+    with pytest.raises(EmptyInputError):
+        run_etl(spark, raw, trusted)
+    assert read_trusted(spark, trusted).count() == 5
+
+    Path(raw, "marked.json").write_text(whole, encoding="utf-8-sig")
+    names = tuple(f"file:{raw}/{number}.json" for number in range(len(damaged)))
+    assert run_etl(spark, raw, trusted) == QualityReport(1, 1, 0, names)
+
+
+def test_a_failed_overwrite_is_an_error_for_readers_until_the_next_run(spark, raw, trusted):
+    write_snapshot(raw, "20200702_000000", [record()] * 5)
+    run_etl(spark, raw, trusted)
+    failing = spark.range(1).withColumns(dict.fromkeys(MONTH_PARTITION, F.lit(1)))
+    with pytest.raises(Exception, match="disk full"):
+        replace_table(failing.where(F.raise_error("disk full").isNull()), trusted, MONTH_PARTITION)
+    with pytest.raises(OSError, match="incomplete"):
+        read_trusted(spark, trusted)
+    run_etl(spark, raw, trusted)
+    assert read_trusted(spark, trusted).count() == 5
+
+
+def test_a_rerun_searches_only_new_files_for_fields_unless_old_ones_changed(spark, raw, trusted):
+    def land(stamp, modified, **fields):
+        os.utime(write_snapshot(raw, stamp, [record(**fields)]), (modified, modified))
+
+    def extra_columns():
+        run_etl(spark, raw, trusted)
+        return read_trusted(spark, trusted).dtypes[len(TRUSTED_COLUMNS) :]
+
+    land("20200702_000000", 2000, dosis=1, aaaa=1)
+    assert extra_columns() == [("aaaa", "bigint"), ("dosis", "bigint")]
+    # Name, size and time stay the same, so only a second search of this file would find "bbbb".
+    land("20200702_000000", 2000, dosis=1, bbbb=1)
+    land("20200703_000000", 2000.002, dosis=1.5, lote="x")
+    assert extra_columns() == [("aaaa", "bigint"), ("dosis", "double"), ("lote", "string")]
+    assert values(read_trusted(spark, trusted), "dosis") == [1, 1.5]
+    land("20200701_000000", 1000)
+    assert extra_columns() == [("bbbb", "bigint"), ("dosis", "double"), ("lote", "string")]
+
+
+def test_bare_numbers_are_judged_by_their_text(spark, raw, trusted):
+    ages = ["1e2", "0.0005", "120.99999999999999999", "34.50"]
+    objects = [f'{{"edad": {age}, "fecha_reporte_web": "2020-07-01", "peso": 1.50}}' for age in ages]
+    write_snapshot(raw, "20200702_000000", []).write_text(f"[{', '.join(objects)}]")
+    assert run_etl(spark, raw, trusted) == QualityReport(4, 3, 1)
+    assert values(read_trusted(spark, trusted), "edad", "peso") == [(0, 1.5), (34, 1.5), (120, 1.5)]
+
+
+def test_a_value_that_does_not_fit_its_declared_type_costs_no_record(spark, raw, trusted):
+    write_snapshot(raw, "20200702_000000", [record(1, dosis={"n": [2]}), record(2, dosis=2)])
+    assert run_etl(spark, raw, trusted, StructType.fromDDL("dosis int")) == QualityReport(2, 2, 0)
+    assert values(read_trusted(spark, trusted), "case_id", "dosis") == [(1, None), (2, 2)]

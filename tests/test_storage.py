@@ -1,5 +1,6 @@
 """Shared scratch space, and changes to tables that are stopped halfway."""
 
+from itertools import chain, repeat
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,7 +11,7 @@ from caselake.operators.cases import status_history
 from caselake.operators.sampling import stratified_cases
 from caselake.plans.tables import load_trusted
 from caselake.sources import commits
-from caselake.storage import Location, materialize, scratch_folder
+from caselake.storage import Location, materialize, scratch_folder, scratch_scope
 from tests.builders import Stop, data_files, stop, values
 
 
@@ -27,6 +28,14 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark, tmp_path,
     assert values(stored) == [0, 1, 2, 3, 4]
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    before = scratch_folder(spark)
+    with scratch_scope():
+        within, lasting = scratch_folder(spark), scratch_folder(spark, lasting=True)
+    left = [Location(spark, path).exists() for path in (before, within, lasting)]
+    assert left == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", {}.get)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
@@ -49,14 +58,15 @@ def test_results_are_recomputed_alike_after_all_shuffles_are_lost(spark, awkward
 def test_an_append_that_is_stopped_and_repeated_lands_once(
     spark, tmp_path, monkeypatch, moves_before_stop
 ):
-    path, moves = str(tmp_path), [Location.move_to] * moves_before_stop + [stop]
-    commits.append_once(numbers(spark, 0, 6), path, "first", ["part"])
+    path, moves = str(tmp_path), chain([Location.move_to] * moves_before_stop, repeat(stop))
+    commits.append_once(numbers(spark, 0, 6), path, "stream/0", ["part"])
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Location, "move_to", lambda source, target: moves.pop(0)(source, target))
-        commits.append_once(numbers(spark, 6, 12), path, "second", ["part"])
+        patch.setattr(Location, "move_to", lambda source, target: next(moves)(source, target))
+        commits.append_once(numbers(spark, 6, 12), path, "stream/1", ["part"])
     for _ in range(2):
-        commits.append_once(numbers(spark, 6, 12), path, "second", ["part"])
+        commits.append_once(numbers(spark, 6, 12), path, "stream/1", ["part"])
     assert values(spark.read.parquet(path), "id") == list(range(12))
+    assert len(data_files(tmp_path / "_appends/stream")) == 1
 
 
 def test_a_rewrite_touches_only_its_partitions_and_leaves_nothing_behind(spark, tmp_path):
@@ -81,6 +91,6 @@ def test_a_stopped_rewrite_is_finished_once_before_the_next_append(spark, tmp_pa
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(commits, "_apply", lose_a_partition_and_stop)
         commits.replace_partitions(spark.read.parquet(path), path, ["part"])
-    commits.append_once(numbers(spark, 6, 9), path, "later", ["part"])
+    commits.append_once(numbers(spark, 6, 9), path, "stream/0", ["part"])
     commits.finish_rewrites(spark, path)
     assert values(spark.read.parquet(path), "id") == list(range(9))
