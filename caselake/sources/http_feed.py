@@ -8,7 +8,6 @@ import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import count
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,11 +17,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from caselake.functions.dates import now, wall_clock
 from caselake.operators.feed import RESPONSE_SCHEMA, check_responses
+from caselake.session import local_table
 from caselake.storage import scratch_folder
 
 # Tasks receive this module's functions whole, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+INCOMPLETE = "incomplete: gave up before the end of the feed"
+
 _ATTEMPTS = pa.schema(
     [
         ("run_ts", pa.timestamp("us")),
@@ -61,39 +63,87 @@ class PagedFeed:
     retry: RetryPolicy = RetryPolicy()
 
     def __call__(self, spark: SparkSession) -> DataFrame:
-        """Fetch waves of pages until one holds a short page, or nothing good at all.
+        """Fetch waves of pages until a good, empty page shows that the feed has ended.
 
-        Each wave is stored as it arrives, so that later steps never ask the feed again.
+        After `pages_per_wave` failed pages in a row the run gives up, and one more failed response
+        says that it is incomplete. Each wave is stored as it arrives, so that later steps never
+        ask the feed again.
         """
         run_ts, folder = now(spark), scratch_folder(spark)
-        reader = spark.read.schema(RESPONSE_SCHEMA).option("recursiveFileLookup", True)
+        reader = spark.read.schema(f"{RESPONSE_SCHEMA}, wave int")
         is_paged = "{page}" in self.url or "{offset}" in self.url
-        wave_size = self.pages_per_wave if is_paged else 1
-        for first_page in count(0, wave_size):
-            requests = self._requests(spark, run_ts, range(first_page, first_page + wave_size))
-            fetch_responses(requests, self.retry).write.parquet(f"{folder}/{first_page}")
-            checked = check_responses(reader.parquet(f"{folder}/{first_page}"))
-            shortest_page = checked.agg(F.min("records")).first()[0] or 0
-            if not is_paged or shortest_page < self.page_size:
-                break
-        return reader.parquet(folder)
-
-    def _requests(self, spark: SparkSession, run_ts: datetime, pages: range) -> DataFrame:
-        page = F.col("id")
-        values = {"{page}": page, "{offset}": page * self.page_size, "{limit}": self.page_size}
+        crawl = _Crawl(self.page_size, self.pages_per_wave if is_paged else 1, "{offset}" in self.url)
+        waves = []
+        while not crawl.is_over and (is_paged or not waves):
+            stored = f"{folder}/wave={len(waves)}"
+            fetch_responses(self._requests(spark, run_ts, crawl), self.retry).write.parquet(stored)
+            pages = check_responses(reader.parquet(stored)).groupBy("page_no").max("records")
+            crawl.advance([records for _, records in sorted(pages.collect())])
+            waves.append({"wave": len(waves), "next_page": crawl.page})
+
+        accepted = F.broadcast(local_table(spark, waves, "wave int, next_page int"))
+        responses = reader.parquet(folder).join(accepted, "wave").where("page_no < next_page")
+        unfetched = {"fetch_id": -int(run_ts.timestamp() * 1e6), "fetch_error": INCOMPLETE}
+        unfetched |= {"run_ts": run_ts, "source": self._source, "page_no": crawl.page}
+        rest = local_table(spark, [unfetched] * (is_paged and not crawl.ended), RESPONSE_SCHEMA)
+        return responses.drop("wave", "next_page").unionByName(rest)
+
+    @property
+    def _source(self) -> str:
+        """The address for the logs, without its query string, which may hold an access token."""
+        return self.url.partition("?")[0]
+
+    def _requests(self, spark: SparkSession, run_ts: datetime, crawl: "_Crawl") -> DataFrame:
+        page, offset = crawl.page + F.col("id"), crawl.offset + F.col("id") * crawl.step
         url = F.lit(self.url)
-        for placeholder, value in values.items():
+        for placeholder, value in {"{page}": page, "{offset}": offset, "{limit}": crawl.step}.items():
             url = F.replace(url, F.lit(placeholder), F.lit(value).cast("string"))
-        tasks = min(self.connections, len(pages))
-        return spark.range(pages.start, pages.stop, numPartitions=tasks).select(
+        tasks = min(self.connections, crawl.wave_size)
+        return spark.range(crawl.wave_size, numPartitions=tasks).select(
             wall_clock(run_ts).alias("run_ts"),
-            # The query string stays out of the logs, as it may hold an access token.
-            F.lit(self.url.partition("?")[0]).alias("source"),
+            F.lit(self._source).alias("source"),
             page.cast("int").alias("page_no"),
             url.alias("url"),
         )
 
 
+class _Crawl:
+    """Where the next wave starts, and how many pages of what size it asks for.
+
+    Offsets within a wave are guesses, since a server may send another number of records than was
+    asked for. Such a page ends its wave, and a single page right behind it probes what size the
+    server really sends. From there, waves double while the guesses hold.
+    """
+
+    def __init__(self, page_size: int, max_wave_size: int, by_offset: bool):
+        self._page_size, self._max_wave_size, self._by_offset = page_size, max_wave_size, by_offset
+        self._failed_in_a_row = 0
+        self.page, self.offset, self.step, self.ended = 0, 0, page_size, False
+        self.wave_size = 1 if by_offset else max_wave_size
+
+    @property
+    def is_over(self) -> bool:
+        return self.ended or self._failed_in_a_row >= self._max_wave_size
+
+    def advance(self, sizes: list[int | None]) -> None:
+        """Accept pages of a wave, given the records of each, or None if it failed."""
+        is_probe = self.wave_size == 1
+        self.wave_size = min(2 * self.wave_size, self._max_wave_size)
+        for position, records in enumerate(sizes):
+            self.page += 1
+            self.offset += self.step if records is None else records
+            self._failed_in_a_row = self._failed_in_a_row + 1 if records is None else 0
+            self.ended = records == 0 and not any(sizes[position:])
+            if self.ended:
+                return
+            if self._by_offset and records not in (None, self.step):
+                if is_probe:
+                    self.step = records
+                else:
+                    self.step, self.wave_size = self._page_size, 1
+                return
+
+
 def fetch_responses(requests: DataFrame, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
     """One response per attempt at each request (`run_ts`, `source`, `page_no`, `url`).
 
