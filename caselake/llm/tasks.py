@@ -93,7 +93,9 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def _share(spark: SparkSession, content: bytes, extension: str) -> Location:
-    shared = Location(spark, scratch_folder(spark)) / f"caselake-{uuid.uuid4().hex}.{extension}"
+    # It has to last, because an executor that joins later fetches every file added so far.
+    folder = Location(spark, scratch_folder(spark, lasting=True))
+    shared = folder / f"caselake-{uuid.uuid4().hex}.{extension}"
     shared.write_bytes(content)
     return shared
 
