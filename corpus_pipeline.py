@@ -15,7 +15,7 @@ from caselake.llm.near_duplicates import drop_near_duplicates
 from caselake.llm.queries import STANDARD_MIX, held_out
 from caselake.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 from caselake.plans.tables import load
-from caselake.storage import materialize
+from caselake.storage import scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +62,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, storing each one's result as Parquet for the next."""
     docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = f"{scratch_folder(spark)}/{name}"
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
 
 
