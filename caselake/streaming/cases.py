@@ -3,24 +3,39 @@
 The latest state is a maximum over a case's reports. It does not depend on their order or on
 repeats, so late, copied and replayed reports need no special care.
 
-The summary and the overdue list keep a few fields per case in the state store. A batch shuffles
-and checkpoints only its own cases; publishing then scans the state where it lies.
+Cases are stored by ranges of ids. A range never outgrows its ids, and a batch reads and rewrites
+only the ranges of its own cases; as ids are issued in order and most reports concern recent cases,
+those are few. The summary and the overdue list are published from a small digest of each range.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from caselake.functions.columns import ColumnLike
 from caselake.functions.dates import days_between
 from caselake.functions.text import normalize
-from caselake.operators.cases import CASE_COLUMNS, current_cases, identified, latest
-from caselake.operators.summaries import status_summary
-from caselake.records import DEPARTMENT, RAW_COLUMNS, STILL_ACTIVE, TRUSTED_SCHEMA
-from caselake.sources.lake import merge_into, replace_table
+from caselake.operators.cases import identified, latest
+from caselake.records import (
+    ARRIVAL,
+    CONTENT_FIELDS,
+    DEPARTMENT,
+    RAW_COLUMNS,
+    STILL_ACTIVE,
+    TRUSTED_SCHEMA,
+)
+from caselake.sources.commits import grouped_for_writing, write_partitions
+from caselake.sources.lake import merge_into, read_partitions, replace_table
+from caselake.storage import Location
 from caselake.streaming.runner import StreamSettings, cached, start_batches, valid_records
 
-BUCKET = "bucket"
+ID_RANGE = "id_range"
+IDS_PER_RANGE = 1 << 18
+
+_FIRST_RUN = "first_run_ts"
 
 
 def maintain_case_table(
@@ -28,53 +43,48 @@ def maintain_case_table(
     raw_path: str,
     table_path: str,
     settings: StreamSettings,
-    buckets: int = 256,
-    ids_per_block: int = 16_384,
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> StreamingQuery:
     """Keep a Parquet table with each case's latest record and the time of its first one.
 
-    A batch rewrites only the buckets that it touches. Blocks of neighbouring ids share a bucket:
-    ids are issued in order and most reports concern recent cases, so a batch touches few. Both
-    numbers must stay the same for the table's life.
+    `ids_per_range` is fixed by the first run. Raise it if ids are sparse.
     """
 
-    def one_row_per_case(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(BUCKET, "case_id")
-            .agg(latest(CASE_COLUMNS).alias("state"), F.min("first_run_ts").alias("first_run_ts"))
-            .select("case_id", "state.*", "first_run_ts", BUCKET)
-        )
-
     def handle(batch: DataFrame, _: str) -> None:
-        with cached(batch) as reports:
-            merge_into(reports, table_path, [BUCKET], one_row_per_case)
+        _merge_cases(batch, table_path)
 
-    reports = identified(valid_records(spark, raw_path, settings)).select(
-        "case_id",
-        *CASE_COLUMNS,
-        F.col("run_ts").alias("first_run_ts"),
-        F.pmod(F.hash(F.expr(f"case_id DIV {ids_per_block:d}")), buckets).alias(BUCKET),
-    )
+    _fix_range_size(spark, table_path, ids_per_range)
+    reports = _reports(spark, raw_path, settings, ids_per_range, *CONTENT_FIELDS)
     return start_batches(reports, handle, settings)
 
 
 def read_case_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The table that `maintain_case_table` keeps, even while it is empty."""
     schema = StructType([TRUSTED_SCHEMA[name] for name in RAW_COLUMNS])
-    reader = spark.read.schema(schema.add("first_run_ts", "timestamp_ntz"))
-    return reader.parquet(table_path).drop(BUCKET)
+    reader = spark.read.schema(schema.add(_FIRST_RUN, "timestamp_ntz"))
+    return reader.parquet(table_path).drop(ID_RANGE)
 
 
 def maintain_status_summary(
-    spark: SparkSession, raw_path: str, summary_path: str, settings: StreamSettings
+    spark: SparkSession,
+    raw_path: str,
+    summary_path: str,
+    settings: StreamSettings,
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> StreamingQuery:
     """After each batch, publish the number and mean age of the cases now in each status."""
-    cases = current_cases(valid_records(spark, raw_path, settings), "estado", "edad")
 
-    def handle(all_cases: DataFrame, _: str) -> None:
-        replace_table(status_summary(all_cases), summary_path)
+    def digest(cases: DataFrame) -> DataFrame:
+        sums = F.count("*").alias("cases"), F.sum("edad").alias("years")
+        return cases.groupBy(ID_RANGE, "estado").agg(*sums)
 
-    return start_batches(cases, handle, settings, "complete")
+    def publish(digests: DataFrame) -> None:
+        cases = F.sum("cases")
+        measures = cases.alias("total_cases"), (F.sum("years") / cases).alias("avg_age")
+        replace_table(digests.groupBy("estado").agg(*measures), summary_path)
+
+    reports = _reports(spark, raw_path, settings, ids_per_range, "estado", "edad")
+    return _maintain_digests(reports, digest, publish, settings, ids_per_range)
 
 
 def maintain_overdue_list(
@@ -83,24 +93,86 @@ def maintain_overdue_list(
     list_path: str,
     settings: StreamSettings,
     max_silent_days: int = 30,
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> StreamingQuery:
     """After each batch, publish the open cases that have gone too long without a report.
 
     Now is the latest run seen, never the clock, so a replay of history gives the same list.
     """
-    cases = current_cases(
-        valid_records(spark, raw_path, settings),
-        DEPARTMENT,
-        "estado",
-        F.col("run_ts").alias("last_run_ts"),
-        (normalize("recuperado") == STILL_ACTIVE).alias("is_open"),
+
+    def digest(cases: DataFrame) -> DataFrame:
+        """The open cases, and one row without an id for the latest run of all closed ones."""
+        listed = ("case_id", DEPARTMENT, "estado")
+        if_open = (F.when(F.col("is_open"), F.col(name)).alias(name) for name in listed)
+        return cases.groupBy(ID_RANGE, *if_open).agg(F.max("run_ts").alias("last_run_ts"))
+
+    def publish(digests: DataFrame) -> None:
+        latest_run = digests.agg(F.max("last_run_ts")).scalar()
+        silence = days_between("last_run_ts", latest_run)
+        silent = identified(digests).withColumn("silent_days", silence).drop(ID_RANGE)
+        replace_table(silent.where(F.col("silent_days") > max_silent_days), list_path)
+
+    is_open = (normalize("recuperado") == STILL_ACTIVE).alias("is_open")
+    reports = _reports(spark, raw_path, settings, ids_per_range, DEPARTMENT, "estado", is_open)
+    return _maintain_digests(reports, digest, publish, settings, ids_per_range)
+
+
+def _reports(
+    spark: SparkSession,
+    raw_path: str,
+    settings: StreamSettings,
+    ids_per_range: int,
+    *columns: ColumnLike,
+) -> DataFrame:
+    return identified(valid_records(spark, raw_path, settings)).select(
+        "case_id",
+        *columns,
+        *ARRIVAL,
+        F.col("run_ts").alias(_FIRST_RUN),
+        F.expr(f"case_id DIV {ids_per_range:d}").alias(ID_RANGE),
     )
 
+
+def _merge_cases(batch: DataFrame, path: str) -> list[Row]:
+    """Merge reports into a table of cases, and return the ranges that they touched."""
+    state = [name for name in batch.columns if name not in ("case_id", _FIRST_RUN, ID_RANGE)]
+
+    def one_row_per_case(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(ID_RANGE, "case_id")
+            .agg(latest(state).alias("state"), F.min(_FIRST_RUN).alias(_FIRST_RUN))
+            .select("case_id", "state.*", _FIRST_RUN, ID_RANGE)
+        )
+
+    with cached(batch) as reports:
+        return merge_into(reports, path, [ID_RANGE], one_row_per_case)
+
+
+def _maintain_digests(
+    reports: DataFrame,
+    digest: Callable[[DataFrame], DataFrame],
+    publish: Callable[[DataFrame], None],
+    settings: StreamSettings,
+    ids_per_range: int,
+) -> StreamingQuery:
+    """Keep the cases and a digest of each range, which must have a row, with the checkpoint."""
+    cases_path, digests_path = (f"{settings.checkpoint_path}/{n}" for n in ("cases", "digests"))
+
     def handle(batch: DataFrame, _: str) -> None:
-        with cached(batch) as all_cases:
-            latest_run = all_cases.agg(F.max("last_run_ts")).scalar()
-            silent = all_cases.withColumn("silent_days", days_between("last_run_ts", latest_run))
-            overdue = silent.where(F.col("is_open") & (F.col("silent_days") > max_silent_days))
-            replace_table(overdue.drop("is_open"), list_path)
+        spark = batch.sparkSession
+        if touched := _merge_cases(batch, cases_path):
+            renewed = digest(read_partitions(spark, cases_path, [ID_RANGE], touched))
+            write_partitions(grouped_for_writing(renewed, [ID_RANGE]), digests_path, [ID_RANGE])
+        publish(spark.read.schema(digest(batch).schema).parquet(digests_path))
+
+    _fix_range_size(reports.sparkSession, cases_path, ids_per_range)
+    Location(reports.sparkSession, digests_path).make_folder()
+    return start_batches(reports, handle, settings)
+
 
-    return start_batches(cases, handle, settings, "complete")
+def _fix_range_size(spark: SparkSession, path: str, ids_per_range: int) -> None:
+    """With another size, a case would be looked for in the wrong range and stored twice."""
+    notes = Location(spark, path) / "_ids_per_range"
+    if (fixed := notes.latest_note()) not in (None, str(ids_per_range)):
+        raise ValueError(f"{path} was started with {fixed} ids per range")
+    notes.add_note(str(ids_per_range))

@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from caselake.jobs.compact import run_compaction
 from caselake.jobs.etl import QualityReport, run_etl
@@ -136,6 +137,36 @@ def test_a_report_takes_a_case_off_the_overdue_list_and_time_puts_others_on(lake
     assert values(lake.result(), "case_id", "silent_days") == [(1, 31)]
 
 
+@pytest.mark.parametrize(
+    "stream", [cases.maintain_case_table, cases.maintain_status_summary, cases.maintain_overdue_list]
+)
+def test_a_batch_of_one_case_rewrites_only_its_range_of_a_large_state(spark, lake, stream):
+    def tables():
+        return {name for name in data_files(lake.folder) if name.endswith(".parquet")}
+
+    write_snapshot(lake.raw, "20200702_000000", [record(n) for n in range(2000)])
+    lake.run(stream, ids_per_range=100)
+    before = tables()
+    write_snapshot(lake.raw, "20200703_000000", [record(1234, estado="Grave")])
+    lake.run(stream, ids_per_range=100)
+    written = [str(lake.folder / name) for name in tables() - before]
+    assert 100 <= spark.read.parquet(*written).count() <= 200
+    with pytest.raises(ValueError, match="100 ids per range"):
+        lake.run(stream)
+
+
+def test_a_field_that_appears_in_a_later_refresh_is_read_back(spark, lake):
+    write_snapshot(lake.raw, "20200702_000000", [record(1)])
+    lake.run(trusted.refresh_trusted)
+    write_snapshot(lake.raw, "20200902_000000", [record(2, fecha_reporte_web="2020-09-01", dosis=2)])
+    lake.run(trusted.refresh_trusted)
+    assert values(read_trusted(spark, lake.output), "case_id", "dosis") == [(1, None), (2, 2)]
+
+    write_snapshot(lake.raw, "20200903_000000", [record(3, dosis="dos")])
+    with pytest.raises(StreamingQueryException, match="has dosis:bigint"):
+        lake.run(trusted.refresh_trusted, extra_fields=StructType.fromDDL("dosis string"))
+
+
 def test_late_rows_count_on_their_own_day_and_other_months_stay_untouched(spark, lake):
     lake.replay(commits, "_apply", records.maintain_daily_counts)
     july_files = data_files(lake.output)
