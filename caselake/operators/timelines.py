@@ -51,26 +51,38 @@ def reproduction_number(
 
     By the renewal equation (Cori et al., 2013), this is the week's cases over its `exposure`: the
     earlier cases, each weighted by the chance that its successors fall in that week.
-    `serial_interval` gives that chance for 1, 2, 3... days later. The ratio is null for a week
-    with fewer than `min_cases` cases or without exposure.
+    `serial_interval` gives that chance for 1, 2, 3... days later. Like the cases, exposure ends on
+    the last day of the data, so an unfinished week is comparable to the others.
+
+    The ratio is null for a week with fewer than `min_cases` cases, and for one without a full
+    serial interval of history: that is, too soon after a case that no earlier one can explain.
     """
-    days = (
+    reach = len(serial_interval)
+    days = materialize(
         current_cases(trusted, DEPARTMENT, day_of(NOTIFIED).alias("day"))
         .where(F.col("day").isNotNull())
         .groupBy(DEPARTMENT, "day")
         .agg(F.count("*").alias("notified"))
     )
+    by_day = Window.partitionBy(DEPARTMENT).orderBy("day")
+    is_explained = F.datediff("day", F.lag("day").over(by_day)) <= reach
     chances = F.array(*map(F.lit, (0.0, *serial_interval)))
-    cases = F.col("cases")
+    exposed_day, is_own_day = F.date_add("day", "days_later"), F.col("days_later") == 0
+    has_history = F.datediff("week", "history_from") >= reach
+    ratio = F.when((F.col("cases") >= min_cases) & has_history, F.try_divide("cases", "exposure"))
     return (
-        days.select("*", F.posexplode(chances).alias("days_later", "chance"))
-        .groupBy(DEPARTMENT, week_of(F.date_add("day", "days_later")).alias("week"))
+        days.withColumn("fresh_start", F.when(is_explained, None).otherwise(F.col("day")))
+        .withColumn("history_from", F.max("fresh_start").over(by_day))
+        .select("*", F.posexplode(chances).alias("days_later", "chance"))
+        .where(exposed_day <= days.agg(F.max("day")).scalar())
+        .groupBy(DEPARTMENT, week_of(exposed_day).alias("week"))
         .agg(
-            sum_if(F.col("days_later") == 0, "notified").alias("cases"),
+            sum_if(is_own_day, "notified").alias("cases"),
             F.sum(F.col("notified") * F.col("chance")).alias("exposure"),
+            F.max(F.when(is_own_day, F.col("history_from"))).alias("history_from"),
         )
-        .where(cases > 0)
-        .withColumn("reproduction", F.when(cases >= min_cases, F.try_divide(cases, "exposure")))
+        .where(F.col("cases") > 0)
+        .select(DEPARTMENT, "week", "cases", "exposure", ratio.alias("reproduction"))
     )
 
 

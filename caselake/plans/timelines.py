@@ -39,18 +39,29 @@ def weekly_reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.reproduction_number(load_trusted(spark, data_dir))
 
 
-WEEKLY_REPRODUCTION_NUMBER_SQL = f"""WITH {CURRENT_CTE}, weeks AS (
-  SELECT departamento_nom, date_trunc('week', fecha_de_notificaci_n)::DATE AS week,
-    count(*) AS cases
-  FROM current_cases WHERE fecha_de_notificaci_n IS NOT NULL GROUP BY ALL
-), days AS (SELECT *, week + unnest(range(7))::INT AS day FROM weeks)
-SELECT d.departamento_nom, week, cases,
-  coalesce(sum({list(timelines.SERIAL_INTERVAL)}[day - fecha_de_notificaci_n::DATE]), 0)::DOUBLE
-    AS exposure,
-  CASE WHEN cases >= 12 THEN cases / nullif(exposure, 0) END AS reproduction
-FROM days d LEFT JOIN current_cases c ON c.departamento_nom IS NOT DISTINCT FROM d.departamento_nom
-  AND fecha_de_notificaci_n::DATE BETWEEN day - {len(timelines.SERIAL_INTERVAL)} AND day - 1
-GROUP BY 1, 2, 3"""
+_REACH = len(timelines.SERIAL_INTERVAL)
+
+WEEKLY_REPRODUCTION_NUMBER_SQL = f"""WITH {CURRENT_CTE}, notified AS (
+  SELECT departamento_nom AS place, fecha_de_notificaci_n::DATE AS onset, count(*) AS n
+  FROM current_cases WHERE onset IS NOT NULL GROUP BY ALL
+), unexplained AS (
+  SELECT * FROM notified a WHERE NOT EXISTS (SELECT 1 FROM notified b
+    WHERE a.place IS NOT DISTINCT FROM b.place AND a.onset - b.onset BETWEEN 1 AND {_REACH})
+), weeks AS (
+  SELECT place AS departamento_nom, date_trunc('week', onset)::DATE AS week, sum(n)::BIGINT AS cases
+  FROM notified GROUP BY ALL
+), days AS (
+  SELECT *, week + unnest(range(7))::INT AS day, NOT EXISTS (SELECT 1 FROM unexplained
+    WHERE place IS NOT DISTINCT FROM departamento_nom AND week - onset BETWEEN -6 AND {_REACH - 1}
+  ) AS has_history FROM weeks
+)
+SELECT departamento_nom, week, cases,
+  coalesce(sum(n * {list(timelines.SERIAL_INTERVAL)}[day - onset]), 0)::DOUBLE AS exposure,
+  CASE WHEN cases >= 12 AND has_history THEN cases / nullif(exposure, 0) END AS reproduction
+FROM days LEFT JOIN notified ON place IS NOT DISTINCT FROM departamento_nom
+  AND onset BETWEEN day - {_REACH} AND day - 1
+WHERE day <= (SELECT max(onset) FROM notified)
+GROUP BY 1, 2, 3, has_history"""
 
 
 def active_cases_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
