@@ -1,9 +1,11 @@
 """Run the lake's jobs from the command line. Paths may be on any file system that Spark reads."""
 
 import argparse
+import json
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from caselake.jobs.backfill import run_backfill
 from caselake.jobs.combine import read_simulated, run_combine, run_harmonize
 from caselake.jobs.compact import DEFAULT_TARGET_BYTES, run_compaction
 from caselake.jobs.etl import run_etl, run_etl_with_database
-from caselake.jobs.ingest import run_ingest
+from caselake.jobs.ingest import IngestSummary, run_ingest
 from caselake.jobs.publish import FILE_FORMATS, PREVIEW_ROWS, run_publish
 from caselake.jobs.reports import REPORTS, ReportInputs, run_report
 from caselake.jobs.serve import manifest_of, manifest_of_all, run_serve
@@ -33,6 +35,8 @@ from caselake.streaming import cases, records, trusted
 from caselake.streaming.runner import StreamSettings
 
 PASSWORD_VARIABLE = "CASELAKE_DB_PASSWORD"
+# The exit status of an ingestion that lost pages; what did arrive is landed and logged.
+INCOMPLETE_STATUS = 3
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
@@ -49,7 +53,7 @@ _OPTIONS = {
     "case-sketches": {"help": "the table that the report of that name wrote"},
     "extra-fields": {"help": "further raw fields as DDL, or '' for none; saves discovering them"},
     "feed-url": {"help": "feed address, with {page}, or {offset} and {limit}, if it is paged"},
-    "page-size": {"type": int, "default": PagedFeed.page_size, "help": "records in a full page"},
+    "page-size": {"type": int, "default": PagedFeed.page_size, "help": "records to ask for"},
     "responses": {"help": "Parquet folder of recorded feed responses"},
     "jdbc-url": {"help": f"database address; the password is read from ${PASSWORD_VARIABLE}"},
     "jdbc-user": {"help": "database login"},
@@ -79,6 +83,7 @@ _OPTIONS = {
     "checkpoint": {"help": "where the stream remembers its progress"},
     "interval": {"help": "keep running at this pace, such as '5 minutes', instead of stopping"},
     "max-batch-bytes": {"type": int, "default": StreamSettings.max_batch_bytes},
+    "ids-per-range": {"type": int, "default": cases.IDS_PER_RANGE, "help": "cases stored together"},
     "error-log": {"help": "log of failed responses"},
     "quarantine": {"help": "table of invalid records"},
     "tallies": {"help": "table of daily scoring tallies"},
@@ -101,7 +106,13 @@ def _command(*required: str, optional: Sequence[str] = ()) -> Callable[[Command]
 @_command("landing", optional=(*_FEED, "connections"))
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Land the feed's responses in the raw zone, with control and error records."""
-    run_ingest(_feed(args)(spark), args.landing).show(truncate=False)
+
+    def conclude(summary: IngestSummary) -> None:
+        print(json.dumps({"success": summary.success, **asdict(summary)}))
+        if not summary.success:
+            raise SystemExit(INCOMPLETE_STATUS)
+
+    run_ingest(_feed(args)(spark), args.landing, conclude)
 
 
 @_command("raw", "trusted", optional=(*_EXTRAS, "jdbc-url", *_LOGIN, "case-table"))
@@ -140,18 +151,18 @@ def analyze(spark: SparkSession, args: Arguments) -> None:
     "trusted-zone",
     "refined-zone",
     "jdbc-url",
-    optional=(*_FEED, *_LOGIN, "case-table", "simulated-table"),
+    optional=(*_FEED, *_EXTRAS, *_LOGIN, "case-table", "simulated-table"),
 )
 def workflow(spark: SparkSession, args: Arguments) -> None:
     """Run ingest, etl, combine and analyze as one run that can be resumed."""
     zones = Zones(args.landing, args.trusted_zone, args.refined_zone)
-    tables = (args.case_table, args.simulated_table)
-    run_workflow(spark, _feed(args), zones, _database(args), args.run_id, *tables).show()
+    options = (args.case_table, args.simulated_table, _extra_fields(args), args.date_formats)
+    run_workflow(spark, _feed(args), zones, _database(args), args.run_id, *options).show()
 
 
 @_command("trusted", "output")
 def train(spark: SparkSession, args: Arguments) -> None:
-    """Train the recovery model, evaluate it and export its test predictions as CSV."""
+    """Train the recovery model, evaluate it, and export its test predictions and label numbers."""
     predict.run_predict(spark, args.trusted, args.output)
 
 
@@ -229,7 +240,7 @@ def upsert(spark: SparkSession, args: Arguments) -> None:
 @_command("raw", "trusted", "checkpoint", optional=(*_EXTRAS, *_PACE))
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Append the snapshots that have landed since the last refresh to the trusted table."""
-    extras = (_extra_fields(args) or NO_EXTRA_FIELDS, args.date_formats)
+    extras = (_extra_fields(args), args.date_formats)
     trusted.refresh_trusted(spark, args.raw, args.trusted, _pace(args), *extras).awaitTermination()
 
 
@@ -240,22 +251,22 @@ def stream_feed(spark: SparkSession, args: Arguments) -> None:
     trusted.feed_to_trusted(spark, *paths, _pace(args)).awaitTermination()
 
 
-@_command("raw", "output", "checkpoint", optional=_PACE)
+@_command("raw", "output", "checkpoint", optional=(*_PACE, "ids-per-range"))
 def stream_cases(spark: SparkSession, args: Arguments) -> None:
     """Keep a table with the latest state of every case."""
-    cases.maintain_case_table(spark, args.raw, args.output, _pace(args)).awaitTermination()
+    _follow_cases(cases.maintain_case_table, spark, args)
 
 
-@_command("raw", "output", "checkpoint", optional=_PACE)
+@_command("raw", "output", "checkpoint", optional=(*_PACE, "ids-per-range"))
 def stream_statuses(spark: SparkSession, args: Arguments) -> None:
     """Keep the number and mean age of the cases in each status."""
-    cases.maintain_status_summary(spark, args.raw, args.output, _pace(args)).awaitTermination()
+    _follow_cases(cases.maintain_status_summary, spark, args)
 
 
-@_command("raw", "output", "checkpoint", optional=_PACE)
+@_command("raw", "output", "checkpoint", optional=(*_PACE, "ids-per-range"))
 def stream_overdue(spark: SparkSession, args: Arguments) -> None:
     """Keep the list of open cases without a recent report."""
-    cases.maintain_overdue_list(spark, args.raw, args.output, _pace(args)).awaitTermination()
+    _follow_cases(cases.maintain_overdue_list, spark, args)
 
 
 @_command("raw", "output", "checkpoint", optional=_PACE)
@@ -296,6 +307,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(SparkSession.builder.appName(f"caselake {args.run.__name__}").getOrCreate(), args)
 
 
+def _follow_cases(stream: Callable, spark: SparkSession, args: Arguments) -> None:
+    query = stream(spark, args.raw, args.output, _pace(args), ids_per_range=args.ids_per_range)
+    query.awaitTermination()
+
+
 def _feed(args: Arguments) -> Feed:
     if bool(args.feed_url) == bool(args.responses):
         raise SystemExit("give either --feed-url or --responses")

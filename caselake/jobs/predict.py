@@ -26,15 +26,12 @@ from caselake.operators.cases import current_cases
 from caselake.operators.ordered import OrderedGroups
 from caselake.operators.sampling import DEFAULT_SEED, TEST, random_split
 from caselake.records import ARRIVAL, DEPARTMENT, STILL_ACTIVE
-from caselake.sources.exports import export_predictions
-from caselake.sources.lake import publish, read_trusted
+from caselake.sources.exports import LABELS_FOLDER, export_predictions
+from caselake.sources.lake import publish, read_trusted, replace_table
 from caselake.storage import materialize
 
 log = logging.getLogger(__name__)
 
-# The log shows the commonest labels; the report holds them all.
-_LABELS_LOGGED = 50
-
 
 @dataclass(frozen=True)
 class PredictionReport:
@@ -49,11 +46,13 @@ class PredictionReport:
 def run_predict(
     spark: SparkSession, trusted_path: str, predictions_path: str, seed: int = DEFAULT_SEED
 ) -> PredictionReport:
-    """Train on about 80% of the trusted rows, then evaluate and export the scores of the rest."""
+    """Train on about 80% of the trusted rows, then evaluate and export the scores of the rest.
+
+    The number of every category label goes beside them, as the Parquet table `_labels`.
+    """
     report = predict_held_out(read_trusted(spark, trusted_path), seed)
     export_predictions(report.rows.where(F.col("prediction").isNotNull()), predictions_path)
-    for entry in report.category_numbers.orderBy("label_index", "feature").take(_LABELS_LOGGED):
-        log.info("%s: %r has number %d", entry.feature, entry.label, entry.label_index)
+    replace_table(report.category_numbers, f"{predictions_path}/{LABELS_FOLDER}")
     log.info(
         "replaced %s: test AUC %s, %d rows with a null or unseen category",
         predictions_path,

@@ -26,15 +26,17 @@ from caselake.operators.cleaning import rejected_rows, rejections_by_run
 from caselake.operators.places import match_municipalities, with_official_places
 from caselake.operators.sampling import stratified_cases
 from caselake.sources.database import Database
-from caselake.sources.exports import read_exports
+from caselake.sources.exports import list_exports, read_exports
 from caselake.sources.lake import publish, read_trusted
-from caselake.sources.named_files import read_named_files
 from caselake.sources.raw_zone import (
     NO_EXTRA_FIELDS,
     SNAPSHOT_FOLDER,
+    damaged_files,
+    intact_records,
     read_control_log,
-    read_snapshots,
+    scan_snapshots,
 )
+from caselake.storage import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -69,9 +71,12 @@ class ReportInputs:
     def table(self, setting: str) -> DataFrame:
         return self.spark.read.parquet(self.need(setting))
 
-    def raw_rows(self) -> DataFrame:
+    def snapshots(self) -> DataFrame:
         snapshots = f"{self.need('landing')}/{SNAPSHOT_FOLDER}"
-        return read_snapshots(self.spark, snapshots, NO_EXTRA_FIELDS)
+        return scan_snapshots(self.spark, snapshots, NO_EXTRA_FIELDS)
+
+    def raw_rows(self) -> DataFrame:
+        return intact_records(self.snapshots())
 
     def control_log(self) -> DataFrame:
         return read_control_log(self.spark, self.need("landing"))
@@ -92,17 +97,11 @@ class ReportInputs:
         return read_exports(self.spark, self.need("exports"))
 
 
-def _missing_files(lake: ReportInputs) -> DataFrame:
-    """Listed files are looked up by name, since a listing passes over empty and hidden ones."""
-    manifest = lake.table("manifest")
-    found = read_named_files(manifest, lake.need("exports")).unionByName(lake.exported_files())
-    return prediction_files.compare_with_manifest(manifest, found.drop("content").distinct())
-
-
 REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     "feed-health": lambda lake: feed.monthly_health(feed.check_responses(lake.table("responses"))),
     "feed-drift": lambda lake: feed.schema_drift(lake.table("responses")),
     "control-log": lambda lake: audit.reconcile_control_log(lake.raw_rows(), lake.control_log()),
+    "damaged-files": lambda lake: damaged_files(lake.snapshots()),
     "redundancy": lambda lake: audit.snapshot_redundancy(lake.raw_rows()),
     "profile": lambda lake: audit.profile_text_columns(lake.raw_rows()),
     "quarantine": lambda lake: rejected_rows(lake.raw_rows()),
@@ -155,10 +154,13 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     "backtest": lambda lake: studies.quarterly_backtest(lake.trusted_rows()),
     "challenger": lambda lake: run_challenge(lake.trusted_rows()).cases,
     "confusion": lambda lake: prediction_files.confusion_by_folder(lake.exported_files()),
-    "missing-files": _missing_files,
+    "missing-files": lambda lake: prediction_files.compare_with_manifest(
+        lake.table("manifest"), list_exports(lake.spark, lake.need("exports"))
+    ),
 }
 
 
 def run_report(name: str, inputs: ReportInputs, output_path: str) -> DataFrame:
     """Replace the Parquet table at `output_path` with the named report, and return it."""
-    return publish(REPORTS[name](inputs), output_path)
+    with scratch_scope():
+        return publish(REPORTS[name](inputs), output_path)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.operators.ordered import OrderedGroups
-from caselake.operators.prediction_files import folder_summaries, manifest_entries
+from caselake.operators.prediction_files import folder_summaries, is_csv, manifest_entries
 from caselake.session import local_table
-from caselake.sources.exports import read_exports
+from caselake.sources.exports import list_exports
 from caselake.sources.named_files import read_named_files
 from caselake.storage import materialize
 
@@ -29,7 +29,7 @@ def manifest_of(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def manifest_of_all(spark: SparkSession, files_root: str) -> DataFrame:
     """The manifest of the CSV files that exist now, by name. It cannot go stale."""
-    names = materialize(read_exports(spark, files_root).drop("content"))
+    names = list_exports(spark, files_root).where(is_csv())
     numbered = OrderedGroups.of(names, ["folder"], ["file_name"]).with_position("position").result()
     return numbered.select("folder", (F.col("position") - 1).alias("list_pos"), "file_name")
 

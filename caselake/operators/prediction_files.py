@@ -26,7 +26,7 @@ def prediction_rows(files: DataFrame) -> DataFrame:
     Lines are split before they are parsed, so a quote left open cannot swallow the next line.
     """
     lines = (
-        files.where(_is_csv())
+        files.where(is_csv())
         .select(*_FILE, F.explode(F.split("content", r"\r?\n")).alias("line"))
         .where(~F.col("line").isin("", _HEADER))
     )
@@ -95,7 +95,7 @@ def compare_with_manifest(manifest: DataFrame, files: DataFrame) -> DataFrame:
     state = F.when(~is_listed, "unlisted").when(F.col("found"), "present").otherwise("missing")
     states = materialize(
         listed.join(files.select(*_FILE, F.lit(True).alias("found")), _FILE, "full")
-        .where(is_listed | _is_csv())
+        .where(is_listed | is_csv())
         .fillna(0, ["times_listed"])
         .select(*_FILE, "times_listed", "first_pos", state.alias("state"))
     )
@@ -154,5 +154,5 @@ def folder_summaries(entries: DataFrame) -> DataFrame:
     )
 
 
-def _is_csv() -> Column:
+def is_csv() -> Column:
     return F.col("file_name").endswith(".csv")

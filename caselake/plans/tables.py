@@ -6,17 +6,6 @@ from caselake.operators.cleaning import trusted_rows
 from caselake.operators.combining import combine
 from caselake.records import DATE_FIELDS
 
-TABLE_NAMES = (
-    "raw_cases",
-    "control_log",
-    "api_pages",
-    "db_cases",
-    "db_simulated",
-    "prediction_files",
-    "file_manifest",
-    "municipalities",
-)
-
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -30,17 +19,6 @@ def load_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     return combine(load_trusted(spark, data_dir), load(spark, data_dir, "db_simulated"))
 
 
-def load_combined_for_writing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`load_combined` on all cores, even if the raw extract is too small to be split among them.
-
-    Otherwise its few tasks would write few files, and hold back every step that reads those.
-    """
-    raw, cores = load(spark, data_dir, "raw_cases"), spark.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < cores:
-        raw = raw.repartition(cores)
-    return combine(trusted_rows(raw), load(spark, data_dir, "db_simulated"))
-
-
 def timestamp_sql(text: str) -> str:
     shape = r"\s*\d{4}-\d\d?-\d\d?([ T]([01]?\d|2[0-3]):\d\d?(:\d\d?(\.\d*)?)?)?\s*"
     readable = f"regexp_full_match({text}, '{shape}') AND NOT contains({text}, '0000-')"

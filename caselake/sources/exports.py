@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselake.operators.prediction_files import PREDICTION_TYPES
-from caselake.session import listing_settings, session_settings
-from caselake.storage import Location
+from caselake.operators.prediction_files import PREDICTION_TYPES, is_csv
+from caselake.sources.commits import WORK_FOLDERS
+from caselake.sources.named_files import list_named_files, read_named_files
 
 # Exports are served and read back whole, so a file is closed at about 25 MB and the next begun.
 EXPORT_OPTIONS = {"header": "true", "maxRecordsPerFile": "1000000"}
+# The underscore keeps readers of the CSV parts out of this subfolder.
+LABELS_FOLDER = "_labels"
 
 
 def export_predictions(scored: DataFrame, path: str) -> None:
@@ -16,18 +18,13 @@ def export_predictions(scored: DataFrame, path: str) -> None:
     scored.select(*PREDICTION_TYPES).write.options(**EXPORT_OPTIONS).csv(path, "overwrite")
 
 
+def list_exports(spark: SparkSession, root: str) -> DataFrame:
+    """The relative `folder` and `file_name` of every exported file, even empty or hidden ones."""
+    return list_named_files(spark, root, skipped=(*WORK_FOLDERS, LABELS_FOLDER))
+
+
 def read_exports(spark: SparkSession, root: str) -> DataFrame:
-    """The text of every non-empty CSV file below the root, with its relative folder and name."""
-    with session_settings(spark, listing_settings(spark)):
-        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-        # This source opens small files several times faster than the text source does.
-        files = reader.format("binaryFile").load(root)
-    # Paths come percent-encoded, and url_decode would take their plus signs for spaces.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    root_depth = len([step for step in Location(spark, root).uri.split("/") if step])
-    folder = F.slice("steps", root_depth + 1, F.size("steps") - root_depth - 1)
-    return files.select(F.array_remove(F.split(path, "/"), "").alias("steps"), "content").select(
-        F.array_join(folder, "/").alias("folder"),
-        F.element_at("steps", -1).alias("file_name"),
-        F.col("content").cast("string").alias("content"),
-    )
+    """`list_exports` with the `content` of the CSV files; other files are not opened."""
+    names = list_exports(spark, root)
+    others = names.where(~is_csv()).withColumn("content", F.lit(None).cast("string"))
+    return read_named_files(names.where(is_csv()), root, errors="replace").unionByName(others)

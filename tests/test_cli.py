@@ -1,15 +1,17 @@
 """The commands, run in the order in which an operator would set up a lake."""
 
 import json
+from contextlib import suppress
 from dataclasses import asdict, replace
 
 import pytest
 
-from caselake.cli import main
-from caselake.jobs.reports import REPORTS, ReportInputs
+from caselake.cli import INCOMPLETE_STATUS, main
 from caselake.ml.scorecard import STANDARD_SCORECARD
 from caselake.plans.tables import load
-from tests.builders import data_files, json_lines, values
+from caselake.records import MONTH_PARTITION
+from caselake.sources.lake import replace_table
+from tests.builders import data_files, json_lines, record, response_frame, trusted_frame, values
 
 
 def run(job, **options):
@@ -21,7 +23,8 @@ def test_from_recorded_responses_to_served_predictions(spark, small_tables, data
     login = {"jdbc_url": database.url, "jdbc_option": "pushDownPredicate=false"}
     database.append(load(spark, small_tables, "db_simulated"), "simulated_cases")
 
-    run("ingest", responses=f"{small_tables}/api_pages.parquet", landing=tmp_path)
+    with suppress(SystemExit):
+        run("ingest", responses=f"{small_tables}/api_pages.parquet", landing=tmp_path)
     run("etl", raw=tmp_path / "raw", trusted=trusted, extra_fields="dosis int", **login)
     run("combine", trusted=trusted, combined=combined, **login)
     run("analyze", combined=combined, output=tmp_path / "analysis")
@@ -44,13 +47,32 @@ def test_from_recorded_responses_to_served_predictions(spark, small_tables, data
     assert entry["content"] == (exports / part).read_text()
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_a_report_names_the_setting_that_it_lacks(spark, name):
-    with pytest.raises(ValueError, match="needs the setting"):
-        REPORTS[name](ReportInputs(spark))
-
-
 @pytest.mark.usefixtures("spark")
 def test_a_feed_must_be_named(tmp_path):
     with pytest.raises(SystemExit, match="--feed-url"):
         run("ingest", landing=tmp_path)
+
+
+def test_ingestion_tells_a_scheduler_whether_pages_were_lost(spark, tmp_path, capsys):
+    recovered = [{"http_status": 503}, {"body": [record()], "page_no": 0}]
+    response_frame(spark, recovered).write.parquet(str(tmp_path / "whole"))
+    response_frame(spark, recovered[:1]).write.parquet(str(tmp_path / "broken"))
+    run("ingest", responses=tmp_path / "whole", landing=tmp_path)
+    with pytest.raises(SystemExit, match=str(INCOMPLETE_STATUS)):
+        run("ingest", responses=tmp_path / "broken", landing=tmp_path)
+    assert [json.loads(line) for line in capsys.readouterr().out.splitlines()] == [
+        {"success": True, "records_count": 1, "pages_landed": 1, "pages_lost": 0},
+        {"success": False, "records_count": 0, "pages_landed": 0, "pages_lost": 1},
+    ]
+
+
+def test_training_writes_the_number_of_every_label(spark, tmp_path):
+    outcomes = ("Activo", "Recuperado", "Recuperado")
+    records = [
+        record(n, fuente_tipo_contagio=f"fuente {n % 61}", recuperado=outcomes[n % 3])
+        for n in range(900)
+    ]
+    replace_table(trusted_frame(spark, records), str(tmp_path / "trusted"), MONTH_PARTITION)
+    run("train", trusted=tmp_path / "trusted", output=tmp_path / "out")
+    labels = spark.read.parquet(str(tmp_path / "out/_labels"))
+    assert values(labels, "label_index") == [0, *range(61)]

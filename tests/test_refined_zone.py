@@ -9,7 +9,7 @@ from caselake.jobs.analysis import run_analysis
 from caselake.jobs.combine import CombineReport, HarmonizeReport, run_combine, run_harmonize
 from caselake.jobs.publish import run_publish
 from caselake.jobs.serve import manifest_of, manifest_of_all, run_serve
-from caselake.operators.prediction_files import prediction_rows
+from caselake.operators.prediction_files import confusion_by_folder, prediction_rows
 from caselake.plans.tables import load_combined
 from caselake.records import MONTH_PARTITION
 from caselake.session import local_table
@@ -100,6 +100,29 @@ def test_serving_keeps_list_order_and_confines_a_failure_to_its_folder(spark, tm
     assert summaries == {"..": True, "a": True, "b": False}
 
 
+def test_a_name_that_no_listing_would_show_is_not_found(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a/z.csv").write_text("text")
+    names = [("a", "z.csv"), ("a", "./z.csv"), ("a/", "z.csv"), ("a", "n" * 300), ("", "a/z.csv")]
+    rows = [{"folder": f, "list_pos": n, "file_name": name} for n, (f, name) in enumerate(names)]
+    manifest = local_table(spark, rows, "folder string, list_pos bigint, file_name string")
+    entries = run_serve(manifest, str(tmp_path), str(tmp_path / "out"))
+    assert values(entries, "list_pos", "content", "error", "success") == [
+        (0, "text", None, True),
+        *((n, None, "File not found", True) for n in range(1, 5)),
+    ]
+
+
+def test_hidden_and_empty_exports_are_found_but_unfinished_ones_are_not(spark, tmp_path):
+    line = '"[34.0,0.0,1.0]",1,1.0'
+    files = {"a/_q.csv": line, ".b/.r.csv": line, "c/empty.csv": "", "d/_SUCCESS": ""}
+    for name, content in {**files, "a/_temporary/0/part.csv": line}.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    confusion = confusion_by_folder(read_exports(spark, str(tmp_path)))
+    assert values(confusion, "folder", "true_positives") == [(".b", 1), ("a", 1), ("c", 0), ("d", 0)]
+
+
 def test_without_a_list_all_csv_files_are_served_in_order_of_name(spark, tmp_path):
     for name in ("b.csv", "a.csv", "notes.txt"):
         (tmp_path / name).write_text("text")
