@@ -15,13 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from caselake.llm import tallies
 from caselake.llm.arrays import Distinct
 from caselake.llm.backoff import BackoffAutomaton, Tape
+from caselake.llm.tallies import QUESTIONS, Tallies, read_answers
 from caselake.llm.tasks import map_slices
 from caselake.llm.words import text_of
+from caselake.operators.lookup import as_lookup
+from caselake.storage import materialize
 
 _ROW_OVERHEAD_BYTES = 64
+_BLOCKS_PER_TASK = 64
+_REPEATS_AT_ONCE = 1 << 16
 _SCORES = (
     "trained boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
@@ -57,26 +61,30 @@ def score_texts(
         F.col(id_column).alias("id"),
         text_of(text_column).alias("text"),
         F.coalesce(learn_from, F.lit(False)).alias("trained"),
-    )
+    ).withColumn("hash", F.xxhash64("id", "text", "trained"))
     id_field = f"id {texts.schema['id'].dataType.simpleString()}"
-    size = texts.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(size / block_bytes), cores)
+    weighted, size = _with_copies(texts, block_bytes)
+
+    spark = documents.sparkSession
+    n_blocks = max(math.ceil(size / block_bytes), spark.sparkContext.defaultParallelism)
+    usual_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(n_blocks, max(usual_tasks, n_blocks // _BLOCKS_PER_TASK))
+    tallies = Tallies.among(n_blocks, tasks)
     blocks = map_slices(
-        texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), n_blocks)),
-        f"block long, {id_field}, trained boolean, text_bytes int, packed_text binary",
+        weighted.withColumn("block", F.pmod("hash", n_blocks)),
+        f"block long, {id_field}, trained boolean, copies long, text_bytes int, packed_text binary",
         _pack_texts,
-    ).repartition(n_blocks, "block")
+    ).repartition(tasks, "block")
 
     def answered(questions: DataFrame, length: int) -> DataFrame:
         # Dealt out like the blocks, the answers serve both of their readers from one shuffle.
-        by_shard = tallies.answer(questions.repartition(n_blocks, "shard"))
-        return by_shard.withColumn("length", F.lit(length)).repartition(n_blocks, "block")
+        labelled = tallies.answer(questions).withColumn("length", F.lit(length))
+        return labelled.repartition(tasks, "block")
 
     # Longest n-grams first: their claims tell how many distinct successors each history has.
-    answers = {order: answered(_ask_longest(blocks, order, n_blocks), order)}
+    answers = {order: answered(_ask_longest(blocks, order, tallies), order)}
     for length in range(order - 1, 0, -1):
-        questions = _ask_histories(blocks, answers[length + 1], length, n_blocks)
+        questions = _ask_histories(blocks, answers[length + 1], length, tallies)
         answers[length] = answered(questions, length)
 
     totals = F.struct(F.sum("amount").alias("tokens"), F.sum("claimed").alias("words"))
@@ -86,38 +94,62 @@ def score_texts(
     def score(block: pa.Table, block_counts: pa.Table) -> pa.Table:
         return _score_block(block, block_counts, order, discount)
 
-    scores = _beside(blocks, counts).applyInArrow(score, f"{id_field}, {_SCORES}")
-    return scores.withColumnRenamed("id", id_column)
+    scores = _beside(blocks, counts).applyInArrow(score, f"{id_field}, {_SCORES}, copies long")
+    return _repeated(scores).withColumnRenamed("id", id_column)
+
 
+def _with_copies(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with a number of `copies`, and their bytes.
+
+    Equal rows share a block. Where they would crowd it, one of them stands for all.
+    """
+    row_bytes = (F.max(F.octet_length("text")) + _ROW_OVERHEAD_BYTES).alias("bytes")
+    kinds = materialize(texts.groupBy("hash").agg(row_bytes, F.count("*").alias("n")))
+    is_crowd = (F.col("n") - 1) * F.col("bytes") > block_bytes // 4
+    size = kinds.agg(F.sum(F.when(is_crowd, 1).otherwise(F.col("n")) * F.col("bytes"))).first()[0]
+    crowds = as_lookup(kinds.where(is_crowd).select("hash"))
+    merged = texts.join(crowds, "hash").groupBy(*texts.columns).agg(F.count("*").alias("copies"))
+    single = texts.join(crowds, "hash", "left_anti").withColumn("copies", F.lit(1))
+    return merged.unionByName(single), size or 0
 
-def _ask_longest(blocks: DataFrame, length: int, shards: int) -> DataFrame:
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    """Each row `copies` times, by way of lists of bounded length."""
+    remaining = F.explode(F.sequence("copies", F.lit(1), F.lit(-_REPEATS_AT_ONCE)))
+    each = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(_REPEATS_AT_ONCE))))
+    return rows.withColumn("copies", remaining).withColumn("copies", each).drop("copies")
+
+
+def _ask_longest(blocks: DataFrame, length: int, tallies: Tallies) -> DataFrame:
     def ask(block: pa.Table) -> pa.Table:
         tape = _tape_of(block)
         ngrams = tape.ngrams(length)
         amounts = _training_counts(block, tape, ngrams)[:, None]
-        return tallies.ask(block["block"][0].as_py(), ngrams.values, amounts, shards)
+        return tallies.ask(block["block"][0].as_py(), ngrams.values, amounts)
 
-    return blocks.groupBy("block").applyInArrow(ask, tallies.QUESTIONS)
+    return blocks.groupBy("block").applyInArrow(ask, QUESTIONS)
 
 
-def _ask_histories(blocks: DataFrame, longer: DataFrame, length: int, shards: int) -> DataFrame:
+def _ask_histories(
+    blocks: DataFrame, longer: DataFrame, length: int, tallies: Tallies
+) -> DataFrame:
     def ask(block: pa.Table, answers: pa.Table) -> pa.Table:
         tape = _tape_of(block)
-        _, claimed = tallies.read_answers(answers)
+        _, claimed = read_answers(answers)
         claimed_ends = tape.ngrams(length + 1).examples[claimed]
         ngrams = tape.ngrams(length)
         successors = np.bincount(ngrams.numbers[claimed_ends - 1], minlength=len(ngrams.values))
         amounts = np.column_stack([_training_counts(block, tape, ngrams), successors])
-        return tallies.ask(block["block"][0].as_py(), ngrams.values, amounts, shards)
+        return tallies.ask(block["block"][0].as_py(), ngrams.values, amounts)
 
-    return _beside(blocks, longer).applyInArrow(ask, tallies.QUESTIONS)
+    return _beside(blocks, longer).applyInArrow(ask, QUESTIONS)
 
 
 def _score_block(block: pa.Table, answers: pa.Table, order: int, discount: float) -> pa.Table:
     tape, corpus = _tape_of(block), answers["corpus"][0].as_py()
     ngrams = [tape.ngrams(length) for length in range(1, order + 1)]
     by_length = (answers.filter(np.equal(answers["length"], n)) for n in range(1, order + 1))
-    sums = [tallies.read_answers(level)[0] for level in by_length]
+    sums = [read_answers(level)[0] for level in by_length]
     automaton = BackoffAutomaton.build(
         ngrams,
         counts=[level[:, 0] for level in sums],
@@ -134,6 +166,7 @@ def _score_block(block: pa.Table, answers: pa.Table, order: int, discount: float
             "train_tokens": np.full(len(block), corpus["tokens"]),
             "base_score": tape.sum_by_text(automaton.root_weights()),
             "score": tape.sum_by_text(automaton.traverse()),
+            "copies": block["copies"],
         }
     )
 
@@ -143,8 +176,8 @@ def _beside(blocks: DataFrame, answers: DataFrame) -> PandasCogroupedOps:
 
 
 def _training_counts(block: pa.Table, tape: Tape, ngrams: Distinct) -> np.ndarray:
-    counted = np.repeat(block["trained"].to_numpy(), tape.lengths) & (ngrams.numbers >= 0)
-    return np.bincount(ngrams.numbers[counted], minlength=len(ngrams.values))
+    weights = np.repeat(block["trained"].to_numpy() * block["copies"].to_numpy(), tape.lengths)
+    return np.bincount(ngrams.numbers + 1, weights)[1:].astype(np.int64)
 
 
 def _pack_texts(rows: pa.RecordBatch) -> dict:
@@ -152,7 +185,7 @@ def _pack_texts(rows: pa.RecordBatch) -> dict:
     codec = pa.Codec("zstd", 3)
     texts = rows["text"].cast(pa.binary()).to_pylist()
     return {
-        **{name: rows[name] for name in ("block", "id", "trained")},
+        **{name: rows[name] for name in ("block", "id", "trained", "copies")},
         "text_bytes": [len(text) for text in texts],
         "packed_text": [codec.compress(text, asbytes=True) for text in texts],
     }

@@ -5,8 +5,13 @@ would cost several times the corpus. A block sorts its distinct 64-bit keys and
 its range of them as one packed row. The shard adds up what it gets and answers in the order of
 the question, so keys travel once. Keys are hashes and come at most once per block, which keeps
 shards even however frequent a key is.
+
+With very many shards those rows would be tiny. A block therefore talks to at most MAX_FANOUT
+shards, which merge what they get and ask further shards in turn, each about a narrower range.
 """
 
+import math
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -15,37 +20,73 @@ from pyspark.sql import DataFrame
 
 from caselake.llm.arrays import distinct, offsets_of
 
+MAX_FANOUT = 1024
 QUESTIONS = "block long, shard long, size long, keys array<binary>, amounts array<binary>"
-_ANSWERS = "block long, shard long, size long, sums array<binary>, amount long, claimed long"
-
-
-def ask(block: int, keys: np.ndarray, amounts: np.ndarray, shards: int) -> pa.Table:
-    """A block's QUESTIONS about its sorted keys; `amounts` has a row per key.
-
-    A block without keys sends one empty question, so that it gets an answer too.
-    """
-    shard_of = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-    cuts = np.flatnonzero(shard_of[1:] != shard_of[:-1]) + 1
-    questions = [
-        {
-            "block": block,
-            "shard": int(shard_of[start]) if stop else 0,
-            "size": stop - start,
-            "keys": _pack(np.diff(keys[start:stop], prepend=np.uint64(0))[:, None]),
-            "amounts": _pack(amounts[start:stop]),
-        }
-        for start, stop in pairwise([0, *cuts, len(keys)])
-    ]
-    return pa.Table.from_pylist(questions)
 
+_ANSWERS = "block long, shard long, size long, sums array<binary>, amount long, claimed long"
 
-def answer(questions: DataFrame) -> DataFrame:
-    """One answer per question, for `read_answers`.
 
-    Each key whose first amount is positive somewhere is claimed by exactly one such block. So over
-    all answers, `claimed` adds up to the number of those keys and `amount` to their first amounts.
-    """
-    return questions.groupBy("shard").applyInArrow(_answer_shard, _ANSWERS)
+@dataclass(frozen=True)
+class Tallies:
+    """A butterfly network: each hop replaces one digit of the asker's number by one of the key."""
+
+    fanout: int
+    hops: int
+    partitions: int
+    hop: int = 0
+
+    @classmethod
+    def among(cls, blocks: int, partitions: int) -> "Tallies":
+        hops = max(math.ceil(math.log(blocks, MAX_FANOUT)), 1)
+        fanout = math.ceil(blocks ** (1 / hops))
+        return cls(fanout + (fanout**hops < blocks), hops, partitions)
+
+    def ask(self, block: int, keys: np.ndarray, amounts: np.ndarray) -> pa.Table:
+        """A block's QUESTIONS about its sorted keys; `amounts` has a row per key.
+
+        A block without keys sends one empty question, so that it gets an answer too.
+        """
+        place = self.fanout**self.hop
+        digits = ((keys >> 32) * (place * self.fanout) >> 32) % self.fanout
+        first_shard = block - block // place % self.fanout * place
+        cuts = np.flatnonzero(digits[1:] != digits[:-1]) + 1
+        questions = [
+            {
+                "block": block,
+                "shard": first_shard + (place * int(digits[start]) if stop else 0),
+                "size": stop - start,
+                "keys": _pack(np.diff(keys[start:stop], prepend=np.uint64(0))[:, None]),
+                "amounts": _pack(amounts[start:stop]),
+            }
+            for start, stop in pairwise([0, *cuts, len(keys)])
+        ]
+        return pa.Table.from_pylist(questions)
+
+    def answer(self, questions: DataFrame) -> DataFrame:
+        """One answer per question, for `read_answers`.
+
+        A key whose first amount is positive somewhere is claimed by exactly one such block. Over
+        all answers, `claimed` thus adds up to the number of those keys, and `amount` to their sum.
+        """
+        onward = replace(self, hop=self.hop + 1)
+
+        def settle(asked: pa.Table) -> pa.Table:
+            shard = _Shard(asked)
+            return shard.reply(shard.sums, np.ones(len(shard.sums), bool))
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            shard = _Shard(asked)
+            return onward.ask(asked["shard"][0].as_py(), shard.keys.values, shard.sums)
+
+        def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            return _Shard(asked).reply(*read_answers(answers))
+
+        shards = questions.repartition(self.partitions, "shard").groupBy("shard")
+        if onward.hop == self.hops:
+            return shards.applyInArrow(settle, _ANSWERS)
+        from_beyond = onward.answer(shards.applyInArrow(pass_on, QUESTIONS))
+        by_asker = from_beyond.repartition(self.partitions, "block").groupBy("block")
+        return shards.cogroup(by_asker).applyInArrow(pass_back, _ANSWERS)
 
 
 def read_answers(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -55,27 +96,34 @@ def read_answers(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return table[:, :-1], table[:, -1].astype(bool)
 
 
-def _answer_shard(questions: pa.Table) -> pa.Table:
-    # Sorted, so that a task that is run again hands out the same claims.
-    questions = questions.sort_by("block")
-    rows = questions.to_pylist()
-    keys = distinct(np.concatenate([_unpack(row["keys"], row["size"]).cumsum() for row in rows]))
-    amounts = np.concatenate([_unpack(row["amounts"], row["size"]) for row in rows]).view(np.int64)
-
-    sums = np.column_stack([np.bincount(keys.numbers, one).astype(np.int64) for one in amounts.T])
-    claimant = np.full(len(keys.values), len(amounts))
-    holders = np.flatnonzero(amounts[:, 0])
-    np.minimum.at(claimant, keys.numbers[holders], holders)
-
-    packed, amount, claimed = [], [], []
-    for start, stop in pairwise(offsets_of(questions["size"].to_numpy())):
-        asked = keys.numbers[start:stop]
-        claims = claimant[asked] == np.arange(start, stop)
-        packed.append(_pack(np.column_stack([sums[asked], claims])))
-        amount.append(amounts[start:stop, 0].sum())
-        claimed.append(claims.sum())
-    address = {name: questions[name] for name in ("block", "shard", "size")}
-    return pa.table({**address, "sums": packed, "amount": amount, "claimed": claimed})
+class _Shard:
+    """The questions to one shard, with their distinct `keys` and the `sums` of those."""
+
+    def __init__(self, questions: pa.Table):
+        # Sorted, so that a task that is run again hands out the same claims.
+        self._questions = questions.sort_by("block")
+        rows = self._questions.to_pylist()
+        keys = [_unpack(row["keys"], row["size"]).cumsum() for row in rows]
+        amounts = [_unpack(row["amounts"], row["size"]) for row in rows]
+        self.keys = distinct(np.concatenate(keys))
+        self._amounts = np.concatenate(amounts).view(np.int64)
+        sums = [np.bincount(self.keys.numbers, column) for column in self._amounts.T]
+        self.sums = np.column_stack(sums).astype(np.int64)
+
+    def reply(self, sums: np.ndarray, may_claim: np.ndarray) -> pa.Table:
+        numbers, firsts = self.keys.numbers, self._amounts[:, 0]
+        claimant = np.full(len(sums), len(numbers))
+        holders = np.flatnonzero((firsts > 0) & may_claim[numbers])
+        np.minimum.at(claimant, numbers[holders], holders)
+
+        packed, amount, claimed = [], [], []
+        for start, stop in pairwise(offsets_of(self._questions["size"].to_numpy())):
+            claims = claimant[numbers[start:stop]] == np.arange(start, stop)
+            packed.append(_pack(np.column_stack([sums[numbers[start:stop]], claims])))
+            amount.append(firsts[start:stop].sum())
+            claimed.append(claims.sum())
+        address = {name: self._questions[name] for name in ("block", "shard", "size")}
+        return pa.table({**address, "sums": packed, "amount": amount, "claimed": claimed})
 
 
 def _pack(matrix: np.ndarray) -> list[bytes]:

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from caselake.llm import language_model, tallies
 from caselake.llm.language_model import score_texts
 from caselake.llm.queries import UNIGRAM_SCORES_SQL, language_model_scores
 from tests.builders import values
@@ -62,6 +63,16 @@ def test_the_automaton_equals_the_formula_across_many_blocks(spark, order):
     assert [scores[n].score for n in range(len(texts))] == pytest.approx([*map(model.score, texts)])
 
 
+def test_counts_that_pass_through_relays_and_a_crowd_of_equal_rows(spark, monkeypatch):
+    monkeypatch.setattr(tallies, "MAX_FANOUT", 3)
+    monkeypatch.setattr(language_model, "_REPEATS_AT_ONCE", 7)
+    rows = [{"doc_id": seed, "text": prose(60, seed, 30)} for seed in [*range(40), *[40] * 20]]
+    scores = score_texts(documents(spark, rows), F.col("doc_id") >= 10, 2, block_bytes=1000)
+    model = PlainModel([row["text"] for row in rows[10:]], 2)
+    expected = [(row["doc_id"], pytest.approx(model.score(row["text"]))) for row in rows]
+    assert values(scores, "doc_id", "score") == expected
+
+
 def test_the_formula_is_a_distribution_after_every_history():
     model = PlainModel([prose(200, seed, 12) for seed in range(3)], 3)
     tokens = [*(gram[0] for gram in model.counts if len(gram) == 1), "unseen"]
@@ -80,7 +91,8 @@ def test_repeated_rows_and_null_ids_are_scored_alike_after_losing_all_shuffles(s
 
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
-    assert values(score_texts(documents(spark, ["a b"]), F.lit(False))) == [(0, False, 3, 0, 0, 0, 0)]
+    untrained = score_texts(documents(spark, ["a b"]), F.lit(False))
+    assert values(untrained) == [(0, False, 3, 0, 0, 0, 0)]
     assert values(score_texts(documents(spark, []), F.lit(True))) == []
 
 
