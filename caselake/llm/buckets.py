@@ -38,7 +38,7 @@ class Tile:
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
-    """The stored (`bucket`, `node`, ...) entries that are not alone, with their bucket's `pivot`."""
+    """The stored (`bucket`, `node`, ...) entries that share a bucket, with its `pivot`."""
     crowded = (
         entries.groupBy("bucket")
         .agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
@@ -68,9 +68,8 @@ def compare_across_groups(
 
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):
-            results = [compare(tile) for tile in _tiles(rows)]
-            columns = [np.concatenate(parts, dtype=np.int64) for parts in zip(*results, strict=True)]
-            if columns:
+            results = zip(*map(compare, _tiles(rows)), strict=True)
+            if columns := [np.concatenate(parts, dtype=np.int64) for parts in results]:
                 yield pa.record_batch(columns, names=list(names))
 
     dealt = _deal_into_tiles(members)
@@ -123,7 +122,8 @@ def _deal_into_tiles(members: DataFrame) -> DataFrame:
     return (
         members.join(as_lookup(layouts), "bucket")
         .select(*members.columns, own_strip.alias("strip"), F.explode(partners).alias("partner"))
-        .withColumns({"tile_row": F.least(strip, partner), "tile_column": F.greatest(strip, partner)})
+        .withColumn("tile_row", F.least(strip, partner))
+        .withColumn("tile_column", F.greatest(strip, partner))
         .drop("partner", "pivot")
     )
 

@@ -1,6 +1,6 @@
 """Connected components of a graph that stays in Spark throughout."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselake.operators.lookup import as_lookup
@@ -16,9 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     number of steps near the logarithm of the longest path. A node with very many links is
     reduced before each shuffle and joined like any hot key.
     """
-    ends = [F.col(name) for name in links.columns]
-    ordered = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
-    edges = materialize(ordered.where(F.col("node") != F.col("other")))
+    edges = _stored_edges(links, *map(F.col, links.columns))
     while True:
         parents = as_lookup(edges.groupBy("node").agg(F.min("other").alias("root")))
         joined = edges.join(parents.toDF("node", "parent"), "node").join(
@@ -28,11 +26,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         if joined.where(~to_parent | F.col("other_parent").isNotNull()).isEmpty():
             return parents
         near = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
-        far = F.coalesce("other_parent", "other")
-        moved = joined.select(F.greatest(near, far).alias("node"), F.least(near, far).alias("other"))
-        edges = materialize(moved.where(F.col("node") != F.col("other")))
+        edges = _stored_edges(joined, near, F.coalesce("other_parent", "other"))
 
 
 def with_root(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the `root` of each row's `node`, which is the node itself if it has no other."""
     return rows.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _stored_edges(rows: DataFrame, *ends: Column) -> DataFrame:
+    """Each link from its larger end, `node`, to its smaller one, `other`."""
+    edges = rows.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
+    return materialize(edges.where(F.col("node") != F.col("other")))

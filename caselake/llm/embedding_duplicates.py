@@ -174,7 +174,7 @@ def _describe_nodes(
     nodes: DataFrame, cliques: DataFrame, found: DataFrame, components: DataFrame
 ) -> DataFrame:
     """(`digest`, `n_links`, `component_id`) for each distinct vector."""
-    in_cliques = with_root(nodes.drop("label", "vector"), cliques).withColumnRenamed("root", "clique")
+    in_cliques = with_root(nodes, cliques).withColumnRenamed("root", "clique")
     placed = with_root(in_cliques, components)
     sizes = as_lookup(in_cliques.groupBy("clique").agg(F.sum("copies").alias("clique_size")))
     names = as_lookup(placed.groupBy("root").agg(F.min("smallest_id").alias("component_id")))

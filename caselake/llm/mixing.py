@@ -149,9 +149,11 @@ def _pareto_rank() -> Column:
 
 
 def _cutoffs(candidates: DataFrame) -> DataFrame:
-    """Each source's last rank whose document brings the sample closer to its size."""
-    ranked = candidates.where(F.col("sample_size") > 0).select(
-        "source", "size", "sample_size", _pareto_rank().alias("rank")
+    """Each source's last rank whose documents bring the sample closer to its size."""
+    ranked = (
+        candidates.where(F.col("sample_size") > 0)
+        .groupBy("source", "sample_size", _pareto_rank().alias("rank"))
+        .agg(F.sum("size").alias("size"))
     )
     queued = with_total_before(ranked, "before", F.col("size"), F.col("rank"), F.col("source"))
     taken = queued.where(F.col("before") + F.col("size") / 2 <= F.col("sample_size"))

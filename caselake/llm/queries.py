@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from caselake.llm import bpe, sharding
 from caselake.llm.embedding_duplicates import link_embeddings
+from caselake.llm.fingerprints import add_fingerprint, add_fingerprint_class
 from caselake.llm.language_id import fit_profiles, identify_language
 from caselake.llm.language_model import score_texts
 from caselake.llm.mixing import Recipe, plan_mix
 from caselake.llm.near_duplicates import near_duplicate_classes
+from caselake.llm.token_counts import index_tokens
 from caselake.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 from caselake.llm.words import WORD_PATTERN
 from caselake.plans.tables import load
@@ -47,14 +49,26 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
 FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out"""
 
 
+def token_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its number of tokens, and the tree that keeps it right under edits."""
+    return index_tokens(load(spark, data_dir, "documents"))
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text as a list of token ids."""
+    documents = load(spark, data_dir, "documents")
+    return bpe.encode(documents, bpe.build_codec(documents)).select("doc_id", "token_ids")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's number of tokens, with digests of its ids and of what they decode to."""
     documents = load(spark, data_dir, "documents").select("doc_id", "text")
     codec = bpe.build_codec(documents)
+    spelled_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return bpe.decode(bpe.encode(documents, codec).drop("text"), codec).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spelled_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -64,6 +78,12 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(load(spark, data_dir, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's SimHash, and its class of fingerprints that are a few bits apart."""
+    fingerprinted = add_fingerprint(load(spark, data_dir, "documents"))
+    return add_fingerprint_class(materialize(fingerprinted.select("doc_id", "fingerprint")))
+
+
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard, of sixteen with nearly equal bytes, and its `slot` in that shard."""
     documents, maps = load(spark, data_dir, "documents"), scratch_folder(spark)
@@ -89,7 +109,7 @@ FROM documents"""
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text's toxicity by the labels of four fifths of the corpus, with its nearest example."""
+    """Every text's toxicity by four fifths of the labels, with its nearest example."""
     documents = load(spark, data_dir, "documents")
     model = fit_toxicity(documents, load(spark, data_dir, "labels").where(~held_out()))
     nearest = F.get("evidence", 0)

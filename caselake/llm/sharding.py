@@ -141,7 +141,7 @@ def _level(slot_map: SlotMap, sizes: list[int], allowed_gap: float) -> tuple[int
         bisect.insort(held[shard], (sizes[slot], slot))
 
     def best_move(giver: int, taker: int) -> tuple[int, int] | None:
-        """The giver's slot that is nearest to what it has to spare, if moving it narrows the gap."""
+        """The slot nearest to what the giver has to spare, if moving it narrows the gap."""
         gap, mean = loads[giver] - loads[taker], sum(loads) / len(shards)
         wanted = min(gap / 2, max(loads[giver] - mean, 1))
         at = bisect.bisect(held[giver], (wanted,))

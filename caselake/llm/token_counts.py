@@ -106,7 +106,7 @@ class SegmentTree:
         return node, start
 
     def replace(self, first: int, last: int, segments: list[Segment]) -> None:
-        """Put segments in place of a range of leaves; if they do not fit, regrow from the leaves."""
+        """Put segments in place of a range of leaves; if they do not fit, regrow the tree."""
         room = last + 1 - first
         if len(segments) > room:
             old = list(zip(self.chars, self.tokens, strict=True))

@@ -115,7 +115,7 @@ class ToxicityModel:
         ]
 
     def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
-        """The toxic neighbours' share of the weight, where a neighbour weighs its squared cosine."""
+        """The toxic neighbours' share of the weight, where each weighs its squared cosine."""
         weights = cosines**2
         return weights @ self.example_is_toxic[examples] / (weights.sum() + _RELUCTANCE)
 

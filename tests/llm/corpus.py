@@ -14,8 +14,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "x",
     "123 456 !!!",
-    "ÉCOLE école Straße İstanbul ΟΔΟΣ é no break \x00 \x1c \u0085  ",
-    "日本語のテキスト、句読点。😀👩‍👩‍👧",
+    "ÉCOLE école Straße İstanbul ΟΔΟΣ e\u0301 no\u00a0break \x00 \x1c \u0085 \u2028",
+    "日本語のテキスト、句読点。😀👩\u200d👩\u200d👧",
     "it's they'll I'M 'tis a<b <|endoftext|>x<|startoftext|> <|ENDOFTEXT|>",
     "a" * 3000,
     "again " * 2000,

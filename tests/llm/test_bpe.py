@@ -60,7 +60,8 @@ def test_ids_and_decoding_equal_the_library_whatever_the_lexicon(spark, round_tr
     planes = [range(0x250), range(0x300, 0x3000), range(0xE000, 0x1FFFF), range(0x20, 0x7F)]
     noise = ["".join(map(chr, chance.choices(plane, k=3000))) for plane in planes]
     each_latin = " ".join(f"a{chr(point)}B {chr(point) * 3}" for point in range(0x300))
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *noise, each_latin, "".join(chance.choices("etaoin", k=20_000))]
+    endless_word = "".join(chance.choices("etaoin", k=20_000))
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *noise, each_latin, endless_word]
     frame = with_clashing_columns(documents(spark, texts), "token_ids", "decoded")
     codec = bpe.build_codec(frame, lexicon_words=lexicon_words)
     rows = by_id(bpe.decode(bpe.encode(frame, codec), codec))
@@ -81,7 +82,7 @@ def test_broken_utf8_reads_as_the_replacement_character(spark, round_trip):
     # The byte FF is put into the text on purpose.
     frame = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
     encoded = bpe.encode(frame, bpe.build_codec(frame))
-    assert values(encoded, "token_ids") == [round_trip("a�b")[0]]
+    assert values(encoded, "token_ids") == [round_trip("a\ufffdb")[0]]
 
 
 def test_another_kind_of_tokenizer_is_refused(spark):

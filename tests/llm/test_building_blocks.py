@@ -23,7 +23,7 @@ def spelled(found):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("ab\0é \n ", max_size=40), min_size=1, max_size=6))
+@given(st.lists(st.text("ab\0é \n\u00a0", max_size=40), min_size=1, max_size=6))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     found = split_words(pa.array(["sliced off", *texts])[1:])
     expected = [word for text in texts for word in split(text)]

@@ -11,11 +11,12 @@ from tests.builders import values
 from tests.llm.corpus import documents, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
+SYLLABLES = ["ta", "ne", "mo", "ri", "lu"]
 
 
 def sentence(count, seed):
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(["ta", "ne", "mo", "ri", "lu"], k=3)) for _ in range(count))
+    return " ".join("".join(chance.choices(SYLLABLES, k=3)) for _ in range(count))
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -40,7 +41,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert kept["near_dedup"] == [None, *range(40), 57]
     assert [kept["mixing"].count(n) for n in range(0, 40, 2)] == [2] * 20
     assert kept["bpe"] == kept["mixing"]
-    assert all(len(row.token_ids) == row.n_tokens > 0 and row.size == "mine" for row in docs.collect())
+    for row in docs.collect():
+        assert len(row.token_ids) == row.n_tokens > 0 and row.size == "mine"
 
 
 @pytest.mark.parametrize("texts", [[], [None]])

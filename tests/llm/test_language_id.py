@@ -51,7 +51,7 @@ def test_scores_are_cosines_of_bound_and_bundled_letter_vectors(spark):
 
 def test_texts_without_letters_are_undetermined_and_ties_go_to_the_first_language(spark):
     profiles = fit_profiles(labelled(spark, [("b", "same text"), ("a", "same text")]))
-    texts = [None, "", "12 ½ !? ́ 😀", "same text", "字"]
+    texts = [None, "", "12 ½ !? \u0301 😀", "same text", "字"]
     rows = by_id(identify_language(documents(spark, texts).coalesce(1), profiles))
     assert [rows[n][-2:] for n in range(4)] == [("und", 0)] * 3 + [("a", 1)]
     assert rows[4].lang_pred == "a" and 0 <= rows[4].lang_score < 0.1

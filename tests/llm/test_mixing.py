@@ -57,7 +57,7 @@ def test_odd_rows_keep_their_columns_and_tied_rows_are_taken_alike(spark):
     rows += [{"doc_id": None, "text": "a b", "source": "tied"}] * 4
     frame = with_clashing_columns(documents(spark, rows), "target", "cutoff")
     planned = plan_mix(frame, Recipe([1], volume=0.003), F.lit(None)).collect()
-    assert sorted(row.size for row in planned) == sorted([*map(len, map(split, ODD_TEXTS)), 0, *[2] * 4])
+    assert len(planned) == len(rows) and all(row.size == len(split(row.text)) for row in planned)
     assert all(row.copies <= (2 if row.size else 0) and row.draw == "mine" for row in planned)
     assert len({row.copies for row in planned if row.source == "tied"}) == 1
 

@@ -77,10 +77,11 @@ def test_no_link_of_a_crowded_bucket_is_lost(spark):
 
 def test_the_threshold_odd_texts_and_odd_ids(spark):
     base, long = words(100, 1), words(40_000, 2)
-    at_threshold, below = base[:80], base[21:]
-    texts = [base, at_threshold, below, long, edited(long, 200, 3), long[:20_000] + words(20_000, 4)]
+    at_threshold, below, same_start = base[:80], base[21:], long[:20_000] + words(20_000, 4)
+    texts = [base, at_threshold, below, long, edited(long, 200, 3), same_start]
     rows = [*map(" ".join, texts), None, "", " \n", "Two words", "two  WORDS", "two others"]
-    rows += [{"doc_id": 20, "text": "twice"}] * 2 + [{"doc_id": None, "text": t} for t in ("twice", "x")]
+    rows += [{"doc_id": 20, "text": "twice"}] * 2
+    rows += [{"doc_id": None, "text": text} for text in ("twice", "x")]
     classes = near_duplicate_classes(with_clashing_columns(documents(spark, rows), "kept"))
     assert values(classes, "doc_id", "class_id", "kept") == [
         (None, None, True),
@@ -105,7 +106,7 @@ def test_no_documents(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
 
-def test_sample_texts_that_share_most_shingles_are_together_and_strangers_apart(spark, small_tables):
+def test_sample_copies_are_together_and_strangers_apart(spark, small_tables):
     classes = dict(values(duplicate_documents(spark, small_tables), "doc_id", "class_id"))
     shingles = {}
     for doc_id, text in values(load(spark, small_tables, "documents"), "doc_id", "text"):

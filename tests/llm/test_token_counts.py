@@ -12,7 +12,7 @@ from caselake.llm.vocabulary import read_vocabulary_file
 from tests.builders import values
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
-PIECES = st.lists(st.sampled_from([*"as1_.,'é日。😀 \n\t \x1c", "  ", "'ll", "the", "\r\n"]))
+PIECES = st.lists(st.sampled_from([*"as1_.,'é日。😀 \n\t\u00a0\x1c", "  ", "'ll", "the", "\r\n"]))
 TEXTS = PIECES.map("".join)
 
 
@@ -30,7 +30,7 @@ def measure():
 
 
 def edits(*changes):
-    return F.array(*(F.struct(*map(F.lit, change)) if change else F.lit(None) for change in changes))
+    return F.array(*(F.struct(*map(F.lit, one)) if one else F.lit(None) for one in changes))
 
 
 @settings(deadline=None, database=None, max_examples=400)

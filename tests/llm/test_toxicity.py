@@ -64,9 +64,12 @@ def test_the_index_finds_what_brute_force_finds_with_ties_in_order(sparse_vector
 def test_blocks_that_cannot_win_are_not_read(monkeypatch):
     matrix = np.array([[0.6, 0.8]] * 990 + [[1.0, 0.0]] * 10)
     read, score = [], BlockMaxIndex._score
-    monkeypatch.setattr(
-        BlockMaxIndex, "_score", lambda self, runs, *rest: read.extend(runs) or score(self, runs, *rest)
-    )
+
+    def note_and_score(index, runs, factors):
+        read.extend(runs)
+        return score(index, runs, factors)
+
+    monkeypatch.setattr(BlockMaxIndex, "_score", note_and_score)
     found, _ = index_of(matrix, 10).nearest(np.array([0]), np.array([1.0]), 3)
     assert (found.tolist(), len(read)) == ([990, 991, 992], 1)
 
