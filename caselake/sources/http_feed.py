@@ -71,8 +71,9 @@ class PagedFeed:
         """
         run_ts, folder = now(spark), scratch_folder(spark)
         reader = spark.read.schema(f"{RESPONSE_SCHEMA}, wave int")
-        is_paged = "{page}" in self.url or "{offset}" in self.url
-        crawl = _Crawl(self.page_size, self.pages_per_wave if is_paged else 1, "{offset}" in self.url)
+        by_offset = "{offset}" in self.url
+        is_paged = by_offset or "{page}" in self.url
+        crawl = _Crawl(self.page_size, self.pages_per_wave if is_paged else 1, by_offset)
         waves = []
         while not crawl.is_over and (is_paged or not waves):
             stored = f"{folder}/wave={len(waves)}"
@@ -95,8 +96,9 @@ class PagedFeed:
 
     def _requests(self, spark: SparkSession, run_ts: datetime, crawl: "_Crawl") -> DataFrame:
         page, offset = crawl.page + F.col("id"), crawl.offset + F.col("id") * crawl.step
+        values = {"{page}": page, "{offset}": offset, "{limit}": crawl.step}
         url = F.lit(self.url)
-        for placeholder, value in {"{page}": page, "{offset}": offset, "{limit}": crawl.step}.items():
+        for placeholder, value in values.items():
             url = F.replace(url, F.lit(placeholder), F.lit(value).cast("string"))
         tasks = min(self.connections, crawl.wave_size)
         return spark.range(crawl.wave_size, numPartitions=tasks).select(

@@ -83,7 +83,7 @@ def test_only_the_month_that_arrived_twice_is_sent_again(spark, database, monkey
     assert values(database.read(spark, "cases"), "mes") == [1, 2, 2, 3]
 
 
-def test_a_load_counts_the_table_twice_and_indexes_a_new_one(spark, database, tmp_path, monkeypatch):
+def test_a_load_counts_twice_and_indexes_a_new_table(spark, database, tmp_path, monkeypatch):
     paths = str(tmp_path / "raw"), str(tmp_path / "trusted")
     write_snapshot(paths[0], "20200702_000000", [record()])
     run_etl_with_database(spark, *paths, database, "cases")

@@ -142,7 +142,7 @@ def test_a_rerun_searches_only_new_files_for_fields_unless_old_ones_changed(spar
 
 def test_bare_numbers_are_judged_by_their_text(spark, raw, trusted):
     ages = ["1e2", "0.0005", "120.99999999999999999", "34.50"]
-    objects = [f'{{"edad": {age}, "fecha_reporte_web": "2020-07-01", "peso": 1.50}}' for age in ages]
+    objects = [f'{{"edad": {n}, "fecha_reporte_web": "2020-07-01", "peso": 1.50}}' for n in ages]
     write_snapshot(raw, "20200702_000000", []).write_text(f"[{', '.join(objects)}]")
     assert run_etl(spark, raw, trusted) == QualityReport(4, 3, 1)
     assert values(read_trusted(spark, trusted), "edad", "peso") == [(0, 1.5), (34, 1.5), (120, 1.5)]

@@ -120,7 +120,7 @@ def test_hidden_and_empty_exports_are_found_but_unfinished_ones_are_not(spark, t
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(content)
     confusion = confusion_by_folder(read_exports(spark, str(tmp_path)))
-    assert values(confusion, "folder", "true_positives") == [(".b", 1), ("a", 1), ("c", 0), ("d", 0)]
+    assert dict(values(confusion, "folder", "true_positives")) == {".b": 1, "a": 1, "c": 0, "d": 0}
 
 
 def test_without_a_list_all_csv_files_are_served_in_order_of_name(spark, tmp_path):

@@ -138,7 +138,8 @@ def test_a_report_takes_a_case_off_the_overdue_list_and_time_puts_others_on(lake
 
 
 @pytest.mark.parametrize(
-    "stream", [cases.maintain_case_table, cases.maintain_status_summary, cases.maintain_overdue_list]
+    "stream",
+    [cases.maintain_case_table, cases.maintain_status_summary, cases.maintain_overdue_list],
 )
 def test_a_batch_of_one_case_rewrites_only_its_range_of_a_large_state(spark, lake, stream):
     def tables():
@@ -158,7 +159,7 @@ def test_a_batch_of_one_case_rewrites_only_its_range_of_a_large_state(spark, lak
 def test_a_field_that_appears_in_a_later_refresh_is_read_back(spark, lake):
     write_snapshot(lake.raw, "20200702_000000", [record(1)])
     lake.run(trusted.refresh_trusted)
-    write_snapshot(lake.raw, "20200902_000000", [record(2, fecha_reporte_web="2020-09-01", dosis=2)])
+    write_snapshot(lake.raw, "20200902_000000", [record(2, fecha_reporte_web="2020-9-1", dosis=2)])
     lake.run(trusted.refresh_trusted)
     assert values(read_trusted(spark, lake.output), "case_id", "dosis") == [(1, None), (2, 2)]
 

@@ -10,7 +10,15 @@ from caselake.operators import cases, feed, timelines
 from caselake.operators.cleaning import rejections_by_run
 from caselake.operators.outcomes import time_to_outcome
 from caselake.operators.places import with_official_places
-from caselake.records import DEPARTMENT, DIED, NOTIFIED, PLACE_CODE, PLACE_NAME, PUBLISHED, RECOVERED
+from caselake.records import (
+    DEPARTMENT,
+    DIED,
+    NOTIFIED,
+    PLACE_CODE,
+    PLACE_NAME,
+    PUBLISHED,
+    RECOVERED,
+)
 from caselake.session import local_table
 from tests.builders import RUN, raw_frame, record, response_frame, trusted_frame, values
 
@@ -198,7 +206,8 @@ def test_a_known_code_beats_the_name_and_an_ambiguous_name_settles_nothing(spark
     sent = [("Sur", "101", "San Luis"), ("x", "999", "vila anil"), ("Este", None, "San Luiz")]
     sent += [("Oeste", None, "San Luis"), (None, None, None)]
     trusted = distinct_cases(spark, [dict(zip(place, row, strict=True)) for row in sent])
-    assert values(with_official_places(trusted, municipalities), "case_id", *place, "placed_by") == [
+    placed = with_official_places(trusted, municipalities)
+    assert values(placed, "case_id", *place, "placed_by") == [
         (0, "NORTE", "101", "VILLA AÑIL", "code"),
         (1, "NORTE", "101", "VILLA AÑIL", "name"),
         (2, "ESTE", "301", "SAN LUIS", "name"),
