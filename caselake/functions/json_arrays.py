@@ -83,9 +83,15 @@ def _parse_keeping_numbers(
     makes one object of the two readings.
     """
     quoted = F.regexp_replace(document, f"{_STRING_TOKEN}|({_INEXACT_NUMBER})", '"$1$2"')
-    plain = _parse(document, object_type)
-    exact = F.zip_with(plain, _parse(quoted, object_type), respell)
-    return F.when(F.rlike(document, F.lit(_HAS_INEXACT_VALUE)), exact).otherwise(plain)
+    is_inexact = F.rlike(document, F.lit(_HAS_INEXACT_VALUE))
+    versions = F.when(is_inexact, F.array(document, quoted)).otherwise(F.array(document))
+
+    def combine(readings: Column) -> Column:
+        exact = F.zip_with(readings[0], readings[1], respell)
+        return F.when(F.size(readings) == 2, exact).otherwise(readings[0])
+
+    parsed = F.transform(versions, lambda version: _parse(version, object_type))
+    return F.get(F.transform(F.array(parsed), combine), 0)
 
 
 def _unless_nested(value: Column, spelled: Column) -> Column:
