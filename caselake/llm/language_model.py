@@ -19,7 +19,7 @@ from caselake.llm.arrays import Distinct
 from caselake.llm.backoff import BackoffAutomaton, Tape
 from caselake.llm.tallies import QUESTIONS, Tallies, read_answers
 from caselake.llm.tasks import map_slices
-from caselake.llm.words import text_of
+from caselake.llm.words import pack_texts, text_of, unpack_texts
 from caselake.operators.lookup import as_lookup
 from caselake.storage import materialize
 
@@ -72,7 +72,7 @@ def score_texts(
     tallies = Tallies.among(n_blocks, tasks)
     blocks = map_slices(
         weighted.withColumn("block", F.pmod("hash", n_blocks)),
-        f"block long, {id_field}, trained boolean, copies long, text_bytes int, packed_text binary",
+        f"block long, {id_field}, trained boolean, copies long, packed_text binary",
         _pack_texts,
     ).repartition(tasks, "block")
 
@@ -181,18 +181,9 @@ def _training_counts(block: pa.Table, tape: Tape, ngrams: Distinct) -> np.ndarra
 
 
 def _pack_texts(rows: pa.RecordBatch) -> dict:
-    """Zstandard shrinks prose by a third more than the shuffle's own compression does."""
-    codec = pa.Codec("zstd", 3)
-    texts = rows["text"].cast(pa.binary()).to_pylist()
-    return {
-        **{name: rows[name] for name in ("block", "id", "trained", "copies")},
-        "text_bytes": [len(text) for text in texts],
-        "packed_text": [codec.compress(text, asbytes=True) for text in texts],
-    }
+    kept = {name: rows[name] for name in ("block", "id", "trained", "copies")}
+    return {**kept, "packed_text": pack_texts(rows["text"])}
 
 
 def _tape_of(block: pa.Table) -> Tape:
-    codec = pa.Codec("zstd")
-    packed = zip(block["packed_text"].to_pylist(), block["text_bytes"].to_pylist(), strict=True)
-    texts = [codec.decompress(text, size, asbytes=True) for text, size in packed]
-    return Tape.of(pa.array(texts, pa.binary()).view(pa.string()))
+    return Tape.of(unpack_texts(block["packed_text"]))
