@@ -48,6 +48,15 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return marks
 
 
+def occurrence_numbers(values: np.ndarray) -> np.ndarray:
+    """For each element, how many equal ones come before it."""
+    order = np.argsort(values, kind="stable")
+    firsts = np.flatnonzero(run_starts(values[order]))
+    numbers = np.empty(len(values), np.int64)
+    numbers[order] = ranges(0, np.diff(firsts, append=len(values)))
+    return numbers
+
+
 class Distinct(NamedTuple):
     """Sorted distinct `values`, a position of each, and every position's number among them."""
 

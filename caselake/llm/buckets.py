@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselake.llm.arrays import lists_to_matrix, run_starts
@@ -20,8 +20,7 @@ from caselake.llm.tasks import ship_package
 from caselake.operators.lookup import as_lookup
 from caselake.storage import materialize
 
-# A member is sent to one tile per strip of its bucket, so tiles are as large as a task can hold.
-TILE_SIDE = 2048
+TILE_SIDE = 512
 
 _TILE = ("bucket", "tile_row", "tile_column")
 
@@ -58,11 +57,13 @@ def compare_across_groups(
     compare: Callable[[Tile], tuple[np.ndarray, ...]],
     names: tuple[str, ...],
     payloads: DataFrame | None = None,
+    bulk: Column | None = None,
 ) -> DataFrame:
     """Offer `compare` every pair that shares a bucket but not a `root`, once per such bucket.
 
-    `members` has `bucket`, `node` and `root`, and `payloads` more to know of each `node`. The
-    result has the integer columns `names`, made of the arrays that `compare` returns.
+    `members` has `bucket`, `node` and `root`, and `payloads` more to know of each `node`. A member
+    takes `bulk` places in a tile, by default one. The result has the integer columns `names`, made
+    of the arrays that `compare` returns.
     """
     ship_package(members.sparkSession)
 
@@ -72,7 +73,7 @@ def compare_across_groups(
             if columns := [np.concatenate(parts, dtype=np.int64) for parts in results]:
                 yield pa.record_batch(columns, names=list(names))
 
-    dealt = _deal_into_tiles(members)
+    dealt = _deal_into_tiles(members, F.lit(1) if bulk is None else bulk)
     if payloads is not None:
         dealt = dealt.join(payloads, "node")
     return (
@@ -98,14 +99,14 @@ def spanning_links(tile: Tile, linked: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return nodes[is_link], roots[is_link]
 
 
-def _deal_into_tiles(members: DataFrame) -> DataFrame:
+def _deal_into_tiles(members: DataFrame, bulk: Column) -> DataFrame:
     """Hash a bucket's members into strips, those of its largest group last, and pair the strips."""
-    largest = F.max(F.struct("count", "root"))
-    outside, inside = F.sum("count") - largest["count"], largest["count"]
-    is_small = F.sum("count") <= TILE_SIDE
+    largest = F.max(F.struct("places", "root"))
+    outside, inside = F.sum("places") - largest["places"], largest["places"]
+    is_small = F.sum("places") <= TILE_SIDE
     layouts = (
         members.groupBy("bucket", "root")
-        .count()
+        .agg(F.sum(F.least(bulk, F.lit(TILE_SIDE))).alias("places"))
         .groupBy("bucket")
         .agg(
             largest["root"].alias("largest"),
@@ -145,7 +146,7 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _tiles(rows: pa.RecordBatch) -> Iterator[Tile]:
     columns = {
-        name: lists_to_matrix(column) if pa.types.is_list(column.type) else column.to_numpy()
+        name: lists_to_matrix(column) if pa.types.is_list(column.type) else np.asarray(column)
         for name, column in zip(rows.column_names, rows.columns, strict=True)
     }
     _, tile_rows, tile_columns, strips = (columns.pop(name) for name in (*_TILE, "strip"))

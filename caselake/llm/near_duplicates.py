@@ -6,6 +6,7 @@ this notices order and repetition, so texts that share a sketch tend to be few e
 (Marçais et al., 2019). Whether they are is decided by aligning their words.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,15 +17,13 @@ from pyspark.sql import functions as F
 
 from caselake.llm.alignment import edit_distances
 from caselake.llm.arrays import (
-    from_lists,
     hash_pairs,
     matrix_to_lists,
+    occurrence_numbers,
     offsets_of,
     owners_of,
     ranges,
-    run_starts,
     scramble,
-    to_lists,
 )
 from caselake.llm.buckets import Tile, compare_across_groups, pivot_pairs, shared_buckets
 from caselake.llm.components import connected_components, with_root
@@ -34,6 +33,8 @@ from caselake.operators.lookup import as_lookup
 from caselake.storage import materialize
 
 _BITMAP_BITS = 2048
+_BYTES_PER_PLACE = 1 << 14
+_WORDS_AT_ONCE = 1 << 20
 _TAKEN = np.iinfo(np.uint64).max
 
 
@@ -77,6 +78,14 @@ class OrderMinHash:
     def allowed_edits(self, longer: np.ndarray) -> np.ndarray:
         return np.floor((1 - self.threshold) * longer + 1e-9).astype(np.int64)
 
+    def are_similar(self, lefts: Sequence[bytes], rights: Sequence[bytes]) -> np.ndarray:
+        """Align pairs of texts, each given as the 32-bit hashes of its words."""
+        left, right = (
+            (np.frombuffer(b"".join(side), np.int32), np.array([len(one) // 4 for one in side]))
+            for side in (lefts, rights)
+        )
+        return edit_distances(*left, *right, self.allowed_edits(np.maximum(left[1], right[1]))) >= 0
+
     def _shingles(self, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         padded_lengths = np.maximum(lengths, self.shingle_words)
         firsts = offsets_of(padded_lengths)
@@ -151,25 +160,27 @@ def _classify(
         return {"sketches": matrix_to_lists(method.sketch(batch["text"]))}
 
     sketched = add_columns(texts, {"text": F.col("text")}, "sketches array<long>", sketch, 1 << 19)
-    rows = materialize(sketched.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    bulk = 1 + F.floor(F.octet_length("text") / _BYTES_PER_PLACE)
+    numbered = sketched.withColumns({"bulk": bulk, "row": F.monotonically_increasing_id()})
+    rows = materialize(numbered.drop("text"))
 
     # Exact copies become one node, so that they never meet in a bucket.
     nodes = as_lookup(rows.groupBy("digest").agg(F.min("row").alias("node")))
     originals = rows.withColumnRenamed("row", "node").join(nodes, "node", "left_semi")
-    members = shared_buckets(originals.select("node", F.explode("sketches").alias("bucket")))
+    entries = originals.select("node", "bulk", F.explode("sketches").alias("bucket"))
+    members = shared_buckets(entries)
     wanted = as_lookup(members.select("node").distinct().join(nodes, "node"))
     words = materialize(_words_of(texts.join(wanted, "digest").select("node", "text")))
 
-    tried = materialize(pivot_pairs(members).toDF("node", "other"))
-    groups = connected_components(_aligned(tried, words, method))
-    left_over = compare_across_groups(
+    groups = connected_components(_similar_to_pivots(members, words, method))
+    other_links = compare_across_groups(
         with_root(members, groups),
-        lambda tile: _plausible_pairs(tile, method),
+        lambda tile: _link_groups(tile, method),
         ("node", "other"),
-        payloads=words.drop("words"),
+        payloads=words,
+        bulk=F.col("bulk"),
     )
-    untried = left_over.distinct().join(tried, ["node", "other"], "left_anti")
-    components = connected_components(_aligned(untried, words, method).union(groups))
+    components = connected_components(other_links.union(groups))
     return with_root(rows.join(nodes, "digest"), components).select("row", "id", "digest", "root")
 
 
@@ -181,18 +192,55 @@ def _words_of(texts: DataFrame) -> DataFrame:
         bits = np.zeros((len(lengths), _BITMAP_BITS), bool)
         bits[owners_of(lengths), _label_occurrences(words, lengths) % _BITMAP_BITS] = True
         return {
-            "words": to_lists(words.astype(np.int32), lengths),
+            "words": [*map(bytes, np.split(words.astype(np.int32), np.cumsum(lengths)[:-1]))],
             "n_words": lengths,
             "bitmap": matrix_to_lists(np.packbits(bits, axis=1).view(np.int64)),
         }
 
-    schema = "words array<int>, n_words long, bitmap array<long>"
+    schema = "words binary, n_words long, bitmap array<long>"
     once = texts.dropDuplicates(["node"])
     return add_columns(once, {"text": F.col("text")}, schema, describe).drop("text")
 
 
+def _similar_to_pivots(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+    def align(batch: pa.RecordBatch) -> dict:
+        return {"similar": method.are_similar(*batch.to_pydict().values())}
+
+    sequences = words.select("node", "words")
+    with_pivots = pivot_pairs(members).join(sequences.toDF("pivot", "pivot_words"), "pivot")
+    sides = {name: F.col(name) for name in ("words", "pivot_words")}
+    both = with_pivots.join(sequences, "node")
+    aligned = add_columns(both, sides, "similar boolean", align, 8 * _WORDS_AT_ONCE)
+    return aligned.where("similar").select("node", "pivot")
+
+
+def _link_groups(tile: Tile, method: OrderMinHash) -> tuple[np.ndarray, np.ndarray]:
+    """Just enough links to connect all groups of a tile that have a similar pair.
+
+    Each group tries its most promising pair first, then ever more. Once two groups are connected,
+    their other pairs need no alignment.
+    """
+    rows, columns = _plausible_pairs(tile, method)
+    lefts, rights = tile.left["root"].copy(), tile.right["root"].copy()
+    links, tries = [], 1
+    while len(rows):
+        turns = np.minimum(occurrence_numbers(lefts[rows]), occurrence_numbers(rights[columns]))
+        due = np.flatnonzero(turns < tries)
+        due = due[: 1 + np.searchsorted(np.cumsum(tile.left["n_words"][rows[due]]), _WORDS_AT_ONCE)]
+        sides = tile.left["words"][rows[due]], tile.right["words"][columns[due]]
+        for pair in due[method.are_similar(*sides)]:
+            low, high = sorted((lefts[rows[pair]], rights[columns[pair]]))
+            if low != high:
+                lefts[lefts == high] = rights[rights == high] = low
+                links.append((high, low))
+        is_open = lefts[rows] != rights[columns]
+        is_open[due] = False
+        rows, columns, tries = rows[is_open], columns[is_open], min(8 * tries, len(rows))
+    return tuple(np.array(links, np.int64).reshape(-1, 2).T)
+
+
 def _plausible_pairs(tile: Tile, method: OrderMinHash) -> tuple[np.ndarray, np.ndarray]:
-    """The open pairs that a lower bound of their distance does not rule out.
+    """Row and column of the open pairs that a bound does not rule out, the likeliest first.
 
     Two texts share at most a word per common bit, plus the words that hide behind another's bit.
     Every other word of the longer text takes an edit.
@@ -204,27 +252,10 @@ def _plausible_pairs(tile: Tile, method: OrderMinHash) -> tuple[np.ndarray, np.n
     left_words, right_words = tile.left["n_words"], tile.right["n_words"]
     hidden = np.minimum.outer(left_words - left.sum(axis=1), right_words - right.sum(axis=1))
     longer = np.maximum.outer(left_words, right_words)
-    plausible = hidden + left @ right.T >= longer - method.allowed_edits(longer)
-    rows, columns = np.nonzero(tile.open & plausible)
-    nodes, others = tile.left["node"][rows], tile.right["node"][columns]
-    return np.maximum(nodes, others), np.minimum(nodes, others)
-
-
-def _aligned(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The (`node`, `other`) pairs whose texts are similar enough."""
-
-    def align(batch: pa.RecordBatch) -> dict:
-        left, right = from_lists(batch["left"]), from_lists(batch["right"])
-        limits = method.allowed_edits(np.maximum(left[1], right[1]))
-        return {"distance": edit_distances(*left, *right, limits)}
-
-    sequences = words.select("node", "words")
-    both = pairs.join(sequences.toDF("other", "right"), "other").join(
-        sequences.toDF("node", "left"), "node"
-    )
-    sides = {"left": F.col("left"), "right": F.col("right")}
-    measured = add_columns(both, sides, "distance long", align, 8 << 20)
-    return measured.where(F.col("distance") >= 0).select("node", "other")
+    slack = hidden + left @ right.T - (longer - method.allowed_edits(longer))
+    rows, columns = np.nonzero(tile.open & (slack >= 0))
+    order = np.argsort(-slack[rows, columns], kind="stable")
+    return rows[order], columns[order]
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -234,12 +265,7 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _label_occurrences(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash each value with the number of times that it came before in its text."""
-    keys = hash_pairs(hashes, owners_of(lengths))
-    order = np.argsort(keys, kind="stable")
-    firsts = np.flatnonzero(run_starts(keys[order]))
-    occurrences = np.empty(len(keys), np.int64)
-    occurrences[order] = ranges(0, np.diff(firsts, append=len(keys)))
-    return hash_pairs(hashes, occurrences)
+    return hash_pairs(hashes, occurrence_numbers(hash_pairs(hashes, owners_of(lengths))))
 
 
 def _digest(text: Column) -> Column:
