@@ -17,7 +17,7 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from caselake.llm.arrays import Distinct
 from caselake.llm.backoff import BackoffAutomaton, Tape
-from caselake.llm.tallies import QUESTIONS, Tallies, read_answers
+from caselake.llm.tallies import QUESTIONS, Tallies, read_claims, read_sums, read_totals
 from caselake.llm.tasks import map_slices
 from caselake.llm.words import pack_texts, text_of, unpack_texts
 from caselake.operators.lookup import as_lookup
@@ -76,24 +76,17 @@ def score_texts(
         _pack_texts,
     ).repartition(tasks, "block")
 
-    def answered(questions: DataFrame, length: int) -> DataFrame:
-        # Dealt out like the blocks, the answers serve both of their readers from one shuffle.
-        labelled = tallies.answer(questions).withColumn("length", F.lit(length))
-        return labelled.repartition(tasks, "block")
-
     # Longest n-grams first: their claims tell how many distinct successors each history has.
-    answers = {order: answered(_ask_longest(blocks, order, tallies), order)}
+    answers = {order: tallies.answer(_ask_longest(blocks, order, tallies))}
     for length in range(order - 1, 0, -1):
-        questions = _ask_histories(blocks, answers[length + 1], length, tallies)
-        answers[length] = answered(questions, length)
-
-    totals = F.struct(F.sum("amount").alias("tokens"), F.sum("claimed").alias("words"))
-    corpus = answers[1].agg(totals).scalar()
-    counts = reduce(DataFrame.union, answers.values()).withColumn("corpus", corpus)
+        claims = answers[length + 1].drop("sums").repartition(tasks, "block")
+        answers[length] = tallies.answer(_ask_histories(blocks, claims, length, tallies))
 
     def score(block: pa.Table, block_counts: pa.Table) -> pa.Table:
         return _score_block(block, block_counts, order, discount)
 
+    labelled = (rows.withColumn("length", F.lit(length)) for length, rows in answers.items())
+    counts = reduce(DataFrame.union, labelled).drop("claims").repartition(tasks, "block")
     scores = _beside(blocks, counts).applyInArrow(score, f"{id_field}, {_SCORES}, copies long")
     return _repeated(scores).withColumnRenamed("id", id_column)
 
@@ -131,30 +124,30 @@ def _ask_longest(blocks: DataFrame, length: int, tallies: Tallies) -> DataFrame:
 
 
 def _ask_histories(
-    blocks: DataFrame, longer: DataFrame, length: int, tallies: Tallies
+    blocks: DataFrame, claims: DataFrame, length: int, tallies: Tallies
 ) -> DataFrame:
     def ask(block: pa.Table, answers: pa.Table) -> pa.Table:
         tape = _tape_of(block)
-        _, claimed = read_answers(answers)
-        claimed_ends = tape.ngrams(length + 1).examples[claimed]
+        claimed_ends = tape.ngrams(length + 1).examples[read_claims(answers)]
         ngrams = tape.ngrams(length)
         successors = np.bincount(ngrams.numbers[claimed_ends - 1], minlength=len(ngrams.values))
         amounts = np.column_stack([_training_counts(block, tape, ngrams), successors])
         return tallies.ask(block["block"][0].as_py(), ngrams.values, amounts)
 
-    return _beside(blocks, longer).applyInArrow(ask, QUESTIONS)
+    return _beside(blocks, claims).applyInArrow(ask, QUESTIONS)
 
 
 def _score_block(block: pa.Table, answers: pa.Table, order: int, discount: float) -> pa.Table:
-    tape, corpus = _tape_of(block), answers["corpus"][0].as_py()
+    tape = _tape_of(block)
     ngrams = [tape.ngrams(length) for length in range(1, order + 1)]
-    by_length = (answers.filter(np.equal(answers["length"], n)) for n in range(1, order + 1))
-    sums = [read_answers(level)[0] for level in by_length]
+    by_length = [answers.filter(np.equal(answers["length"], n)) for n in range(1, order + 1)]
+    train_tokens, train_words = read_totals(by_length[0])
+    sums = [read_sums(level) for level in by_length]
     automaton = BackoffAutomaton.build(
         ngrams,
         counts=[level[:, 0] for level in sums],
         successors=[level[:, 1] for level in sums[:-1]],
-        unigram_mass=corpus["tokens"] + corpus["words"] + 1,
+        unigram_mass=train_tokens + train_words + 1,
         discount=discount,
     )
     return pa.table(
@@ -163,7 +156,7 @@ def _score_block(block: pa.Table, answers: pa.Table, order: int, discount: float
             "trained": block["trained"],
             "n_tokens": tape.lengths,
             "n_known": tape.sum_by_text(np.sign(sums[0][ngrams[0].numbers, 0])),
-            "train_tokens": np.full(len(block), corpus["tokens"]),
+            "train_tokens": np.full(len(block), train_tokens),
             "base_score": tape.sum_by_text(automaton.root_weights()),
             "score": tape.sum_by_text(automaton.traverse()),
             "copies": block["copies"],

@@ -23,7 +23,10 @@ from caselake.llm.arrays import distinct, offsets_of
 MAX_FANOUT = 1024
 QUESTIONS = "block long, shard long, size long, keys array<binary>, amounts array<binary>"
 
-_ANSWERS = "block long, shard long, size long, sums array<binary>, amount long, claimed long"
+_ANSWERS = (
+    "block long, shard long, size long, sums array<binary>, claims array<binary>, "
+    "total long, held_keys long"
+)
 
 
 @dataclass(frozen=True)
@@ -44,42 +47,43 @@ class Tallies:
     def ask(self, block: int, keys: np.ndarray, amounts: np.ndarray) -> pa.Table:
         """A block's QUESTIONS about its sorted keys; `amounts` has a row per key.
 
-        A block without keys sends one empty question, so that it gets an answer too.
+        It asks all of its shards, even about nothing, because their answers carry the totals.
         """
         place = self.fanout**self.hop
         digits = ((keys >> 32) * (place * self.fanout) >> 32) % self.fanout
         first_shard = block - block // place % self.fanout * place
-        cuts = np.flatnonzero(digits[1:] != digits[:-1]) + 1
+        cuts = np.searchsorted(digits.view(np.int64), np.arange(self.fanout + 1))
         questions = [
             {
                 "block": block,
-                "shard": first_shard + (place * int(digits[start]) if stop else 0),
+                "shard": first_shard + place * digit,
                 "size": stop - start,
                 "keys": _pack(np.diff(keys[start:stop], prepend=np.uint64(0))[:, None]),
                 "amounts": _pack(amounts[start:stop]),
             }
-            for start, stop in pairwise([0, *cuts, len(keys)])
+            for digit, (start, stop) in enumerate(pairwise(cuts))
         ]
         return pa.Table.from_pylist(questions)
 
     def answer(self, questions: DataFrame) -> DataFrame:
-        """One answer per question, for `read_answers`.
+        """One answer per question, for `read_sums`, `read_claims` and `read_totals`.
 
-        A key whose first amount is positive somewhere is claimed by exactly one such block. Over
-        all answers, `claimed` thus adds up to the number of those keys, and `amount` to their sum.
+        A key is held where its first amount is positive, and claimed by exactly one such block.
         """
         onward = replace(self, hop=self.hop + 1)
 
         def settle(asked: pa.Table) -> pa.Table:
             shard = _Shard(asked)
-            return shard.reply(shard.sums, np.ones(len(shard.sums), bool))
+            firsts = shard.sums[:, 0]
+            return shard.reply(shard.sums, firsts > 0, firsts.sum(), np.count_nonzero(firsts))
 
         def pass_on(asked: pa.Table) -> pa.Table:
             shard = _Shard(asked)
             return onward.ask(asked["shard"][0].as_py(), shard.keys.values, shard.sums)
 
         def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
-            return _Shard(asked).reply(*read_answers(answers))
+            sums, claimed = read_sums(answers), read_claims(answers)
+            return _Shard(asked).reply(sums, claimed, *read_totals(answers))
 
         shards = questions.repartition(self.partitions, "shard").groupBy("shard")
         if onward.hop == self.hops:
@@ -89,11 +93,19 @@ class Tallies:
         return shards.cogroup(by_asker).applyInArrow(pass_back, _ANSWERS)
 
 
-def read_answers(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """For one block's keys, the sums of the amounts and whether the block claims the key."""
-    rows = answers.sort_by("shard").select(["sums", "size"]).to_pylist()
-    table = np.concatenate([_unpack(row["sums"], row["size"]) for row in rows]).view(np.int64)
-    return table[:, :-1], table[:, -1].astype(bool)
+def read_sums(answers: pa.Table) -> np.ndarray:
+    """For each key of one block, the sums of all blocks' amounts."""
+    return _unpack_all(answers, "sums").view(np.int64)
+
+
+def read_claims(answers: pa.Table) -> np.ndarray:
+    """For each key of one block, whether this block claims it."""
+    return _unpack_all(answers, "claims")[:, 0] > 0
+
+
+def read_totals(answers: pa.Table) -> tuple[int, int]:
+    """From one block's answers: the sum of all blocks' first amounts, and the keys held in all."""
+    return sum(answers["total"].to_pylist()), sum(answers["held_keys"].to_pylist())
 
 
 class _Shard:
@@ -110,20 +122,23 @@ class _Shard:
         sums = [np.bincount(self.keys.numbers, column) for column in self._amounts.T]
         self.sums = np.column_stack(sums).astype(np.int64)
 
-    def reply(self, sums: np.ndarray, may_claim: np.ndarray) -> pa.Table:
-        numbers, firsts = self.keys.numbers, self._amounts[:, 0]
+    def reply(self, sums: np.ndarray, claimed: np.ndarray, total: int, held_keys: int) -> pa.Table:
+        numbers, sizes = self.keys.numbers, self._questions["size"].to_numpy()
         claimant = np.full(len(sums), len(numbers))
-        holders = np.flatnonzero((firsts > 0) & may_claim[numbers])
+        holders = np.flatnonzero((self._amounts[:, 0] > 0) & claimed[numbers])
         np.minimum.at(claimant, numbers[holders], holders)
 
-        packed, amount, claimed = [], [], []
-        for start, stop in pairwise(offsets_of(self._questions["size"].to_numpy())):
-            claims = claimant[numbers[start:stop]] == np.arange(start, stop)
-            packed.append(_pack(np.column_stack([sums[numbers[start:stop]], claims])))
-            amount.append(firsts[start:stop].sum())
-            claimed.append(claims.sum())
-        address = {name: self._questions[name] for name in ("block", "shard", "size")}
-        return pa.table({**address, "sums": packed, "amount": amount, "claimed": claimed})
+        claims = (claimant[numbers] == np.arange(len(numbers))).astype(np.int64)
+        spans = [slice(*bounds) for bounds in pairwise(offsets_of(sizes))]
+        return pa.table(
+            {
+                **{name: self._questions[name] for name in ("block", "shard", "size")},
+                "sums": [_pack(sums[numbers[span]]) for span in spans],
+                "claims": [_pack(claims[span, None]) for span in spans],
+                "total": np.full(len(sizes), total),
+                "held_keys": np.full(len(sizes), held_keys),
+            }
+        )
 
 
 def _pack(matrix: np.ndarray) -> list[bytes]:
@@ -133,6 +148,11 @@ def _pack(matrix: np.ndarray) -> list[bytes]:
     return [codec.compress(plane, asbytes=True) if plane.any() else b"" for plane in planes]
 
 
+def _unpack_all(answers: pa.Table, column: str) -> np.ndarray:
+    rows = answers.sort_by("shard").select([column, "size"]).to_pylist()
+    return np.concatenate([_unpack(row[column], row["size"]) for row in rows])
+
+
 def _unpack(planes: list[bytes], size: int) -> np.ndarray:
     codec = pa.Codec("zstd")
     matrix = np.zeros((size, len(planes)), np.uint8)

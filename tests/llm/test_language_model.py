@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caselake.llm import language_model, tallies
 from caselake.llm.language_model import score_texts
 from caselake.llm.queries import UNIGRAM_SCORES_SQL, language_model_scores
-from tests.builders import values
+from tests.builders import physical_plan, values
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, split, with_clashing_columns
 from tests.sql_comparison import assert_matches_sql
 
@@ -96,6 +96,14 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark):
     assert values(score_texts(documents(spark, []), F.lit(True))) == []
 
 
+def test_texts_and_ngrams_are_each_shuffled_once(spark, small_tables):
+    scores = language_model_scores(spark, small_tables)
+    scores.collect()
+    plan = physical_plan(scores).partition("== Initial Plan ==")[0]
+    # The texts, the questions of three lengths, the claims of two, and all the sums.
+    assert plan.count("+- Exchange hashpartitioning") == 1 + 3 + 2 + 1
+
+
 def test_on_the_sample_corpus_histories_help_held_out_texts(spark, small_tables):
     scores = spark.createDataFrame(language_model_scores(spark, small_tables).toArrow())
     assert_matches_sql(scores.drop("score"), small_tables, UNIGRAM_SCORES_SQL)
