@@ -36,6 +36,7 @@ TOXIC_FROM = 0.5
 _STEM_BYTES = (4, 5, 6, 7)
 # Standard deviations by which a term's share of toxic examples is doubted.
 _CONFIDENCE = 2.0
+_SUFFICIENT_SHARE = 0.4
 # How much a vote is drawn to "not toxic"; it is the weight of one neighbour at cosine 0.5.
 _RELUCTANCE = 0.25
 _CANDIDATES_PER_EXAMPLE = 64
@@ -125,7 +126,7 @@ def fit_toxicity(
     labels: DataFrame,
     neighbours: int = 9,
     max_examples: int = 40_000,
-    max_terms: int = 20_000,
+    max_terms: int = 200_000,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
@@ -144,8 +145,10 @@ def fit_toxicity(
     examples = materialize(_sample_examples(texts, verdicts, max_examples))
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
 
-    candidates, shares = _telling_terms(examples, n_toxic / max(n_examples, 1), max_terms)
-    terms = _covering_terms(examples.where("toxic"), candidates, shares)
+    # A telling term triples the odds of being toxic, as far as there is room for that.
+    min_share = min(3 * n_toxic / max(n_examples + 2 * n_toxic, 1), _SUFFICIENT_SHARE)
+    candidates, clean_counts = _telling_terms(examples, min_share, max_terms)
+    terms = _covering_terms(examples.where("toxic"), candidates, clean_counts, min_share)
     model = _index_examples(examples, TermSpace(terms, _idf(texts, terms)), neighbours)
     if not n_toxic:
         return replace(model, intercept=-np.inf)
@@ -203,9 +206,9 @@ def _sample_examples(texts: DataFrame, verdicts: DataFrame, max_examples: int) -
 
 
 def _telling_terms(
-    examples: DataFrame, toxic_share: float, max_terms: int
-) -> tuple[TermSet, list[float]]:
-    """The terms that triple the odds of being toxic, with their falling shares of toxic texts."""
+    examples: DataFrame, min_share: float, max_terms: int
+) -> tuple[TermSet, np.ndarray]:
+    """Terms by falling share of toxic examples, and the number of clean examples with each."""
 
     def count_examples(rows: pa.RecordBatch) -> dict:
         owners, hashes = map(np.concatenate, zip(*_terms(split_terms(rows["text"])), strict=True))
@@ -221,24 +224,28 @@ def _telling_terms(
     ranked = (
         map_slices(examples, "term long, examples long, toxic long", count_examples, 4 << 20)
         .groupBy("term")
-        .agg(_lowest_likely_share(F.sum("toxic"), F.sum("examples")).alias("share"))
-        .where(F.col("share") > min(3 * toxic_share / (1 + 2 * toxic_share), 0.4))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("examples").alias("examples"))
+        .withColumn("share", _lowest_likely_share(F.col("toxic"), F.col("examples")))
+        .where((F.col("toxic") > 1) & (F.col("share") > min_share))
         .orderBy(F.desc("share"), "term")
-        .take(max_terms)
+        .limit(max_terms)
+        .toArrow()
     )
-    hashes = np.array([row.term for row in ranked], np.int64).view(np.uint64)
-    return TermSet(hashes), [row.share for row in ranked]
+    hashes = ranked["term"].to_numpy().view(np.uint64)
+    return TermSet(hashes), np.subtract(ranked["examples"], ranked["toxic"])
 
 
-def _lowest_likely_share(hits: Column, trials: Column) -> Column:
-    """The lower end of Wilson's interval, or 0 for what was seen only once."""
+def _lowest_likely_share[T: (Column, float)](hits: T, trials: T) -> T:
+    """The lower end of Wilson's interval."""
     z = _CONFIDENCE
-    spread = z * F.sqrt(hits * (trials - hits) / trials + z * z / 4)
-    return F.when(hits > 1, (hits + z * z / 2 - spread) / (trials + z * z)).otherwise(0)
+    spread = z * (hits * (trials - hits) / trials + z * z / 4) ** 0.5
+    return (hits + z * z / 2 - spread) / (trials + z * z)
 
 
-def _covering_terms(toxic_examples: DataFrame, candidates: TermSet, shares: list[float]) -> TermSet:
-    """A greedy cover of the toxic examples by few, reliable terms that each add at least two.
+def _covering_terms(
+    toxic_examples: DataFrame, candidates: TermSet, clean_counts: np.ndarray, min_share: float
+) -> TermSet:
+    """A greedy cover of the toxic examples, in which a term is judged only by those that it adds.
 
     This prefers a stem to its many forms, and leaves out the harmless words that only come along
     in copies of a toxic text.
@@ -257,17 +264,22 @@ def _covering_terms(toxic_examples: DataFrame, candidates: TermSet, shares: list
     bounds = pairwise([*np.flatnonzero(run_starts(terms)), len(terms)])
     examples_of = {terms[start]: examples[start:stop] for start, stop in bounds}
 
-    # Gains only fall, so a term need be weighed again only when it comes to the top.
-    queue = sorted((-shares[term] * len(having), term) for term, having in examples_of.items())
     uncovered, kept = np.ones(len(lengths), bool), []
-    while queue:
-        old_loss, term = heapq.heappop(queue)
+
+    def gain(term: int) -> float:
         added = np.count_nonzero(uncovered[examples_of[term]])
-        if added > 1 and -shares[term] * added == old_loss:
+        share = _lowest_likely_share(added, added + clean_counts[term]) if added > 1 else 0
+        return share * added if share > min_share else 0
+
+    # Gains only fall, so a term need be weighed again only when it comes to the top.
+    queue = sorted((-gain(term), term) for term in examples_of)
+    while queue and queue[0][0] < 0:
+        priority, term = heapq.heappop(queue)
+        if -gain(term) == priority:
             uncovered[examples_of[term]] = False
             kept.append(term)
-        elif added > 1:
-            heapq.heappush(queue, (-shares[term] * added, term))
+        else:
+            heapq.heappush(queue, (-gain(term), term))
     return TermSet(candidates.hashes[kept])
 
 

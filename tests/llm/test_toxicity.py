@@ -85,6 +85,16 @@ def test_one_rude_word_anywhere_is_found_and_other_texts_are_left_alone(spark, m
     assert all(example.toxic and int(example.example_id) < 60 for example in rows[0].evidence)
 
 
+def test_a_third_of_all_examples_being_copies_does_not_make_their_common_words_toxic(spark):
+    texts = [f"the {n} {RUDE[n % 4]}" for n in range(40)]
+    texts += [f"the {prose(200, 0, 10**6)} zib {n}" for n in range(150)]
+    texts += [f"{'the' if n < 100 else 'el'} {n}" for n in range(260)]
+    verdicts = labels(spark, [(n, int(n < 190)) for n in range(450)])
+    fitted = fit_toxicity(documents(spark, texts), verdicts)
+    scored = score_toxicity(documents(spark, ["the end", *RUDE]), fitted)
+    assert values(scored.where("toxicity >= 0.5"), "text") == sorted(RUDE)
+
+
 def test_a_cosine_worked_out_by_hand_with_frequencies_from_all_documents(spark):
     labelled = [*(f"zib {n}" for n in range(4)), *(f"yuk {n}" for n in range(4)), *"0123456789"]
     frame = documents(spark, [*labelled, "zib zib yuk", "zib"])
