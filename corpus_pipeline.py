@@ -19,8 +19,13 @@ from caselake.storage import scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those that resemble none of the corpus's languages."""
+    """Drop texts without a letter, and those that resemble none of the corpus's languages.
+
+    If no language can be learnt from `lang`, only the texts without a letter go.
+    """
     profiles = fit_profiles(docs.where(~held_out()))
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_language(_boxed(docs, "text"), profiles)
     return identified.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE).select("original.*")
 
