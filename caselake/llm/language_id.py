@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caselake.llm.arrays import hash_pairs, matrix_to_lists, owners_of, run_starts, scramble
-from caselake.llm.tasks import SLICE_ROWS, add_columns, map_slices
+from caselake.llm.tasks import add_columns, map_slices
 from caselake.llm.words import text_of
 
 UNDETERMINED = "und"
@@ -25,7 +25,6 @@ MIN_LANGUAGE_SCORE = 0.066
 
 _GRAM_LETTERS = 3
 _GRAMS_AT_ONCE = 1024
-_OWNER_BITS = (SLICE_ROWS - 1).bit_length()
 
 
 @dataclass(frozen=True)
@@ -117,18 +116,17 @@ class _Trigrams:
     @classmethod
     def of(cls, texts: pa.Array) -> "_Trigrams":
         alphabet, symbols, owners, has_letter = _spell(texts)
-        bits = len(alphabet).bit_length()
-        first, middle, last = symbols[:-2], symbols[1:-1], symbols[2:]
-        keys = (((first << bits | middle) << bits | last) << _OWNER_BITS) | owners[2:]
+        size, first, middle, last = len(alphabet), symbols[:-2], symbols[1:-1], symbols[2:]
+        # Even with every letter of Unicode, a trigram and a row of a slice fit in 63 bits.
+        keys = ((first * size + middle) * size + last) * len(texts) + owners[2:]
         within_text = (owners[1:-1] == owners[2:]) & has_letter[owners[2:]]
         keys, counts = np.unique(keys[within_text], return_counts=True)
-        new_gram = run_starts(keys >> _OWNER_BITS)
-        shifts = _OWNER_BITS + bits * np.arange(_GRAM_LETTERS)
-        letters = (keys[new_gram, None] >> shifts) & ((1 << bits) - 1)
+        grams, owners = np.divmod(keys, len(texts))
+        new_gram = run_starts(grams)
+        letters = grams[new_gram, None] // size ** np.arange(_GRAM_LETTERS) % size
         # Weights grow with the logarithm of the count, so one repeated word cannot drown a text.
         # They are whole numbers, which makes sums the same in any order.
         weights = np.frexp(counts)[1]
-        owners = keys & ((1 << _OWNER_BITS) - 1)
         return cls(alphabet, letters, np.cumsum(new_gram) - 1, owners, weights, has_letter)
 
     def bundle(self, group_of_text: np.ndarray, groups: int, dimensions: int) -> np.ndarray:

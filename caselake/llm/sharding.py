@@ -121,10 +121,9 @@ def number_within_shards(assigned: DataFrame, id_column: str = "doc_id") -> Data
     return with_total_before(assigned, "position", F.lit(1), order, within=F.col("shard"))
 
 
-def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write one new folder `shard=N` of Parquet files per shard; `path` must not exist."""
-    clustered = assigned.repartitionByRange("shard", "virtual_slot")
-    clustered.sortWithinPartitions("shard", "virtual_slot").write.partitionBy("shard").parquet(path)
+def write_shards(assigned: DataFrame, path: str, id_column: str = "doc_id") -> None:
+    """Write one new folder `shard=N` of ordered Parquet files per shard; `path` must not exist."""
+    assigned.orderBy("shard", "virtual_slot", id_column).write.partitionBy("shard").parquet(path)
 
 
 def _level(slot_map: SlotMap, sizes: list[int], allowed_gap: float) -> tuple[int, ...]:

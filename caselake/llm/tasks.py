@@ -18,7 +18,7 @@ import caselake
 from caselake.storage import Location, scratch_folder
 
 SLICE_BYTES = 1 << 20
-SLICE_ROWS = 4096
+SLICE_ROWS = 2048
 
 type Kernel = Callable[[pa.RecordBatch], Mapping[str, object]]
 

@@ -45,6 +45,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert len(row.token_ids) == row.n_tokens > 0 and row.size == "mine"
 
 
+def test_a_corpus_without_language_labels_loses_only_texts_without_letters(spark):
+    docs = documents(spark, ["some words", "1234", None])
+    assert values(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == [0]
+
+
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_a_corpus_of_which_nothing_is_left(spark, tmp_path, texts):
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))

@@ -2,12 +2,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from caselake.llm import language_id
 from caselake.llm.language_id import fit_profiles, identify_language
 from caselake.llm.queries import predicted_languages
+from caselake.llm.tasks import SLICE_ROWS
 from caselake.plans.tables import load
 from tests.builders import values
 from tests.llm.corpus import by_id, documents, with_clashing_columns
@@ -57,6 +59,13 @@ def test_texts_without_letters_are_undetermined_and_ties_go_to_the_first_languag
     assert rows[4].lang_pred == "a" and 0 <= rows[4].lang_score < 0.1
 
 
+def test_a_full_slice_with_every_letter_of_unicode_keeps_its_trigrams_apart():
+    letters = "".join(filter(str.isalpha, map(chr, range(0x110000))))
+    grams = language_id._Trigrams.of(pa.array([*[""] * (SLICE_ROWS - 1), letters]))
+    assert set(grams.owners) == {SLICE_ROWS - 1}
+    assert "".join(map(chr, grams.alphabet[grams.letters[-1, ::-1]])) == f"{letters[-2:]} "
+
+
 def test_nothing_learnt_nothing_given_and_too_many_languages(spark):
     profiles = fit_profiles(documents(spark, []))
     identified = identify_language(documents(spark, ["text", None]), profiles)
