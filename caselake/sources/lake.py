@@ -40,8 +40,7 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 def read_trusted(spark: SparkSession, path: str) -> DataFrame:
     """The trusted table with its partition columns; one without files has no rows."""
     table = _trusted_location(spark, path)
-    note = (table / _SCHEMA_NOTES).latest_note()
-    schema = note and StructType.fromJson(json.loads(note))
+    schema = _noted_schema(table)
     if table.exists() and not any(table.data_files()):
         return local_table(spark, [], schema or TRUSTED_SCHEMA)
     return _in_trusted_order(spark.read.load(path, "parquet", schema))
@@ -53,9 +52,12 @@ def admit_columns(rows: DataFrame, path: str) -> None:
     Spark takes a schema from one file, and would hide columns that only other files have. A column
     that the table has with another type raises ValueError.
     """
-    table = Location(rows.sparkSession, path)
+    spark = rows.sparkSession
+    finish_rewrites(spark, path)
+    table = _trusted_location(spark, path)
     table.make_folder()
-    fields = {f.name.lower(): f for f in read_trusted(rows.sparkSession, path).schema.toNullable()}
+    schema = _noted_schema(table) or read_trusted(spark, path).schema.toNullable()
+    fields = {held.name.lower(): held for held in schema}
     for new in rows.schema.toNullable():
         held = fields.setdefault(new.name.lower(), new)
         if held.dataType != new.dataType:
@@ -121,6 +123,11 @@ def _trusted_location(spark: SparkSession, path: str) -> Location:
     return table
 
 
+def _noted_schema(table: Location) -> StructType | None:
+    note = (table / _SCHEMA_NOTES).latest_note()
+    return note and StructType.fromJson(json.loads(note))
+
+
 def _in_trusted_order(rows: DataFrame) -> DataFrame:
     known = [name for name in TRUSTED_COLUMNS if name in rows.columns]
     extra = [quoted(name) for name in rows.columns if name not in TRUSTED_COLUMNS]

@@ -92,12 +92,16 @@ class Location:
     def write_bytes(self, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
         draft = self / f"../.{uuid.uuid4().hex}"
-        stream = self._files.create(draft._path)
+        draft.write_in_place(content)
+        draft.move_to(self)
+
+    def write_in_place(self, content: bytes) -> None:
+        """Write this file, which a stop may leave unfinished."""
+        stream = self._files.create(self._path)
         try:
             stream.write(content)
         finally:
             stream.close()
-        draft.move_to(self)
 
     def latest_note(self) -> str | None:
         """The text that `add_note` last put in this folder."""
