@@ -5,13 +5,14 @@ maps into memory. Encoding walks each distinct word of a slice of texts through
 the merges only to the words that it lacks. The ids never depend on what the lexicon holds.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.llm.arrays import from_lists, offsets_of, to_lists
@@ -24,7 +25,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _MAX_LEXICON_WORD_BYTES = 48
 # Larger slices repeat more of their words.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -80,21 +81,10 @@ def encode(documents: DataFrame, codec: BpeCodec, text_column: str = "text") ->
     A null, empty or blank text has no ids, and a long one is never cut. Every row is kept,
     repeated or not, and a column of that name is replaced.
     """
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(codec.tokenizer)
-    lexicon_file = ship_file(spark, codec.lexicon)
+    ids_of = _encoder(documents.sparkSession, codec)
 
     def encode_texts(rows: pa.RecordBatch) -> dict:
-        vocabulary = parse_vocabulary(shared.value)
-        lexicon = Lexicon.open(SparkFiles.get(lexicon_file))
-        chunks, chunks_per_text = _chunks(rows["text"])
-        words, owners = vocabulary.split(chunks.dictionary)
-        words = words.dictionary_encode()
-        words_per_chunk = np.bincount(owners, minlength=len(chunks.dictionary))
-
-        by_word = _encode_words(words.dictionary, lexicon, vocabulary)
-        by_chunk = _concatenate(by_word.take(words.indices), words_per_chunk)
-        return {"token_ids": _concatenate(by_chunk.take(chunks.indices), chunks_per_text)}
+        return {"token_ids": ids_of(rows["text"])}
 
     inputs = {"text": text_of(text_column)}
     return add_columns(documents, inputs, "token_ids array<int>", encode_texts, _SLICE_BYTES)
@@ -106,16 +96,56 @@ def decode(documents: DataFrame, codec: BpeCodec, ids_column: str = "token_ids")
     A null or empty list gives an empty text; null and unknown ids are skipped. Every row is kept,
     and a column of that name is replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(parse_vocabulary(codec.tokenizer).tokens)
+    texts_of = _decoder(documents.sparkSession, codec)
 
     def decode_ids(rows: pa.RecordBatch) -> dict:
-        ids, lengths = from_lists(rows["ids"])
+        return {"decoded": texts_of(rows["ids"])}
+
+    return add_columns(documents, {"ids": F.col(ids_column)}, "decoded string", decode_ids)
+
+
+def round_trip(documents: DataFrame, codec: BpeCodec, text_column: str = "text") -> DataFrame:
+    """`encode` and then `decode`, with one Python worker per task instead of two."""
+    ids_of, texts_of = (make(documents.sparkSession, codec) for make in (_encoder, _decoder))
+
+    def encode_and_decode(rows: pa.RecordBatch) -> dict:
+        ids = ids_of(rows["text"])
+        return {"token_ids": ids, "decoded": texts_of(ids)}
+
+    inputs, schema = {"text": text_of(text_column)}, "token_ids array<int>, decoded string"
+    return add_columns(documents, inputs, schema, encode_and_decode, _SLICE_BYTES)
+
+
+def _encoder(spark: SparkSession, codec: BpeCodec) -> Callable[[pa.Array], pa.ListArray]:
+    shared = spark.sparkContext.broadcast(codec.tokenizer)
+    lexicon_file = ship_file(spark, codec.lexicon)
+
+    def ids_of(texts: pa.Array) -> pa.ListArray:
+        vocabulary = parse_vocabulary(shared.value)
+        lexicon = Lexicon.open(SparkFiles.get(lexicon_file))
+        chunks, chunks_per_text = _chunks(texts)
+        words, owners = vocabulary.split(chunks.dictionary)
+        words = words.dictionary_encode()
+        words_per_chunk = np.bincount(owners, minlength=len(chunks.dictionary))
+
+        by_word = _encode_words(words.dictionary, lexicon, vocabulary)
+        by_chunk = _concatenate(by_word.take(words.indices), words_per_chunk)
+        return _concatenate(by_chunk.take(chunks.indices), chunks_per_text)
+
+    return ids_of
+
+
+def _decoder(spark: SparkSession, codec: BpeCodec) -> Callable[[pa.ListArray], pa.Array]:
+    shared = spark.sparkContext.broadcast(parse_vocabulary(codec.tokenizer).tokens)
+
+    def texts_of(lists: pa.ListArray) -> pa.Array:
+        ids, lengths = from_lists(lists)
         known = (ids >= 0) & (ids < len(shared.value))
         tokens = shared.value.take(ids[known].astype(np.int32))
         lengths = np.diff(offsets_of(known)[offsets_of(lengths)])
-        return {"decoded": pc.binary_join(to_lists(tokens, lengths), " ")}
+        return pc.binary_join(to_lists(tokens, lengths), " ")
 
-    return add_columns(documents, {"ids": F.col(ids_column)}, "decoded string", decode_ids)
+    return texts_of
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -65,7 +65,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = load(spark, data_dir, "documents").select("doc_id", "text")
     codec = bpe.build_codec(documents)
     spelled_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(bpe.encode(documents, codec).drop("text"), codec).select(
+    return bpe.round_trip(documents, codec).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(spelled_ids, 256).alias("ids_sha256"),
