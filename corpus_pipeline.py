@@ -49,10 +49,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids`, their number and a digest of what they decode to."""
-    codec = bpe.build_codec(docs)
-    decoded = bpe.decode(bpe.encode(docs, codec).drop("text"), codec)
+    tokenized = bpe.round_trip(docs, bpe.build_codec(docs)).drop("text")
     n_tokens, digest = F.size("token_ids").cast("long"), F.sha2("decoded", 256)
-    return decoded.withColumns({"n_tokens": n_tokens, "decoded_sha256": digest}).drop("decoded")
+    return tokenized.withColumns({"n_tokens": n_tokens, "decoded_sha256": digest}).drop("decoded")
 
 
 STAGES = [
