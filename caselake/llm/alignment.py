@@ -4,7 +4,7 @@ import numpy as np
 
 from caselake.llm.arrays import offsets_of
 
-_UNREACHED = -(1 << 40)
+_UNREACHED = -(1 << 30)
 _MAX_COMPARED = 1 << 20
 
 
@@ -22,43 +22,46 @@ def edit_distances(
     (Ukkonen, 1985). A pair costs about its length plus the square of its distance.
     """
     distances = np.full(len(limits), -1)
-    left_starts, right_starts = offsets_of(left_lengths), offsets_of(right_lengths)
     pairs = np.flatnonzero(np.abs(right_lengths - left_lengths) <= limits)
-    furthest, edits = np.zeros((len(pairs), 1), np.int64), 0
+    starts = offsets_of(left_lengths)[:-1], offsets_of(right_lengths)[:-1]
+    facts = np.array([*starts, left_lengths, right_lengths, limits], np.int32)[:, pairs, None]
+    # One more element lets even empty sequences be read at their ends.
+    left, right = np.pad(left, (0, 1)), np.pad(right, (0, 1))
+    furthest, first_diagonal, edits = np.zeros((len(pairs), 1), np.int32), 0, 0
     while len(pairs):
-        diagonals = np.arange(-edits, edits + 1)
-        goals = right_lengths[pairs] - left_lengths[pairs]
-        ends = np.minimum(left_lengths[pairs, None], right_lengths[pairs, None] - diagonals)
-        furthest = np.minimum(furthest, ends)
-        can_finish = np.abs(goals[:, None] - diagonals) <= limits[pairs, None] - edits
-        furthest[~can_finish | (furthest < np.maximum(-diagonals, 0))] = _UNREACHED
+        left_start, right_start, left_length, right_length, limit = facts
+        diagonals = first_diagonal + np.arange(furthest.shape[1], dtype=np.int32)
+        detours = np.abs(right_length - left_length - diagonals)
+        ends = np.minimum(left_length, right_length - diagonals)
+        alive = (detours <= limit - edits) & (furthest >= 0)
+        furthest = np.where(alive, np.minimum(furthest, ends), _UNREACHED)
 
-        row, column = np.nonzero((furthest >= 0) & (furthest < ends))
-        at = furthest[row, column]
-        furthest[row, column] += _matching_run(
-            left,
-            left_starts[pairs[row]] + at,
-            right,
-            right_starts[pairs[row]] + at + diagonals[column],
-            ends[row, column] - at,
-        )
+        left_at, right_at = left_start + furthest, right_start + furthest + diagonals
+        same = left.take(left_at, mode="clip") == right.take(right_at, mode="clip")
+        cells = np.flatnonzero(same & alive & (furthest < ends))
+        room = ends.take(cells) - furthest.take(cells)
+        runs = _matching_run(left, left_at.take(cells), right, right_at.take(cells), room)
+        furthest.put(cells, furthest.take(cells) + runs)
 
-        arrived = ((diagonals == goals[:, None]) & (furthest == ends)).any(axis=1)
+        arrived = ((detours == 0) & (furthest == ends)).any(axis=1)
         distances[pairs[arrived]] = edits
-        going_on = ~arrived & (limits[pairs] > edits)
-        band = np.pad(furthest[going_on], ((0, 0), (2, 2)), constant_values=_UNREACHED)
+        going_on = ~arrived & (limit[:, 0] > edits)
+        low, high = np.flatnonzero(alive.any(axis=0))[[0, -1]].tolist()
+        band = np.full((np.count_nonzero(going_on), high - low + 5), _UNREACHED, np.int32)
+        band[:, 2:-2] = furthest[going_on, low : high + 1]
         inserted, replaced, deleted = band[:, :-2], band[:, 1:-1], band[:, 2:]
         furthest = np.maximum(inserted, np.maximum(replaced, deleted) + 1)
-        pairs, edits = pairs[going_on], edits + 1
+        pairs, facts = pairs[going_on], facts[:, going_on]
+        first_diagonal, edits = first_diagonal + low - 1, edits + 1
     return distances
 
 
 def _matching_run(
     left: np.ndarray, left_at: np.ndarray, right: np.ndarray, right_at: np.ndarray, most: np.ndarray
 ) -> np.ndarray:
-    """For how many elements, up to `most` (at least 1), the sides agree from the given places."""
-    runs = (left[left_at] == right[right_at]).astype(np.int64)
-    agreeing, width = np.flatnonzero(runs), 2
+    """For how many elements, up to `most`, the sides agree from places where they do."""
+    runs = np.ones(len(most), np.int32)
+    agreeing, width = np.flatnonzero(left[left_at + 1] == right[right_at + 1]), 2
     while len(agreeing):
         width = max(1, min(4 * width, _MAX_COMPARED // len(agreeing)))
         steps = runs[agreeing, None] + np.arange(width)
