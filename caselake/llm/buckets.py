@@ -20,7 +20,7 @@ from caselake.llm.tasks import ship_package
 from caselake.operators.lookup import as_lookup
 from caselake.storage import materialize
 
-TILE_SIDE = 512
+TILE_SIDE = 256
 
 _TILE = ("bucket", "tile_row", "tile_column")
 
@@ -83,6 +83,18 @@ def compare_across_groups(
     )
 
 
+def meeting_first_here(tile: Tile, marked: np.ndarray, keys: str) -> np.ndarray:
+    """The marked pairs that share no bucket in a table before this tile's `table`.
+
+    `keys` names the payload that holds a member's key in each table.
+    """
+    for table in range(tile.left["table"][0]):
+        if not marked.any():
+            break
+        marked = marked & (tile.left[keys][:, table, None] != tile.right[keys][:, table])
+    return marked
+
+
 def spanning_links(tile: Tile, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """At most one link per member that connects the same nodes as the marked pairs."""
     none = np.iinfo(np.int64).max

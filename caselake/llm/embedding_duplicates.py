@@ -20,6 +20,7 @@ from caselake.llm.arrays import lists_to_matrix, matrix_to_lists
 from caselake.llm.buckets import (
     Tile,
     compare_across_groups,
+    meeting_first_here,
     pivot_pairs,
     shared_buckets,
     spanning_links,
@@ -155,11 +156,7 @@ def _rerank(tile: Tile, threshold: float) -> tuple[np.ndarray, ...]:
     left, right = tile.left, tile.right
     cosines = unit_rows(left["vector"]) @ unit_rows(right["vector"]).T
     linked = tile.open & (cosines >= threshold) & (left["scope"][:, None] == right["scope"])
-    # A pair may meet in several tables, and counts in the first of them.
-    for table in range(left["table"][0]):
-        if not linked.any():
-            break
-        linked &= left["code"][:, table, None] != right["code"][:, table]
+    linked = meeting_first_here(tile, linked, "code")
     if not linked.any():
         return (left["node"][:0],) * 3
 

@@ -25,7 +25,13 @@ from caselake.llm.arrays import (
     ranges,
     scramble,
 )
-from caselake.llm.buckets import Tile, compare_across_groups, pivot_pairs, shared_buckets
+from caselake.llm.buckets import (
+    Tile,
+    compare_across_groups,
+    meeting_first_here,
+    pivot_pairs,
+    shared_buckets,
+)
 from caselake.llm.components import connected_components, with_root
 from caselake.llm.tasks import add_columns
 from caselake.llm.words import split_words, text_of
@@ -34,7 +40,7 @@ from caselake.storage import materialize
 
 _BITMAP_BITS = 2048
 _BYTES_PER_PLACE = 1 << 14
-_WORDS_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 1 << 19
 _TAKEN = np.iinfo(np.uint64).max
 
 
@@ -167,10 +173,10 @@ def _classify(
     # Exact copies become one node, so that they never meet in a bucket.
     nodes = as_lookup(rows.groupBy("digest").agg(F.min("row").alias("node")))
     originals = rows.withColumnRenamed("row", "node").join(nodes, "node", "left_semi")
-    entries = originals.select("node", "bulk", F.explode("sketches").alias("bucket"))
+    entries = originals.select("node", "bulk", F.posexplode("sketches").alias("table", "bucket"))
     members = shared_buckets(entries)
     wanted = as_lookup(members.select("node").distinct().join(nodes, "node"))
-    words = materialize(_words_of(texts.join(wanted, "digest").select("node", "text")))
+    words = materialize(_words_of(texts.join(wanted, "digest").select("node", "text"), method))
 
     groups = connected_components(_similar_to_pivots(members, words, method))
     other_links = compare_across_groups(
@@ -184,8 +190,8 @@ def _classify(
     return with_root(rows.join(nodes, "digest"), components).select("row", "id", "digest", "root")
 
 
-def _words_of(texts: DataFrame) -> DataFrame:
-    """For each node its hashed `words`, their number, and a `bitmap` of their occurrences."""
+def _words_of(texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """For each node its hashed `words`, their number, a `bitmap` of them, and its `sketches`."""
 
     def describe(batch: pa.RecordBatch) -> dict:
         words, lengths = _word_hashes(batch["text"])
@@ -195,9 +201,10 @@ def _words_of(texts: DataFrame) -> DataFrame:
             "words": [*map(bytes, np.split(words.astype(np.int32), np.cumsum(lengths)[:-1]))],
             "n_words": lengths,
             "bitmap": matrix_to_lists(np.packbits(bits, axis=1).view(np.int64)),
+            "sketches": matrix_to_lists(method.sketch(batch["text"])),
         }
 
-    schema = "words binary, n_words long, bitmap array<long>"
+    schema = "words binary, n_words long, bitmap array<long>, sketches array<long>"
     once = texts.dropDuplicates(["node"])
     return add_columns(once, {"text": F.col("text")}, schema, describe).drop("text")
 
@@ -253,7 +260,7 @@ def _plausible_pairs(tile: Tile, method: OrderMinHash) -> tuple[np.ndarray, np.n
     hidden = np.minimum.outer(left_words - left.sum(axis=1), right_words - right.sum(axis=1))
     longer = np.maximum.outer(left_words, right_words)
     slack = hidden + left @ right.T - (longer - method.allowed_edits(longer))
-    rows, columns = np.nonzero(tile.open & (slack >= 0))
+    rows, columns = np.nonzero(meeting_first_here(tile, tile.open & (slack >= 0), "sketches"))
     order = np.argsort(-slack[rows, columns], kind="stable")
     return rows[order], columns[order]
 
