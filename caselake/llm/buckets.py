@@ -4,9 +4,12 @@ A large bucket is nearly always one group of near copies. So each member is firs
 just one pivot per bucket, which settles most members into groups at linear cost. What is left are
 the pairs between different groups. They are compared in tiles of bounded size, spread over the
 cluster, that leave out the pairs within the bucket's largest group. No bucket is capped.
+
+Where nodes alone decide a link, buckets of ordinary size need neither pivots nor tiles: thousands
+of them are compared at once, straight after their only shuffle.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -23,6 +26,7 @@ from caselake.storage import materialize
 TILE_SIDE = 256
 
 _TILE = ("bucket", "tile_row", "tile_column")
+_SAMPLES_PER_TILE_SIDE = 8
 
 type Side = dict[str, np.ndarray]
 
@@ -47,6 +51,42 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
     return materialize(entries.join(as_lookup(crowded), "bucket"))
 
 
+def crowded_buckets(entries: DataFrame) -> DataFrame:
+    """A lookup of each `bucket` that has about TILE_SIDE nodes or more, judged by a sample."""
+    lot = F.pmod(F.xxhash64("node"), max(TILE_SIDE // _SAMPLES_PER_TILE_SIDE, 1))
+    sizes = entries.where(lot == 0).groupBy("bucket").count()
+    return as_lookup(sizes.where(F.col("count") >= _SAMPLES_PER_TILE_SIDE).select("bucket"))
+
+
+def link_within_buckets(
+    entries: DataFrame, is_link: Callable[[np.ndarray, np.ndarray], np.ndarray], tasks: int
+) -> DataFrame:
+    """Links (`node`, `other`) that connect the same nodes as the pairs that `is_link` accepts.
+
+    Every pair of each bucket is tried in one task, so leave `crowded_buckets` to the tiles. There
+    are fewer links than entries.
+    """
+    ship_package(entries.sparkSession)
+
+    def link_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(batches, ["bucket"]):
+            buckets, nodes = rows["bucket"].to_numpy(), rows["node"].to_numpy()
+            has_next = np.append(buckets[1:] == buckets[:-1], False)
+            left, gap, pairs = np.flatnonzero(has_next), 1, []
+            while len(left):
+                linked = left[is_link(nodes[left], nodes[left + gap])]
+                pairs.append(np.stack([linked, linked + gap]))
+                left, gap = left[has_next[left + gap]], gap + 1
+            if pairs:
+                yield pa.record_batch(_stars(nodes, np.hstack(pairs)), names=["node", "other"])
+
+    return (
+        entries.repartition(tasks, "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(link_all, "node long, other long")
+    )
+
+
 def pivot_pairs(members: DataFrame) -> DataFrame:
     """Each member beside the pivots of its buckets, once: (`node`, `pivot`)."""
     return members.select("node", "pivot").where(F.col("node") != F.col("pivot")).distinct()
@@ -141,16 +181,31 @@ def _deal_into_tiles(members: DataFrame, bulk: Column) -> DataFrame:
     )
 
 
-def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(np.any([run_starts(rows[name].to_numpy()) for name in _TILE], axis=0))
+def _stars(nodes: np.ndarray, pairs: np.ndarray) -> list[np.ndarray]:
+    """Each node beside the smallest that it reaches, given two rows of linked places in `nodes`."""
+    names, numbers = np.unique(nodes, return_inverse=True)
+    roots, ends = np.arange(len(names)), numbers[pairs]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while ((above := roots[roots]) != roots).any():
+            roots = above
+        ends = roots[ends]
+    is_link = names[roots] != names
+    return [names[is_link], names[roots[is_link]]]
+
+
+def _tile_starts(rows: pa.RecordBatch, keys: Sequence[str] = _TILE) -> np.ndarray:
+    return np.flatnonzero(np.any([run_starts(rows[name].to_numpy()) for name in keys], axis=0))
 
 
-def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_tiles(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str] = _TILE
+) -> Iterator[pa.RecordBatch]:
     """Regroup sorted batches so that no tile is cut in two."""
     unfinished = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
-        last_start = _tile_starts(rows).max(initial=0)
+        last_start = _tile_starts(rows, keys).max(initial=0)
         yield rows.slice(0, last_start)
         unfinished = [rows.slice(last_start)]
     yield from unfinished

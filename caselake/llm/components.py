@@ -35,6 +35,6 @@ def with_root(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _stored_edges(rows: DataFrame, *ends: Column) -> DataFrame:
-    """Each link from its larger end, `node`, to its smaller one, `other`."""
+    """Each link once, from its larger end, `node`, to its smaller one, `other`."""
     edges = rows.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
-    return materialize(edges.where(F.col("node") != F.col("other")))
+    return materialize(edges.where(F.col("node") != F.col("other")).distinct())

@@ -1,5 +1,6 @@
 """SimHash fingerprints, and all matches within a Hamming radius through permuted block tables."""
 
+from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -8,13 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselake.llm.arrays import distinct, hash_pairs, owners_of
-from caselake.llm.buckets import Tile, compare_across_groups, shared_buckets, spanning_links
+from caselake.llm.buckets import (
+    Tile,
+    compare_across_groups,
+    crowded_buckets,
+    link_within_buckets,
+    shared_buckets,
+    spanning_links,
+)
 from caselake.llm.components import connected_components, with_root
 from caselake.llm.tasks import add_columns
 from caselake.llm.words import split_terms, text_of
 from caselake.storage import materialize
 
 BITS = 64
+ENTRIES_PER_TASK = 1_000_000
 
 _MAX_WEIGHED_BYTES = 12
 # For each value of a byte, +1 for its set bits and -1 for the others.
@@ -61,7 +70,8 @@ def near_fingerprints(
         ends = tile.left["node"][left], tile.right["node"][right]
         return np.minimum(*ends), np.maximum(*ends)
 
-    members = _table_entries(rows, radius, blocks, column).withColumn("root", F.col("node"))
+    entries, _ = _table_entries(rows, radius, blocks, column)
+    members = shared_buckets(entries).withColumn("root", F.col("node"))
     pairs = compare_across_groups(members, close_pairs, ("first", "second")).distinct()
     return pairs.withColumn("distance", _distance(F.col("first"), F.col("second")))
 
@@ -74,15 +84,14 @@ def add_fingerprint_class(
     The links are those of `near_fingerprints`, but are never listed. A null fingerprint has a null
     class. Every row is kept, and a column of that name is replaced. `rows` is read twice.
     """
-    members = _table_entries(rows, radius, blocks, column)
-    near_pivot = members.where(_distance(F.col("node"), F.col("pivot")) <= radius)
-    groups = connected_components(near_pivot.select("node", "pivot").distinct())
-    other_links = compare_across_groups(
-        with_root(members, groups),
-        lambda tile: spanning_links(tile, _within(tile, radius)),
-        ("node", "other"),
-    )
-    components = connected_components(other_links.union(groups))
+    entries, tasks = _table_entries(rows, radius, blocks, column)
+    crowded = crowded_buckets(entries)
+    ordinary = entries.join(crowded, "bucket", "left_anti")
+    links = link_within_buckets(ordinary, partial(_are_near, radius=radius), tasks)
+    if not crowded.isEmpty():
+        members = shared_buckets(entries.join(crowded, "bucket", "left_semi"))
+        links = _with_crowded_links(links, members, radius)
+    components = connected_components(links)
     boxed = rows.drop("fingerprint_class").select(
         F.col(column).alias("node"), F.struct("*").alias("row")
     )
@@ -104,8 +113,20 @@ def _simhash(texts: pa.Array) -> np.ndarray:
     return np.packbits(np.hstack(votes) > 0, axis=1).view(np.int64).ravel()
 
 
-def _table_entries(rows: DataFrame, radius: int, blocks: int, column: str) -> DataFrame:
-    """The distinct fingerprints, as `node`, in the buckets that they share with others.
+def _with_crowded_links(links: DataFrame, members: DataFrame, radius: int) -> DataFrame:
+    """Links that connect what `links` does, and the near members of crowded buckets as well."""
+    near_pivot = members.where(_distance(F.col("node"), F.col("pivot")) <= radius)
+    groups = connected_components(links.union(near_pivot.select("node", "pivot")))
+    other_links = compare_across_groups(
+        with_root(members, groups),
+        lambda tile: spanning_links(tile, _within(tile, radius)),
+        ("node", "other"),
+    )
+    return other_links.union(groups)
+
+
+def _table_entries(rows: DataFrame, radius: int, blocks: int, column: str) -> tuple[DataFrame, int]:
+    """Each distinct fingerprint, as `node`, in its `bucket` of each table, and the tasks needed.
 
     A table's key is its chosen blocks moved to the front, which a mask tells apart just as well.
     """
@@ -116,14 +137,21 @@ def _table_entries(rows: DataFrame, radius: int, blocks: int, column: str) -> Da
     masks = np.array([sum(c) for c in combinations(block_masks, blocks - radius)], np.uint64)
 
     nodes = materialize(rows.select(F.col(column).alias("node")).dropna().distinct())
-    tables = nodes.select("node", F.explode(F.lit(masks.view(np.int64))).alias("mask"))
+    # Sized by their bytes, tasks would get millions of nodes, each to be entered in every table.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, nodes.count() * len(masks) // ENTRIES_PER_TASK)
+    mask = F.explode(F.lit(masks.view(np.int64))).alias("mask")
+    tables = nodes.repartition(tasks, "node").select("node", mask)
     bucket = F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask")))
-    return shared_buckets(tables.select("node", bucket.alias("bucket")))
+    return tables.select("node", bucket.alias("bucket")), tasks
 
 
 def _within(tile: Tile, radius: int) -> np.ndarray:
-    differences = (tile.left["node"][:, None] ^ tile.right["node"]).view(np.uint64)
-    return tile.open & (np.bitwise_count(differences) <= radius)
+    return tile.open & _are_near(tile.left["node"][:, None], tile.right["node"], radius)
+
+
+def _are_near(first: np.ndarray, second: np.ndarray, radius: int) -> np.ndarray:
+    return np.bitwise_count((first ^ second).view(np.uint64)) <= radius
 
 
 def _distance(first: Column, second: Column) -> Column:

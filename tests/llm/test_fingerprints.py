@@ -23,6 +23,7 @@ from tests.llm.corpus import (
     smallest_reachable,
     with_clashing_columns,
 )
+from tests.task_metrics import measured
 
 
 def signed(bits):
@@ -98,3 +99,17 @@ def test_no_rows_and_too_few_blocks(spark):
     assert add_fingerprint_class(add_fingerprint(documents(spark, []))).collect() == []
     with pytest.raises(ValueError, match="radius"):
         near_fingerprints(table(spark, []), radius=6)
+
+
+def test_many_small_groups_are_classed_without_storing_their_table_entries(spark):
+    chance, roots = random.Random(2), {}
+    for _ in range(300):
+        centre = chance.getrandbits(64)
+        flips = (sum(1 << bit for bit in chance.sample(range(64), n % 4)) for n in range(10))
+        group = {signed(centre ^ flipped) for flipped in flips}
+        roots |= smallest_reachable(group, [p for p in combinations(group, 2) if distance(*p) <= 3])
+    with measured(spark) as work:
+        classified = add_fingerprint_class(table(spark, roots))
+    assert values(classified, "fingerprint", "fingerprint_class") == sorted(roots.items())
+    entries = 20 * len(roots)
+    assert 0 < work.written_rows < entries / 2
