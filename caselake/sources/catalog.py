@@ -18,7 +18,10 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_WRITE_OPTIONS = {"csv": _CSV_DIALECT | _MICROSECONDS, "json": _MICROSECONDS}
+# Plain text takes tens of times the room of Parquet. One task reads a whole gzip file, so their
+# length is limited.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE", "maxRecordsPerFile": "1000000"}
+_WRITE_OPTIONS = {"csv": _CSV_DIALECT | _MICROSECONDS | _GZIP, "json": _MICROSECONDS | _GZIP}
 # CSV is written with nothing for null and "" for the empty string. The reader tells them apart
 # only if its null marker is some other text; a Unicode noncharacter keeps that out of real data.
 _READ_OPTIONS = {"csv": _CSV_DIALECT | {"multiLine": "true", "nullValue": "\uffffnull"}}
@@ -27,7 +30,10 @@ _DETECT_OPTIONS = {"csv": {"inferSchema": "true"}, "json": {"inferTimestamp": "t
 
 @dataclass(frozen=True)
 class FileTable:
-    """A folder in any format that Spark has a source for; `options` override the defaults."""
+    """A folder in any format that Spark has a source for; `options` override the defaults.
+
+    CSV and JSON are written with gzip unless the option `compression` says otherwise.
+    """
 
     path: str
     file_format: str

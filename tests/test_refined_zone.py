@@ -16,7 +16,7 @@ from caselake.session import local_table
 from caselake.sources.catalog import FileTable, describe_columns
 from caselake.sources.exports import read_exports
 from caselake.sources.lake import replace_table
-from caselake.storage import materialize
+from caselake.storage import Location, materialize
 from tests.builders import SIMULATED_SCHEMA, json_lines, raw_frame, record, trusted_frame, values
 
 
@@ -139,3 +139,14 @@ def test_exported_files_read_back_line_by_line_under_their_own_names(spark, tmp_
         ("runs/a+b", "100% ñ.csv", None, None, None, None, None, True),
         ("runs/a+b", "100% ñ.csv", 34.0, 0.0, 1.0, 1, 0.0, False),
     ]
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_text_formats_are_compressed_unless_told_otherwise(spark, tmp_path, file_format):
+    rows = trusted_frame(spark, [record(n) for n in range(2000)]).coalesce(1)
+    packed = FileTable(str(tmp_path / "packed"), file_format)
+    plain = FileTable(str(tmp_path / "plain"), file_format, options={"compression": "none"})
+    for folder in (packed, plain):
+        folder.write(rows)
+        assert values(folder.register(spark, "sized", rows.schema)) == values(rows)
+    assert Location(spark, packed.path).size() < Location(spark, plain.path).size() / 5
