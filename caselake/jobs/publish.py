@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from caselake.functions.numbers import sum_or_zero
 from caselake.records import MONTH_PARTITION, NOTIFIED, PLACE_NAME
+from caselake.session import file_per_task_settings, session_settings
 from caselake.sources.catalog import FileTable
+from caselake.sources.commits import grouped_for_writing
+from caselake.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -25,10 +28,10 @@ def run_publish(
     cluster_by: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
     """Replace the folder `<root>/<format>` and the table `<name>_<format>` for each format."""
+    folders = {kind: FileTable(f"{root}/{kind}", kind, MONTH_PARTITION) for kind in file_formats}
+    _write_all(combined, list(folders.values()), cluster_by)
     tables = {}
-    for file_format in file_formats:
-        folder = FileTable(f"{root}/{file_format}", file_format, MONTH_PARTITION)
-        folder.write(combined, cluster_by)
+    for file_format, folder in folders.items():
         table = folder.register(combined.sparkSession, f"{name}_{file_format}", combined.schema)
         preview = table.take(PREVIEW_ROWS)
         if not preview and combined.take(1):
@@ -54,3 +57,16 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.max(NOTIFIED).alias("last_notified"),
         )
     )
+
+
+def _write_all(rows: DataFrame, folders: Sequence[FileTable], cluster_by: Sequence[str]) -> None:
+    """Compute and shuffle the rows once, however many folders get them."""
+    if len(folders) == 1:
+        folders[0].write(rows, cluster_by)
+        return
+    spark = rows.sparkSession
+    with scratch_scope():
+        grouped = materialize(grouped_for_writing(rows, MONTH_PARTITION))
+        with session_settings(spark, file_per_task_settings(spark)):
+            for folder in folders:
+                folder.write(grouped, cluster_by, regroup=False)

@@ -31,6 +31,11 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
 
 
+def file_per_task_settings(spark: SparkSession) -> dict[str, str]:
+    """Give no task more than one file; packed by their compressed bytes, rows overflow a sort."""
+    return {"spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes")}
+
+
 def local_table(spark: SparkSession, rows: list[Mapping], schema: StructType | str) -> DataFrame:
     """A few rows as a relation inside the plan, which needs no Python worker to be read."""
     if isinstance(schema, str):

@@ -40,9 +40,13 @@ class FileTable:
     partition_by: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def write(self, rows: DataFrame, cluster_by: Sequence[str] = ()) -> None:
-        """Replace the folder. Within each file, rows are sorted by the clustering columns."""
-        arranged = grouped_for_writing(rows, self.partition_by) if self.partition_by else rows
+    def write(self, rows: DataFrame, cluster_by: Sequence[str] = (), regroup: bool = True) -> None:
+        """Replace the folder. Within each file, rows are sorted by the clustering columns.
+
+        Turn `regroup` off for rows that are grouped by partition already.
+        """
+        is_shuffled = regroup and self.partition_by
+        arranged = grouped_for_writing(rows, self.partition_by) if is_shuffled else rows
         if cluster_by:
             arranged = arranged.sortWithinPartitions(*self.partition_by, *cluster_by)
         writer = arranged.write.option("partitionOverwriteMode", "static")

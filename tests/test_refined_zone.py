@@ -18,6 +18,7 @@ from caselake.sources.exports import read_exports
 from caselake.sources.lake import replace_table
 from caselake.storage import Location, materialize
 from tests.builders import SIMULATED_SCHEMA, json_lines, raw_frame, record, trusted_frame, values
+from tests.task_metrics import measured
 
 
 @pytest.fixture
@@ -150,3 +151,12 @@ def test_text_formats_are_compressed_unless_told_otherwise(spark, tmp_path, file
         folder.write(rows)
         assert values(folder.register(spark, "sized", rows.schema)) == values(rows)
     assert Location(spark, packed.path).size() < Location(spark, plain.path).size() / 5
+
+
+def test_three_formats_share_one_shuffle_and_stay_clustered(spark, tmp_path):
+    rows = trusted_frame(spark, [record(n, edad=str(n * 37 % 100)) for n in range(200)]).coalesce(1)
+    with measured(spark) as work:
+        tables = run_publish(rows, str(tmp_path), "shared", cluster_by=["edad"])
+    assert work.shuffled_rows == 200
+    for table in tables.values():
+        assert [row.edad for row in table.collect()] == values(rows, "edad")
