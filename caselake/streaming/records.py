@@ -1,5 +1,9 @@
 """Streams that count, deduplicate and score records as they arrive."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +26,6 @@ _DAILY_MEASURES = {
     "late_records": "bigint",
     "last_run_ts": "timestamp_ntz",
 }
-_SALTS = 32
 
 
 def maintain_daily_counts(
@@ -73,22 +76,21 @@ def pass_distinct_records(
 ) -> StreamingQuery:
     """Append each distinct cleaned record of a case when it is first seen, with no time limit.
 
-    The state holds a SHA-256 digest per record instead of its text. A stream cannot drop repeats
-    before its shuffle, so they are first dropped per salt: that spreads a record which is sent
-    without end over many tasks.
+    The state holds a SHA-256 digest per record instead of its text. A stream does not drop repeats
+    before its shuffle, so tasks first drop those within each Arrow batch: a record which is sent
+    without end then reaches its one task only once per batch.
     """
+
+    def drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
     content = F.to_json(F.array(*(F.col(name).cast("string") for name in FEED_FIELDS)))
-    distinct = (
-        identified(valid_records(spark, raw_path, settings))
-        .select(
-            *FEED_FIELDS,
-            F.unhex(F.sha2(content, 256)).alias("digest"),
-            F.pmod(F.spark_partition_id(), _SALTS).alias("salt"),
-        )
-        .dropDuplicates(["digest", "salt"])
-        .dropDuplicates(["digest"])
-        .select(*FEED_FIELDS)
+    digested = identified(valid_records(spark, raw_path, settings)).select(
+        *FEED_FIELDS, F.unhex(F.sha2(content, 256)).alias("digest")
     )
+    thinned = digested.mapInArrow(drop_nearby_repeats, digested.schema)
+    distinct = thinned.dropDuplicates(["digest"]).select(*FEED_FIELDS)
     writer = distinct.writeStream.format("parquet").option("path", output_path)
     return start(spark, writer, settings)
 

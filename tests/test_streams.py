@@ -26,6 +26,7 @@ from tests.builders import (
     values,
     write_snapshot,
 )
+from tests.task_metrics import measured
 
 NEWER = [record(1, estado="Grave", edad="80"), record(2, recuperado="Recuperado"), record(edad="")]
 OLDER = [record(1), record(1, estado=" leve"), record(3, sexo=None), record(None)]
@@ -198,3 +199,12 @@ def test_each_record_is_scored_and_tallied_once(spark, lake):
         (date(2020, 7, 2), 3, 1, 3, 0.0),
         (date(2020, 9, 1), 2, 0, 1, 1.0),
     ]
+
+
+def test_distinct_records_are_shuffled_and_remembered_once(spark, lake):
+    write_snapshot(lake.raw, "20200702_000000", [record(n) for n in range(100)] + [record()] * 900)
+    with measured(spark) as work:
+        query = records.pass_distinct_records(spark, lake.raw, lake.output, lake.settings)
+    assert values(lake.result(), "case_id") == list(range(100))
+    assert work.shuffled_rows == 100
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 100
