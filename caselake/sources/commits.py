@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caselake.session import file_per_task_settings, session_settings
 from caselake.storage import Location
 
 _APPENDS = "_appends"
@@ -28,8 +29,8 @@ _WRITE_SALTS = 8
 _PARALLEL_MOVES = 16
 
 WORK_FOLDERS = (_APPENDS, _REWRITES, _SPARK_WORK_FOLDER)
-
-Arrangement = Callable[[DataFrame], DataFrame]
+# A partitioned write sorts each task's rows; this many fit in memory.
+ROWS_PER_SORT = 1_000_000
 
 
 def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -97,27 +98,24 @@ def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, partition_by: Sequence[str], arrange: Arrangement | None = None
+    rows: DataFrame, path: str, partition_by: Sequence[str], regroup: bool = True
 ) -> None:
     """Replace those partitions of a Parquet table for which there are rows.
 
     The rows may come from the table itself, after `finish_rewrites`. They are stored in full
-    before any partition is touched, so a stop in between loses nothing. They are shuffled once:
-    by `arrange`, which then decides how the stored rows are spread over files, or else beforehand.
+    before any partition is touched, so a stop in between loses nothing. They are shuffled once,
+    unless `regroup` is turned off for rows that are grouped by partition already.
     """
-    spark = rows.sparkSession
-    with (Location(spark, path) / _REWRITES).temporary_child() as rewrite:
-        stored = rows if arrange else grouped_for_writing(rows, partition_by)
-        stored.write.parquet(str(rewrite / "rows"))
-        plan = {"partition_by": list(partition_by), "schema": rows.schema.jsonValue()}
-        (rewrite / _READY).write_text(json.dumps(plan))
-        _apply(spark, rewrite, path, arrange)
+    with (Location(rows.sparkSession, path) / _REWRITES).temporary_child() as rewrite:
+        stored = grouped_for_writing(rows, partition_by) if regroup else rows
+        stored.write.option("maxRecordsPerFile", ROWS_PER_SORT).parquet(str(rewrite / "rows"))
+        _commit(rows, rewrite, path, partition_by=list(partition_by))
 
 
 def finish_rewrites(spark: SparkSession, path: str) -> None:
     """Complete any `replace_partitions` that was stopped. Call this before changing a table."""
     for rewrite in _unapplied_rewrites(Location(spark, path)):
-        _apply(spark, rewrite, path, None)
+        _apply(spark, rewrite, path)
 
 
 def is_being_replaced(table: Location) -> bool:
@@ -137,8 +135,14 @@ def _unapplied_rewrites(table: Location) -> list[Location]:
     return [rewrite for rewrite in (table / _REWRITES).children() if (rewrite / _READY).exists()]
 
 
-def _apply(spark: SparkSession, rewrite: Location, path: str, arrange: Arrangement | None) -> None:
+def _commit(rows: DataFrame, rewrite: Location, path: str, **plan: object) -> None:
+    (rewrite / _READY).write_text(json.dumps(plan | {"schema": rows.schema.jsonValue()}))
+    _apply(rows.sparkSession, rewrite, path)
+
+
+def _apply(spark: SparkSession, rewrite: Location, path: str) -> None:
     plan = json.loads((rewrite / _READY).read_text())
-    rows = spark.read.schema(StructType.fromJson(plan["schema"])).parquet(str(rewrite / "rows"))
-    write_partitions(arrange(rows) if arrange else rows, path, plan["partition_by"])
+    stored, schema = rewrite / "rows", StructType.fromJson(plan["schema"])
+    with session_settings(spark, file_per_task_settings(spark)):
+        write_partitions(spark.read.schema(schema).parquet(str(stored)), path, plan["partition_by"])
     (rewrite / _READY).move_to(rewrite / _APPLIED)

@@ -98,14 +98,17 @@ def merge_into(
     """Rewrite the partitions that a cached batch touches as `reduce(stored rows and batch)`.
 
     Returns those partitions. If `reduce` ignores rows that it has seen before, merging a batch
-    again changes nothing.
+    again changes nothing. The batch is first reduced alone, and must then have few enough rows
+    per partition for one task. Stored rows are shuffled once.
     """
     spark = batch.sparkSession
     Location(spark, path).make_folder()
     finish_rewrites(spark, path)
     touched = batch.select(*partition_by).distinct().collect()
     if (stored := read_partitions(spark, path, partition_by, touched)) is not None:
-        replace_partitions(reduce(batch.unionByName(stored)), path, partition_by)
+        # With spare tasks, few partitions hash to the same one.
+        together = reduce(batch).unionByName(stored).repartition(2 * len(touched), *partition_by)
+        replace_partitions(reduce(together), path, partition_by, regroup=False)
     elif touched:
         write_partitions(grouped_for_writing(reduce(batch), partition_by), path, partition_by)
     return touched

@@ -208,3 +208,13 @@ def test_distinct_records_are_shuffled_and_remembered_once(spark, lake):
     assert values(lake.result(), "case_id") == list(range(100))
     assert work.shuffled_rows == 100
     assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 100
+
+
+def test_a_merge_shuffles_the_stored_cases_once(spark, lake):
+    write_snapshot(lake.raw, "20200702_000000", [record(n) for n in range(1000)])
+    lake.run(cases.maintain_case_table)
+    write_snapshot(lake.raw, "20200703_000000", [record(7, estado="Grave")] * 500)
+    with measured(spark) as work:
+        lake.run(cases.maintain_case_table)
+    assert 1000 <= work.shuffled_rows < 1010
+    assert values(cases.read_case_table(spark, lake.output), "estado") == ["GRAVE"] + ["LEVE"] * 999
