@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from caselake.functions.dates import now
 from caselake.functions.parsing import DAY_FIRST_FORMATS, parse_timestamp
 from caselake.operators.cleaning import clean_records, is_valid
-from caselake.operators.lookup import as_lookup, join_null_safe
+from caselake.operators.lookup import SparseLookup, join_null_safe
 from caselake.records import ARRIVAL, DATE_FIELDS, MONTH_PARTITION, PUBLISHED
-from caselake.sources.commits import finish_rewrites, replace_partitions
+from caselake.sources.commits import finish_rewrites, grouped_for_writing, replace_partitions
 from caselake.sources.lake import admit_columns, read_trusted, read_trusted_months
 from caselake.storage import materialize
 
@@ -41,22 +41,21 @@ def run_backfill(
     spark = raw.sparkSession
     finish_rewrites(spark, trusted_path)
     gains = materialize(_gains(raw, extra_date_formats))
-    changes = as_lookup(
-        gains.select(*_RECORD, "change", _dates_filled().alias("dates_wanted")).distinct()
-    )
-    pending = as_lookup(_pending(changes, read_trusted(spark, trusted_path)))
-    new_rows = join_null_safe(gains, pending, _RECORD, "left_semi").drop("change")
+    wanted = gains.select(*_RECORD, "change", _dates_filled().alias("dates_wanted")).distinct()
+    changes = SparseLookup.of(wanted, _RECORD)
+    pending = SparseLookup.of(_pending(changes, read_trusted(spark, trusted_path)), _RECORD)
+    new_rows = join_null_safe(gains, pending.table, _RECORD, "left_semi").drop("change")
 
     months = sorted(map(tuple, new_rows.select(*MONTH_PARTITION).distinct().collect()))
     if months:
         stored = read_trusted_months(spark, trusted_path, months)
-        kept_rows = join_null_safe(stored, pending, _RECORD, "left_anti")
-        repaired = kept_rows.unionByName(new_rows, allowMissingColumns=True)
+        grouped = grouped_for_writing(new_rows, MONTH_PARTITION)
+        repaired = pending.join(stored, "left_anti").unionByName(grouped, allowMissingColumns=True)
         admit_columns(repaired, trusted_path)
-        replace_partitions(repaired, trusted_path, MONTH_PARTITION)
+        replace_partitions(repaired, trusted_path, MONTH_PARTITION, regroup=False)
     log.info("rewrote %d months of %s", len(months), trusted_path)
 
-    table = join_null_safe(read_trusted(spark, trusted_path), changes.drop("dates_wanted"), _RECORD)
+    table = changes.join(read_trusted(spark, trusted_path)).drop("dates_wanted")
     return BackfillReport(table.fillna("same", ["change"]), months)
 
 
@@ -77,18 +76,18 @@ def _gains(raw: DataFrame, extra_date_formats: Sequence[str]) -> DataFrame:
     )
 
 
-def _pending(changes: DataFrame, trusted: DataFrame) -> DataFrame:
+def _pending(changes: SparseLookup, trusted: DataFrame) -> DataFrame:
     """The records whose change the table does not show yet.
 
     A record to repair that is not in the table at all is left to the refresh that will load it.
     """
     stored = (
-        join_null_safe(trusted, changes.select(*_RECORD), _RECORD, "left_semi")
+        changes.join(trusted, "left_semi")
         .groupBy(*_RECORD)
         .agg(F.min(_dates_filled()).alias("dates_stored"))
     )
     lacking = F.coalesce(F.col("dates_stored") < F.col("dates_wanted"), F.col("change") == "added")
-    return join_null_safe(changes, stored, _RECORD).where(lacking).select(*_RECORD)
+    return join_null_safe(changes.table, stored, _RECORD).where(lacking).select(*_RECORD)
 
 
 def _dates_filled() -> Column:

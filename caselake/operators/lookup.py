@@ -1,19 +1,21 @@
 """Preparation of the smaller side of a join whose larger side may have hot keys."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caselake.storage import Location, scratch_folder
+from caselake.storage import Location, materialize, scratch_folder
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 # Without compression or dictionaries, a table's files are as large as its values.
 _PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
+_FILTER_WORDS = 1 << 20
 
 
 def as_lookup(table: DataFrame, path: str | None = None) -> DataFrame:
@@ -42,6 +44,42 @@ def join_null_safe(
     return rows.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+@dataclass(frozen=True)
+class SparseLookup:
+    """A lookup that matches few of the rows it is joined with.
+
+    If it is too large to broadcast, a Bloom filter of its keys is broadcast instead, and only rows
+    that pass it are shuffled. The filter's size is fixed; a fuller one merely passes more rows.
+    """
+
+    table: DataFrame
+    keys: Sequence[str]
+    bloom_filter: DataFrame | None
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str]) -> "SparseLookup":
+        path = f"{scratch_folder(table.sparkSession)}/lookup"
+        stored = as_lookup(table, path)
+        if Location(table.sparkSession, path).size() <= BROADCAST_LIMIT_BYTES:
+            return cls(stored, keys, None)
+        word, bits = _filter_place(stored.schema, keys)
+        words = stored.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        return cls(stored, keys, F.broadcast(materialize(words)))
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """`join_null_safe` as 'left', 'left_semi' or 'left_anti'. `rows` may be read twice."""
+        if self.bloom_filter is None:
+            return join_null_safe(rows, self.table, self.keys, how)
+        word, bits = _filter_place(self.table.schema, self.keys)
+        passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+        likely = rows.join(self.bloom_filter, passes, "left_semi")
+        joined = join_null_safe(likely, self.table, self.keys, how)
+        if how == "left_semi":
+            return joined
+        unmatched = rows.join(self.bloom_filter, passes, "left_anti")
+        return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def with_totals(counts: DataFrame, keys: Sequence[str], **summed: str) -> DataFrame:
     """Add to aggregated rows the sums of some columns over all rows that share their keys.
 
@@ -50,3 +88,11 @@ def with_totals(counts: DataFrame, keys: Sequence[str], **summed: str) -> DataFr
     """
     sums = (F.sum(column).alias(name) for name, column in summed.items())
     return join_null_safe(counts, counts.groupBy(*keys).agg(*sums), keys)
+
+
+def _filter_place(schema: StructType, keys: Sequence[str]) -> tuple[Column, Column]:
+    """The number of a key's 64-bit word in a Bloom filter, and its three bits in that word."""
+    hashed = F.xxhash64(*(F.col(key).try_cast(schema[key].dataType) for key in keys))
+    places = (F.shiftright(hashed, start).bitwiseAND(63).cast("int") for start in (40, 46, 52))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return F.pmod(hashed, _FILTER_WORDS), reduce(lambda left, right: left.bitwiseOR(right), bits)

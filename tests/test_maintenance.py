@@ -9,7 +9,9 @@ from caselake.functions.parsing import DAY_FIRST_FORMATS
 from caselake.jobs.backfill import run_backfill
 from caselake.jobs.compact import run_compaction
 from caselake.jobs.etl import run_etl
+from caselake.operators import lookup
 from caselake.records import MONTH_PARTITION, PROCESSED_AT
+from caselake.session import session_settings
 from caselake.sources import commits
 from caselake.sources.lake import read_trusted
 from caselake.sources.raw_zone import read_snapshots
@@ -24,6 +26,7 @@ from tests.builders import (
     values,
     write_snapshot,
 )
+from tests.task_metrics import measured
 
 RECORDS = [
     record(1),
@@ -117,3 +120,15 @@ def test_a_month_larger_than_the_target_keeps_several_files(spark, path):
     month = run_compaction(spark, path, target_bytes=100_000).first()
     assert (month.files_before, month.files_after) == (30, 7)
     assert values(read_trusted(spark, path)) == values(rows)
+
+
+def test_a_backfill_too_large_to_broadcast_shuffles_no_unchanged_rows(spark, path, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+    others = range(10, 1010)
+    records = [*RECORDS, *map(record, others)]
+    append(trusted_frame(spark, records), path)
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, no_broadcasts), measured(spark) as work:
+        changes = values(run_backfill(raw_frame(spark, records), path).table, "case_id", "change")
+    assert changes == CHANGES + [(n, "same") for n in others]
+    assert 0 < work.shuffled_rows < 100
