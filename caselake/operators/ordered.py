@@ -8,11 +8,12 @@ As in a range partitioner, a sample only decides where the cuts go; every row is
 the result is that of the plain window. Without large groups, the plain window is what runs.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -26,6 +27,8 @@ SLICE_ROWS = 5_000
 MAX_CUTS = 32_768
 # A group that receives fewer cuts than this is small enough to stay whole.
 MIN_CUTS_PER_GROUP = 4
+# Spark sizes tasks by shuffled bytes, of which narrow rows take a small part of their memory.
+ROWS_PER_TASK = 250_000
 
 _SLICE = "_slice"
 _WHOLE_GROUP = 0
@@ -55,14 +58,22 @@ class OrderedGroups:
         A slice holds about `slice_rows` rows, or the input's rows divided by `max_cuts` if that
         is more.
         """
-        large_groups = _large_groups(rows, keys, order, slice_rows or SLICE_ROWS, max_cuts)
+        slice_rows = slice_rows or SLICE_ROWS
+        drawn = rows.select(*keys, *order).sample(1 / slice_rows, seed=1)
+        sample = materialize(drawn.hint("rebalance"))
+        tasks = _tasks_for(rows.sparkSession, sample.count() * slice_rows)
+        large_groups = _large_groups(sample, keys, order, max_cuts)
         if cuts := large_groups.collect():
             unique = rows.distinct() if distinct else rows
-            sliced = _with_slice(unique, keys, order, cuts, large_groups.schema)
-            return cls(materialize(sliced), keys, order, sliced=True)
+            sliced = materialize(_with_slice(unique, keys, order, cuts, large_groups.schema))
+            spread = sliced.repartition(tasks, *keys, _SLICE) if tasks else sliced
+            return cls(spread, keys, order, sliced=True)
         # Shuffling by key first lets one exchange serve both the distinct and the windows.
-        unique = rows.repartition(*keys).distinct() if distinct else rows
-        return cls(unique, keys, order, sliced=False)
+        if tasks:
+            rows = rows.repartition(tasks, *keys)
+        elif distinct:
+            rows = rows.repartition(*keys)
+        return cls(rows.distinct() if distinct else rows, keys, order, sliced=False)
 
     def with_previous(self, name: str, value: Column) -> "OrderedGroups":
         """Add the value of the group's preceding row, or null on its first row."""
@@ -110,15 +121,20 @@ class OrderedGroups:
         return rows.join(F.broadcast(inherited), _SLICE, "left")
 
 
+def _tasks_for(spark: SparkSession, rows: int) -> int | None:
+    """A number of tasks that keeps each within ROWS_PER_TASK, or None if one per core does."""
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return None
+    return max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _large_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int, max_cuts: int
+    sample: DataFrame, keys: Sequence[str], order: Sequence[str], max_cuts: int
 ) -> DataFrame:
     """One row per large group with its sorted `_cuts`; at most `max_cuts` in all."""
     return (
-        rows.select(*keys, *order)
-        .sample(1 / slice_rows, seed=1)
-        .hint("rebalance")
-        .orderBy(F.rand(seed=2))
+        sample.orderBy(F.rand(seed=2))
         .limit(max_cuts)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))

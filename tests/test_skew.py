@@ -1,5 +1,7 @@
 """Hot keys must give the same results as cold ones, without piling up in one task."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -81,3 +83,15 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large(skewed, configure, monk
     joined = lookup.join_null_safe(skewed, lookup.as_lookup(skewed.groupBy("key").count()), ["key"])
     assert sum(row["count"] == ROWS / 3 for row in joined.collect()) == ROWS * 2 / 3
     assert "skew=true" in physical_plan(joined)
+
+
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize("rows_per_key", [2, 2000])
+def test_tasks_do_not_grow_with_the_input(spark, monkeypatch, rows_per_key):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 500)
+    size = 2000 * spark.sparkContext.defaultParallelism
+    rows = spark.range(size).withColumn("key", F.floor(F.col("id") / rows_per_key))
+    numbered = OrderedGroups.of(rows, ["key"], ["id"], distinct=True).with_position("position")
+    found = numbered.result().withColumn("task", F.spark_partition_id()).collect()
+    assert {row.id: row.position for row in found} == {n: n % rows_per_key + 1 for n in range(size)}
+    assert max(Counter(row.task for row in found).values()) < 1250
