@@ -5,9 +5,10 @@ import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,6 +25,7 @@ from caselake.storage import scratch_folder
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 INCOMPLETE = "incomplete: gave up before the end of the feed"
+MAX_WAVES_AT_ONCE = 64
 
 _ATTEMPTS = pa.schema(
     [
@@ -67,7 +69,8 @@ class PagedFeed:
 
         After `pages_per_wave` failed pages in a row the run gives up, and one more failed response
         says that it is incomplete. Each wave is stored as it arrives, so that later steps never
-        ask the feed again.
+        ask the feed again. A long feed is fetched several waves at a time, so up to a quarter more
+        pages may be asked for than it has; those are left out of the result.
         """
         run_ts, folder = now(spark), scratch_folder(spark)
         reader = spark.read.schema(f"{RESPONSE_SCHEMA}, wave int")
@@ -101,7 +104,7 @@ class PagedFeed:
         for placeholder, value in values.items():
             url = F.replace(url, F.lit(placeholder), F.lit(value).cast("string"))
         tasks = min(self.connections, crawl.wave_size)
-        return spark.range(crawl.wave_size, numPartitions=tasks).select(
+        return spark.range(crawl.wave_size * crawl.waves_at_once, numPartitions=tasks).select(
             wall_clock(run_ts).alias("run_ts"),
             F.lit(self._source).alias("source"),
             page.cast("int").alias("page_no"),
@@ -119,7 +122,7 @@ class _Crawl:
 
     def __init__(self, page_size: int, max_wave_size: int, by_offset: bool):
         self._page_size, self._max_wave_size, self._by_offset = page_size, max_wave_size, by_offset
-        self._failed_in_a_row = 0
+        self._failed_in_a_row = self._full_waves_in_a_row = 0
         self.page, self.offset, self.step, self.ended = 0, 0, page_size, False
         self.wave_size = 1 if by_offset else max_wave_size
 
@@ -127,8 +130,21 @@ class _Crawl:
     def is_over(self) -> bool:
         return self.ended or self._failed_in_a_row >= self._max_wave_size
 
+    @property
+    def waves_at_once(self) -> int:
+        """Every fetch has a fixed cost, which a long feed should not pay once per wave."""
+        return min(1 + self._full_waves_in_a_row // 4, MAX_WAVES_AT_ONCE)
+
     def advance(self, sizes: list[int | None]) -> None:
-        """Accept pages of a wave, given the records of each, or None if it failed."""
+        """Accept pages wave by wave, given the records of each page, or None if it failed."""
+        for wave in batched(sizes, self.wave_size):
+            is_full = self._accept(wave) and len(wave) == self._max_wave_size
+            self._full_waves_in_a_row = self._full_waves_in_a_row + 1 if is_full else 0
+            if self.is_over or not is_full:
+                return
+
+    def _accept(self, sizes: Sequence[int | None]) -> bool:
+        """Accept pages of one wave, and tell whether the feed goes on as guessed."""
         is_probe = self.wave_size == 1
         self.wave_size = min(2 * self.wave_size, self._max_wave_size)
         for position, records in enumerate(sizes):
@@ -137,13 +153,14 @@ class _Crawl:
             self._failed_in_a_row = self._failed_in_a_row + 1 if records is None else 0
             self.ended = records == 0 and not any(sizes[position:])
             if self.ended:
-                return
+                return False
             if self._by_offset and records not in (None, self.step):
                 if is_probe:
                     self.step = records
                 else:
                     self.step, self.wave_size = self._page_size, 1
-                return
+                return False
+        return True
 
 
 def fetch_responses(requests: DataFrame, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
