@@ -1,5 +1,6 @@
 """Hot keys must give the same results as cold ones, without piling up in one task."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -7,9 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from caselake.operators import lookup, ordered
+from caselake.operators.cases import status_transitions
 from caselake.operators.ordered import OrderedGroups
 from caselake.sources.commits import grouped_for_writing
-from tests.builders import physical_plan, values
+from tests.builders import physical_plan, record, trusted_frame, values
 
 ROWS = 3000
 
@@ -95,3 +97,13 @@ def test_tasks_do_not_grow_with_the_input(spark, monkeypatch, rows_per_key):
     found = numbered.result().withColumn("task", F.spark_partition_id()).collect()
     assert {row.id: row.position for row in found} == {n: n % rows_per_key + 1 for n in range(size)}
     assert max(Counter(row.task for row in found).values()) < 1250
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_transitions_of_many_reports_are_found_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 75)
+    cores = spark.sparkContext.defaultParallelism
+    moves = status_transitions(trusted_frame(spark, [record(n // 3) for n in range(300 * cores)]))
+    tasks = re.findall(r"\(case_id#\w+, (\d+)\), REPARTITION_BY_NUM", physical_plan(moves))
+    assert int(tasks[0]) > 2 * cores
+    assert values(moves) == [("LEVE", "LEVE", 200 * cores, 100 * cores, 1.0, 0.0)]
