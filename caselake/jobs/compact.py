@@ -2,15 +2,13 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.records import MONTH_PARTITION, YEAR
 from caselake.session import local_table
-from caselake.sources.commits import finish_rewrites, replace_partitions
+from caselake.sources.commits import finish_rewrites, rewrite_into_files
 from caselake.sources.lake import read_trusted, read_trusted_months
 
 log = logging.getLogger(__name__)
@@ -42,7 +40,7 @@ def run_compaction(
     # Large files compress better, so a rewritten month may turn out to need fewer files still.
     while crowded := _crowded_months(sizes, target_bytes, file_limits):
         rows = read_trusted_months(spark, trusted_path, crowded)
-        replace_partitions(rows, trusted_path, MONTH_PARTITION, partial(_deal_into_files, crowded))
+        rewrite_into_files(rows, trusted_path, MONTH_PARTITION, crowded)
         file_limits |= crowded
         sizes = _month_sizes(spark, trusted_path)
     log.info("compacted %d of %d months of %s", len(file_limits), len(before), trusted_path)
@@ -84,19 +82,6 @@ def _crowded_months(
     }
 
 
-def _deal_into_files(files_needed: dict[Month, int], stored: DataFrame) -> DataFrame:
-    """Deal each month's rows evenly into its files, and send each file's rows to one task."""
-    *starts, tasks = accumulate(files_needed.values(), initial=0)
-    first_tasks = dict(zip(files_needed, starts, strict=True))
-    plan = _month_table(stored.sparkSession, _files=files_needed, _first_task=first_tasks)
-    return (
-        stored.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-        .join(F.broadcast(plan), list(MONTH_PARTITION))
-        .repartitionById(tasks, (F.col("_first_task") + F.pmod("_place", "_files")).cast("int"))
-        .drop("_place", "_files", "_first_task")
-    )
-
-
 def _month_table(spark: SparkSession, **counts: dict[Month, int]) -> DataFrame:
     """One row per calendar month, with a column for each of the given counts."""
     rows = [

@@ -7,10 +7,13 @@ a reader that lists it during a change may see part of that change.
 
 import json
 import posixpath
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
+from itertools import accumulate, pairwise
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -112,6 +115,28 @@ def replace_partitions(
         _commit(rows, rewrite, path, partition_by=list(partition_by))
 
 
+def rewrite_into_files(
+    rows: DataFrame, path: str, partition_by: Sequence[str], files: Mapping[tuple, int]
+) -> None:
+    """`replace_partitions`, with the given number of even files for each named partition.
+
+    Partitions are named by integers or dates. Each is copied by jobs of its own, so no row is
+    shuffled or sorted, and a task reads little more than the size of the file that it writes.
+    """
+    spark, layout = rows.sparkSession, "/".join(f"{name}={{}}" for name in partition_by)
+    with (Location(spark, path) / _REWRITES).temporary_child() as rewrite:
+
+        def store(values: tuple) -> None:
+            tests = (F.col(name) == value for name, value in zip(partition_by, values, strict=True))
+            partition = reduce(DataFrame.where, tests, rows).drop(*partition_by)
+            writer = partition.write.option("maxRecordsPerFile", ROWS_PER_SORT)
+            writer.parquet(str(rewrite / "rows" / layout.format(*values)))
+
+        _side_by_side(spark, store, files)
+        folders = {layout.format(*values): count for values, count in files.items()}
+        _commit(rows.drop(*partition_by), rewrite, path, files=folders)
+
+
 def finish_rewrites(spark: SparkSession, path: str) -> None:
     """Complete any `replace_partitions` that was stopped. Call this before changing a table."""
     for rewrite in _unapplied_rewrites(Location(spark, path)):
@@ -143,6 +168,40 @@ def _commit(rows: DataFrame, rewrite: Location, path: str, **plan: object) -> No
 def _apply(spark: SparkSession, rewrite: Location, path: str) -> None:
     plan = json.loads((rewrite / _READY).read_text())
     stored, schema = rewrite / "rows", StructType.fromJson(plan["schema"])
-    with session_settings(spark, file_per_task_settings(spark)):
-        write_partitions(spark.read.schema(schema).parquet(str(stored)), path, plan["partition_by"])
+
+    def fill(folder: str) -> None:
+        shares = _even_shares(spark, stored / folder, schema, plan["files"][folder])
+        reduce(DataFrame.union, shares).write.parquet(f"{path}/{folder}", "overwrite")
+
+    if "files" in plan:
+        # Spark would otherwise run a union of single partitions as one task.
+        with session_settings(spark, {"spark.sql.unionOutputPartitioning": "false"}):
+            _side_by_side(spark, fill, plan["files"])
+    else:
+        with session_settings(spark, file_per_task_settings(spark)):
+            rows = spark.read.schema(schema).parquet(str(stored))
+            write_partitions(rows, path, plan["partition_by"])
     (rewrite / _READY).move_to(rewrite / _APPLIED)
+
+
+def _even_shares(
+    spark: SparkSession, folder: Location, schema: StructType, count: int
+) -> Iterator[DataFrame]:
+    """Cut the files, laid end to end, into one-task shares; a cut file's rows go by their hash."""
+    names = sorted(folder.data_files())
+    bounds = list(accumulate(((folder / name).size() for name in names), initial=0))
+    spans = dict(zip(names, pairwise(bounds), strict=True))
+    for low, high in pairwise(sorted({bounds[-1] * cut // count for cut in range(count + 1)})):
+        within = [name for name, (start, stop) in spans.items() if start < high and low < stop]
+        rows = spark.read.schema(schema).parquet(*(str(folder / name) for name in within))
+        for name in {within[0], within[-1]}:
+            start, stop = spans[name]
+            place = start + F.pmod(F.xxhash64("_metadata.row_index"), stop - start)
+            rows = rows.where((F.col("_metadata.file_name") != name) | place.between(low, high - 1))
+        yield rows.coalesce(1)
+
+
+def _side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> None:
+    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+        for run in [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]:
+            run.result()

@@ -1,6 +1,7 @@
 """Backfill and compaction of the trusted table."""
 
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,3 +133,16 @@ def test_a_backfill_too_large_to_broadcast_shuffles_no_unchanged_rows(spark, pat
         changes = values(run_backfill(raw_frame(spark, records), path).table, "case_id", "change")
     assert changes == CHANGES + [(n, "same") for n in others]
     assert 0 < work.shuffled_rows < 100
+
+
+def test_compaction_makes_even_files_of_uneven_ones_without_shuffling_their_content(spark, path):
+    chance = random.Random(1)
+    records = [record(observaciones=chance.randbytes(500).hex()) for _ in range(1000)]
+    for start, end in pairwise([0, 1, 2, 3, 4, 5, 1000]):
+        append(trusted_frame(spark, records[start:end]), path)
+    with measured(spark) as work:
+        report = run_compaction(spark, path, target_bytes=300_000)
+    assert values(report, "row_count", "files_before", "files_after") == [(1000, 6, 4)]
+    sizes = values(spark.read.parquet(path).groupBy("_metadata.file_name").count(), "count")
+    assert 200 < sizes[0] <= sizes[-1] < 300
+    assert work.shuffled_bytes < work.written_bytes / 100
