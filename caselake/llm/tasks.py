@@ -1,7 +1,9 @@
 """Running NumPy code inside Spark tasks, a bounded slice of rows at a time."""
 
+import ctypes
 import io
 import math
+import sys
 import uuid
 import weakref
 import zipfile
@@ -42,9 +44,9 @@ def add_columns(
     arrow_schema = to_arrow_schema(fields)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in _slices(pa.RecordBatch.from_struct_array(batch), slice_bytes):
-                yield pa.RecordBatch.from_pydict(kernel(part), arrow_schema).to_struct_array()
+        unboxed = map(pa.RecordBatch.from_struct_array, batches)
+        for result in _apply(kernel, unboxed, arrow_schema, slice_bytes):
+            yield result.to_struct_array()
 
     # Without this mark, the optimiser would run the kernel again for every filter on its output.
     once = F.arrow_udf(compute, fields).asNondeterministic()
@@ -62,9 +64,7 @@ def map_slices(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch, slice_bytes):
-                yield pa.RecordBatch.from_pydict(kernel(part), arrow_schema)
+        return _apply(kernel, batches, arrow_schema, slice_bytes)
 
     return rows.mapInArrow(compute, schema)
 
@@ -100,6 +100,26 @@ def _share(spark: SparkSession, content: bytes, extension: str) -> Location:
     return shared
 
 
+def _apply(
+    kernel: Kernel, batches: Iterator[pa.RecordBatch], schema: pa.Schema, slice_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The kernel's result for each slice of a task's rows."""
+    parts = (part for batch in batches for part in _slices(batch, slice_bytes))
+    yield from (pa.RecordBatch.from_pydict(kernel(part), schema) for part in parts)
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Workers outlive their tasks. The allocators of Arrow and of glibc would otherwise each keep what
+    earlier steps needed, on top of what the next one takes from the other.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch until each part is within both limits or is a single row."""
     parts = math.ceil(max(batch.nbytes / slice_bytes, len(batch) / SLICE_ROWS))

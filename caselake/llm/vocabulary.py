@@ -3,6 +3,7 @@
 import json
 import os
 from functools import cached_property, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,9 +12,11 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from caselake.llm.arrays import owners_of, ranges, run_starts
+from caselake.llm.arrays import offsets_of, owners_of, ranges, run_starts
 
 _NO_MERGE = np.iinfo(np.int64).max
+# Splitting and merging take many times the memory of their text, so they work on this much of it.
+_BYTES_AT_ONCE = 1 << 16
 # These code points are unchanged by NFC and alike in every Unicode version; "<" may start an
 # added token.
 _PLAIN_LATIN = r"^[\x{21}-\x{3B}\x{3D}-\x{7E}\x{A1}-\x{24F}]*$"
@@ -65,9 +68,29 @@ class Vocabulary:
     def split(self, chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The normalised words and added tokens of pieces of text that have no ASCII white space.
 
-        They come with the number of their piece, in order. Plain Latin pieces are cut all at once.
+        They come with the number of their piece, in order. Plain Latin pieces are cut many at once.
         For the others, whose result depends on Unicode tables, `tokenizers` is asked.
         """
+        words, owners = [], []
+        for start, stop in _portions(offsets_of(pc.binary_length(chunks).to_numpy())):
+            found, numbers = self._split_portion(chunks[start:stop])
+            words.append(found)
+            owners.append(start + numbers)
+        return pa.concat_arrays(words), np.concatenate(owners)
+
+    def merge(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Apply the merges to non-empty words given end to end as bytes: ids, and how many each.
+
+        In each step every word merges all occurrences of its best pair, from the left.
+        """
+        offsets = offsets_of(lengths)
+        merged = (
+            self._merge_portion(data[offsets[start] : offsets[stop]], lengths[start:stop])
+            for start, stop in _portions(offsets)
+        )
+        return tuple(map(np.concatenate, zip(*merged, strict=True)))
+
+    def _split_portion(self, chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
         is_plain = pc.match_substring_regex(chunks, _PLAIN_LATIN).to_numpy(zero_copy_only=False)
         plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
         joined = " ".join(chunks.take(plain).to_pylist()).lower()
@@ -81,11 +104,7 @@ class Vocabulary:
         order = np.argsort(owners, kind="stable")
         return words.take(order), owners[order]
 
-    def merge(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Apply the merges to non-empty words given end to end as bytes: ids, and how many each.
-
-        In each step every word merges all occurrences of its best pair, from the left.
-        """
+    def _merge_portion(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
         symbols, owners = self._inner_ids[data], owners_of(lengths)
         lasts = np.cumsum(lengths) - 1
         symbols[lasts] = self._final_ids[data[lasts]]
@@ -141,6 +160,12 @@ class Vocabulary:
         return regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
 
+def _portions(offsets: np.ndarray) -> list[tuple[int, int]]:
+    """At least one range of whole items; those of a range start within _BYTES_AT_ONCE bytes."""
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // _BYTES_AT_ONCE)) + 1
+    return list(pairwise([0, *cuts.tolist(), len(offsets) - 1]))
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Of neighbouring places, as in "aaa", keep the first, the third and so on."""
     firsts = np.flatnonzero(run_starts(places - np.arange(len(places))))

@@ -1,8 +1,10 @@
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -11,6 +13,7 @@ from caselake.llm import bpe
 from caselake.llm.arrays import to_lists
 from caselake.llm.queries import bpe_round_trip
 from caselake.llm.transducer import Lexicon, compile_lexicon
+from caselake.llm.vocabulary import parse_vocabulary, read_vocabulary_file
 from caselake.plans.tables import load
 from caselake.session import local_table
 from tests.builders import values
@@ -98,3 +101,18 @@ def test_the_digests_of_the_sample_corpus(spark, small_tables, round_trip):
 
     texts = values(load(spark, small_tables, "documents"), "doc_id", "text")
     assert values(bpe_round_trip(spark, small_tables)) == [(n, *digests(text)) for n, text in texts]
+
+
+def test_many_unseen_words_are_split_and_merged_in_little_memory(round_trip):
+    chance = random.Random(3)
+    chunks = ["".join(chance.choices("etaoinshr1-", k=10)) for _ in range(100_000)]
+    vocabulary = parse_vocabulary(read_vocabulary_file(bpe.DEFAULT_TOKENIZER))
+    tracemalloc.start()
+    try:
+        words, _ = vocabulary.split(pa.array(chunks))
+        ids, _ = vocabulary.merge(*bpe._bytes_of(words))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert ids.tolist() == round_trip(" ".join(chunks))[0]
+    assert peak < 32 << 20

@@ -2,7 +2,9 @@
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from caselake.session import local_table
@@ -10,6 +12,7 @@ from caselake.storage import materialize
 from tests.builders import values
 from tests.llm.corpus import documents, with_clashing_columns
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 LABELS = "doc_id long, toxic int"
 SYLLABLES = ["ta", "ne", "mo", "ri", "lu"]
 
@@ -56,3 +59,18 @@ def test_a_corpus_of_which_nothing_is_left(spark, tmp_path, texts):
     local_table(spark, [], LABELS).write.parquet(str(tmp_path / "labels.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.collect() == [] and "token_ids" in result.columns
+
+
+def test_texts_reach_python_in_small_batches_unless_the_caller_chose_a_size(spark, configure):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    configure({BATCH_BYTES: "32m"})
+    corpus_pipeline.keep_known_languages(spark, documents(spark, []), "")
+    assert spark.conf.get(BATCH_BYTES) == "32m"
+
+    spark.conf.unset(BATCH_BYTES)
+    corpus_pipeline.tokenize(spark, documents(spark, []), "")
+    texts = spark.range(200, numPartitions=1).select(F.lpad("id", 100_000, "x").alias("text"))
+    assert max(values(texts, batch_bytes("text"))) < 5 << 20
