@@ -59,14 +59,19 @@ def crowded_buckets(entries: DataFrame) -> DataFrame:
 
 
 def link_within_buckets(
-    entries: DataFrame, is_link: Callable[[np.ndarray, np.ndarray], np.ndarray], tasks: int
+    entries: DataFrame,
+    crowded: DataFrame,
+    is_link: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    tasks: int,
 ) -> DataFrame:
     """Links (`node`, `other`) that connect the same nodes as the pairs that `is_link` accepts.
 
-    Every pair of each bucket is tried in one task, so leave `crowded_buckets` to the tiles. There
-    are fewer links than entries.
+    Every pair of each bucket is tried in one task, and there are fewer links than entries. The
+    `crowded` buckets are left to the tiles: the same pass hands their entries back, as rows with a
+    `bucket` instead of an `other`.
     """
     ship_package(entries.sparkSession)
+    names = ["node", "other", "bucket"]
 
     def link_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches, ["bucket"]):
@@ -78,12 +83,20 @@ def link_within_buckets(
                 pairs.append(np.stack([linked, linked + gap]))
                 left, gap = left[has_next[left + gap]], gap + 1
             if pairs:
-                yield pa.record_batch(_stars(nodes, np.hstack(pairs)), names=["node", "other"])
-
+                ends = _stars(nodes, np.hstack(pairs))
+                yield pa.record_batch([*ends, pa.nulls(len(ends[0]), pa.int64())], names)
+            if len(aside := rows.drop_null()):
+                no_other = pa.nulls(len(aside), pa.int64())
+                yield pa.record_batch([aside["node"], no_other, aside["crowd"]], names)
+
+    # Each entry of a crowded bucket travels in a bucket of its own, so that no task gets them all.
+    alone = F.when(F.col("crowd").isNotNull(), F.xxhash64("bucket", "node"))
     return (
-        entries.repartition(tasks, "bucket")
+        entries.join(crowded.toDF("crowd"), F.col("bucket") == F.col("crowd"), "left")
+        .select("node", F.coalesce(alone, "bucket").alias("bucket"), "crowd")
+        .repartition(tasks, "bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(link_all, "node long, other long")
+        .mapInArrow(link_all, ", ".join(f"{name} long" for name in names))
     )
 
 

@@ -86,12 +86,10 @@ def add_fingerprint_class(
     """
     entries, tasks = _table_entries(rows, radius, blocks, column)
     crowded = crowded_buckets(entries)
-    ordinary = entries.join(crowded, "bucket", "left_anti")
-    links = link_within_buckets(ordinary, partial(_are_near, radius=radius), tasks)
+    links = link_within_buckets(entries, crowded, partial(_are_near, radius=radius), tasks)
     if not crowded.isEmpty():
-        members = shared_buckets(entries.join(crowded, "bucket", "left_semi"))
-        links = _with_crowded_links(links, members, radius)
-    components = connected_components(links)
+        links = _with_crowded_links(materialize(links), radius)
+    components = connected_components(links.select("node", "other"))
     boxed = rows.drop("fingerprint_class").select(
         F.col(column).alias("node"), F.struct("*").alias("row")
     )
@@ -113,8 +111,10 @@ def _simhash(texts: pa.Array) -> np.ndarray:
     return np.packbits(np.hstack(votes) > 0, axis=1).view(np.int64).ravel()
 
 
-def _with_crowded_links(links: DataFrame, members: DataFrame, radius: int) -> DataFrame:
-    """Links that connect what `links` does, and the near members of crowded buckets as well."""
+def _with_crowded_links(found: DataFrame, radius: int) -> DataFrame:
+    """Links for what `link_within_buckets` found, and for the near entries that it handed back."""
+    links = found.select("node", "other").dropna()
+    members = shared_buckets(found.select("bucket", "node").dropna())
     near_pivot = members.where(_distance(F.col("node"), F.col("pivot")) <= radius)
     groups = connected_components(links.union(near_pivot.select("node", "pivot")))
     other_links = compare_across_groups(

@@ -7,6 +7,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from caselake.llm import fingerprints
 from caselake.llm.fingerprints import (
     add_fingerprint,
     add_fingerprint_class,
@@ -113,3 +114,25 @@ def test_many_small_groups_are_classed_without_storing_their_table_entries(spark
     assert values(classified, "fingerprint", "fingerprint_class") == sorted(roots.items())
     entries = 20 * len(roots)
     assert 0 < work.written_rows < entries / 2
+
+
+def test_the_tables_are_filled_once_even_if_some_buckets_are_crowded(spark, monkeypatch):
+    made, table_entries = spark.sparkContext.accumulator(0), fingerprints._table_entries
+
+    @F.udf("long")
+    def counted(bucket):
+        made.add(1)
+        return bucket
+
+    def counted_entries(*arguments):
+        entries, tasks = table_entries(*arguments)
+        return entries.withColumn("bucket", F.coalesce(counted("bucket"), F.lit(0))), tasks
+
+    monkeypatch.setattr(fingerprints, "_table_entries", counted_entries)
+    chance = random.Random(3)
+    loners = [signed(chance.getrandbits(64)) for _ in range(1000)]
+    roots = dict.fromkeys(range(1024), 0) | {loner: loner for loner in loners}
+    classified = add_fingerprint_class(table(spark, roots))
+    assert values(classified, "fingerprint", "fingerprint_class") == sorted(roots.items())
+    entries = 20 * len(roots)
+    assert entries <= made.value < 1.1 * entries
