@@ -66,13 +66,37 @@ class Distinct(NamedTuple):
 
 
 def distinct(values: np.ndarray) -> Distinct:
-    """Like `np.unique` with index and inverse, but without its much slower stable sort."""
-    order = np.argsort(values)
-    first = run_starts(values[order])
+    """Like `np.unique` with index and inverse, but much faster for unsigned 64-bit hashes."""
+    order, ordered = sort_hashes(values)
+    first = run_starts(ordered)
     numbers = np.empty(len(values), np.int32)
     numbers[order] = np.cumsum(first, dtype=np.int32) - 1
-    examples = order[first].astype(np.int32)
-    return Distinct(values[examples], examples, numbers)
+    starts = np.flatnonzero(first)
+    return Distinct(ordered.take(starts), order.take(starts).astype(np.int32), numbers)
+
+
+def sort_hashes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of unsigned 64-bit values, and the values in that order.
+
+    Sorting numbers is several times faster than sorting positions by them, so each position rides
+    in the low bits of its value. Values that differ only there, as hashes rarely do, are put right
+    afterwards.
+    """
+    if not len(values):
+        return np.empty(0, np.int64), values
+    low_bits = np.uint64((1 << len(values).bit_length()) - 1)
+    packed = values - values.min()
+    packed <<= np.uint64(64 - int(packed.max() | 1).bit_length())
+    packed &= ~low_bits
+    packed |= np.arange(len(values), dtype=np.uint32)
+    packed.sort()
+    packed &= low_bits
+    order = packed.view(np.int64)
+    ordered = values.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        exact = np.argsort(ordered, kind="stable")
+        return order.take(exact), ordered.take(exact)
+    return order, ordered
 
 
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:

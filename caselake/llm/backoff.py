@@ -15,12 +15,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from caselake.llm.arrays import Distinct, distinct, hash_pairs, offsets_of, ranges
+from caselake.llm.arrays import (
+    Distinct,
+    distinct,
+    hash_pairs,
+    offsets_of,
+    ranges,
+    run_starts,
+    sort_hashes,
+)
 from caselake.llm.words import split_words
 
 _ROOT = 0
 _NO_STATE = -1
 _LANE_TOKENS = 256
+# So many hashes stay in the processor's cache from one step of their mixing to the next.
+_HASHES_AT_ONCE = 1 << 14
 _END = np.uint64(0)
 # Longer n-grams are named by 56 bits: among 2^43 of them, one in 8,000 shares its counts.
 _NGRAM_KEY_MASK = np.uint64(0xFFFF_FFFF_FFFF_FF00)
@@ -42,18 +52,43 @@ class Tape:
         """The n-gram that ends at each position, or -1 where it would reach into another text."""
         if length == 1:
             return distinct(self.tokens)
-        keys = self.tokens
-        for _ in range(length - 1):
-            keys = hash_pairs(np.roll(keys, 1), self.tokens)
-        ends = np.flatnonzero(ranges(0, self.lengths) >= length - 2).astype(np.int32)
-        found = distinct(keys[ends] & _NGRAM_KEY_MASK)
+        keys, fits = self._keys(length), self._fits(length)
+        if fits.all():
+            return distinct(keys)
+        found = distinct(keys[fits])
         numbers = np.full(len(keys), -1, np.int32)
-        numbers[ends] = found.numbers
-        return Distinct(found.values, ends[found.examples], numbers)
+        numbers[fits] = found.numbers
+        ends = np.flatnonzero(fits).astype(np.int32)
+        return Distinct(found.values, ends.take(found.examples), numbers)
+
+    def first_ends(self, length: int, chosen: np.ndarray) -> np.ndarray:
+        """Where the marked ones of `ngrams(length)`, of two or more tokens, first end; in order."""
+        fits = self._fits(length)
+        order, ordered = sort_hashes(self._keys(length)[fits])
+        is_first = np.zeros(len(order), bool)
+        is_first[order[run_starts(ordered)]] = chosen
+        return np.flatnonzero(fits)[is_first]
 
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, offsets_of(self.lengths)[:-1])
 
+    def _keys(self, length: int) -> np.ndarray:
+        """The hash of the `length` tokens that end at each position of the ring."""
+        ring = np.append(self.tokens.take(range(1 - length, 0), mode="wrap"), self.tokens)
+        keys = np.empty_like(self.tokens)
+        for start in range(0, len(keys), _HASHES_AT_ONCE):
+            hashes = tokens = ring[start : start + _HASHES_AT_ONCE + length - 1]
+            for ahead in range(1, length):
+                hashes = hash_pairs(hashes[:-1], tokens[ahead:])
+            keys[start : start + _HASHES_AT_ONCE] = hashes & _NGRAM_KEY_MASK
+        return keys
+
+    def _fits(self, length: int) -> np.ndarray:
+        """Mark the positions whose n-gram reaches no further back than the start of their text."""
+        fits = np.ones(len(self.tokens), bool)
+        fits[ranges(offsets_of(self.lengths)[:-1], np.minimum(self.lengths, length - 2))] = False
+        return fits
+
 
 @dataclass(frozen=True)
 class BackoffAutomaton:
@@ -101,9 +136,10 @@ class BackoffAutomaton:
             failure_targets.append(shorter)
 
             ends, below = ngrams[level].examples, ngrams[level - 1].numbers
-            history, suffix = below[ends - 1], below[ends]
-            own_share = np.maximum(counts[level] - discount, 0) / uses[history]
-            probability = np.minimum(own_share + left_over[history] * probability[suffix], 1)
+            history, suffix = below.take(ends - 1), below.take(ends)
+            own_share = np.maximum(counts[level] - discount, 0) / uses.take(history)
+            backed_off = left_over.take(history) * probability.take(suffix)
+            probability = np.minimum(own_share + backed_off, 1)
             shorter = first_state[level - 1] + suffix
             sources.append(np.where(counts[level] > 0, first_state[level - 1] + history, _NO_STATE))
             weights.append(np.log10(probability))
@@ -143,9 +179,12 @@ class BackoffAutomaton:
         moving = np.arange(len(states))
         while len(moving):
             at = states[moving]
-            arcs = self.arc_index[self.depths[at], positions[moving]]
-            found = self.arc_sources[arcs] == at
-            gathered[moving] += np.where(found, self.arc_weights[arcs], self.failure_weights[at])
-            states[moving] = np.where(found, self.arc_targets[arcs], self.failure_targets[at])
-            moving = moving[~found]
+            arcs = self.arc_index[self.depths.take(at), positions[moving]]
+            weights, targets = self.arc_weights.take(arcs), self.arc_targets.take(arcs)
+            failed = np.flatnonzero(self.arc_sources.take(arcs) != at)
+            weights[failed] = self.failure_weights.take(at[failed])
+            targets[failed] = self.failure_targets.take(at[failed])
+            gathered[moving] += weights
+            states[moving] = targets
+            moving = moving[failed]
         return gathered

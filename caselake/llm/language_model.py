@@ -128,7 +128,7 @@ def _ask_histories(
 ) -> DataFrame:
     def ask(block: pa.Table, answers: pa.Table) -> pa.Table:
         tape = _tape_of(block)
-        claimed_ends = tape.ngrams(length + 1).examples[read_claims(answers)]
+        claimed_ends = tape.first_ends(length + 1, read_claims(answers))
         ngrams = tape.ngrams(length)
         successors = np.bincount(ngrams.numbers[claimed_ends - 1], minlength=len(ngrams.values))
         amounts = np.column_stack([_training_counts(block, tape, ngrams), successors])

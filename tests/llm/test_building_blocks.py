@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from caselake.llm.arrays import distinct
 from caselake.llm.buckets import compare_across_groups
 from caselake.llm.components import connected_components
 from caselake.llm.tasks import add_columns
@@ -75,3 +76,11 @@ def test_tiles_offer_each_pair_of_different_groups_once_and_stay_small(spark):
     pairs = (pair for nodes in buckets.values() for pair in combinations(nodes, 2))
     assert [row[:2] for row in offered] == sorted((a, b) for a, b in pairs if roots[a] != roots[b])
     assert max(side for *_, side in offered) <= 20
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_distinct_values_are_exact_even_if_only_their_low_bits_differ(numbers):
+    hashes = np.array(numbers, np.uint64)
+    expected = np.unique(hashes, return_index=True, return_inverse=True)
+    assert [part.tolist() for part in distinct(hashes)] == [part.tolist() for part in expected]

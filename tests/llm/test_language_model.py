@@ -2,10 +2,12 @@ import math
 import string
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from caselake.llm import language_model, tallies
+from caselake.llm import backoff, language_model, tallies
 from caselake.llm.language_model import score_texts
 from caselake.llm.queries import UNIGRAM_SCORES_SQL, language_model_scores
 from tests.builders import physical_plan, values
@@ -109,3 +111,17 @@ def test_on_the_sample_corpus_histories_help_held_out_texts(spark, small_tables)
     assert_matches_sql(scores.drop("score"), small_tables, UNIGRAM_SCORES_SQL)
     model, base = scores.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert base < model < 0
+
+
+@pytest.mark.parametrize("length", [2, 3, 4])
+def test_ngrams_are_numbered_without_a_slow_indirect_sort(monkeypatch, length):
+    texts = ["", "a", *(prose(400, seed, 30) for seed in range(50)), "a b"]
+    tape = backoff.Tape.of(pa.array(texts))
+    monkeypatch.setattr(np, "argsort", lambda *_, **__: pytest.fail("sorted indirectly"))
+    ngrams = tape.ngrams(length)
+
+    grams, firsts = [gram for text in texts for gram in PlainModel([], length).grams(text)], {}
+    expected = [firsts.setdefault(g, at) if len(g) == length else -1 for at, g in enumerate(grams)]
+    assert np.append(ngrams.examples, -1)[ngrams.numbers].tolist() == expected
+    chosen = np.arange(len(firsts)) % 3 == 0
+    assert tape.first_ends(length, chosen).tolist() == sorted(ngrams.examples[chosen])
