@@ -36,6 +36,12 @@ def file_per_task_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes")}
 
 
+def shuffle_settings(spark: SparkSession, tasks: int) -> dict[str, str]:
+    """Shuffle into at least this many parts; Spark merges an aggregate's parts, but splits none."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {"spark.sql.shuffle.partitions": str(max(tasks, configured))}
+
+
 def local_table(spark: SparkSession, rows: list[Mapping], schema: StructType | str) -> DataFrame:
     """A few rows as a relation inside the plan, which needs no Python worker to be read."""
     if isinstance(schema, str):

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from caselake.functions.columns import quoted
 from caselake.records import MONTH_PARTITION, TRUSTED_COLUMNS, TRUSTED_SCHEMA
-from caselake.session import local_table
+from caselake.session import local_table, session_settings, shuffle_settings
 from caselake.sources.commits import (
     finish_rewrites,
     grouped_for_writing,
@@ -99,18 +99,21 @@ def merge_into(
 
     Returns those partitions. If `reduce` ignores rows that it has seen before, merging a batch
     again changes nothing. The batch is first reduced alone, and must then have few enough rows
-    per partition for one task. Stored rows are shuffled once.
+    per partition for one task. Stored rows are shuffled once. The number of tasks follows the
+    partitions touched, since a stream's own number is fixed however large a batch is.
     """
     spark = batch.sparkSession
     Location(spark, path).make_folder()
     finish_rewrites(spark, path)
     touched = batch.select(*partition_by).distinct().collect()
-    if (stored := read_partitions(spark, path, partition_by, touched)) is not None:
-        # With spare tasks, few partitions hash to the same one.
-        together = reduce(batch).unionByName(stored).repartition(2 * len(touched), *partition_by)
-        replace_partitions(reduce(together), path, partition_by, regroup=False)
-    elif touched:
-        write_partitions(grouped_for_writing(reduce(batch), partition_by), path, partition_by)
+    # With spare tasks, few partitions hash to the same one.
+    tasks = 2 * len(touched)
+    with session_settings(spark, shuffle_settings(spark, tasks)):
+        if (stored := read_partitions(spark, path, partition_by, touched)) is not None:
+            together = reduce(batch).unionByName(stored).repartition(tasks, *partition_by)
+            replace_partitions(reduce(together), path, partition_by, regroup=False)
+        elif touched:
+            write_partitions(grouped_for_writing(reduce(batch), partition_by), path, partition_by)
     return touched
 
 

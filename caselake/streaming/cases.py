@@ -27,6 +27,7 @@ from caselake.records import (
     STILL_ACTIVE,
     TRUSTED_SCHEMA,
 )
+from caselake.session import session_settings, shuffle_settings
 from caselake.sources.commits import grouped_for_writing, write_partitions
 from caselake.sources.lake import merge_into, read_partitions, replace_table
 from caselake.storage import Location
@@ -162,7 +163,8 @@ def _maintain_digests(
         spark = batch.sparkSession
         if touched := _merge_cases(batch, cases_path):
             renewed = digest(read_partitions(spark, cases_path, [ID_RANGE], touched))
-            write_partitions(grouped_for_writing(renewed, [ID_RANGE]), digests_path, [ID_RANGE])
+            with session_settings(spark, shuffle_settings(spark, len(touched))):
+                write_partitions(grouped_for_writing(renewed, [ID_RANGE]), digests_path, [ID_RANGE])
         publish(spark.read.schema(digest(batch).schema).parquet(digests_path))
 
     _fix_range_size(reports.sparkSession, cases_path, ids_per_range)

@@ -10,6 +10,7 @@ class Work:
     shuffled_bytes: int = 0
     written_rows: int = 0
     written_bytes: int = 0
+    most_rows_to_a_task: int = 0
 
 
 @contextmanager
@@ -31,3 +32,12 @@ def measured(spark):
             work.shuffled_bytes += stage.shuffleWriteBytes()
             work.written_rows += stage.outputRecords()
             work.written_bytes += stage.outputBytes()
+            if stage.shuffleReadRecords() > work.most_rows_to_a_task:
+                received = _rows_received(context.statusStore(), stage)
+                work.most_rows_to_a_task = max(work.most_rows_to_a_task, *received)
+
+
+def _rows_received(store, stage):
+    tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks()).iterator()
+    while tasks.hasNext():
+        yield tasks.next().taskMetrics().get().shuffleReadMetrics().recordsRead()

@@ -218,3 +218,13 @@ def test_a_merge_shuffles_the_stored_cases_once(spark, lake):
         lake.run(cases.maintain_case_table)
     assert 1000 <= work.shuffled_rows < 1010
     assert values(cases.read_case_table(spark, lake.output), "estado") == ["GRAVE"] + ["LEVE"] * 999
+
+
+def test_many_open_cases_are_listed_by_more_tasks_than_the_stream_has(spark, lake, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    write_snapshot(lake.raw, "20200702_000000", [record(n) for n in range(2400)])
+    write_snapshot(lake.raw, "20200901_000000", [record(0)])
+    with measured(spark) as work:
+        lake.run(cases.maintain_overdue_list, ids_per_range=100)
+    assert values(lake.result(), "case_id", "silent_days") == [(n, 61) for n in range(1, 2400)]
+    assert work.most_rows_to_a_task <= 400
