@@ -220,6 +220,16 @@ def test_a_merge_shuffles_the_stored_cases_once(spark, lake):
     assert values(cases.read_case_table(spark, lake.output), "estado") == ["GRAVE"] + ["LEVE"] * 999
 
 
+def test_a_large_batch_is_merged_by_more_tasks_than_the_stream_has(spark, lake, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for stamp, status in (("20200702_000000", "Leve"), ("20200703_000000", "Grave")):
+        write_snapshot(lake.raw, stamp, [record(n, estado=status) for n in range(2400)])
+        with measured(spark) as work:
+            lake.run(cases.maintain_status_summary, ids_per_range=100)
+        assert values(lake.result()) == [(status.upper(), 2400, 34.0)]
+        assert work.most_rows_to_a_task <= 800
+
+
 def test_many_open_cases_are_listed_by_more_tasks_than_the_stream_has(spark, lake, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     write_snapshot(lake.raw, "20200702_000000", [record(n) for n in range(2400)])
