@@ -84,18 +84,18 @@ def status_history(trusted: DataFrame) -> DataFrame:
 
 def status_transitions(trusted: DataFrame) -> DataFrame:
     """How often one status follows another in consecutive reports, and after how long."""
+    move = F.col("previous.estado").alias("from_estado"), F.col("estado").alias("to_estado")
+    waited = seconds_between("previous.run_ts", "run_ts")
     steps = (
         reports_in_order(trusted, "estado")
         .with_previous("previous", F.struct("estado", "run_ts"))
-        .result()
-        .where(F.col("previous").isNotNull())
+        .subtotals(move, F.count("previous").alias("steps"), F.sum(waited).alias("seconds"))
+        .where(F.col("steps") > 0)
     )
-    moves = steps.groupBy(
-        F.col("previous.estado").alias("from_estado"), F.col("estado").alias("to_estado")
-    ).agg(
-        F.count("*").alias("transitions"),
+    moves = steps.groupBy("from_estado", "to_estado").agg(
+        F.sum("steps").alias("transitions"),
         F.count_distinct("case_id").alias("cases"),
-        F.sum(seconds_between("previous.run_ts", "run_ts")).cast("double").alias("seconds"),
+        F.sum("seconds").cast("double").alias("seconds"),
     )
     leaving = F.sum("transitions").over(Window.partitionBy("from_estado"))
     return moves.withColumns(

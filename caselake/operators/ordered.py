@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from caselake.operators.lookup import join_null_safe
-from caselake.session import local_table
+from caselake.session import local_table, session_settings, shuffle_settings
 from caselake.storage import materialize
 
 # Unless told otherwise, slices hold about this many rows.
@@ -32,6 +32,7 @@ ROWS_PER_TASK = 250_000
 
 _SLICE = "_slice"
 _WHOLE_GROUP = 0
+_UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,7 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     sliced: bool
+    tasks: int | None = None
 
     @classmethod
     def of(
@@ -58,22 +60,25 @@ class OrderedGroups:
         A slice holds about `slice_rows` rows, or the input's rows divided by `max_cuts` if that
         is more.
         """
-        slice_rows = slice_rows or SLICE_ROWS
+        spark, slice_rows = rows.sparkSession, slice_rows or SLICE_ROWS
         drawn = rows.select(*keys, *order).sample(1 / slice_rows, seed=1)
         sample = materialize(drawn.hint("rebalance"))
-        tasks = _tasks_for(rows.sparkSession, sample.count() * slice_rows)
+        tasks = _tasks_for(spark, sample.count() * slice_rows)
         large_groups = _large_groups(sample, keys, order, max_cuts)
         if cuts := large_groups.collect():
             unique = rows.distinct() if distinct else rows
-            sliced = materialize(_with_slice(unique, keys, order, cuts, large_groups.schema))
+            # Unlike a repartition, settings let each task drop its own copies before the shuffle.
+            sizing = shuffle_settings(spark, tasks) | _UNMERGED_TASKS if distinct and tasks else {}
+            with session_settings(spark, sizing):
+                sliced = materialize(_with_slice(unique, keys, order, cuts, large_groups.schema))
             spread = sliced.repartition(tasks, *keys, _SLICE) if tasks else sliced
-            return cls(spread, keys, order, sliced=True)
+            return cls(spread, keys, order, sliced=True, tasks=tasks)
         # Shuffling by key first lets one exchange serve both the distinct and the windows.
         if tasks:
             rows = rows.repartition(tasks, *keys)
         elif distinct:
             rows = rows.repartition(*keys)
-        return cls(rows.distinct() if distinct else rows, keys, order, sliced=False)
+        return cls(rows.distinct() if distinct else rows, keys, order, sliced=False, tasks=tasks)
 
     def with_previous(self, name: str, value: Column) -> "OrderedGroups":
         """Add the value of the group's preceding row, or null on its first row."""
@@ -103,9 +108,16 @@ class OrderedGroups:
     def result(self) -> DataFrame:
         return self.rows.drop(_SLICE)
 
+    def subtotals(self, by: Sequence[Column], *measures: Column) -> DataFrame:
+        """Aggregate each slice by further columns, and bring a group's subtotals to one task."""
+        totals = self.rows.groupBy(*self._slice_keys(), *by).agg(*measures).drop(_SLICE)
+        return totals.repartition(self.tasks, *self.keys) if self.sliced and self.tasks else totals
+
+    def _slice_keys(self) -> Sequence[str]:
+        return [*self.keys, _SLICE] if self.sliced else self.keys
+
     def _within_slice(self) -> WindowSpec:
-        keys = [*self.keys, _SLICE] if self.sliced else self.keys
-        return Window.partitionBy(*keys).orderBy(*self.order)
+        return Window.partitionBy(*self._slice_keys()).orderBy(*self.order)
 
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)

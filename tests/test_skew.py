@@ -12,6 +12,7 @@ from caselake.operators.cases import status_transitions
 from caselake.operators.ordered import OrderedGroups
 from caselake.sources.commits import grouped_for_writing
 from tests.builders import physical_plan, record, trusted_frame, values
+from tests.task_metrics import measured
 
 ROWS = 3000
 
@@ -107,3 +108,15 @@ def test_transitions_of_many_reports_are_found_by_many_tasks(spark, monkeypatch)
     tasks = re.findall(r"\(case_id#\w+, (\d+)\), REPARTITION_BY_NUM", physical_plan(moves))
     assert int(tasks[0]) > 2 * cores
     assert values(moves) == [("LEVE", "LEVE", 200 * cores, 100 * cores, 1.0, 0.0)]
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_copies_are_dropped_by_small_tasks_beside_a_hot_case(spark, configure, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 150)
+    configure({"spark.sql.shuffle.partitions": "2"})
+    size = 600 * spark.sparkContext.defaultParallelism
+    reports = trusted_frame(spark, [record(n // 2) for n in range(size)] + [record(-1)] * 301)
+    with measured(spark) as work:
+        moves = values(status_transitions(reports.union(reports)))
+    assert moves == [("LEVE", "LEVE", size // 2 + 300, size // 2 + 1, 1.0, 0.0)]
+    assert work.most_rows_to_a_task < size / 3
